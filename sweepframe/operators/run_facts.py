@@ -85,7 +85,8 @@ def compare_stopping_rules(
 ) -> DataFrame:
     """For each problem and combination of settings: the epochs it would save and the loss it would give up.
 
-    The histories should be whole, that is, from runs that did not stop early themselves.
+    The histories should be whole, that is, from runs that did not stop early themselves. A run that
+    would stop before its first finite loss has no checkpoint, and is left out of the average loss.
     """
     settings = one_row_each(
         {"patience": patience, "min_delta": float(min_delta), "guard": guard}
