@@ -13,6 +13,13 @@ PROBABILITY_MARGIN = 1e-12
 # The least probability that predicts class 1.
 CLASS_THRESHOLD = 0.5
 
+# The names of each task's loss in a spec, in lower case, and further spellings that only code may use.
+LOSS_NAMES = {
+    "classification": ("bce", "binary_crossentropy", "binary_cross_entropy"),
+    "regression": ("mse",),
+}
+LOSS_ALIASES = {"regression": ("mean_squared_error", "mean_squarederror", "meansquared_error")}
+
 
 def _clipped(output: Column) -> Column:
     return F.least(F.greatest(output, F.lit(PROBABILITY_MARGIN)), F.lit(1 - PROBABILITY_MARGIN))

@@ -6,21 +6,21 @@ from typing import NamedTuple
 import numpy as np
 
 from sweepframe.functions.activations import SIGMOID_LIMIT
-from sweepframe.functions.losses import CLASS_THRESHOLD, PROBABILITY_MARGIN
+from sweepframe.functions.losses import CLASS_THRESHOLD, LOSS_ALIASES, LOSS_NAMES, PROBABILITY_MARGIN
 
 INITIAL_WEIGHT_STD = 0.1
 # Rows per matrix product: few enough that a layer's values stay in the processor's cache.
-TILE_ROWS = 384
+TILE_ROWS = 576
 
 
 def _sigmoid(z: np.ndarray) -> np.ndarray:
-    np.exp(np.minimum(np.negative(z, out=z), SIGMOID_LIMIT, out=z), out=z)
+    np.exp(np.negative(z.clip(-SIGMOID_LIMIT, SIGMOID_LIMIT, out=z), out=z), out=z)
     return np.reciprocal(np.add(z, 1.0, out=z), out=z)
 
 
 # Each activation, applied in place, and the gradient that it passes back given its own output.
 _ACTIVATE = {
-    "relu": lambda z: np.maximum(z, 0.0, out=z),
+    "relu": lambda z: z.clip(0.0, np.inf, out=z),
     "sigmoid": _sigmoid,
     "tanh": lambda z: np.tanh(z, out=z),
     "linear": lambda z: z,
@@ -43,7 +43,7 @@ class Objective(NamedTuple):
 
 def _likelihood(output: np.ndarray, label: np.ndarray) -> np.ndarray:
     """The clipped probability given to the true class."""
-    clipped = np.minimum(np.maximum(output, PROBABILITY_MARGIN), 1 - PROBABILITY_MARGIN)
+    clipped = output.clip(PROBABILITY_MARGIN, 1 - PROBABILITY_MARGIN)
     return np.where(label, clipped, 1 - clipped)
 
 
@@ -61,6 +61,14 @@ OBJECTIVES = {
 }
 
 
+def objective_named(loss: str) -> Objective:
+    """The built-in objective with this loss, named in any case."""
+    for task, names in LOSS_NAMES.items():
+        if loss.lower() in names + LOSS_ALIASES.get(task, ()):
+            return OBJECTIVES[task]
+    raise ValueError(f"Unknown loss {loss!r}")
+
+
 class Layer(NamedTuple):
     """A dense layer without bias, followed by its activation."""
 
@@ -106,7 +114,7 @@ def layer_values(network: Network, features: np.ndarray) -> Iterator[list[np.nda
     for start in range(0, len(features), TILE_ROWS):
         values = [features[start : start + TILE_ROWS]]
         for layer, matrix in zip(network.layers, weights, strict=True):
-            values.append(_ACTIVATE[layer.activation](values[-1].dot(matrix)))
+            values.append(_ACTIVATE[layer.activation](values[-1] @ matrix))
         yield values
 
 
@@ -130,7 +138,7 @@ def sums(
     """
     totals = np.zeros(3 + gradient * network.weights.size)
     totals[0] = len(labels)
-    weights = matrices(network, network.weights)
+    transposed = [matrix.T.copy() for matrix in matrices(network, network.weights)]
     gradients = matrices(network, totals[3:]) if gradient else []
     for tile, values in enumerate(layer_values(network, features)):
         output, label = values[-1][:, 0], labels[tile * TILE_ROWS : (tile + 1) * TILE_ROWS]
@@ -141,7 +149,7 @@ def sums(
             upstream = _PASS_BACK[network.layers[depth].activation](upstream, values[depth + 1])
             gradients[depth] += values[depth].T.dot(upstream)
             if depth:
-                upstream = upstream.dot(weights[depth].T)
+                upstream = upstream.dot(transposed[depth])
     return totals
 
 

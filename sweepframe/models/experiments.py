@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from sweepframe.functions.levels import STANDARD_LEVELS
+from sweepframe.functions.losses import LOSS_NAMES
 from sweepframe.models.batching import batch_multiple
 from sweepframe.models.catalog import SavedNetwork
 from sweepframe.models.dense import OBJECTIVES, Layer, Means, Network, new_network
@@ -22,10 +23,10 @@ from sweepframe.operators.preparation import prepare
 from sweepframe.operators.splits import SplitSizes
 from sweepframe.problems import Problem
 from sweepframe.runtime import collect_bounded, materialize, small_table, together, union_all
-from sweepframe.sources.specs import LOSS_NAMES, parse_specs
+from sweepframe.sources.specs import parse_specs
 
 # Each update is a Spark job, so batches grow with the table to keep an epoch at this many.
-MAX_STEPS_PER_EPOCH = 5
+MAX_STEPS_PER_EPOCH = 3
 MAX_GRID_POINTS = 100_000
 
 # The hidden layers of the standard architectures, and the output layer of each task.
@@ -143,21 +144,21 @@ def run_experiments(
 
     A table is prepared once for all the runs that clean it alike. They share its split and row
     order, and runs of one architecture share their starting weights, so results are comparable.
-    All batch sizes of a problem are multiplied by the least whole factor that keeps every epoch
-    within ``max_steps`` updates. None keeps them as given, at the price of a job per batch.
+    All batch sizes of a problem grow by one whole factor, to hold an epoch to about ``max_steps``
+    updates. None keeps them as given, at the price of a Spark job per batch.
     """
     spark = next(iter(tables.values())).sparkSession
     variants = list(dict.fromkeys((each.problem, each.preprocessing_enabled) for each in experiments))
     datasets = together(spark, [partial(prepare, tables[problem], problem, clean, seed) for problem, clean in variants])
-    numbers = [variants.index((each.problem, each.preprocessing_enabled)) for each in experiments]
 
     multiples = dict.fromkeys(tables, 1)
-    for experiment, number in zip(experiments, numbers, strict=True):
-        needed = batch_multiple(datasets[number].sizes.train, experiment.batch, max_steps)
-        multiples[experiment.problem] = max(multiples[experiment.problem], needed)
+    for data in datasets:
+        batches = {each.batch for each in experiments if each.problem == data.problem}
+        multiples[data.problem] = max(multiples[data.problem], batch_multiple(data.sizes.train, batches, max_steps))
 
     runs = []
-    for experiment, number in zip(experiments, numbers, strict=True):
+    for experiment in experiments:
+        number = variants.index((experiment.problem, experiment.preprocessing_enabled))
         run = experiment.new_run(datasets[number].sizes.train, multiples[experiment.problem], number, seed)
         if experiment.preprocessing_enabled and experiment.scale_features:
             run.network = _with_scaler(run.network, datasets[number].scaler)
@@ -167,8 +168,7 @@ def run_experiments(
         sample_rows(data.rows, data.problem.key, data.problem.features, data.problem.label, number, F.col("split"))
         for number, data in enumerate(datasets)
     )
-    row_count = sum(sum(data.sizes) for data in datasets)
-    with Samples(indexed(rows, seed), row_count, len(runs) // len(datasets)) as samples:
+    with Samples(indexed(rows, seed), sum(sum(data.sizes) for data in datasets)) as samples:
         fit(samples, runs)
         tests = score(samples, runs, "test")
     return [

@@ -25,7 +25,7 @@ from sweepframe.operators.joins import attach, attach_known, join_null_safe
 from sweepframe.operators.ordering import DEFAULT_SEED, hashed_order
 from sweepframe.operators.scaling import CONSTANT_STD, fit_scalers, standardized
 from sweepframe.operators.splits import SplitSizes, assign_splits, class_quotas
-from sweepframe.runtime import materialize, small_table, task_count, union_all
+from sweepframe.runtime import materialize, ship_package, small_table, task_count, union_all
 
 MAX_ROWS_IN_TASK = 100_000
 MAX_STEPS_IN_TASK = 64
@@ -35,6 +35,10 @@ _RESULT_SCHEMA = """n bigint, test_rows bigint, batch_rows bigint, epochs_ran in
     test_loss double, test_metric double"""
 
 
+def _new_run(experiment: Experiment, sizes: SplitSizes, max_steps: int, seed: int, dataset: int = 0) -> Run:
+    return experiment.new_run(sizes.train, batch_multiple(sizes.train, [experiment.batch], max_steps), dataset, seed)
+
+
 def _result(source: object, sizes: SplitSizes, run: Run, test: Means) -> tuple:
     scores = finite_or_none(test.loss), finite_or_none(test.metric)
     return source, sum(sizes), sizes.test, run.batch_rows, run.epochs_ran, run.best_epoch, *scores
@@ -57,10 +61,10 @@ def _split_and_scale(group: pa.Table, experiment: Experiment) -> list[tuple[np.n
     return [((features[split == part] - mean) / std, labels[split == part]) for part in range(3)]
 
 
-def _train_small(group: pa.Table, source: str, experiment: Experiment, seed: int) -> tuple:
+def _train_small(group: pa.Table, source: str, experiment: Experiment, max_steps: int, seed: int) -> tuple:
     splits = (features, labels), val, test = _split_and_scale(group, experiment)
     sizes = SplitSizes(*(len(part) for part, _ in splits))
-    run = experiment.new_run(sizes.train, batch_multiple(sizes.train, experiment.batch, MAX_STEPS_IN_TASK), seed=seed)
+    run = _new_run(experiment, sizes, max_steps, seed)
 
     def measure(*rows: np.ndarray, gradient: bool = False) -> Means:
         return means(sums(run.network, run.objective, *rows, gradient))
@@ -85,10 +89,7 @@ def _train_large(rows: DataFrame, source: str, names: Sequence, experiment: Expe
     rows = sample_rows(rows, problem.key, features, problem.label, F.col("dataset"), F.col("split"))
 
     sizes = [totals[(number,)] for number in range(len(names))]
-    runs = [
-        experiment.new_run(size.train, batch_multiple(size.train, experiment.batch, MAX_STEPS_PER_EPOCH), number, seed)
-        for number, size in enumerate(sizes)
-    ]
+    runs = [_new_run(experiment, size, MAX_STEPS_PER_EPOCH, seed, number) for number, size in enumerate(sizes)]
     with Samples(indexed(rows, seed), sum(map(sum, sizes))) as samples:
         fit(samples, runs)
         return list(map(_result, names, sizes, runs, score(samples, runs, "test")))
@@ -101,15 +102,18 @@ def train_per_source(
     min_rows: int = 50,
     seed: int = DEFAULT_SEED,
     max_rows_in_task: int = MAX_ROWS_IN_TASK,
+    max_steps_in_task: int = MAX_STEPS_IN_TASK,
 ) -> DataFrame:
     """Run the experiment on each non-null ``source`` that has at least ``min_rows`` usable rows.
 
     A source keeps its repeats, and gets its own split and its own scaler. Returns its sizes, the
-    epochs run, and the restored checkpoint's ``test_loss`` and ``test_metric``.
+    epochs run, and the restored checkpoint's ``test_loss`` and ``test_metric``. An update inside a
+    task is cheap, so small sources get up to ``max_steps_in_task`` per epoch before batches grow.
     """
     if min_rows < 3:
         raise ValueError("A source needs at least three rows, one for each split")
     spark, problem = rows.sparkSession, experiment.problem
+    ship_package(spark)
     schema = StructType([StructField(source, rows.schema[source].dataType), *StructType.fromDDL(_RESULT_SCHEMA)])
     arrow_schema = to_arrow_schema(schema)
     usable = rows.where(problem.is_usable() & F.col(source).isNotNull())
@@ -118,7 +122,8 @@ def train_per_source(
     is_small = F.col("count") <= max_rows_in_task
 
     def train_group(group: pa.Table) -> pa.Table:
-        return pa.table([[value] for value in _train_small(group, source, experiment, seed)], schema=arrow_schema)
+        result = _train_small(group, source, experiment, max_steps_in_task, seed)
+        return pa.table([[value] for value in result], schema=arrow_schema)
 
     results = [
         attach(usable, sources.where(is_small).select(source), [source])

@@ -1,9 +1,10 @@
 """Samples laid out for training: cached on the executors as dense blocks, and summed over once per step."""
 
+import gc
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from functools import cache, partial
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -16,9 +17,10 @@ from sweepframe.models.batching import Batch, reshuffled
 from sweepframe.models.dense import Means, Network, Objective, means, sums
 from sweepframe.operators.ordering import RandomOrder, hashed_order, with_positions
 from sweepframe.operators.splits import SPLITS
-from sweepframe.runtime import materialize
+from sweepframe.runtime import materialize, ship_package
 
-_MIN_ROWS_PER_TASK = 50_000
+# Launching a task and adding its sums costs about as much as this many rows of arithmetic.
+_TASK_COST_IN_ROWS = 500
 _MAX_ROWS_PER_TASK = 4_000_000
 # The most partial sums that any one task, or the final collect, has to add up.
 _FAN_IN = 32
@@ -84,8 +86,15 @@ def _lengths(requests: Sequence[Request]) -> list[int]:
     return [3 + request.gradient * request.network.weights.size for request in requests]
 
 
+@cache
+def _settle_worker() -> None:
+    """Exempt the imported libraries from the garbage collection that follows each task and outlasts a short step."""
+    gc.freeze()
+
+
 def _sum_blocks(requests: Sequence[Request], in_batch: Callable, batches: Iterator) -> Iterator[pa.RecordBatch]:
     """Answer every request for one partition, as one row of sums."""
+    _settle_worker()
     totals = [np.zeros(length) for length in _lengths(requests)]
     wanted = defaultdict(lambda: defaultdict(list))
     for request, total in zip(requests, totals, strict=True):
@@ -117,13 +126,14 @@ class Samples:
     """Finite :func:`sample_rows`, kept ready for many passes. Use it as a context manager.
 
     The blocks are checkpointed and then cached, so losing an executor costs one re-read of its
-    blocks. ``row_count`` and ``runs_per_row``, the number of runs that will read each row, decide
-    how many tasks a step is worth. ``in_batch`` picks a mini-batch's rows from their ``order``.
+    blocks. ``row_count``, which may be rough, decides how many tasks a step is worth.
+    ``in_batch`` picks a mini-batch's rows from their ``order``.
     """
 
-    def __init__(self, rows: DataFrame, row_count: int, runs_per_row: int = 1, in_batch: Callable = reshuffled):
+    def __init__(self, rows: DataFrame, row_count: int, in_batch: Callable = reshuffled):
+        ship_package(rows.sparkSession)
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        worthwhile = min(cores, math.ceil(row_count * runs_per_row / _MIN_ROWS_PER_TASK))
+        worthwhile = min(cores, math.ceil(math.sqrt(row_count / _TASK_COST_IN_ROWS)))
         self._tasks = max(1, worthwhile, math.ceil(row_count / _MAX_ROWS_PER_TASK))
         self._in_batch = in_batch
         part = F.col("dataset") * len(SPLITS) + F.array_position(F.lit(list(SPLITS)), F.col("split")) - 1
@@ -135,6 +145,7 @@ class Samples:
             .mapInArrow(_pack, "part int, size bigint, values binary, order binary")
         )
         self._blocks = materialize(blocks).persist()
+        self._blocks_where = cache(self._blocks.where)
 
     def __enter__(self) -> Self:
         return self
@@ -145,7 +156,7 @@ class Samples:
     def measure(self, requests: Sequence[Request]) -> list[Means]:
         """Answer all the requests in one pass. Partial sums are added in a tree of shuffles where there are many."""
         parts = sorted({_part(request.dataset, request.split) for request in requests})
-        needed = self._blocks.where(f"part IN ({', '.join(map(str, parts))})")
+        needed = self._blocks_where(f"part IN ({', '.join(map(str, parts))})")
         partials = needed.mapInArrow(partial(_sum_blocks, requests, self._in_batch), _SUMS_SCHEMA)
         tasks = self._tasks
         while tasks > _FAN_IN:

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sweepframe.functions.numeric import all_finite
@@ -12,6 +12,7 @@ from sweepframe.models.catalog import SavedNetwork, weight_rows
 from sweepframe.models.dense import OBJECTIVES, Layer, Network, layer_values, matrices, outputs, sums
 from sweepframe.models.updates import UpdateRule
 from sweepframe.problems import Problem
+from sweepframe.runtime import ship_package
 
 
 def as_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
@@ -28,6 +29,7 @@ def _own_networks(networks: Sequence[SavedNetwork], problem: Problem) -> dict[in
 
 def network_outputs(networks: Sequence[Network], features: Sequence[str]) -> Column:
     """An array of the networks' outputs for the row, or null if one of its features is not finite."""
+    ship_package(SparkSession.active())
 
     @F.arrow_udf("array<double>")
     def forward(*columns: pa.Array) -> pa.Array:
@@ -62,6 +64,7 @@ def _block_summaries(
 ) -> DataFrame:
     """Summarize each Arrow block of usable rows under each network, beside the block's row count ``n``."""
     own = _own_networks(networks, problem)
+    ship_package(rows.sparkSession)
 
     def run(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in filter(len, blocks):

@@ -143,6 +143,11 @@ def verdicts(lineups: DataFrame, first: Column | str, second: Column | str) -> D
     return lineups.where("matched AND size(run_counts) = 2").drop("run_counts", "matched").withColumns(judged)
 
 
+def file_verdicts(lineups: DataFrame) -> DataFrame:
+    """The :func:`verdicts` on the pairs from :func:`line_up_files`, naming each winner by its level."""
+    return verdicts(lineups, F.get("levels", 0), F.get("levels", 1)).drop("levels", "runs")
+
+
 def win_rates(runs: DataFrame, levels: Mapping[str, Sequence] = STANDARD_LEVELS) -> DataFrame:
     """Over all sweeps, how often each level beats each other level of its factor, per problem and criterion."""
     contests = one_row_each(

@@ -39,10 +39,30 @@ def _capped(count: Column) -> Column:
     return F.coalesce(count, F.lit(_LARGEST_COUNT))
 
 
+def _layer_inputs(units: Column) -> Column:
+    return F.slice(F.array_prepend(units, F.col("input_dimension")), 1, F.size(units))
+
+
 def _weight_count(architecture: Column) -> Column:
     units = architecture.layers.units
-    inputs = F.slice(F.array_prepend(units, F.col("input_dimension")), 1, F.size(units))
-    return _capped(F.aggregate(F.zip_with(inputs, units, F.try_multiply), F.lit(0).cast("bigint"), F.try_add))
+    per_layer = F.zip_with(_layer_inputs(units), units, F.try_multiply)
+    return _capped(F.aggregate(per_layer, F.lit(0).cast("bigint"), F.try_add))
+
+
+def layer_shapes(specs: DataFrame) -> DataFrame:
+    """One row per ``layer``, from 1, of every architecture of every spec, with its shape and activation."""
+    designs = specs.select("spec_id", "input_dimension", F.inline("architectures"))
+    layers = designs.select("*", F.posexplode("layers").alias("index", "part"))
+    inputs = F.get(_layer_inputs(F.col("layers.units")), "index")
+    return layers.select(
+        "spec_id",
+        F.col("name").alias("architecture"),
+        (F.col("index") + 1).alias("layer"),
+        inputs.alias("inputs"),
+        "part.units",
+        "part.activation",
+        _capped(F.try_multiply(inputs, "part.units")).alias("weights"),
+    )
 
 
 def preflight(specs: DataFrame, problems: tuple[Problem, ...]) -> DataFrame:

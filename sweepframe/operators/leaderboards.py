@@ -19,6 +19,20 @@ RANKED_FACTORS = ("optimizer", "architecture")
 TIE_TOLERANCE = 1e-9
 COMBINED = "combined"
 
+_PAGE = """# Sweep results
+
+- Optimizer that settles soonest: %s
+- Optimizer with the best loss: %s
+- Architecture that settles soonest: %s
+- Architecture with the best loss: %s
+
+Losses are best validation losses. The combined scope first scales them from 0 to 1 within each problem.
+
+| Scope | Factor | Level | Runs | Mean convergence epoch | Mean loss | Leads as |
+| --- | --- | --- | ---: | ---: | ---: | --- |
+%s
+"""
+
 
 def with_normalized_loss(runs: DataFrame, scope: Sequence[str], small_scopes: bool = False) -> DataFrame:
     """Add ``normalized_loss``: 0 for the best run of each scope and problem, 1 for the worst.
@@ -99,17 +113,39 @@ def summarize_files(records: DataFrame) -> DataFrame:
     )
 
 
+def _answers() -> dict[str, Column]:
+    def flagged(factor: str, flag: str) -> Column:
+        overall = (F.col("scope") == COMBINED) & (F.col("factor") == factor)
+        return F.max(F.when(overall & F.col(flag), F.col("group_name")))
+
+    return {
+        "fastest_optimizer": flagged("optimizer", "is_fastest"),
+        "best_optimizer": flagged("optimizer", "is_best"),
+        "faster_architecture": depth_label(flagged("architecture", "is_fastest")),
+        "better_architecture": depth_label(flagged("architecture", "is_best")),
+    }
+
+
 def file_answers(summaries: DataFrame) -> DataFrame:
     """From :func:`summarize_files`: each file's fastest and best optimizer, and the effect of depth."""
+    answers = summaries.groupBy("file_id").agg(*named(_answers()))
+    return answers.withColumn("same_winner", F.expr("faster_architecture = better_architecture"))
 
-    def flagged(factor: str, flag: str) -> Column:
-        return F.max(F.when((F.col("factor") == factor) & F.col(flag), F.col("group_name")))
-
-    overall = summaries.where(F.col("scope") == COMBINED)
-    answers = overall.groupBy("file_id").agg(
-        flagged("optimizer", "is_fastest").alias("fastest_optimizer"),
-        flagged("optimizer", "is_best").alias("best_optimizer"),
-        depth_label(flagged("architecture", "is_fastest")).alias("faster_architecture"),
-        depth_label(flagged("architecture", "is_best")).alias("better_architecture"),
+
+def file_pages(summaries: DataFrame) -> DataFrame:
+    """From :func:`summarize_files`: each file's summaries and answers as a Markdown ``page``."""
+    standard_levels = [level for factor in RANKED_FACTORS for level in STANDARD_LEVELS[factor]]
+    line = F.expr("""
+        format_string('| %s | %s | %s | %d | %.2f | %s | %s |', scope, factor, group_name, num_runs,
+            bround(avg_convergence_epoch, 2), nvl2(avg_loss, format_string('%.6f', avg_loss), '-'),
+            concat_ws(', ', if(is_fastest, 'fastest', NULL), if(is_best, 'best', NULL)))""")
+    in_reading_order = F.struct(
+        F.col("scope") == COMBINED,
+        "scope",
+        level_position(F.col("factor"), RANKED_FACTORS),
+        F.coalesce(level_position(F.col("group_name"), standard_levels), F.lit(len(standard_levels) + 1)),
+        line.alias("line"),
     )
-    return answers.withColumn("same_winner", F.expr("faster_architecture = better_architecture"))
+    table = F.array_join(F.sort_array(F.collect_list(in_reading_order)).line, "\n")
+    answers = (F.coalesce(answer, F.lit("none")) for answer in _answers().values())
+    return summaries.groupBy("file_id").agg(F.format_string(_PAGE, *answers, table).alias("page"))

@@ -102,7 +102,9 @@ def exact_quantiles(
 
     def interpolate(series: tuple, n: int, probability: float) -> float:
         below, above = (at_rank[series, rank] for rank in _ranks(n, probability))
-        return below + (above - below) * (probability * (n - 1) % 1)
+        share = probability * (n - 1) % 1
+        # Starting from the nearer value gives the very result that NumPy and pandas give.
+        return below + (above - below) * share if share < 0.5 else above - (above - below) * (1 - share)
 
     return {series: Quantiles(n, [interpolate(series, n, p) for p in probabilities]) for series, n in totals.items()}
 

@@ -8,7 +8,7 @@ from sweepframe.operators.joins import join_null_safe
 from sweepframe.problems import CLASSIFICATION, REGRESSION
 from sweepframe.runtime import materialize
 from sweepframe.sources import csv_text
-from sweepframe.sources.files import find_files, spread
+from sweepframe.sources.files import find_files, read_inferred_csv, spread
 from sweepframe.sources.outputs import Output, fresh_folder, standing_folder, write_tables
 from sweepframe.sources.tables import read_table
 
@@ -18,15 +18,28 @@ def _delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.attach_targets(features, targets, REGRESSION)
 
 
+def _staging_area(spark: SparkSession, data_dir: str, output_dir: str | None) -> Output:
+    delivered_files = find_files(spark, f"{data_dir}/building_{{features,targets}}.parquet")
+    return Output(spark, f"{output_dir or standing_folder(spark, 'stage_dataset', delivered_files)}/buildings", "csv")
+
+
 def stage_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Join the two halves of the building delivery and stage them as headered CSV, exactly once.
 
     A dataset that is already staged is left untouched, and one whose write was cut short is
     written again. Returns the CSV as read back, with nulls for a half that never came.
     """
-    delivered_files = find_files(spark, f"{data_dir}/building_{{features,targets}}.parquet")
-    folder = output_dir or standing_folder(spark, "stage_dataset", delivered_files)
-    return Output(spark, f"{folder}/buildings", "csv").publish(_delivery(spark, data_dir).drop("complete"), version=0)
+    return _staging_area(spark, data_dir, output_dir).publish(_delivery(spark, data_dir).drop("complete"), version=0)
+
+
+def inspect_staged_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stage the delivery if need be, and see its CSV as a reader without the schema would.
+
+    Gives each column's inferred type and its missing values.
+    """
+    staged = _staging_area(spark, data_dir, output_dir).write(_delivery(spark, data_dir).drop("complete"), version=0)
+    rows = read_inferred_csv(spark, staged)
+    return profiles.missing_values(rows, rows.columns)
 
 
 def load_and_clean_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sweepframe.functions.levels import STANDARD_LEVELS
 from sweepframe.models.batching import preassigned
 from sweepframe.models.catalog import SavedNetwork, across_networks, network_table, weight_rows
-from sweepframe.models.dense import OBJECTIVES, Objective
+from sweepframe.models.dense import OBJECTIVES, Objective, objective_named
 from sweepframe.models.samples import Samples, sample_rows
 from sweepframe.models.training import EarlyStopping, Run, finite_or_none, fit, score
 from sweepframe.models.updates import UpdateRule, update_rule
@@ -44,10 +44,10 @@ def _usable_samples(rows: DataFrame, problem: Problem, **layout) -> DataFrame:
     return sample_rows(usable, problem.key, problem.features, problem.label, PROBLEMS.index(problem), **layout)
 
 
-def _whole_tables(spark: SparkSession, data_dir: str, problems: Sequence[Problem], runs_per_row: int) -> Samples:
+def _whole_tables(spark: SparkSession, data_dir: str, problems: Sequence[Problem]) -> Samples:
     tables = {problem: read_table(spark, data_dir, problem.table) for problem in problems}
     rows = union_all(_usable_samples(table, problem) for problem, table in tables.items())
-    return Samples(rows, sum(table.count() for table in tables.values()), runs_per_row)
+    return Samples(rows, sum(table.count() for table in tables.values()))
 
 
 def _untrained(spark: SparkSession, data_dir: str, problems: Sequence[Problem]) -> DataFrame:
@@ -83,7 +83,7 @@ def full_batch_grid(
         schema = "network_id bigint, optimizer string, learning_rate double, epoch int, train_loss double"
         return small_table(spark, rows, schema)
 
-    with _whole_tables(spark, data_dir, PROBLEMS, runs_per_row=4 * len(OPTIMIZERS) * len(rates)) as samples:
+    with _whole_tables(spark, data_dir, PROBLEMS) as samples:
         return across_networks(_untrained(spark, data_dir, PROBLEMS), curves)
 
 
@@ -143,7 +143,7 @@ def early_stopping_fit(
             best_val_loss double, restored_val_mae double, restored_train_loss double"""
         return small_table(spark, results, schema)
 
-    with Samples(rows, buildings.count() + features.count(), runs_per_row=4 * len(OPTIMIZERS)) as samples:
+    with Samples(rows, buildings.count() + features.count()) as samples:
         return across_networks(_untrained(spark, data_dir, [REGRESSION]), outcomes)
 
 
@@ -175,7 +175,7 @@ def resume_training(
     """
     table = Output(spark, f"{output_dir or fresh_folder(spark, 'resume_training')}/networks")
     table.write(read_table(spark, data_dir, "networks").where("steps_done > 0"), version=0)
-    with _whole_tables(spark, data_dir, PROBLEMS, runs_per_row=8) as samples:
+    with _whole_tables(spark, data_dir, PROBLEMS) as samples:
         for target in (*range(save_every, updates, save_every), updates):
             _continue_from_saved(samples, table, target, update_rule("adabelief", 0.001))
     weights = weight_rows(table.latest(SCHEMAS["networks"]))
@@ -185,18 +185,21 @@ def resume_training(
 def custom_loss_fit(
     spark: SparkSession,
     data_dir: str,
-    objective: Objective = HUBER,
+    objective: Objective | str = HUBER,
     update: UpdateRule = _descent_with_decay,
     epochs: int = 15,
 ) -> DataFrame:
     """Train the untrained regression networks with the caller's own loss and update rule.
 
     The defaults are the Huber loss, which outlying loads sway less, and descent with weight decay.
-    The loss and the mean absolute error are those before each epoch's update.
+    A built-in loss can be given by name. Each epoch reports the loss and the mean absolute error
+    from before its update.
     """
+    chosen = objective_named(objective) if isinstance(objective, str) else objective
+    reported = chosen._replace(metric=OBJECTIVES["regression"].metric)
 
     def curves(wave: list[SavedNetwork]) -> DataFrame:
-        runs = [_run_from(saved, update, epochs, objective._replace(metric=HUBER.metric)) for saved in wave]
+        runs = [_run_from(saved, update, epochs, reported) for saved in wave]
         fit(samples, runs)
         rows = [
             (saved.network_id, epoch, *map(finite_or_none, scores))
@@ -205,5 +208,5 @@ def custom_loss_fit(
         ]
         return small_table(spark, rows, "network_id bigint, epoch int, train_loss double, train_mae double")
 
-    with _whole_tables(spark, data_dir, [REGRESSION], runs_per_row=4) as samples:
+    with _whole_tables(spark, data_dir, [REGRESSION]) as samples:
         return across_networks(_untrained(spark, data_dir, [REGRESSION]), curves)

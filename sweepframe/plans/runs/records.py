@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sweepframe.functions import histories
 from sweepframe.functions.levels import GRID_POINT
 from sweepframe.functions.reshape import named
-from sweepframe.operators import merges
+from sweepframe.operators import comparisons, leaderboards, merges
 from sweepframe.operators.run_facts import TRAIN, VAL, with_run_facts, with_stopping_facts
 from sweepframe.runtime import materialize
 from sweepframe.sources import results
@@ -96,3 +96,24 @@ def comparison_report(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     folder = output_dir or standing_folder(spark, "comparison_report", data_dir)
     return write_comparisons(_result_files(spark, data_dir), folder)
+
+
+def _file_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    records = results.file_records(results.parse_result_files(_result_files(spark, data_dir)))
+    return leaderboards.summarize_files(with_run_facts(records))
+
+
+def analysis_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer for each result file which optimizer is fastest, which is best and what depth does, writing nothing."""
+    return leaderboards.file_answers(_file_summaries(spark, data_dir))
+
+
+def analysis_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render each result file's answers and summary tables as one Markdown page, for people to read."""
+    return leaderboards.file_pages(_file_summaries(spark, data_dir))
+
+
+def comparison_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the winners of each result file's depth and learning-rate comparisons, writing nothing."""
+    parsed = results.parse_result_files(_result_files(spark, data_dir))
+    return comparisons.file_verdicts(comparisons.line_up_files(parsed))

@@ -36,6 +36,11 @@ def spec_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
     return grids.preflight(valid_specs(_spec_files(spark, data_dir)), PROBLEMS).select("spec_id", *findings)
 
 
+def architecture_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay out every network that the valid specs describe, layer by layer, to show where its weights are."""
+    return grids.layer_shapes(valid_specs(_spec_files(spark, data_dir)))
+
+
 def pending_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the grid points that each sweep has yet to finish, so that a restart repeats no finished work."""
     grid = grids.expand_grid(valid_specs(_spec_files(spark, data_dir)))

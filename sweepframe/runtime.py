@@ -1,10 +1,16 @@
 """Small helpers for running jobs: the shared folder, checkpoints, bounded collects and concurrency."""
 
+import io
 import tempfile
 import threading
+import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from functools import reduce
+from importlib import resources
+from importlib.resources.abc import Traversable
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -12,7 +18,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-_CHECKPOINT_DIR_LOCK = threading.Lock()
+_SETUP_LOCK = threading.RLock()
+_APPLICATIONS_WITH_PACKAGE = set()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -22,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    with _CHECKPOINT_DIR_LOCK:
+    with _SETUP_LOCK:
         if context.getCheckpointDir() is None:
             if not configured and not context.master.startswith("local"):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
@@ -36,6 +43,32 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _add_sources(archive: zipfile.ZipFile, folder: Traversable, prefix: str) -> None:
+    for entry in folder.iterdir():
+        if entry.is_dir():
+            _add_sources(archive, entry, f"{prefix}/{entry.name}")
+        elif entry.name.endswith(".py"):
+            archive.writestr(f"{prefix}/{entry.name}", entry.read_bytes())
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on every executor, present or future, without installing it there."""
+    context = spark.sparkContext
+    with _SETUP_LOCK:
+        if context.applicationId in _APPLICATIONS_WITH_PACKAGE:
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            _add_sources(archive, resources.files(__package__), __package__)
+        location = f"{shared_folder(spark)}/{__package__}-{uuid.uuid4().hex}.zip"
+        path = spark._jvm.org.apache.hadoop.fs.Path(location)
+        file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        with closing(file_system.create(path)) as stream:
+            stream.write(content.getvalue())
+        context.addPyFile(file_system.makeQualified(path).toString())
+        _APPLICATIONS_WITH_PACKAGE.add(context.applicationId)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a wide stage should have in this session."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

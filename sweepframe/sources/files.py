@@ -52,13 +52,18 @@ def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read headered CSV files, inferring the column types from every line. Empty and ``NA`` fields are null."""
+    return spark.read.csv(path, header=True, inferSchema=True, nullValue="NA")
+
+
 def read_sample_csv(spark: SparkSession, path: str, columns: Sequence[str] = (), key: str = "row_id") -> DataFrame:
     """Read headered CSV with inferred types, and give every row a ``key``.
 
     ``columns`` renames the file's columns by position. The keys follow the file order and are
     checkpointed, so that a retried task cannot hand out different ones.
     """
-    rows = spark.read.csv(path, header=True, inferSchema=True, nullValue="NA")
+    rows = read_inferred_csv(spark, path)
     if columns and len(columns) != len(rows.columns):
         raise ValueError(f"Expected {len(columns)} columns in {path}, found {len(rows.columns)}")
     return materialize(rows.toDF(*columns or rows.columns).select(F.monotonically_increasing_id().alias(key), "*"))

@@ -6,16 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sweepframe.functions.activations import ACTIVATIONS
+from sweepframe.functions.losses import LOSS_NAMES
 from sweepframe.functions.reshape import evaluated_once
 from sweepframe.sources.json_text import with_variant
 
-# The loss names that a spec may give for each task, in lower case.
-LOSS_NAMES = {
-    "classification": ("bce", "binary_crossentropy", "binary_cross_entropy"),
-    "regression": ("mse",),
-}
-
-_TASK_LOSSES = tuple((task, loss) for task, losses in LOSS_NAMES.items() for loss in losses)
+_TASK_LOSSES = tuple(f"{task}:{loss}" for task, losses in LOSS_NAMES.items() for loss in losses)
 _EVERY_LAYER = "forall(flatten(architectures.layers), layer -> {})"
 
 # What a valid spec satisfies, and the reason reported for the first check that it does not pass.
@@ -23,7 +18,7 @@ _CHECKS = (
     ("is_object", "the body is not a strict JSON object"),
     (f"task_type IN {tuple(LOSS_NAMES)}", "task_type: expected classification or regression"),
     ("input_dimension >= 1", "input_dimension: expected an integer from 1"),
-    (f"concat(task_type, ':', loss) IN {tuple(map(':'.join, _TASK_LOSSES))}", "loss: not a loss of this task_type"),
+    (f"concat(task_type, ':', loss) IN {_TASK_LOSSES}", "loss: not a loss of this task_type"),
     ("preprocessing_enabled IS NOT NULL", "preprocessing.enabled: expected a boolean"),
     ("scale_features IS NOT NULL", "preprocessing.scale_features: expected a boolean"),
     ("size(architectures) > 0", "architectures: expected an object with at least one entry"),

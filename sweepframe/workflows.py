@@ -8,7 +8,6 @@ import json
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sweepframe.functions.levels import GRID_POINT
 from sweepframe.models.catalog import network_table
@@ -63,13 +62,18 @@ def run_sweep(
 def write_analysis(files: DataFrame, folder: str) -> DataFrame:
     """Rank the optimizers and architectures of each file, and return those summaries.
 
-    Writes ``summaries`` (per problem and combined), each file's ``answers`` and ``damaged_files``.
+    Writes ``summaries`` (per problem and combined), each file's ``answers``, the two together as
+    readable ``pages``, and ``damaged_files``.
     """
     spark = files.sparkSession
     parsed = materialize(parse_result_files(files))
     records = run_facts.with_run_facts(file_records(parsed))
     summaries = Output(spark, f"{folder}/summaries").publish(leaderboards.summarize_files(records))
-    tables = {"answers": leaderboards.file_answers(summaries), "damaged_files": damaged_files(parsed)}
+    tables = {
+        "answers": leaderboards.file_answers(summaries),
+        "pages": leaderboards.file_pages(summaries),
+        "damaged_files": damaged_files(parsed),
+    }
     write_tables(spark, folder, tables)
     return summaries
 
@@ -89,7 +93,7 @@ def write_comparisons(files: DataFrame, folder: str) -> DataFrame:
     tables = {
         "compared_runs": compared,
         "loss_curves": run_facts.curves(runs, keys),
-        "verdicts": comparisons.verdicts(lineups, F.get("levels", 0), F.get("levels", 1)).drop("runs"),
+        "verdicts": comparisons.file_verdicts(lineups),
         "mismatches": comparisons.mismatches(lineups),
         "damaged_files": damaged_files(parsed),
     }

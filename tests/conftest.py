@@ -51,3 +51,17 @@ def empty(spark, tmp_path_factory):
 @pytest.fixture(params=["small", "awkward", "empty"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def session_setting(spark):
+    """Change session settings for the length of one test."""
+    before = {}
+
+    def change(name, value):
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
