@@ -22,11 +22,6 @@ def least_finite(history: Column | str) -> Column:
     return finite_or_null(F.array_min(F.array_remove(history, -math.inf)))
 
 
-def first_epoch_of(history: Column | str, loss: Column) -> Column:
-    """The first epoch that has exactly this loss."""
-    return F.array_position(history, loss).cast("int")
-
-
 def non_finite_epochs(history: Column | str) -> Column:
     """How many values are missing or infinite."""
     return F.size(F.filter(history, lambda loss: ~is_finite(loss)))
@@ -37,22 +32,58 @@ def settling_band(final: Column, relative: float = RELATIVE_TOLERANCE, floor: fl
     return F.when(is_finite(final), F.greatest(F.lit(floor), relative * F.abs(final)))
 
 
-def convergence_epoch(history: Column | str, final: Column, band: Column) -> Column:
-    """The first epoch from which every loss lies within ``band`` of ``final``.
+def convergence_epoch(
+    history: Column | str, relative: float = RELATIVE_TOLERANCE, floor: float = TOLERANCE_FLOOR
+) -> Column:
+    """The first epoch from which every loss lies within the :func:`settling_band` of the final one.
 
     This measures flatness, not quality: a run that never learns converges at once. A history
-    without a band, because it ends in NaN or infinity, converges at its last epoch.
+    that ends in NaN or infinity has no band, and converges at its last epoch.
+    """
+
+    def after_last_stray(end: Column) -> Column:
+        strays = F.transform(history, lambda loss, i: F.when(F.abs(loss - end.loss) <= end.band, 0).otherwise(i + 1))
+        return F.when(end.band.isNull(), F.size(history)).otherwise(F.array_max(strays) + 1)
+
+    # Passing the band in as a lambda argument has it computed once instead of once per epoch.
+    final = final_loss(history)
+    end = F.struct(final.alias("loss"), settling_band(final, relative, floor).alias("band"))
+    return F.transform(F.array(end), after_last_stray)[0]
+
+
+def run_facts(
+    train: Column | str, val: Column | str, relative: float = RELATIVE_TOLERANCE, floor: float = TOLERANCE_FLOOR
+) -> dict[str, Column]:
+    """What a run's train and validation losses say about it, by column name.
+
+    ``best_val_loss`` is the plain minimum here, whichever checkpoint the run kept. Convergence
+    is judged on the train loss.
     """
-    earliest = F.transform(history, lambda loss, index: F.when(F.abs(loss - final) <= band, 1).otherwise(index + 2))
-    return F.when(band.isNull(), F.size(history)).otherwise(F.array_max(earliest))
+    return {
+        "epochs_ran": F.size(train),
+        "final_train_loss": final_loss(train),
+        "final_val_loss": final_loss(val),
+        "best_val_loss": least_finite(val),
+        "best_epoch": F.array_position(val, least_finite(val)).cast("int"),
+        "band": settling_band(final_loss(train), relative, floor),
+        "convergence_epoch": convergence_epoch(train, relative, floor),
+    }
 
 
 def _improves(loss: Column, best: Column, min_delta: Column) -> Column:
     return (loss < F.nanvl(best - min_delta, F.lit(-math.inf))) & (loss > -math.inf)
 
 
+def _position(epoch: Column, checkpoint: Column, best: Column) -> Column:
+    return F.struct(epoch.alias("epoch"), checkpoint.alias("checkpoint"), best.alias("best"))
+
+
 def replay_stopping(
-    history: Column | str, min_delta: Column, patience: Column | None = None, guard: Column | None = None
+    history: Column | str,
+    min_delta: Column,
+    patience: Column | None = None,
+    guard: Column | None = None,
+    resume: Column | None = None,
 ) -> Column:
     """Walk validation losses under the early-stopping rule.
 
@@ -62,11 +93,9 @@ def replay_stopping(
     the whole history.
 
     Gives a struct of ``triggered``, ``stop_epoch``, ``checkpoint_epoch`` and ``checkpoint_loss``.
+    Pass such a struct as ``resume`` to carry on with the epochs that follow it.
     """
 
-    def state(epoch: Column, checkpoint: Column, best: Column) -> Column:
-        return F.struct(epoch.alias("epoch"), checkpoint.alias("checkpoint"), best.alias("best"))
-
     def has_stopped(walk: Column) -> Column:
         if patience is None:
             return F.lit(False)
@@ -76,8 +105,8 @@ def replay_stopping(
         epoch = walk.epoch + 1
         return (
             F.when(has_stopped(walk), walk)
-            .when(_improves(loss, walk.best, min_delta), state(epoch, epoch, loss))
-            .otherwise(state(epoch, walk.checkpoint, walk.best))
+            .when(_improves(loss, walk.best, min_delta), _position(epoch, epoch, loss))
+            .otherwise(_position(epoch, walk.checkpoint, walk.best))
         )
 
     def verdict(walk: Column) -> Column:
@@ -89,7 +118,33 @@ def replay_stopping(
             F.when(found, walk.best).alias("checkpoint_loss"),
         )
 
-    return F.aggregate(history, state(F.lit(0), F.lit(0), F.lit(math.inf)), step, verdict)
+    start = F.lit(0), F.lit(0), F.lit(math.inf)
+    if resume is not None:
+        start = map(F.coalesce, (resume.stop_epoch, resume.checkpoint_epoch, resume.checkpoint_loss), start)
+    return F.aggregate(history, _position(*start), step, verdict)
+
+
+def plateaus(history: Column | str, min_delta: Column, shortest: int) -> Column:
+    """The stretches without improvement that last at least ``shortest`` epochs, and always the final stretch.
+
+    Each is a struct of the ``checkpoint`` epoch that it follows (0 for none), that epoch's loss
+    ``best``, and its own last ``epoch``. A run can stop only inside one of them, so one walk
+    answers for every guard and every patience from ``shortest`` up.
+    """
+    no_plateaus = F.array().cast("array<struct<epoch: int, checkpoint: int, best: double>>")
+
+    def state(current: Column, earlier: Column) -> Column:
+        return F.struct(current.alias("current"), earlier.alias("earlier"))
+
+    def step(walk: Column, loss: Column) -> Column:
+        current, epoch = walk.current, walk.current.epoch + 1
+        closed = F.when(current.epoch - current.checkpoint >= shortest, F.array_append(walk.earlier, current))
+        improved = state(_position(epoch, epoch, loss), closed.otherwise(walk.earlier))
+        stalled = state(_position(epoch, current.checkpoint, current.best), walk.earlier)
+        return F.when(_improves(loss, current.best, min_delta), improved).otherwise(stalled)
+
+    start = state(_position(F.lit(0), F.lit(0), F.lit(math.inf)), no_plateaus)
+    return F.aggregate(history, start, step, lambda walk: F.array_append(walk.earlier, walk.current))
 
 
 def improving_streak(history: Column, min_delta: Column) -> Column:

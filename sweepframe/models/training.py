@@ -5,6 +5,7 @@ longest run. A gradient is summed over its whole batch before any weight moves,
 model the same on any number of executors, up to the order of floating-point sums.
 """
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -19,6 +20,8 @@ from sweepframe.models.samples import Request, Samples
 from sweepframe.models.updates import UpdateRule
 from sweepframe.operators.ordering import DEFAULT_SEED
 
+logger = logging.getLogger(__name__)
+
 
 class EarlyStopping(NamedTuple):
     """Stop once ``patience`` epochs past the ``guard`` have each failed to improve by more than ``min_delta``."""
@@ -134,6 +137,7 @@ def fit(samples: Samples, runs: Sequence[Run]) -> None:
     An epoch's validation uses the same weights as the next epoch's first gradient, so the two
     share a job. That gradient is discarded if the validation stops the run.
     """
+    numbers = {run: number for number, run in enumerate(runs, 1)}
     for wave in in_waves(runs):
         while any(run.wants_validation or run.wants_step for run in wave):
             validating = [run for run in wave if run.wants_validation]
@@ -142,6 +146,8 @@ def fit(samples: Samples, runs: Sequence[Run]) -> None:
             answers = samples.measure(requests + [run.step_request() for run in stepping])
             for run, scores in zip(validating, answers, strict=False):
                 run.record_validation(scores)
+                progress = numbers[run], run.epochs_ran, run.train_losses[-1], scores.loss, scores.metric
+                logger.info("run %d, epoch %d: train loss %.6g, val loss %.6g, val metric %.6g", *progress)
             with np.errstate(all="ignore"):
                 for run, batch in zip(stepping, answers[len(validating) :], strict=True):
                     if run.wants_step:

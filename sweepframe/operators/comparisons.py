@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from sweepframe.functions import histories
 from sweepframe.functions.levels import GRID_POINT, STANDARD_LEVELS, level_position
 from sweepframe.functions.numeric import strictly_below
-from sweepframe.functions.reshape import named, one_row_each
+from sweepframe.functions.reshape import evaluated_once, named, one_row_each
+from sweepframe.operators.run_facts import TRAIN, VAL
 
 # What runs are compared on. Lower is better for each.
 CRITERIA = ("convergence_epoch", "final_train_loss", "final_val_loss")
@@ -65,43 +66,38 @@ def line_up(runs: DataFrame, factor: str, levels: Sequence, scope: Sequence[str]
 
 
 def line_up_files(files: DataFrame, comparisons: Sequence[Comparison] = STANDARD_COMPARISONS) -> DataFrame:
-    """Line up every ``comparison``, numbered from 1, inside each parsed result file, without a shuffle.
+    """Replace the ``records`` of parsed result files by ``lineups``: one per ``comparison``, numbered from 1.
 
-    The lined-up runs keep their loss histories.
+    This happens inside each file's row, without a shuffle. The lined-up runs keep their loss histories.
     """
 
     def candidates(point: Mapping[str, object]) -> Column:
         wanted = F.struct(*named(point))
         return F.filter("records", lambda record: F.struct(*(record[name].alias(name) for name in point)) == wanted)
 
-    def measured(found: Column) -> Column:
-        train, val = found[0].train_loss_history, found[0].val_loss_history
-        final = histories.final_loss(train)
-        facts = {
-            "epochs_ran": F.size(train),
-            "convergence_epoch": histories.convergence_epoch(train, final, histories.settling_band(final)),
-            "final_train_loss": final,
-            "final_val_loss": histories.final_loss(val),
-        }
-        return F.struct(*named({**facts, "train_loss_history": train, "val_loss_history": val}))
-
-    found = one_row_each(
-        {
-            "comparison": number,
-            "factor": factor,
-            "levels": [str(level) for level in STANDARD_LEVELS[factor]],
-            "found": F.array(*(candidates({**fixed, factor: level}) for level in STANDARD_LEVELS[factor])),
-        }
-        for number, (factor, fixed) in enumerate(comparisons, 1)
-    )
-    return (
-        files.where("records IS NOT NULL")
-        .select("file_id", found)
-        .withColumn("run_counts", F.transform("found", F.size))
-        .withColumn("matched", F.expr(_MATCHED))
-        .withColumn("runs", F.when(F.col("matched"), F.transform("found", measured)))
-        .drop("found")
-    )
+    def search(number: int, factor: str, fixed: Mapping[str, object]) -> Column:
+        levels = STANDARD_LEVELS[factor]
+        found = F.array(*(candidates({**fixed, factor: level}) for level in levels))
+        return F.struct(*named({"comparison": number, "factor": factor, "levels": [*map(str, levels)], "found": found}))
+
+    def measured(records: Column) -> Column:
+        losses = {name: records[0][name] for name in (TRAIN, VAL)}
+        return F.struct(*named(histories.run_facts(*losses.values()) | losses))
+
+    def lineup(result: Column) -> Column:
+        matched = F.forall(result.found, lambda records: F.size(records) == 1)
+        described = {name: result[name] for name in ("comparison", "factor", "levels")}
+        counted = {"run_counts": F.transform(result.found, F.size), "matched": matched}
+        return F.struct(*named(described | counted), F.when(matched, F.transform(result.found, measured)).alias("runs"))
+
+    searches = F.array(*(search(number, *comparison) for number, comparison in enumerate(comparisons, 1)))
+    lineups = F.when(F.isnotnull("records"), F.transform(searches, lineup))
+    return files.select(*files.drop("records").columns, evaluated_once(lineups=lineups))
+
+
+def file_lineups(files: DataFrame) -> DataFrame:
+    """One row per line-up of :func:`line_up_files`."""
+    return files.select("file_id", F.inline("lineups"))
 
 
 def mismatches(lineups: DataFrame) -> DataFrame:
@@ -144,7 +140,7 @@ def verdicts(lineups: DataFrame, first: Column | str, second: Column | str) -> D
 
 
 def file_verdicts(lineups: DataFrame) -> DataFrame:
-    """The :func:`verdicts` on the pairs from :func:`line_up_files`, naming each winner by its level."""
+    """The :func:`verdicts` on the pairs from :func:`file_lineups`, naming each winner by its level."""
     return verdicts(lineups, F.get("levels", 0), F.get("levels", 1)).drop("levels", "runs")
 
 

@@ -1,6 +1,7 @@
 """Histories and progress from epoch log lines, which arrive out of order, repeated or not at all."""
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from sweepframe.functions import histories
 from sweepframe.functions.numeric import is_finite
 from sweepframe.operators.joins import attach
-from sweepframe.runtime import materialize
+from sweepframe.runtime import materialize, union_all
 
 LOGGED_VALUES = ("train_loss", "val_loss", "val_metric")
 
@@ -24,6 +25,10 @@ def current_lines(logs: DataFrame, values: Sequence[str] = LOGGED_VALUES) -> Dat
     )
 
 
+def _stretch() -> Column:
+    return F.expr(f"(epoch - 1) div {_EPOCHS_PER_STRETCH} AS stretch")
+
+
 def _in_epoch_order(*values: str) -> Column:
     return F.sort_array(F.collect_list(F.struct("epoch", *values)))
 
@@ -56,7 +61,7 @@ def progress(logs: DataFrame, starts: DataFrame) -> DataFrame:
     trained = F.when(F.col("train_loss").isNotNull(), F.struct("epoch", "train_loss"))
     stretches = materialize(
         current_lines(logs)
-        .groupBy("run_id", F.expr(f"epoch div {_EPOCHS_PER_STRETCH} AS stretch"))
+        .groupBy("run_id", _stretch())
         .agg(
             F.count("*").alias("logged_epochs"),
             F.max("epoch").alias("last_epoch"),
@@ -94,18 +99,30 @@ def progress(logs: DataFrame, starts: DataFrame) -> DataFrame:
 
 
 def stopping_verdicts(lines: DataFrame, starts: DataFrame) -> DataFrame:
-    """Apply each started run's stopping rule to its current lines, up to the first epoch that has none."""
-    runs = lines.groupBy("run_id").agg(_in_epoch_order("val_loss").alias("lines"))
-    unbroken = F.expr("filter(lines, (line, index) -> line.epoch = index + 1).val_loss")
-    rule = [F.col(name) for name in ("min_delta", "patience", "min_epochs_before_early_stop")]
-    return (
-        runs.join(starts, "run_id")
-        .withColumn("walk", histories.replay_stopping(unbroken, *rule))
-        .selectExpr(
-            "run_id",
-            "walk.stop_epoch AS epochs_judged",
-            "walk.triggered AS should_stop",
-            "walk.checkpoint_epoch",
-            "walk.checkpoint_loss",
-        )
+    """Apply each started run's stopping rule to its current lines, up to the first epoch that has none.
+
+    The rule is sequential, so all runs are walked side by side, one stretch of epochs at a time.
+    Only a run that gets through a whole stretch goes on to the next, and no task gathers more.
+    """
+    stretches = materialize(lines.groupBy("run_id", _stretch()).agg(_in_epoch_order("val_loss").alias("lines")))
+    settings = ("min_delta", "patience", "min_epochs_before_early_stop")
+    walks, so_far, ended = starts.join(stretches, "run_id", "left_semi"), None, []
+    for number in count():
+        walked = number * _EPOCHS_PER_STRETCH
+        unbroken = F.expr(f"coalesce(filter(lines, (line, i) -> line.epoch = {walked} + i + 1).val_loss, array())")
+        walk = histories.replay_stopping(unbroken, *map(F.col, settings), resume=so_far)
+        walks = walks.join(stretches.where(F.col("stretch") == number), "run_id", "left")
+        walks, so_far = materialize(walks.select("run_id", *settings, walk.alias("walk"))), F.col("walk")
+
+        goes_on = ~so_far.triggered & (so_far.stop_epoch == walked + _EPOCHS_PER_STRETCH)
+        ended.append(walks.where(~goes_on))
+        walks = walks.where(goes_on)
+        if walks.isEmpty():
+            break
+    return union_all(ended).selectExpr(
+        "run_id",
+        "walk.stop_epoch AS epochs_judged",
+        "walk.triggered AS should_stop",
+        "walk.checkpoint_epoch",
+        "walk.checkpoint_loss",
     )

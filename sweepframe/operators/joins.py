@@ -1,5 +1,6 @@
 """Ways to put per-key values next to the rows of that key, however uneven the keys are."""
 
+import json
 import operator
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -8,11 +9,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from sweepframe.functions.reshape import named
+from sweepframe.functions.reshape import evaluated_once, named
 from sweepframe.runtime import materialize, small_table, task_count
 
 MAX_BROADCAST_BYTES = 128 << 20
 
+_MAX_CONSTANT_KEYS = 16
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", hint: str | None = None
@@ -74,8 +77,16 @@ def keyed_table(like: DataFrame, keys: Sequence[str], values: Mapping[tuple, Seq
 
 
 def attach_known(rows: DataFrame, keys: Sequence[str], values: Mapping[tuple, Sequence], schema: str) -> DataFrame:
-    """Add a few already collected ``values`` per key as the columns of ``schema``, without a shuffle."""
-    if keys:
+    """Add already collected ``values`` per key as the columns of ``schema``, keeping only rows of those keys.
+
+    A handful of keys become a constant in the plan and more are broadcast, so rows never move.
+    """
+    if len(values) > _MAX_CONSTANT_KEYS:
         return join_null_safe(rows, keyed_table(rows, keys, values, schema), keys, hint="broadcast")
-    fields = zip(StructType.fromDDL(schema), values[()], strict=True)
-    return rows.withColumns({field.name: F.lit(value).cast(field.dataType) for field, value in fields})
+    names = StructType.fromDDL(schema).names
+    entries = json.dumps([dict(zip(names, row, strict=True)) for row in values.values()])
+    matches = (reduce(operator.and_, map(F.equal_null, keys, map(F.lit, key)), F.lit(True)) for key in values)
+    place = F.coalesce(*(F.when(match, place) for place, match in enumerate(matches)), F.lit(-1))
+    entry = F.get(F.from_json(F.lit(entries), f"array<struct<{schema}>>"), "_place")
+    placed = rows.select("*", evaluated_once(_place=place)).where("_place >= 0")
+    return placed.select(*rows.columns, *(entry[name].alias(name) for name in names))

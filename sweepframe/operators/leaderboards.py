@@ -96,8 +96,7 @@ def summarize_files(records: DataFrame) -> DataFrame:
     A file's records came from one row, so they are few enough for windows. One shuffle by file
     serves every step.
     """
-    columns = ("file_id", "record_no", "problem_name", *RANKED_FACTORS, "convergence_epoch", "best_val_loss")
-    facts = with_normalized_loss(records.select(*columns).repartition("file_id"), ["file_id"], small_scopes=True)
+    facts = with_normalized_loss(records.repartition("file_id"), ["file_id"], small_scopes=True)
     scopes = [
         {"scope": F.col("problem_name"), "loss": F.col("best_val_loss")},
         {"scope": COMBINED, "loss": F.col("normalized_loss")},

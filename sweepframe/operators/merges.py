@@ -31,3 +31,14 @@ def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], recency:
     untouched = join_null_safe(stored, touched, keys, "left_anti", hint="broadcast")
     contested = join_null_safe(stored, touched, keys, "left_semi", hint="broadcast")
     return untouched.unionByName(latest_per_key(contested.unionByName(incoming), keys, recency))
+
+
+def not_yet_stored(stored: DataFrame, offered: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``offered`` rows whose keys are not in ``stored``. Each side has one row per key, and null equals null.
+
+    If the offer is small enough to broadcast, the stored table is only scanned, not shuffled.
+    """
+    offered = materialize(offered)
+    if fits_broadcast(offered):
+        stored = join_null_safe(stored, offered, keys, "left_semi", hint="broadcast")
+    return join_null_safe(offered, stored, keys, "left_anti")

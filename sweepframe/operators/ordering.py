@@ -4,62 +4,62 @@ A row's place depends only on a hash of the seed and its unique key, so it is th
 the input is ordered or partitioned, and the same again when a lost task is retried.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sweepframe.operators.joins import attach_known, join_null_safe
+from sweepframe.functions.reshape import evaluated_once
+from sweepframe.operators.joins import attach_known
 from sweepframe.runtime import task_count
 
 DEFAULT_SEED = 42
 
 _BUCKETS_PER_TASK = 8
-_MAX_BUCKETS = 1 << 16
 # The k-th of n uniform draws misses k/n by more than 4/sqrt(n) with a probability below 3e-14.
 _SEARCH_WIDTH = 4.0
 
 
 class RandomOrder(NamedTuple):
-    """Rows sorted by ``draw``, ties by ``key``. ``fraction`` maps the draws, in order, evenly onto [0, 1]."""
+    """Rows sorted by ``draw``, ties by ``key``. ``fraction`` maps draws, in order, evenly onto [0, 1]."""
 
     draw: Column
     key: Column
-    fraction: Column
+    fraction: Callable[[Column], Column]
 
 
 def hashed_order(key: str, seed: int = DEFAULT_SEED, *context: Column) -> RandomOrder:
     """A cheap random order. Each distinct ``context``, such as an epoch, gives an independent one."""
-    draw = F.xxhash64(F.lit(seed), *context, key)
-    return RandomOrder(draw, F.col(key), draw / 2.0**64 + 0.5)
+    return RandomOrder(F.xxhash64(F.lit(seed), *context, key), F.col(key), lambda draw: draw / 2.0**64 + 0.5)
 
 
 def md5_order(key: str, seed: int, epoch: Column) -> RandomOrder:
     """The order of the MD5 digests of ``seed:epoch:key``, which any other system can replay."""
     digest = F.md5(F.concat_ws(":", F.lit(str(seed)), epoch.cast("string"), F.col(key).cast("string")))
-    return RandomOrder(digest, F.col(key), F.conv(F.substring(digest, 1, 12), 16, 10).cast("long") / 16.0**12)
+    return RandomOrder(digest, F.col(key), lambda draw: F.conv(F.substring(draw, 1, 8), 16, 10).cast("long") / 16.0**8)
 
 
 def with_positions(rows: DataFrame, order: RandomOrder, strata: Sequence[str]) -> DataFrame:
     """Number the rows of each stratum from 1 in ``position``, and give their count in ``stratum_rows``.
 
-    The order is divided into ranges of equal width. Each is sorted by itself and shifted by the
-    rows before it, so even a lone stratum uses every task. The shifts are broadcast: at most
-    65,536 for each stratum, and strata are the caller's own few, such as epochs or datasets.
+    The order is divided into ranges of equal width, a few per task. Each is sorted by itself and
+    shifted by the rows before it, so even a lone stratum uses every task. Strata must not be null.
     """
-    buckets = min(_BUCKETS_PER_TASK * task_count(rows.sparkSession), _MAX_BUCKETS)
-    drawn = rows.withColumn("_bucket", F.floor(order.fraction * buckets))
-    ranges = [*strata, "_bucket"]
-    stratum = Window.partitionBy(*strata)
-    shifts = drawn.groupBy(*ranges).count().select(
-        *ranges,
-        (F.sum("count").over(stratum.orderBy("_bucket")) - F.col("count")).alias("_before"),
-        F.sum("count").over(stratum).alias("stratum_rows"),
+    buckets = _BUCKETS_PER_TASK * task_count(rows.sparkSession)
+    drawn = rows.withColumn("_bucket", F.floor(order.fraction(order.draw) * buckets))
+    ranges, stratum = [*strata, "_bucket"], Window.partitionBy(*strata)
+    shifts = (
+        drawn.groupBy(*ranges)
+        .agg(F.count("*").alias("_size"))
+        .withColumn("_before", F.sum("_size").over(stratum.orderBy("_bucket")) - F.col("_size"))
+        .withColumn("stratum_rows", F.sum("_size").over(stratum))
     )
-    within = F.row_number().over(Window.partitionBy(*ranges).orderBy(order.draw, order.key))
-    shifted = join_null_safe(drawn.withColumn("position", within), shifts, ranges, hint="broadcast")
-    return shifted.withColumn("position", F.col("_before") + F.col("position")).drop("_bucket", "_before")
+    position = F.col("_before") + F.row_number().over(Window.partitionBy(*ranges).orderBy(order.draw, order.key))
+    # The join and the window have the same keys, so the rows are shuffled once and nothing is broadcast.
+    shifted = drawn.join(shifts.hint("shuffle_hash"), ranges)
+    return shifted.select(*rows.columns, position.alias("position"), "stratum_rows")
 
 
 def find_cuts(
@@ -72,38 +72,42 @@ def find_cuts(
     """Find where to cut each stratum's order to get consecutive pieces of exactly ``piece_sizes``.
 
     Returns the draws and the keys of the rows that open the second and later pieces. Since draws
-    are uniform, each such row lies in a narrow band that is known beforehand. Rows ahead of the
-    band are only counted, so a stratum of n rows shuffles about 8 * sqrt(n) of them per cut.
+    are uniform, each such row lies in a narrow band that is known beforehand. Rows between the
+    bands are only counted, so a stratum of n rows shuffles about 8 * sqrt(n) of them per cut.
     """
-    wanted = {}
-    for stratum, sizes in piece_sizes.items():
-        starts = (sum(sizes[:piece]) + 1 for piece in range(1, len(sizes)))
-        wanted[stratum] = (max(sum(sizes), 1), [start for start in starts if start <= sum(sizes)])
-
-    drawn = rows.select(*strata, order.draw.alias("draw"), order.key.alias("tie"), order.fraction.alias("fraction"))
-    offset = (F.col("fraction") - F.col("start") / F.col("total")) * F.sqrt("total")
-    candidates = (
+    wanted = {
+        stratum: (max(sum(sizes), 1), [filled + 1 for filled in accumulate(sizes) if filled < sum(sizes)])
+        for stratum, sizes in piece_sizes.items()
+    }
+    passed, near = F.lit(0), F.lit(False)
+    for cut in range(max((len(starts) for _, starts in wanted.values()), default=0)):
+        offset = F.col("expected") - F.get("starts", cut)
+        passed += F.when(offset > 0, 1).otherwise(0)
+        near |= F.abs(offset) <= width * F.sqrt("total")
+
+    drawn = rows.select(*strata, evaluated_once(draw=order.draw, tie=order.key))
+    in_order = Window.partitionBy(*strata, "total").orderBy("expected", "draw", "tie")
+    openers = (
         attach_known(drawn, strata, wanted, "total bigint, starts array<bigint>")
-        .withColumn("start", F.explode(F.array_distinct("starts")))
-        .where(offset <= width)
-        .groupBy(*strata, "start", *(F.when(offset >= -width, F.col(name)).alias(name) for name in ("draw", "tie")))
-        .count()
-        .withColumn("reached", F.sum("count").over(Window.partitionBy(*strata, "start").orderBy("draw", "tie")))
-        .where("draw IS NOT NULL AND start > reached - count AND start <= reached")
+        .select("*", evaluated_once(expected=order.fraction(F.col("draw")) * F.col("total")))
+        .groupBy(*strata, passed.alias("gap"), *(F.when(near, F.col(name)).alias(name) for name in ("draw", "tie")))
+        .agg(F.count("*").alias("size"), F.min("expected").alias("expected"), F.max("total").alias("total"))
+        .withColumn("reached", F.sum("size").over(in_order))
+        .drop("total")
+        .transform(attach_known, strata, wanted, "total bigint, starts array<bigint>")
+        .withColumn("start", F.explode("starts"))
+        .where("draw IS NOT NULL AND start > reached - size AND start <= reached")
     )
-    found = {(*(row[name] for name in strata), row.start): row for row in candidates.collect()}
+    found = {(*(row[name] for name in strata), row.start): row for row in openers.collect()}
 
     cuts = {stratum: [found.get((*stratum, start)) for start in starts] for stratum, (_, starts) in wanted.items()}
-    if not any(None in openers for openers in cuts.values()):
-        return {stratum: ([r.draw for r in openers], [r.tie for r in openers]) for stratum, openers in cuts.items()}
+    if not any(None in firsts for firsts in cuts.values()):
+        return {stratum: ([r.draw for r in firsts], [r.tie for r in firsts]) for stratum, firsts in cuts.items()}
     if width**2 > max(total for total, _ in wanted.values()):
         raise ValueError("The piece sizes add up to more rows than the table holds")
     return find_cuts(rows, order, strata, piece_sizes, 4 * width)
 
 
-def piece_number(order: RandomOrder, draws: Sequence, keys: Sequence) -> Column:
-    """The piece, from 0, that a row falls in, given the cuts from :func:`find_cuts`. Null cuts are ignored."""
-    piece = F.lit(0)
-    for draw, key in zip(draws, keys, strict=True):
-        piece += F.when((order.draw > draw) | ((order.draw == draw) & (order.key >= key)), 1).otherwise(0)
-    return piece
+def reaches_cut(draw: Column, key: Column, cut_draw: Column, cut_key: Column) -> Column:
+    """Whether a row stands at or after a cut from :func:`find_cuts`."""
+    return (draw > cut_draw) | ((draw == cut_draw) & (key >= cut_key))

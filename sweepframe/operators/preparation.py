@@ -12,7 +12,7 @@ from sweepframe.operators.ordering import DEFAULT_SEED
 from sweepframe.operators.scaling import fit_scalers, standardized
 from sweepframe.operators.splits import SPLITS, SplitSizes, assign_splits
 from sweepframe.problems import Problem
-from sweepframe.runtime import materialize, small_table
+from sweepframe.runtime import materialize_table, small_table
 
 
 @dataclass(frozen=True)
@@ -56,12 +56,12 @@ class Prepared:
 def prepare(rows: DataFrame, problem: Problem, clean: bool = True, seed: int = DEFAULT_SEED) -> Prepared:
     """Keep the usable rows, remove repeats if ``clean``, and split what is left 60/20/20.
 
-    Removing repeats is the only shuffle of the table. Its result is checkpointed, because the
+    Removing repeats is the only shuffle of the table. Its result is stored, because the
     split, the scaler and the caller all read it.
     """
     usable = rows.where(problem.is_usable()).select(problem.key, *problem.values)
     if clean:
-        usable = materialize(drop_repeats(usable, problem.values, problem.key))
+        usable = materialize_table(drop_repeats(usable, problem.values, problem.key))
     split, sizes = assign_splits(usable, problem.key, problem.class_column, seed=seed)
     return Prepared(problem, split.select(*usable.columns, "split"), sizes.get((), SplitSizes(0, 0, 0)))
 

@@ -16,9 +16,10 @@ _QUANTILE_ACCURACY = 4000
 _DISTINCT_SKETCH_BITS = 14
 
 
-def _scope(group: str, group_scope: str) -> Column:
-    """Tell a rollup's whole-table rows from those of a group, which may itself be null."""
-    return F.when(F.grouping(group) == 1, "all").otherwise(group_scope).alias("scope")
+def _both_scopes(overall: DataFrame, groups: DataFrame, group_scope: str) -> DataFrame:
+    """Stack whole-table and per-group figures. ``scope`` tells them apart, since a group may itself be null."""
+    scoped = groups.withColumn("scope", F.lit(group_scope))
+    return scoped.unionByName(overall.withColumn("scope", F.lit("all")), allowMissingColumns=True)
 
 
 def missing_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -55,10 +56,8 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def class_shares(rows: DataFrame, label: str, group: str, group_scope: str) -> DataFrame:
     """Rows per class and their ``share``, for the whole table (scope ``all``) and for every group."""
-    counts = rows.groupBy(group, label).count()
-    totals = counts.groupingSets([[label], [group, label]], group, label).agg(
-        _scope(group, group_scope), F.sum("count").alias("n")
-    )
+    counts = rows.groupBy(group, label).agg(F.count("*").alias("n"))
+    totals = _both_scopes(counts.groupBy(label).agg(F.sum("n").alias("n")), counts, group_scope)
     share = F.col("n") / F.sum("n").over(Window.partitionBy("scope", group))
     return totals.select("scope", group, label, "n", share.alias("share"))
 
@@ -106,7 +105,8 @@ def approximate_quartiles(rows: DataFrame, columns: Sequence[str], group: str, g
         stats = {"n": F.count(value), "min_value": F.min(value), "quartiles": quartiles, "max_value": F.max(value)}
         return F.struct(*named({"feature": name, **stats}))
 
-    profiles = rows.rollup(group).agg(_scope(group, group_scope), F.array(*map(profile, columns)).alias("columns"))
+    scope = F.when(F.grouping(group) == 1, "all").otherwise(group_scope)
+    profiles = rows.rollup(group).agg(scope.alias("scope"), F.array(*map(profile, columns)).alias("columns"))
     quartiles = [F.get("quartiles", place).alias(name) for place, name in enumerate(("q1", "median", "q3"))]
     return (
         profiles.select("scope", group, F.inline("columns"))
@@ -122,12 +122,9 @@ def approximate_distinct_rows(rows: DataFrame, columns: Sequence[str], group: st
     """
     # A hash skips nulls, so flags record which columns are missing.
     fingerprint = F.xxhash64(*columns, *map(F.isnull, columns))
-    groups = canonical(rows, columns).groupBy(group).agg(
-        F.count("*").alias("row_count"), F.hll_sketch_agg(fingerprint, _DISTINCT_SKETCH_BITS).alias("sketch")
-    )
+    sketch = F.hll_sketch_agg(fingerprint, _DISTINCT_SKETCH_BITS)
+    groups = canonical(rows, columns).groupBy(group).agg(F.count("*").alias("row_count"), sketch.alias("sketch"))
     overall = groups.selectExpr("coalesce(sum(row_count), 0) AS row_count", "hll_union_agg(sketch) AS sketch")
-    sketches = groups.withColumn("scope", F.lit(group_scope)).unionByName(
-        overall.withColumn("scope", F.lit("all")), allowMissingColumns=True
-    )
+    sketches = _both_scopes(overall, groups, group_scope)
     estimate = F.least(F.hll_sketch_estimate("sketch"), "row_count")
     return sketches.select("scope", group, "row_count", estimate.alias("distinct_rows"))

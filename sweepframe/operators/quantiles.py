@@ -20,7 +20,7 @@ from sweepframe.runtime import collect_bounded
 QUARTILES = (0.25, 0.5, 0.75)
 QUARTILE_SCHEMA = "q1 double, median double, q3 double"
 
-_CELLS_PER_DOUBLING = 64
+_LEADING_BITS = 7
 _CELLS_PER_BRACKET = 4096
 _MAX_SORTED_VALUES = 200_000
 _MAX_BRACKETS = 100_000
@@ -58,15 +58,17 @@ def _holding_ranks(cells: DataFrame, probabilities: Sequence[float]) -> list[Row
 
 
 def _first_pass(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    # Logarithmic cells need no range beforehand, and no outlier can squeeze the rest into one of them.
-    magnitude = F.floor((F.log2(F.abs("value")) + 1100) * _CELLS_PER_DOUBLING)
-    cell = F.when(F.col("value") > 0, magnitude).when(F.col("value") < 0, -magnitude).otherwise(0)
+    # A value's cell is its leading bits, found by Veltkamp's splitting. Such cells need no range
+    # beforehand, and no outlier can squeeze the other values into one of them.
+    value = F.least(F.greatest("value", F.lit(-1e290)), F.lit(1e290))
+    magnified = value * (2.0 ** (53 - _LEADING_BITS) + 1)
+    cell = magnified - (magnified - value)
     return _cells(values, keys, cell).withColumn("n", F.sum("size").over(Window.partitionBy(*keys)))
 
 
 def _next_pass(values: DataFrame, keys: Sequence[str], unsettled: dict[tuple, list[Row]]) -> DataFrame:
     brackets = {
-        series: (cells[0].n, [(cell.low, cell.high, cell.before, cell.size) for cell in cells])
+        series: (cells[0].n, [{"start": c.low, "stop": c.high, "skipped": c.before, "held": c.size} for c in cells])
         for series, cells in unsettled.items()
     }
     schema = "n bigint, brackets array<struct<start: double, stop: double, skipped: bigint, held: bigint>>"

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sweepframe.functions import histories
@@ -22,24 +22,19 @@ def of_problem(runs: DataFrame, problem_name: str | None) -> DataFrame:
 def with_run_facts(
     runs: DataFrame, relative: float = histories.RELATIVE_TOLERANCE, floor: float = histories.TOLERANCE_FLOOR
 ) -> DataFrame:
-    """Add the epochs run, the final losses, the best validation loss and epoch, and the convergence epoch.
+    """Add the epochs run, the final losses, the best validation loss and epoch, and the convergence epoch."""
+    return runs.withColumns(histories.run_facts(TRAIN, VAL, relative, floor))
 
-    ``best_val_loss`` is the plain minimum here, whichever checkpoint the run kept. Convergence
-    is judged on the train loss, within a ``band`` set by ``relative`` and ``floor``.
-    """
-    final = F.col("final_train_loss")
-    ends = {
-        "epochs_ran": F.size(TRAIN),
-        "final_train_loss": histories.final_loss(TRAIN),
-        "final_val_loss": histories.final_loss(VAL),
-        "best_val_loss": histories.least_finite(VAL),
-    }
-    return (
-        runs.withColumns(ends)
-        .withColumn("best_epoch", histories.first_epoch_of(VAL, F.col("best_val_loss")))
-        .withColumn("band", histories.settling_band(final, relative, floor))
-        .withColumn("convergence_epoch", histories.convergence_epoch(TRAIN, final, F.col("band")))
-    )
+
+def condense_records(files: DataFrame) -> DataFrame:
+    """Reduce the ``records`` of parsed result files to what a ranking needs, before they are stored or shuffled."""
+
+    def condensed(record: Column) -> Column:
+        facts = histories.run_facts(record[TRAIN], record[VAL])
+        names = (record[name].alias(name) for name in ("problem_name", "architecture", "optimizer"))
+        return F.struct(*names, *(facts[name].alias(name) for name in ("convergence_epoch", "best_val_loss")))
+
+    return files.select(*files.drop("records").columns, evaluated_once(records=F.transform("records", condensed)))
 
 
 def with_stopping_facts(runs: DataFrame) -> DataFrame:
@@ -88,22 +83,25 @@ def compare_stopping_rules(
     The histories should be whole, that is, from runs that did not stop early themselves. A run that
     would stop before its first finite loss has no checkpoint, and is left out of the average loss.
     """
-    settings = one_row_each(
-        {"patience": patience, "min_delta": float(min_delta), "guard": guard}
-        for patience, min_delta, guard in product(patiences, min_deltas, guards)
-    )
-    walk = histories.replay_stopping(VAL, F.col("min_delta"), F.col("patience"), F.col("guard"))
+    waits = one_row_each({"patience": patience, "guard": guard} for patience, guard in product(patiences, guards))
+    stretches = histories.plateaus(VAL, F.col("min_delta"), min(patiences))
+    last_reached = F.expr("""coalesce(
+        get(filter(stretches, stretch -> greatest(stretch.checkpoint, guard) + patience <= stretch.epoch), 0),
+        element_at(stretches, -1))""")
     return (
-        runs.select("problem_name", VAL, evaluated_once(least=histories.least_finite(VAL)))
-        .where("least IS NOT NULL")
-        .select("*", settings)
-        .select("*", evaluated_once(walk=walk, length=F.size(VAL)))
+        runs.select("problem_name", VAL, evaluated_once(lowest=histories.least_finite(VAL), length=F.size(VAL)))
+        .where("lowest IS NOT NULL")
+        .withColumn("min_delta", F.explode(F.lit([float(min_delta) for min_delta in min_deltas])))
+        .select("*", evaluated_once(stretches=stretches))
+        .select("*", waits)
+        .select("*", evaluated_once(ending=last_reached))
+        .withColumn("saved", F.expr("greatest(length - greatest(ending.checkpoint, guard) - patience, 0)"))
         .groupBy("problem_name", "patience", "min_delta", "guard")
         .agg(
             F.expr("count(*) AS num_runs"),
-            F.expr("count_if(walk.stop_epoch < length) AS runs_cut"),
-            F.expr("sum(length - walk.stop_epoch) AS epochs_saved"),
-            F.expr("avg(walk.checkpoint_loss - least) AS avg_loss_given_up"),
+            F.expr("count_if(saved > 0) AS runs_cut"),
+            F.expr("sum(saved) AS epochs_saved"),
+            F.expr("avg(if(ending.checkpoint > 0, ending.best - lowest, NULL)) AS avg_loss_given_up"),
         )
     )
 

@@ -41,7 +41,9 @@ def scaler_entries(scalers: DataFrame, features: Sequence[str], by: Sequence[str
     return scalers.select(*by, one_row_each(entries))
 
 
-def standardized(features: Sequence[str], mean: Sequence[float] | Column, std: Sequence[float] | Column) -> list[Column]:
+def standardized(
+    features: Sequence[str], mean: Sequence[float] | Column, std: Sequence[float] | Column
+) -> list[Column]:
     """The scaled features as ``z1``, ``z2`` and so on. A value that is not finite gives null."""
     return [
         ((finite_or_null(name) - F.lit(mean[place])) / F.lit(std[place])).alias(f"z{place + 1}")

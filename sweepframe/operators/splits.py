@@ -9,15 +9,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sweepframe.functions.reshape import evaluated_once
 from sweepframe.operators.joins import attach_known
-from sweepframe.operators.ordering import (
-    DEFAULT_SEED,
-    find_cuts,
-    hashed_order,
-    md5_order,
-    piece_number,
-    with_positions,
-)
+from sweepframe.operators.ordering import DEFAULT_SEED, find_cuts, hashed_order, md5_order, reaches_cut, with_positions
 from sweepframe.runtime import collect_bounded
 
 SPLITS = ("train", "val", "test")
@@ -90,8 +84,9 @@ def assign_splits(
         {stratum: (*sizes, *cuts[stratum]) for stratum, sizes in quotas.items()},
         f"train_rows bigint, val_rows bigint, test_rows bigint, _draws array<bigint>, _keys array<{key_type}>",
     )
-    piece = piece_number(order, *([F.get(cut, 0), F.get(cut, 1)] for cut in ("_draws", "_keys")))
-    return marked.withColumn("split", F.lit(list(SPLITS))[piece]).drop("_draws", "_keys"), totals
+    held, tested = (reaches_cut(order.draw, order.key, F.get("_draws", cut), F.get("_keys", cut)) for cut in (0, 1))
+    split = F.when(tested, "test").when(held, "val").otherwise("train")
+    return marked.withColumn("split", split).drop("_draws", "_keys"), totals
 
 
 def shuffle_into_batches(
@@ -113,8 +108,8 @@ def shuffle_into_batches(
 
 def replayable_batches(
     rows: DataFrame, key: str, row_count: int, epochs: int, batch_rows: int, seed: int = DEFAULT_SEED
-) -> Column:
-    """An array of each row's batch, from 0, in every epoch, when epochs follow :func:`md5_order`.
+) -> DataFrame:
+    """Add ``batch_by_epoch``: an array of the row's batch, from 0, when each epoch follows :func:`md5_order`.
 
     Only the batch boundaries are searched for, so the samples are neither copied nor shuffled.
     """
@@ -122,4 +117,11 @@ def replayable_batches(
     repeated = rows.select(key, F.explode(F.sequence(F.lit(1), F.lit(epochs))).alias("epoch"))
     numbers = range(1, epochs + 1)
     cuts = find_cuts(repeated, md5_order(key, seed, F.col("epoch")), ["epoch"], {(n,): sizes for n in numbers})
-    return F.array(*(piece_number(md5_order(key, seed, F.lit(n)), *cuts[(n,)]) for n in numbers))
+    digests = evaluated_once(**{f"_digest{n}": md5_order(key, seed, F.lit(n)).draw for n in numbers})
+
+    def batch_in(epoch: int) -> Column:
+        draws, keys = map(F.lit, cuts[(epoch,)])
+        digest = F.col(f"_digest{epoch}")
+        return F.size(F.filter(draws, lambda draw, cut: reaches_cut(digest, F.col(key), draw, keys[cut])))
+
+    return rows.select("*", digests).select(*rows.columns, F.array(*map(batch_in, numbers)).alias("batch_by_epoch"))

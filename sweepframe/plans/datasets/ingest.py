@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sweepframe.operators import cleaning, profiles
-from sweepframe.operators.joins import join_null_safe
+from sweepframe.operators import cleaning, merges, profiles
 from sweepframe.problems import CLASSIFICATION, REGRESSION
 from sweepframe.runtime import materialize
 from sweepframe.sources import csv_text
@@ -87,7 +86,7 @@ def merge_building_delivery(spark: SparkSession, data_dir: str, output_dir: str
 
     delivery = materialize(_delivery(spark, data_dir))
     offered = distinct(delivery.where("complete"), "delivery")
-    new_rows = dataset.publish(join_null_safe(offered, dataset.accumulated(existing.schema), values, "left_anti"))
+    new_rows = dataset.publish(merges.not_yet_stored(dataset.accumulated(existing.schema), offered, values))
 
     inserted = new_rows.count()
     report = delivery.selectExpr(

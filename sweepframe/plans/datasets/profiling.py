@@ -10,7 +10,7 @@ from sweepframe.operators import cleaning, distributions, profiles, quantiles
 from sweepframe.operators.ordering import DEFAULT_SEED
 from sweepframe.operators.preparation import prepare
 from sweepframe.problems import CLASSIFICATION, PROBLEMS, REGRESSION, Problem
-from sweepframe.runtime import materialize, together, union_all
+from sweepframe.runtime import materialize_table, together, union_all
 from sweepframe.sources.files import spread
 from sweepframe.sources.outputs import Output, standing_folder
 from sweepframe.sources.tables import read_table
@@ -60,7 +60,11 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give exact descriptive statistics of every column's finite values, counting repeated rows once."""
-    return _per_cleaned_dataset(spark, data_dir, lambda rows, columns: profiles.describe(materialize(rows), columns))
+
+    def describe(distinct: DataFrame, columns: tuple) -> DataFrame:
+        return profiles.describe(materialize_table(distinct), columns)
+
+    return _per_cleaned_dataset(spark, data_dir, describe)
 
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +139,7 @@ def explore_classification(
     """
     features, label = CLASSIFICATION.features, CLASSIFICATION.label
     prepared = prepare(_scans(spark, data_dir), CLASSIFICATION, seed=seed)
-    train = materialize(prepared.train.select(*CLASSIFICATION.values))
+    train = materialize_table(prepared.train.select(*CLASSIFICATION.values))
     values = quantiles.finite_values(train, features, "feature", [label])
     tables = {
         "class_quartiles": lambda: quantiles.quartile_table(values, [label, "feature"]),
@@ -159,7 +163,7 @@ def explore_regression(
     and ``density``, and the features' ``box_statistics``.
     """
     prepared = prepare(_buildings(spark, data_dir), REGRESSION, seed=seed)
-    train = materialize(prepared.train.select(*REGRESSION.values))
+    train = materialize_table(prepared.train.select(*REGRESSION.values))
     tables = {
         "correlations": lambda: profiles.correlations(train, REGRESSION.values),
         "histogram": lambda: distributions.histogram(train, REGRESSION.label),

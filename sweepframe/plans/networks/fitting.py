@@ -98,7 +98,7 @@ def minibatch_fit(
     scans = spread(read_table(spark, data_dir, CLASSIFICATION.table)).where(CLASSIFICATION.is_usable())
     n = scans.count()
     batch_rows = max(1, math.ceil(n * batch_percent / 100))
-    order = replayable_batches(scans, CLASSIFICATION.key, n, epochs, batch_rows, seed)
+    batched = replayable_batches(scans, CLASSIFICATION.key, n, epochs, batch_rows, seed)
 
     def curves(wave: list[SavedNetwork]) -> DataFrame:
         batching = {"train_rows": n, "batch_rows": batch_rows, "validate_on": "train"}
@@ -111,7 +111,8 @@ def minibatch_fit(
         ]
         return small_table(spark, rows, "network_id bigint, epoch int, batches int, train_loss double, end_loss double")
 
-    with Samples(_usable_samples(scans, CLASSIFICATION, order=order), n, in_batch=preassigned) as samples:
+    ordered = _usable_samples(batched, CLASSIFICATION, order=F.col("batch_by_epoch"))
+    with Samples(ordered, n, in_batch=preassigned) as samples:
         return across_networks(_untrained(spark, data_dir, [CLASSIFICATION]), curves)
 
 

@@ -147,12 +147,12 @@ def matched_optimizers(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def matched_depths(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Judge A1 against A2 wherever nothing else differs. Incomplete settings go to ``mismatches``."""
+    """Compare A1 with A2 wherever nothing else differs. Incomplete settings go to ``mismatches``."""
     return _duels(_lineups(spark, data_dir, "architecture", output_dir), "A1", "A2")
 
 
 def matched_learning_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Judge rate 0.1 against 0.001 wherever nothing else differs. Incomplete settings go to ``mismatches``."""
+    """Compare rate 0.1 with 0.001 wherever nothing else differs. Incomplete settings go to ``mismatches``."""
     return _duels(_lineups(spark, data_dir, "learning_rate", output_dir), "high", "low")
 
 

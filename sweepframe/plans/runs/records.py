@@ -7,7 +7,7 @@ from sweepframe.functions import histories
 from sweepframe.functions.levels import GRID_POINT
 from sweepframe.functions.reshape import named
 from sweepframe.operators import comparisons, leaderboards, merges
-from sweepframe.operators.run_facts import TRAIN, VAL, with_run_facts, with_stopping_facts
+from sweepframe.operators.run_facts import TRAIN, VAL, condense_records, with_run_facts, with_stopping_facts
 from sweepframe.runtime import materialize
 from sweepframe.sources import results
 from sweepframe.sources.files import spread
@@ -99,8 +99,8 @@ def comparison_report(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def _file_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    records = results.file_records(results.parse_result_files(_result_files(spark, data_dir)))
-    return leaderboards.summarize_files(with_run_facts(records))
+    parsed = results.parse_result_files(_result_files(spark, data_dir))
+    return leaderboards.summarize_files(results.file_records(condense_records(parsed)))
 
 
 def analysis_answers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,4 +116,4 @@ def analysis_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def comparison_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the winners of each result file's depth and learning-rate comparisons, writing nothing."""
     parsed = results.parse_result_files(_result_files(spark, data_dir))
-    return comparisons.file_verdicts(comparisons.line_up_files(parsed))
+    return comparisons.file_verdicts(comparisons.file_lineups(comparisons.line_up_files(parsed)))

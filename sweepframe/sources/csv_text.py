@@ -6,21 +6,29 @@ Lines end in LF or CRLF. Fields may be double-quoted or padded with spaces, but
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sweepframe.functions.numeric import nan_to_null
 from sweepframe.functions.reshape import evaluated_once
 from sweepframe.problems import Problem
 
 # The ways in which a field says that it has no value.
 NULL_SPELLINGS = ("", "NA", "NaN")
 
-_LINE_END = r"\r?\n"
 _FIELD_AND_COMMA = r'( *+"(?:[^"]++|"")*+" *+|[^,]*+),'
-_DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
-_INTEGER = r"\A[+-]?\d++\z"
+_DECIMAL = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
+_INTEGER = r"[+-]?+\d++"
+_PADDED_VALUE = f" *+(?:{_DECIMAL}|{'|'.join(NULL_SPELLINGS)}) *+"
+_NUMERIC_FIELD = f'(?:{_PADDED_VALUE}| *+"{_PADDED_VALUE}" *+)'
 
 
-def _lines(body: Column) -> Column:
-    """A file's lines. The line end after the last one does not start another."""
-    return F.when(body != "", F.split(F.regexp_replace(body, _LINE_END + r"\z", ""), _LINE_END))
+def _is_wholly(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"\A{pattern}\z")
+
+
+def _numbered_lines(files: DataFrame, *carried: str) -> DataFrame:
+    """Each ``line`` of each file with its ``index``. The line end after the last one does not start another."""
+    pieces = F.split(F.replace(F.nullif("body", F.lit("")), F.lit("\r\n"), F.lit("\n")), r"\n(?!\z)")
+    lines = files.select("file_id", *carried, F.posexplode(pieces).alias("index", "line"))
+    return lines.withColumn("line", F.rtrim("line", F.lit("\n")))
 
 
 def _fields(line: Column) -> Column:
@@ -34,10 +42,6 @@ def _unwrapped(field: Column) -> Column:
     return F.trim(F.when(field.contains('"'), F.regexp_replace(field, r'\A *"(.*)" *\z', "$1")).otherwise(field))
 
 
-def _present(text: Column) -> Column:
-    return F.when(~text.isin(*NULL_SPELLINGS), text)
-
-
 def parse_sample_lines(files: DataFrame, problem: Problem) -> DataFrame:
     """One row per line, with a ``status`` of ``good``, ``bad`` or ``skipped``.
 
@@ -45,31 +49,26 @@ def parse_sample_lines(files: DataFrame, problem: Problem) -> DataFrame:
     column of the problem, and a class of 0 or 1 if it has one; it carries those typed values. A
     bad line carries its text in ``line`` instead.
     """
-    lines = files.select("file_id", F.posexplode(_lines(F.col("body"))).alias("index", "line"))
-    lines = lines.select("*", evaluated_once(fields=_fields(F.col("line"))))
-    texts = {name: _unwrapped(F.get("fields", place)) for place, name in enumerate(problem.values)}
-    lines = lines.select("*", evaluated_once(**texts))
-
-    sound = F.size("fields") == len(problem.values)
-    values = {}
-    for name in problem.values:
-        text = _present(F.col(name))
-        values[name] = text.try_cast("double")
-        valid = text.rlike(_DECIMAL)
-        if name == problem.class_column:
-            valid &= values[name].isin(0.0, 1.0)
-            values[name] = values[name].try_cast("int")
-        sound &= text.isNull() | valid
-
-    skipped = (F.col("index") == 0) | (F.col("line") == "")
-    lines = lines.select("*", evaluated_once(status=F.when(skipped, "skipped").when(sound, "good").otherwise("bad")))
-    status = F.col("status")
+    line = F.col("line")
+    skipped = (F.col("index") == 0) | (line == "")
+    numeric = _is_wholly(line, ",".join([_NUMERIC_FIELD] * len(problem.values)))
+    bare = F.replace(F.replace(line, F.lit('"')), F.lit(" "))
+    schema = ", ".join(f"{name} double" for name in problem.values)
+    record = F.when(~skipped & numeric, F.from_csv(bare, schema, {"nullValue": "NA"}))
+
+    values = {name: nan_to_null(F.col("record")[name]) for name in problem.values}
+    good = F.isnotnull("record")
+    if label := problem.class_column:
+        good &= values[label].isNull() | values[label].isin(0.0, 1.0)
+        values[label] = values[label].try_cast("int")
+
+    lines = _numbered_lines(files).select("*", evaluated_once(record=record))
     return lines.select(
         "file_id",
         (F.col("index") + 1).alias("line_no"),
-        "status",
-        F.when(status == "bad", F.col("line")).alias("line"),
-        *(F.when(status == "good", value).alias(name) for name, value in values.items()),
+        F.when(skipped, "skipped").when(good, "good").otherwise("bad").alias("status"),
+        F.when(~skipped & ~good, line).alias("line"),
+        *(F.when(good, value).alias(name) for name, value in values.items()),
     )
 
 
@@ -79,22 +78,20 @@ def infer_column_types(files: DataFrame) -> DataFrame:
     Only lines as wide as their header count. An integer column cannot hold a null, so one null
     makes it a double. Fields are counted where the file is read; only the counts are shuffled.
     """
-    header = _fields(F.regexp_replace(F.substring_index("body", "\n", 1), r"\r\z", ""))
+    header = _fields(F.rtrim(F.substring_index("body", "\n", 1), F.lit("\r")))
     cells = (
-        files.select("file_id", "body", evaluated_once(width=F.size(header)))
-        .select("file_id", "width", F.posexplode(_lines(F.col("body"))).alias("index", "line"))
-        .select("*", evaluated_once(fields=_fields(F.col("line"))))
-        .where(F.size("fields") == F.col("width"))
-        .select("file_id", (F.col("index") > 0).alias("is_data"), F.posexplode("fields").alias("place", "field"))
+        _numbered_lines(files.select("*", evaluated_once(names=F.transform(header, _unwrapped))), "names")
+        .select("*", evaluated_once(fields=_fields(F.col("line")), is_data=F.col("index") > 0))
+        .where(F.size("fields") == F.size("names"))
+        .select("file_id", "names", "is_data", F.posexplode("fields").alias("place", "field"))
         .withColumn("text", _unwrapped(F.col("field")))
     )
-    value = F.when(F.col("is_data"), _present(F.col("text")))
-    columns = cells.groupBy("file_id", (F.col("place") + 1).alias("position")).agg(
-        F.collect_list(F.when(~F.col("is_data"), F.col("text")))[0].alias("column_name"),
+    value = F.when(F.col("is_data") & ~F.col("text").isin(*NULL_SPELLINGS), F.col("text"))
+    columns = cells.groupBy("file_id", F.expr("place + 1 AS position"), F.expr("names[place] AS column_name")).agg(
         F.count_if("is_data").alias("lines"),
         F.count(value).alias("non_null"),
-        F.count_if(value.rlike(_DECIMAL)).alias("decimals"),
-        F.count_if(value.rlike(_INTEGER)).alias("integers"),
+        F.count_if(_is_wholly(value, _DECIMAL)).alias("decimals"),
+        F.count_if(_is_wholly(value, _INTEGER)).alias("integers"),
     )
     inferred = F.expr(
         "CASE WHEN lines = 0 OR decimals < non_null THEN 'string' WHEN integers = lines THEN 'integer' "

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sweepframe.functions.levels import GRID_POINT
+from sweepframe.functions.reshape import evaluated_once
 from sweepframe.sources.json_text import with_typed
 
 # The fields of a complete run record.
@@ -63,7 +64,7 @@ def parse_result_files(files: DataFrame, fields=REQUIRED_FIELDS) -> DataFrame:
         END""")
     return (
         with_typed(files, "body", "records", f"array<struct<{record_schema(fields)}>>")
-        .withColumn("fault", fault)
+        .select("*", evaluated_once(fault=fault))
         .withColumn("records", F.when(F.col("fault").isNull(), F.col("records")))
         .drop("body")
     )
@@ -77,5 +78,5 @@ def file_records(parsed: DataFrame) -> DataFrame:
 
 
 def damaged_files(parsed: DataFrame) -> DataFrame:
-    """The files that are not intact, each with its ``fault``."""
-    return parsed.where("fault IS NOT NULL").drop("records")
+    """The files that are not intact, each with its ``fault`` and without the empty columns for its content."""
+    return parsed.where("fault IS NOT NULL").drop(*(name for name, kind in parsed.dtypes if kind.startswith("array")))

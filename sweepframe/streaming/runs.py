@@ -2,16 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sweepframe.operators import epoch_logs, leaderboards, predictions
 from sweepframe.operators.joins import attach
-from sweepframe.operators.run_facts import with_run_facts
+from sweepframe.operators.run_facts import condense_records
 from sweepframe.runtime import materialize, small_table
 from sweepframe.sources.outputs import Output, fresh_folder
 from sweepframe.sources.results import damaged_files, file_records, parse_result_files
 from sweepframe.sources.tables import read_table, stream_table
 from sweepframe.streaming.support import CurrentRows, catch_up, first_arrivals
 
+_VERDICT_SCHEMA = "run_id bigint, epochs_judged int, should_stop boolean, checkpoint_epoch int, checkpoint_loss double"
 _TOTALS_SCHEMA = "optimizer string, num_runs bigint, epoch_sum bigint, loss_sum double, losses bigint"
 
 
@@ -43,17 +45,16 @@ def stream_early_stop(spark: SparkSession, data_dir: str, output_dir: str | None
     starts = read_table(spark, data_dir, "run_starts")
     changes = epoch_logs.current_lines(stream_table(spark, data_dir, "epoch_logs"), ["val_loss"]).drop("relogged")
     lines = CurrentRows(Output(spark, f"{folder}/lines"), ["run_id", "epoch"], changes.schema)
-    verdict_schema = epoch_logs.stopping_verdicts(lines.history(), starts).schema
-    verdicts = CurrentRows(Output(spark, f"{folder}/verdicts"), ["run_id"], verdict_schema)
+    verdicts = CurrentRows(Output(spark, f"{folder}/verdicts"), ["run_id"], StructType.fromDDL(_VERDICT_SCHEMA))
 
-    def judge(changed: DataFrame, batch_id: int) -> None:
+    def revise_verdicts(changed: DataFrame, batch_id: int) -> None:
         lines.update(changed, batch_id)
         history = lines.history()
         touched = history.where(F.col("batch_id") == batch_id).select("run_id").distinct()
         current = epoch_logs.current_lines(attach(history, touched, ["run_id"]), ["val_loss"])
         verdicts.update(epoch_logs.stopping_verdicts(current, starts), batch_id)
 
-    catch_up(spark, changes.writeStream.outputMode("update").foreachBatch(judge), folder)
+    catch_up(spark, changes.writeStream.outputMode("update").foreachBatch(revise_verdicts), folder)
     return verdicts.current()
 
 
@@ -81,10 +82,9 @@ def stream_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | Non
         return small_table(spark, [], _TOTALS_SCHEMA) if stored is None else stored
 
     def add_files(files: DataFrame, batch_id: int) -> None:
-        parsed = materialize(parse_result_files(files.drop("digest")))
+        parsed = materialize(files.drop("digest"))
         quarantine.write(damaged_files(parsed), batch_id)
-        records = with_run_facts(file_records(parsed))
-        entries = leaderboards.with_normalized_loss(records, ["file_id"], small_scopes=True).selectExpr(
+        entries = leaderboards.with_normalized_loss(file_records(parsed), ["file_id"], small_scopes=True).selectExpr(
             "optimizer",
             "1 AS num_runs",
             "convergence_epoch AS epoch_sum",
@@ -96,5 +96,6 @@ def stream_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | Non
     # Files without a body share no digest, so that each of them is reported.
     digest = F.coalesce(F.sha2("body", 256), F.col("file_id").cast("string"))
     files = stream_table(spark, data_dir, "result_files").withColumn("digest", digest)
-    catch_up(spark, first_arrivals(files, ["sweep_id", "digest"]).writeStream.foreachBatch(add_files), folder)
+    new_files = first_arrivals(condense_records(parse_result_files(files)), ["sweep_id", "digest"])
+    catch_up(spark, new_files.writeStream.foreachBatch(add_files), folder)
     return _leaderboard(totals()).drop("epoch_sum", "loss_sum", "losses")

@@ -66,9 +66,8 @@ def write_analysis(files: DataFrame, folder: str) -> DataFrame:
     readable ``pages``, and ``damaged_files``.
     """
     spark = files.sparkSession
-    parsed = materialize(parse_result_files(files))
-    records = run_facts.with_run_facts(file_records(parsed))
-    summaries = Output(spark, f"{folder}/summaries").publish(leaderboards.summarize_files(records))
+    parsed = materialize(run_facts.condense_records(parse_result_files(files)))
+    summaries = Output(spark, f"{folder}/summaries").publish(leaderboards.summarize_files(file_records(parsed)))
     tables = {
         "answers": leaderboards.file_answers(summaries),
         "pages": leaderboards.file_pages(summaries),
@@ -85,8 +84,8 @@ def write_comparisons(files: DataFrame, folder: str) -> DataFrame:
     the ``mismatches`` that lack a run or have one twice, and ``damaged_files``.
     """
     spark = files.sparkSession
-    parsed = materialize(parse_result_files(files))
-    lineups = materialize(comparisons.line_up_files(parsed))
+    parsed = materialize(comparisons.line_up_files(parse_result_files(files)))
+    lineups = comparisons.file_lineups(parsed)
     runs = comparisons.members(lineups)
     keys = ["file_id", "comparison", "position"]
     compared = runs.select(*keys, "epochs_ran", *comparisons.CRITERIA, "is_fastest", "lowest_train", "lowest_val")

@@ -93,12 +93,12 @@ def _record(rng, point):
 
 
 def _sweep(rng):
-    renamed = [(problem, rng.choice(_ODD_NAMES), rng.choice(_ODD_NAMES), 0.5, 7) for problem, *_ in rng.sample(_GRID, 5)]
+    renamed = [(point[0], rng.choice(_ODD_NAMES), rng.choice(_ODD_NAMES), 0.5, 7) for point in rng.sample(_GRID, 5)]
     return [_record(rng, point) for point in rng.sample(_GRID, 46) + rng.sample(_GRID, 2) + renamed]
 
 
 def _run_records(rng):
-    hopeless = [_record(rng, point) | dict.fromkeys(("train_loss_history", "val_loss_history"), [NAN]) for point in _GRID]
+    hopeless = [_record(rng, point) | {"train_loss_history": [NAN], "val_loss_history": [NAN]} for point in _GRID]
     alike = [hopeless[0] | dict(zip(GRID_POINT, point, strict=True)) | {"val_loss_history": [1.0]} for point in _GRID]
     sweeps = [_sweep(rng), _sweep(rng), _sweep(rng), hopeless[:9], alike[::-1], _sweep(rng)[:1]]
     ids = count(1)

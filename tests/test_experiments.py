@@ -63,7 +63,10 @@ def test_batch_sizes_can_be_kept_exactly_as_given(spark, tiny):
 
 @pytest.mark.parametrize(
     ("job", "is_good"),
-    [(jobs.run_classification_experiment, lambda accuracy: accuracy >= 0.8), (jobs.run_regression_experiment, lambda mae: mae <= 4)],
+    [
+        (jobs.run_classification_experiment, lambda accuracy: accuracy >= 0.8),
+        (jobs.run_regression_experiment, lambda mae: mae <= 4),
+    ],
     ids=["classification", "regression"],
 )
 def test_single_experiments_learn(spark, tiny, job, is_good):

@@ -73,7 +73,8 @@ def test_early_stopping_restores_the_checkpoint(spark, tables):
     train = usable(load_table(tables, REGRESSION.table), REGRESSION)[1:]
     loads = {row["row_id"]: row["y1"] for row in load_table(tables, "building_targets")}
     delivered = [
-        {name: row[f"x{k}"] for k, name in enumerate(REGRESSION.features, 1)} | {"heating_load": loads.get(row["row_id"])}
+        {name: row[f"x{k}"] for k, name in enumerate(REGRESSION.features, 1)}
+        | {"heating_load": loads.get(row["row_id"])}
         for row in load_table(tables, "building_features")
     ]
     val = usable(delivered, REGRESSION)[1:]

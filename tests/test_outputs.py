@@ -21,7 +21,7 @@ def test_a_failed_write_leaves_the_last_version_in_place(spark, tmp_path):
     assert output.latest() is None
     output.write(spark.range(3))
     with pytest.raises(PySparkException):
-        output.write(spark.range(100, numPartitions=4).selectExpr("if(id < 99, id, raise_error('made-up fault')) AS id"))
+        output.write(spark.range(100).selectExpr("if(id < 99, id, raise_error('made-up fault')) AS id"))
     assert output.latest().count() == 3
     output.write(spark.range(5))
     assert (output.latest().count(), output.latest(before=1).count(), output.accumulated().count()) == (5, 3, 8)
@@ -78,7 +78,8 @@ def test_result_files_can_be_merged_in_any_order_and_more_than_once(spark, awkwa
         write_table(tmp_path / str(number), "result_files", delivery)
         merged = records.upsert_run_results(spark, f"{tmp_path}/{number}", f"{tmp_path}/out")
     assert_same_rows(merged, run_sql(awkward, duckdb_statements()["upsert_run_results"]))
-    assert published(spark, tmp_path, "out/latest_results").where("size(val_loss_history) > 0").count() == merged.count()
+    stored = published(spark, tmp_path, "out/latest_results")
+    assert stored.where("size(val_loss_history) > 0").count() == merged.count()
 
 
 def test_the_analysis_report_accounts_for_every_file(spark, awkward, tmp_path):

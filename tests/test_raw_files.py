@@ -12,7 +12,8 @@ from sweepframe.plans.runs import specs
 from tests.helpers import assert_same_rows, load_table, published, tuples
 
 DECIMAL = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
-RULES = {"sgd": "sgd", "adabelief": "adabelief"} | dict.fromkeys(["momentum", "momentumsgd", "momentum_sgd"], "momentum")
+MOMENTUM_NAMES = ("momentum", "momentumsgd", "momentum_sgd")
+RULES = {"sgd": "sgd", "adabelief": "adabelief"} | dict.fromkeys(MOMENTUM_NAMES, "momentum")
 
 
 def csv_files(data_dir):

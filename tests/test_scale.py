@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sweepframe.jobs import all_jobs, duckdb_statements
-from sweepframe.operators import joins
+from sweepframe.operators import epoch_logs, joins
 from sweepframe.runtime import collect_bounded, shared_folder
 from tests.helpers import assert_same_rows, run_sql
 
@@ -32,12 +32,25 @@ def plan_of(spark, awkward, capsys):
         "stream_early_stop",
     ],
 )
-def test_results_are_the_same_when_lookups_are_too_large_to_broadcast(spark, awkward, monkeypatch, session_setting, job):
+def test_results_are_the_same_when_nothing_fits_a_broadcast(spark, awkward, monkeypatch, session_setting, job):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     session_setting("spark.sql.autoBroadcastJoinThreshold", -1)
     assert_same_rows(all_jobs()[job](spark, awkward), run_sql(awkward, duckdb_statements()[job]))
 
 
+@pytest.mark.parametrize("job", ["log_convergence", "stream_early_stop"])
+def test_results_are_the_same_when_logs_span_many_stretches(spark, awkward, monkeypatch, job):
+    monkeypatch.setattr(epoch_logs, "_EPOCHS_PER_STRETCH", 4)
+    assert_same_rows(all_jobs()[job](spark, awkward), run_sql(awkward, duckdb_statements()[job]))
+
+
+@pytest.mark.parametrize("job", ["describe_columns", "target_density", "stratified_split"])
+def test_results_are_the_same_when_known_keys_are_too_many_for_a_constant(spark, small, monkeypatch, job):
+    expected = all_jobs()[job](spark, small).toArrow()
+    monkeypatch.setattr(joins, "_MAX_CONSTANT_KEYS", 0)
+    assert_same_rows(all_jobs()[job](spark, small), expected)
+
+
 def test_a_key_with_a_third_of_the_rows_never_meets_in_one_task(spark, monkeypatch, session_setting):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     session_setting("spark.sql.adaptive.coalescePartitions.enabled", False)

@@ -52,7 +52,9 @@ def test_a_stream_that_is_restarted_after_every_delivery(spark, awkward, tmp_pat
     assert_batch_answer(job, all_jobs()[job](spark, *folders), awkward)
 
 
-@pytest.mark.parametrize("job", ["stream_scaler_fit", "stream_daily_metrics", "stream_early_stop", "stream_leaderboard"])
+@pytest.mark.parametrize(
+    "job", ["stream_scaler_fit", "stream_daily_metrics", "stream_early_stop", "stream_leaderboard"]
+)
 def test_a_crash_between_writing_and_committing_a_batch(spark, awkward, tmp_path, monkeypatch, job):
     write = Output.write
 
