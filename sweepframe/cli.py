@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from sweepframe.jobs import all_jobs
-from sweepframe.models.experiments import MAX_STEPS_PER_EPOCH, standard_spec
+from sweepframe.models.experiments import standard_spec
 from sweepframe.operators.ordering import DEFAULT_SEED
 from sweepframe.problems import PROBLEMS
 from sweepframe.session import build_session
@@ -70,7 +70,7 @@ def _parser() -> argparse.ArgumentParser:
         sweep.add_argument(f"--{problem.name}", metavar="CSV", help=f"columns in order: {', '.join(problem.values)}")
         sweep.add_argument(f"--{problem.name}-spec", metavar="JSON", type=Path, help="default: the standard grid")
     sweep.add_argument("--seed", type=int, default=DEFAULT_SEED)
-    sweep.add_argument("--max-steps", type=int, default=MAX_STEPS_PER_EPOCH, help="updates per epoch; 0 for no limit")
+    sweep.add_argument("--max-steps", type=int, help="updates per epoch, 0 for no limit; default: by table size")
 
     command("analyse", _analyse, "rank the optimizers and architectures of result files").add_argument("results")
     command("compare", _compare, "make the matched comparisons in result files").add_argument("results")

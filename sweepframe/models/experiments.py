@@ -14,7 +14,7 @@ from sweepframe.functions.losses import LOSS_NAMES
 from sweepframe.models.batching import batch_multiple
 from sweepframe.models.catalog import SavedNetwork
 from sweepframe.models.dense import OBJECTIVES, Layer, Means, Network, new_network
-from sweepframe.models.samples import Samples, indexed, sample_rows
+from sweepframe.models.samples import Samples, sample_rows
 from sweepframe.models.training import EarlyStopping, Run, fit, score
 from sweepframe.models.updates import update_rule
 from sweepframe.operators.grids import expand_grid
@@ -25,8 +25,6 @@ from sweepframe.problems import Problem
 from sweepframe.runtime import collect_bounded, materialize, small_table, together, union_all
 from sweepframe.sources.specs import parse_specs
 
-# Each update is a Spark job, so batches grow with the table to keep an epoch at this many.
-MAX_STEPS_PER_EPOCH = 3
 MAX_GRID_POINTS = 100_000
 
 # The hidden layers of the standard architectures, and the output layer of each task.
@@ -76,7 +74,6 @@ class Experiment:
             dataset=dataset,
             train_rows=train_rows,
             batch_rows=self.batch * multiple,
-            seed=seed,
             validate_on="val",
             stopping=self.stopping if self.early_stopping else None,
         )
@@ -138,14 +135,14 @@ def run_experiments(
     tables: Mapping[Problem, DataFrame],
     experiments: Sequence[Experiment],
     seed: int = DEFAULT_SEED,
-    max_steps: int | None = MAX_STEPS_PER_EPOCH,
+    max_steps: int | None = None,
 ) -> list[Outcome]:
     """Train and test all the experiments side by side, each on its problem's table.
 
     A table is prepared once for all the runs that clean it alike. They share its split and row
     order, and runs of one architecture share their starting weights, so results are comparable.
     All batch sizes of a problem grow by one whole factor, to hold an epoch to about ``max_steps``
-    updates. None keeps them as given, at the price of a Spark job per batch.
+    updates. By default that suits the table's size; 0 keeps the batches as given, however many.
     """
     spark = next(iter(tables.values())).sparkSession
     variants = list(dict.fromkeys((each.problem, each.preprocessing_enabled) for each in experiments))
@@ -168,7 +165,7 @@ def run_experiments(
         sample_rows(data.rows, data.problem.key, data.problem.features, data.problem.label, number, F.col("split"))
         for number, data in enumerate(datasets)
     )
-    with Samples(indexed(rows, seed), sum(sum(data.sizes) for data in datasets)) as samples:
+    with Samples.reshuffling(rows, sum(sum(data.sizes) for data in datasets), seed) as samples:
         fit(samples, runs)
         tests = score(samples, runs, "test")
     return [

@@ -17,8 +17,8 @@ from pyspark.sql.types import StructField, StructType
 
 from sweepframe.models.batching import batch_multiple, epoch_positions
 from sweepframe.models.dense import Means, means, sums
-from sweepframe.models.experiments import MAX_STEPS_PER_EPOCH, Experiment
-from sweepframe.models.samples import Samples, indexed, sample_rows, training_order
+from sweepframe.models.experiments import Experiment
+from sweepframe.models.samples import Samples, sample_rows, training_order
 from sweepframe.models.scoring import as_matrix
 from sweepframe.models.training import Run, finite_or_none, fit, score
 from sweepframe.operators.joins import attach, attach_known, join_null_safe
@@ -35,7 +35,7 @@ _RESULT_SCHEMA = """n bigint, test_rows bigint, batch_rows bigint, epochs_ran in
     test_loss double, test_metric double"""
 
 
-def _new_run(experiment: Experiment, sizes: SplitSizes, max_steps: int, seed: int, dataset: int = 0) -> Run:
+def _new_run(experiment: Experiment, sizes: SplitSizes, max_steps: int | None, seed: int, dataset: int = 0) -> Run:
     return experiment.new_run(sizes.train, batch_multiple(sizes.train, [experiment.batch], max_steps), dataset, seed)
 
 
@@ -79,7 +79,9 @@ def _train_small(group: pa.Table, source: str, experiment: Experiment, max_steps
         return _result(group[source][0].as_py(), sizes, run, measure(*test))
 
 
-def _train_large(rows: DataFrame, source: str, names: Sequence, experiment: Experiment, seed: int) -> list[tuple]:
+def _train_large(
+    rows: DataFrame, source: str, names: Sequence, experiment: Experiment, max_steps: int | None, seed: int
+) -> list[tuple]:
     problem = experiment.problem
     rows = attach_known(rows, [source], {(name,): (number,) for number, name in enumerate(names)}, "dataset int")
     rows, totals = assign_splits(rows, problem.key, problem.class_column, ["dataset"], seed)
@@ -89,8 +91,8 @@ def _train_large(rows: DataFrame, source: str, names: Sequence, experiment: Expe
     rows = sample_rows(rows, problem.key, features, problem.label, F.col("dataset"), F.col("split"))
 
     sizes = [totals[(number,)] for number in range(len(names))]
-    runs = [_new_run(experiment, size, MAX_STEPS_PER_EPOCH, seed, number) for number, size in enumerate(sizes)]
-    with Samples(indexed(rows, seed), sum(map(sum, sizes))) as samples:
+    runs = [_new_run(experiment, size, max_steps, seed, number) for number, size in enumerate(sizes)]
+    with Samples.reshuffling(rows, sum(map(sum, sizes)), seed) as samples:
         fit(samples, runs)
         return list(map(_result, names, sizes, runs, score(samples, runs, "test")))
 
@@ -102,13 +104,13 @@ def train_per_source(
     min_rows: int = 50,
     seed: int = DEFAULT_SEED,
     max_rows_in_task: int = MAX_ROWS_IN_TASK,
-    max_steps_in_task: int = MAX_STEPS_IN_TASK,
+    max_steps: int | None = None,
 ) -> DataFrame:
     """Run the experiment on each non-null ``source`` that has at least ``min_rows`` usable rows.
 
     A source keeps its repeats, and gets its own split and its own scaler. Returns its sizes, the
     epochs run, and the restored checkpoint's ``test_loss`` and ``test_metric``. An update inside a
-    task is cheap, so small sources get up to ``max_steps_in_task`` per epoch before batches grow.
+    task is cheap, so unless ``max_steps`` is given, a small source keeps its batch size for longer.
     """
     if min_rows < 3:
         raise ValueError("A source needs at least three rows, one for each split")
@@ -122,7 +124,7 @@ def train_per_source(
     is_small = F.col("count") <= max_rows_in_task
 
     def train_group(group: pa.Table) -> pa.Table:
-        result = _train_small(group, source, experiment, max_steps_in_task, seed)
+        result = _train_small(group, source, experiment, MAX_STEPS_IN_TASK if max_steps is None else max_steps, seed)
         return pa.table([[value] for value in result], schema=arrow_schema)
 
     results = [
@@ -136,5 +138,5 @@ def train_per_source(
     ]
     large = (row[source] for row in sources.where(~is_small).toLocalIterator())
     for names in batched(large, _LARGE_SOURCES_PER_WAVE):
-        results.append(small_table(spark, _train_large(usable, source, names, experiment, seed), schema))
+        results.append(small_table(spark, _train_large(usable, source, names, experiment, max_steps, seed), schema))
     return union_all(results)

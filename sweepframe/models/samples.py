@@ -1,43 +1,32 @@
 """Samples laid out for training: cached on the executors as dense blocks, and summed over once per step."""
 
-import gc
 import math
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
-from functools import cache, partial
-from typing import NamedTuple, Self
+from collections.abc import Collection, Mapping, Sequence
+from functools import partial
+from typing import Self
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
-from sweepframe.models.batching import Batch, reshuffled
-from sweepframe.models.dense import Means, Network, Objective, means, sums
+from sweepframe.models.batching import Batch, Positions, reshuffled
+from sweepframe.models.blocks import BLOCK_SCHEMA, Request, add_answers, answer, pack, sort_for_epoch
+from sweepframe.models.dense import Means, means
 from sweepframe.operators.ordering import RandomOrder, hashed_order, with_positions
 from sweepframe.operators.splits import SPLITS
-from sweepframe.runtime import materialize, ship_package
+from sweepframe.runtime import materialize, ship_package, union_all
 
 # Launching a task and adding its sums costs about as much as this many rows of arithmetic.
 _TASK_COST_IN_ROWS = 500
-_MAX_ROWS_PER_TASK = 4_000_000
+_MAX_ROWS_PER_TASK = 16_000_000
+# With more batches than this in an epoch, sorting the rows once is cheaper than scanning them all for each.
+_MAX_SCANS_PER_EPOCH = 8
 # The most partial sums that any one task, or the final collect, has to add up.
 _FAN_IN = 32
 _SUMS_SCHEMA = StructType().add("sums", BinaryType())
 
 
-class Request(NamedTuple):
-    """Ask for a network's averages over one split of a dataset, or over one ``batch`` of it."""
-
-    dataset: int
-    split: str
-    network: Network
-    objective: Objective
-    gradient: bool = False
-    batch: Batch | None = None
-
-
 def sample_rows(
     rows: DataFrame,
     key: str,
@@ -62,108 +51,84 @@ def training_order(key: str, seed: int) -> RandomOrder:
     return hashed_order(key, seed, F.lit("train"))
 
 
-def indexed(rows: DataFrame, seed: int) -> DataFrame:
-    """Set the ``order`` of :func:`sample_rows` to each row's index in its split, as reshuffling needs."""
-    positioned = with_positions(rows, training_order("key", seed), ["dataset", "split"])
-    return positioned.withColumn("order", F.array(F.col("position") - 1)).select(*rows.columns)
-
-
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn each stretch of rows of one dataset and split into a single row of raw matrices."""
-    for batch in filter(len, batches):
-        parts = batch["part"].to_numpy()
-        starts = [0, *np.flatnonzero(np.diff(parts)) + 1]
-        for start, stop in zip(starts, [*starts[1:], len(batch)], strict=True):
-            block = {name: [batch[name][start:stop].flatten().to_numpy().tobytes()] for name in ("values", "order")}
-            yield pa.record_batch({"part": parts[start : start + 1], "size": [int(stop - start)], **block})
-
-
-def _part(dataset: int, split: str) -> int:
-    return dataset * len(SPLITS) + SPLITS.index(split)
-
-
-def _lengths(requests: Sequence[Request]) -> list[int]:
-    return [3 + request.gradient * request.network.weights.size for request in requests]
-
-
-@cache
-def _settle_worker() -> None:
-    """Exempt the imported libraries from the garbage collection that follows each task and outlasts a short step."""
-    gc.freeze()
-
-
-def _sum_blocks(requests: Sequence[Request], in_batch: Callable, batches: Iterator) -> Iterator[pa.RecordBatch]:
-    """Answer every request for one partition, as one row of sums."""
-    _settle_worker()
-    totals = [np.zeros(length) for length in _lengths(requests)]
-    wanted = defaultdict(lambda: defaultdict(list))
-    for request, total in zip(requests, totals, strict=True):
-        wanted[_part(request.dataset, request.split)][request.batch].append((request, total))
-
-    for blocks in batches:
-        for part, size, values, order in zip(*blocks.columns, strict=True):
-            block = np.frombuffer(values.as_buffer()).reshape(size.as_py(), -1)
-            for batch, askers in wanted[part.as_py()].items():
-                rows = block
-                if batch:
-                    marks = in_batch(np.frombuffer(order.as_buffer(), np.int64).reshape(len(block), -1), batch)
-                    rows = block.compress(marks, axis=0)
-                features, labels = rows[:, :-1].copy(), rows[:, -1].copy()
-                with np.errstate(all="ignore"):
-                    for request, total in askers:
-                        total += sums(request.network, request.objective, features, labels, request.gradient)
-    yield pa.record_batch({"sums": [np.concatenate(totals).tobytes()]})
-
-
-def _add_partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    with np.errstate(all="ignore"):
-        total = sum(np.frombuffer(partial_sums.as_buffer()) for batch in batches for partial_sums in batch["sums"])
-    if isinstance(total, np.ndarray):
-        yield pa.record_batch({"sums": [total.tobytes()]})
+def _in_parts(parts: Collection[int]) -> str:
+    return f"part IN ({', '.join(map(str, sorted(parts)))})"
 
 
 class Samples:
     """Finite :func:`sample_rows`, kept ready for many passes. Use it as a context manager.
 
     The blocks are checkpointed and then cached, so losing an executor costs one re-read of its
-    blocks. ``row_count``, which may be rough, decides how many tasks a step is worth.
-    ``in_batch`` picks a mini-batch's rows from their ``order``.
+    blocks. ``row_count``, which may be rough, decides how many tasks a step is worth. Mini-batches
+    need ``positions_of``, which finds a row's position in an epoch from its ``order``.
     """
 
-    def __init__(self, rows: DataFrame, row_count: int, in_batch: Callable = reshuffled):
+    def __init__(self, rows: DataFrame, row_count: int, positions_of: Positions | None = None):
         ship_package(rows.sparkSession)
         cores = rows.sparkSession.sparkContext.defaultParallelism
         worthwhile = min(cores, math.ceil(math.sqrt(row_count / _TASK_COST_IN_ROWS)))
         self._tasks = max(1, worthwhile, math.ceil(row_count / _MAX_ROWS_PER_TASK))
-        self._in_batch = in_batch
+        self._positions_of = positions_of
         part = F.col("dataset") * len(SPLITS) + F.array_position(F.lit(list(SPLITS)), F.col("split")) - 1
         blocks = (
-            rows.select("key", part.cast("int").alias("part"), "values", "order")
+            rows.select("key", part.alias("part"), "values", "order")
             .repartition(self._tasks, "key")
             .drop("key")
             .sortWithinPartitions("part")
-            .mapInArrow(_pack, "part int, size bigint, values binary, order binary")
+            .mapInArrow(pack, BLOCK_SCHEMA)
         )
         self._blocks = materialize(blocks).persist()
-        self._blocks_where = cache(self._blocks.where)
+        self._sorted, self._sorted_epochs = None, {}
+
+    @classmethod
+    def reshuffling(cls, rows: DataFrame, row_count: int, seed: int) -> Self:
+        """Samples whose train rows take a fresh random order in every epoch."""
+        positioned = with_positions(rows, training_order("key", seed), ["dataset", "split"])
+        return cls(positioned.withColumn("order", F.array(F.col("position") - 1)), row_count, partial(reshuffled, seed))
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_) -> None:
+        self._forget_sorted()
         self._blocks.unpersist()
 
     def measure(self, requests: Sequence[Request]) -> list[Means]:
         """Answer all the requests in one pass. Partial sums are added in a tree of shuffles where there are many."""
-        parts = sorted({_part(request.dataset, request.split) for request in requests})
-        needed = self._blocks_where(f"part IN ({', '.join(map(str, parts))})")
-        partials = needed.mapInArrow(partial(_sum_blocks, requests, self._in_batch), _SUMS_SCHEMA)
-        tasks = self._tasks
+        sources = self._blocks_for(requests)
+        partials = union_all(sources).mapInArrow(partial(answer, requests, self._positions_of), _SUMS_SCHEMA)
+        tasks = self._tasks * len(sources)
         while tasks > _FAN_IN:
             tasks = math.ceil(tasks / _FAN_IN)
-            partials = partials.repartition(tasks).mapInArrow(_add_partials, _SUMS_SCHEMA)
+            partials = partials.repartition(tasks).mapInArrow(add_answers, _SUMS_SCHEMA)
 
-        lengths = _lengths(requests)
+        ends = np.cumsum([request.length for request in requests])
         with np.errstate(all="ignore"):
-            total = sum((np.frombuffer(row.sums) for row in partials.collect()), np.zeros(sum(lengths)))
-            return [means(answer) for answer in np.split(total, np.cumsum(lengths)[:-1])]
+            total = sum((np.frombuffer(row.sums) for row in partials.collect()), np.zeros(ends[-1]))
+            return [means(sums) for sums in np.split(total, ends[:-1])]
+
+    def _blocks_for(self, requests: Sequence[Request]) -> list[DataFrame]:
+        """The blocks that may hold requested rows: whole parts, or for small batches a slice of a sorted copy."""
+        batched = [(request.part, request.batch) for request in requests if request.batch]
+        sliced = {part: batch for part, batch in batched if batch.train_rows > _MAX_SCANS_PER_EPOCH * batch.rows}
+        whole = {request.part for request in requests if not request.batch}
+        whole |= {part for part, batch in batched if part not in sliced or batch.epoch != sliced[part].epoch}
+        sources = [self._blocks.where(_in_parts(whole))] if whole else []
+        if spans := [batch.span for part, batch in batched if part not in whole]:
+            overlaps = (F.col("latest") >= min(map(min, spans))) & (F.col("earliest") <= max(map(max, spans)))
+            sources.append(self._sorted_for(sliced).where(_in_parts(sliced.keys() - whole)).where(overlaps))
+        return sources
+
+    def _sorted_for(self, batches: Mapping[int, Batch]) -> DataFrame:
+        """The parts' blocks in the order of these batches' epochs. Each task sorts its own rows, once per epoch."""
+        epochs = {part: batch.epoch for part, batch in batches.items()}
+        if not epochs.items() <= self._sorted_epochs.items():
+            self._forget_sorted()
+            sort = partial(sort_for_epoch, batches, self._positions_of)
+            self._sorted = self._blocks.where(_in_parts(epochs)).mapInArrow(sort, BLOCK_SCHEMA).persist()
+            self._sorted_epochs = epochs
+        return self._sorted
+
+    def _forget_sorted(self) -> None:
+        if self._sorted is not None:
+            self._sorted.unpersist()

@@ -1,7 +1,7 @@
 """Synchronous data-parallel training of many runs at once.
 
-Every Spark job advances all live runs by one update, so a grid costs no more scans than its
-longest run. A gradient is summed over its whole batch before any weight moves, which makes the
+One Spark job serves an update of every run that is due, so a grid costs hardly more scans than a
+single run. A gradient is summed over its whole batch before any weight moves, which makes the
 model the same on any number of executors, up to the order of floating-point sums.
 """
 
@@ -14,11 +14,11 @@ from typing import NamedTuple
 import numpy as np
 
 from sweepframe.models.batching import Batch
+from sweepframe.models.blocks import Request
 from sweepframe.models.catalog import in_waves
 from sweepframe.models.dense import Means, Network, Objective
-from sweepframe.models.samples import Request, Samples
+from sweepframe.models.samples import Samples
 from sweepframe.models.updates import UpdateRule
-from sweepframe.operators.ordering import DEFAULT_SEED
 
 logger = logging.getLogger(__name__)
 
@@ -48,7 +48,6 @@ class Run:
     dataset: int = 0
     train_rows: int = 0
     batch_rows: int | None = None
-    seed: int = DEFAULT_SEED
     validate_on: str | None = None
     stopping: EarlyStopping | None = None
     m: np.ndarray | None = None
@@ -85,6 +84,12 @@ class Run:
         """The number of batches in an epoch, a short last one included."""
         return max(1, math.ceil(self.train_rows / self.batch_rows)) if self.batch_rows else 1
 
+    @property
+    def next_batch(self) -> Batch | None:
+        """The rows of the next update, or None for all the train rows."""
+        batch = Batch(self.epochs_ran, len(self._batches), self.batch_rows, self.train_rows)
+        return batch if self.steps_per_epoch > 1 else None
+
     @property
     def wants_validation(self) -> bool:
         """Whether the last epoch has yet to be scored."""
@@ -101,8 +106,7 @@ class Run:
 
     def step_request(self) -> Request:
         """Ask for the gradient of the next batch."""
-        batch = Batch(self.epochs_ran, len(self._batches), self.batch_rows, self.train_rows, self.seed)
-        return self.scoring_request("train")._replace(gradient=True, batch=batch if self.steps_per_epoch > 1 else None)
+        return self.scoring_request("train")._replace(gradient=True, batch=self.next_batch)
 
     def take_step(self, batch: Means) -> None:
         """Update the weights. An epoch's train loss is the plain mean of its batches' losses before their updates."""
@@ -131,6 +135,17 @@ class Run:
                 self.network = self.network._replace(weights=weights)
 
 
+def _due(runs: Sequence[Run]) -> list[Run]:
+    """The runs to update now. Those with larger batches wait for the rest, so that all read the same rows."""
+    spans = {
+        run: [(run.epochs_ran, share) for share in (run.next_batch.span if run.next_batch else (0.0, 1.0))]
+        for run in runs
+        if run.wants_step
+    }
+    first_end = min((end for _, end in spans.values()), default=None)
+    return [run for run, (start, _) in spans.items() if start < first_end]
+
+
 def fit(samples: Samples, runs: Sequence[Run]) -> None:
     """Train the runs to their ends, in place. A run that diverges disturbs no other.
 
@@ -141,7 +156,7 @@ def fit(samples: Samples, runs: Sequence[Run]) -> None:
     for wave in in_waves(runs):
         while any(run.wants_validation or run.wants_step for run in wave):
             validating = [run for run in wave if run.wants_validation]
-            stepping = [run for run in wave if run.wants_step]
+            stepping = _due(wave)
             requests = [run.scoring_request(run.validate_on) for run in validating]
             answers = samples.measure(requests + [run.step_request() for run in stepping])
             for run, scores in zip(validating, answers, strict=False):

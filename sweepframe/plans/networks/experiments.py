@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sweepframe.models.experiments import MAX_STEPS_PER_EPOCH, Experiment, run_experiments, standard_spec
+from sweepframe.models.experiments import Experiment, run_experiments, standard_spec
 from sweepframe.models.per_source import train_per_source
 from sweepframe.operators.ordering import DEFAULT_SEED
 from sweepframe.problems import CLASSIFICATION, PROBLEMS, REGRESSION, Problem
@@ -32,21 +32,21 @@ def _single_experiment(spark: SparkSession, data_dir: str, problem: Problem, inp
 
 
 def run_classification_experiment(
-    spark: SparkSession, data_dir: str, inputs: int = 4, seed: int = DEFAULT_SEED, max_steps: int = MAX_STEPS_PER_EPOCH
+    spark: SparkSession, data_dir: str, inputs: int = 4, seed: int = DEFAULT_SEED, max_steps: int | None = None
 ) -> DataFrame:
     """Prepare the scans, train a shallow classifier with early stopping, and test its best weights."""
     return _single_experiment(spark, data_dir, CLASSIFICATION, inputs, seed=seed, max_steps=max_steps)
 
 
 def run_regression_experiment(
-    spark: SparkSession, data_dir: str, inputs: int = 8, seed: int = DEFAULT_SEED, max_steps: int = MAX_STEPS_PER_EPOCH
+    spark: SparkSession, data_dir: str, inputs: int = 8, seed: int = DEFAULT_SEED, max_steps: int | None = None
 ) -> DataFrame:
     """Prepare the buildings, train a shallow regressor with early stopping, and test its best weights."""
     return _single_experiment(spark, data_dir, REGRESSION, inputs, seed=seed, max_steps=max_steps)
 
 
 def scaling_ablation(
-    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, max_steps: int = MAX_STEPS_PER_EPOCH
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, max_steps: int | None = None
 ) -> DataFrame:
     """Measure what cleaning and scaling are worth, by running each problem's experiment raw, cleaned and scaled."""
     trials = {
@@ -73,7 +73,7 @@ def experiment_sweep(
     output_dir: str | None = None,
     specs: Mapping[Problem, str] | None = None,
     seed: int = DEFAULT_SEED,
-    max_steps: int = MAX_STEPS_PER_EPOCH,
+    max_steps: int | None = None,
 ) -> DataFrame:
     """Train and test the whole grid of one JSON spec per problem, 48 runs by default, and save the results.
 
@@ -91,7 +91,7 @@ def sweep_and_rank(
     output_dir: str | None = None,
     specs: Mapping[Problem, str] | None = None,
     seed: int = DEFAULT_SEED,
-    max_steps: int = MAX_STEPS_PER_EPOCH,
+    max_steps: int | None = None,
 ) -> DataFrame:
     """Run the sweep, analyse its saved results and compare matched runs, to find the best optimizer and depth.
 

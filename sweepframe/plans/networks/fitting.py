@@ -112,7 +112,7 @@ def minibatch_fit(
         return small_table(spark, rows, "network_id bigint, epoch int, batches int, train_loss double, end_loss double")
 
     ordered = _usable_samples(batched, CLASSIFICATION, order=F.col("batch_by_epoch"))
-    with Samples(ordered, n, in_batch=preassigned) as samples:
+    with Samples(ordered, n, preassigned) as samples:
         return across_networks(_untrained(spark, data_dir, [CLASSIFICATION]), curves)
 
 

@@ -10,8 +10,6 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the call site of every Column costs more than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # A training step is one short job, so the latency between the JVM and Python matters.
-    "spark.python.unix.domain.socket.enabled": "true",
 }
 
 
@@ -20,4 +18,6 @@ def build_session(local_cores: int | None = None, settings: dict[str, str] | Non
     builder = SparkSession.builder.appName("sweepframe").config(map=SETTINGS)
     if local_cores:
         builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
+        # On one machine a training step is a very short job, so the latency between the JVM and Python matters.
+        builder = builder.config("spark.python.unix.domain.socket.enabled", "true")
     return builder.config(map=settings or {}).getOrCreate()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sweepframe.functions.levels import GRID_POINT
 from sweepframe.models.catalog import network_table
-from sweepframe.models.experiments import MAX_STEPS_PER_EPOCH, experiments_from_specs, run_experiments
+from sweepframe.models.experiments import experiments_from_specs, run_experiments
 from sweepframe.models.training import finite_or_none
 from sweepframe.operators import comparisons, leaderboards, run_facts
 from sweepframe.operators.ordering import DEFAULT_SEED
@@ -41,7 +41,7 @@ def run_sweep(
     specs: Mapping[Problem, str],
     folder: str,
     seed: int = DEFAULT_SEED,
-    max_steps: int | None = MAX_STEPS_PER_EPOCH,
+    max_steps: int | None = None,
 ) -> DataFrame:
     """Check the specs, train and test their whole grid, and return one row per run.
 

@@ -8,7 +8,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from sweepframe.models import per_source
+from sweepframe.models import per_source, samples
 from sweepframe.models.batching import epoch_positions
 from sweepframe.models.catalog import across_networks
 from sweepframe.models.experiments import Experiment, experiments_from_specs, run_experiments, standard_spec
@@ -27,10 +27,12 @@ from tests.plain_networks import PlainNetwork, usable
 BRIEF = {"epochs": 8, "stopping": EarlyStopping(patience=2, min_delta=0.01, guard=1)}
 
 
-@pytest.mark.parametrize("problem", PROBLEMS, ids=lambda problem: problem.name)
-def test_an_experiment_equals_a_direct_loop_over_its_prepared_rows(spark, tiny, problem):
+@pytest.mark.parametrize(
+    ("problem", "max_steps", "steps"), [(CLASSIFICATION, None, 3), (REGRESSION, None, 3), (CLASSIFICATION, 10, 10)]
+)
+def test_an_experiment_equals_a_direct_loop_over_its_prepared_rows(spark, tiny, problem, max_steps, steps):
     table = read_table(spark, tiny, problem.table)
-    (outcome,) = run_experiments({problem: table}, [Experiment(problem, 16, **BRIEF)])
+    (outcome,) = run_experiments({problem: table}, [Experiment(problem, 16, **BRIEF)], max_steps=max_steps)
 
     prepared = prepare(table, problem).samples().orderBy(training_order("row_id", 42).draw).toPandas()
     train, val, test = (
@@ -48,16 +50,39 @@ def test_an_experiment_equals_a_direct_loop_over_its_prepared_rows(spark, tiny,
         return [(train[0][batch], train[1][batch]) for batch in np.split(order, range(size, n, size))]
 
     train_losses, val_losses, best = net.fit(batches_of, val, "adabelief", 0.1, BRIEF["epochs"], *BRIEF["stopping"])
-    assert size % 16 == 0 and len(batches_of(1)) == 3
+    assert size % 16 == 0 and len(batches_of(1)) == steps
     assert outcome.run.train_losses == pytest.approx(train_losses)
     assert outcome.run.val_losses == pytest.approx(val_losses)
     assert outcome.run.best_epoch == best
     assert outcome.test[:2] == pytest.approx(net.scores(*test))
 
 
+def test_small_batches_read_only_their_share_of_the_rows_and_give_the_same_models(spark, monkeypatch):
+    features = [f"sin({k} * id) AS f{k}" for k in range(1, 5)]
+    tables = {CLASSIFICATION: spark.range(400_000).selectExpr("id AS row_id", *features, "int(f1 > f2) AS class_label")}
+    grid = [Experiment(CLASSIFICATION, batch, epochs=2, preprocessing_enabled=False) for batch in (16, 48)]
+    blocks_for, rows_read = samples.Samples._blocks_for, []
+
+    def counting(self, requests):
+        sources = blocks_for(self, requests)
+        rows_read[-1] += sum(size for source in sources for (size,) in tuples(source.where("part = 0").select("size")))
+        return sources
+
+    def trained():
+        rows_read.append(0)
+        return np.array([outcome.run.network.weights for outcome in run_experiments(tables, grid, max_steps=12)])
+
+    monkeypatch.setattr(samples.Samples, "_blocks_for", counting)
+    from_sorted_rows = trained()
+    monkeypatch.setattr(samples, "_MAX_SCANS_PER_EPOCH", 100)
+    assert from_sorted_rows == pytest.approx(trained(), abs=1e-9)
+    scans_per_epoch = [rows / 240_000 / 2 for rows in rows_read]
+    assert scans_per_epoch[0] < 2.5 and scans_per_epoch[1] == 12
+
+
 def test_batch_sizes_can_be_kept_exactly_as_given(spark, tiny):
     tables = {REGRESSION: read_table(spark, tiny, REGRESSION.table)}
-    (outcome,) = run_experiments(tables, [Experiment(REGRESSION, 16, epochs=1)], max_steps=None)
+    (outcome,) = run_experiments(tables, [Experiment(REGRESSION, 16, epochs=1)], max_steps=0)
     assert (outcome.run.batch_rows, outcome.run.steps_done) == (16, math.ceil(outcome.sizes.train / 16))
 
 
@@ -168,7 +193,7 @@ def test_a_source_gets_the_same_model_by_either_route_and_in_any_company(spark,
 
     def models(rows, max_rows_in_task):
         experiment = Experiment(CLASSIFICATION, 4, **BRIEF)
-        limits = {"max_rows_in_task": max_rows_in_task, "max_steps_in_task": per_source.MAX_STEPS_PER_EPOCH}
+        limits = {"max_rows_in_task": max_rows_in_task, "max_steps": 3}
         return tuples(per_source.train_per_source(rows, "scanner_id", experiment, min_rows=20, **limits))
 
     in_task = models(scans, 10_000)

@@ -192,7 +192,15 @@ def test_epochs_are_shuffled_independently():
 
 @pytest.mark.parametrize(
     ("rows", "batches", "max_steps", "expected"),
-    [(100, [64], 3, 1), (1920, [64], 3, 10), (1921, [64], 3, 11), (8000, [16, 64], 3, 100), (10**9, [16], None, 1)],
+    [
+        (100, [64], 3, 1),
+        (1920, [64], 3, 10),
+        (1921, [64], 3, 11),
+        (8000, [16, 64], 3, 100),
+        (10**9, [16], 0, 1),
+        (1920, [64], None, 10),
+        (8 * 10**9, [16, 64], None, 10**7),
+    ],
 )
 def test_batches_grow_by_a_whole_factor(rows, batches, max_steps, expected):
     assert batch_multiple(rows, batches, max_steps) == expected
