@@ -1,12 +1,13 @@
 """A separate model for every data source, when sources differ in size by orders of magnitude.
 
-Small sources are spread over the tasks, and each is split, scaled and trained inside its task.
-A source above the row limit never meets in one task: it goes to the data-parallel trainer, many
-such sources at a time. Given the same batch size, both routes produce the same model.
+Most sources are spread over the tasks, and each is split, scaled and trained inside its task. A
+source with more than a task's fair share of the rows never meets in one: it goes to the
+data-parallel trainer, with many others at a time. Both routes produce the same model.
 """
 
+import math
 from collections.abc import Sequence
-from itertools import batched
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,32 +22,47 @@ from sweepframe.models.experiments import Experiment
 from sweepframe.models.samples import Samples, sample_rows, training_order
 from sweepframe.models.scoring import as_matrix
 from sweepframe.models.training import Run, finite_or_none, fit, score
-from sweepframe.operators.joins import attach, attach_known, join_null_safe
+from sweepframe.operators.joins import attach, attach_known
 from sweepframe.operators.ordering import DEFAULT_SEED, hashed_order
 from sweepframe.operators.scaling import CONSTANT_STD, fit_scalers, standardized
 from sweepframe.operators.splits import SplitSizes, assign_splits, class_quotas
-from sweepframe.runtime import materialize, ship_package, small_table, task_count, union_all
+from sweepframe.problems import Problem
+from sweepframe.runtime import materialize, materialize_table, ship_package, small_table, task_count, union_all
 
-MAX_ROWS_IN_TASK = 100_000
-MAX_STEPS_IN_TASK = 64
+# A source up to this size is always trained inside a task. Updates are cheap there, so it gets more of them.
+SMALL_SOURCE_ROWS = 20_000
+SMALL_SOURCE_STEPS = 64
+# No task holds a source above this size, whatever its fair share.
+MAX_ROWS_IN_TASK = 1_000_000
 
 _LARGE_SOURCES_PER_WAVE = 1000
 _RESULT_SCHEMA = """n bigint, test_rows bigint, batch_rows bigint, epochs_ran int, best_epoch int,
     test_loss double, test_metric double"""
 
 
-def _new_run(experiment: Experiment, sizes: SplitSizes, max_steps: int | None, seed: int, dataset: int = 0) -> Run:
-    return experiment.new_run(sizes.train, batch_multiple(sizes.train, [experiment.batch], max_steps), dataset, seed)
+@dataclass(frozen=True)
+class _Recipe:
+    """The settings that both routes share, and the schema of their results."""
 
+    source: str
+    experiment: Experiment
+    seed: int
+    max_steps: int | None
+    schema: StructType
 
-def _result(source: object, sizes: SplitSizes, run: Run, test: Means) -> tuple:
+    def new_run(self, sizes: SplitSizes, dataset: int = 0) -> Run:
+        steps = SMALL_SOURCE_STEPS if self.max_steps is None and sum(sizes) <= SMALL_SOURCE_ROWS else self.max_steps
+        multiple = batch_multiple(sizes.train, [self.experiment.batch], steps)
+        return self.experiment.new_run(sizes.train, multiple, dataset, self.seed)
+
+
+def _result(name: object, sizes: SplitSizes, run: Run, test: Means) -> tuple:
     scores = finite_or_none(test.loss), finite_or_none(test.metric)
-    return source, sum(sizes), sizes.test, run.batch_rows, run.epochs_ran, run.best_epoch, *scores
+    return name, sum(sizes), sizes.test, run.batch_rows, run.epochs_ran, run.best_epoch, *scores
 
 
-def _split_and_scale(group: pa.Table, experiment: Experiment) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The features and labels of a small source's train, validation and test rows, in training order."""
-    problem = experiment.problem
+def _split_and_scale(group: pa.Table, problem: Problem) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The features and labels of one source's train, validation and test rows, in training order."""
     group = group.sort_by([("train_draw", "ascending"), (problem.key, "ascending")])
     features, labels = as_matrix(group.select(problem.features).columns), as_matrix([group[problem.label]])[:, 0]
 
@@ -61,40 +77,52 @@ def _split_and_scale(group: pa.Table, experiment: Experiment) -> list[tuple[np.n
     return [((features[split == part] - mean) / std, labels[split == part]) for part in range(3)]
 
 
-def _train_small(group: pa.Table, source: str, experiment: Experiment, max_steps: int, seed: int) -> tuple:
-    splits = (features, labels), val, test = _split_and_scale(group, experiment)
+def _train_one(group: pa.Table, recipe: _Recipe) -> pa.Table:
+    splits = (features, labels), val, test = _split_and_scale(group, recipe.experiment.problem)
     sizes = SplitSizes(*(len(part) for part, _ in splits))
-    run = _new_run(experiment, sizes, max_steps, seed)
+    run = recipe.new_run(sizes)
 
     def measure(*rows: np.ndarray, gradient: bool = False) -> Means:
         return means(sums(run.network, run.objective, *rows, gradient))
 
     with np.errstate(all="ignore"):
         while run.wants_step:
-            order = np.argsort(epoch_positions(np.arange(sizes.train), sizes.train, run.epochs_ran, seed))
+            order = np.argsort(epoch_positions(np.arange(sizes.train), sizes.train, run.epochs_ran, recipe.seed))
             for start in range(0, sizes.train, run.batch_rows):
                 batch = order[start : start + run.batch_rows]
-                run.take_step(measure(features[batch], labels[batch], gradient=True))
+                run.take_step(measure(features.take(batch, axis=0), labels.take(batch), gradient=True))
             run.record_validation(measure(*val))
-        return _result(group[source][0].as_py(), sizes, run, measure(*test))
+        result = _result(group[recipe.source][0].as_py(), sizes, run, measure(*test))
+    return pa.table([[value] for value in result], schema=to_arrow_schema(recipe.schema))
 
 
-def _train_large(
-    rows: DataFrame, source: str, names: Sequence, experiment: Experiment, max_steps: int | None, seed: int
-) -> list[tuple]:
-    problem = experiment.problem
-    rows = attach_known(rows, [source], {(name,): (number,) for number, name in enumerate(names)}, "dataset int")
-    rows, totals = assign_splits(rows, problem.key, problem.class_column, ["dataset"], seed)
-    scalers = materialize(fit_scalers(rows.where("split = 'train'"), problem.features, ["dataset"]))
-    rows = join_null_safe(rows, scalers, ["dataset"], hint="broadcast")
+def _train_in_tasks(rows: DataFrame, recipe: _Recipe) -> DataFrame:
+    key = recipe.experiment.problem.key
+    ship_package(rows.sparkSession)
+    return (
+        # A fixed count, since adaptive execution would merge partitions that are light in bytes but heavy in work.
+        rows.repartition(task_count(rows.sparkSession), recipe.source)
+        .withColumn("split_draw", hashed_order(key, recipe.seed).draw)
+        .withColumn("train_draw", training_order(key, recipe.seed).draw)
+        .groupBy(recipe.source)
+        .applyInArrow(lambda group: _train_one(group, recipe), recipe.schema)
+    )
+
+
+def _train_together(rows: DataFrame, names: Sequence, recipe: _Recipe) -> DataFrame:
+    problem = recipe.experiment.problem
+    rows = attach_known(rows, [recipe.source], {(name,): (number,) for number, name in enumerate(names)}, "dataset int")
+    rows, totals = assign_splits(rows, problem.key, problem.class_column, ["dataset"], recipe.seed)
+    rows = attach(rows, fit_scalers(rows.where("split = 'train'"), problem.features, ["dataset"]), ["dataset"])
     features = standardized(problem.features, F.col("feature_mean"), F.col("feature_std"))
     rows = sample_rows(rows, problem.key, features, problem.label, F.col("dataset"), F.col("split"))
 
     sizes = [totals[(number,)] for number in range(len(names))]
-    runs = [_new_run(experiment, size, max_steps, seed, number) for number, size in enumerate(sizes)]
-    with Samples.reshuffling(rows, sum(map(sum, sizes)), seed) as samples:
+    runs = [recipe.new_run(size, number) for number, size in enumerate(sizes)]
+    with Samples.reshuffling(rows, sum(map(sum, sizes)), recipe.seed) as samples:
         fit(samples, runs)
-        return list(map(_result, names, sizes, runs, score(samples, runs, "test")))
+        tests = score(samples, runs, "test")
+    return small_table(rows.sparkSession, map(_result, names, sizes, runs, tests), recipe.schema)
 
 
 def train_per_source(
@@ -108,35 +136,26 @@ def train_per_source(
 ) -> DataFrame:
     """Run the experiment on each non-null ``source`` that has at least ``min_rows`` usable rows.
 
-    A source keeps its repeats, and gets its own split and its own scaler. Returns its sizes, the
-    epochs run, and the restored checkpoint's ``test_loss`` and ``test_metric``. An update inside a
-    task is cheap, so unless ``max_steps`` is given, a small source keeps its batch size for longer.
+    A source keeps its repeats, and gets its own split, scaler and batch size. Returns its sizes,
+    the epochs run, and the restored checkpoint's ``test_loss`` and ``test_metric``.
     """
     if min_rows < 3:
         raise ValueError("A source needs at least three rows, one for each split")
-    spark, problem = rows.sparkSession, experiment.problem
-    ship_package(spark)
+    problem = experiment.problem
     schema = StructType([StructField(source, rows.schema[source].dataType), *StructType.fromDDL(_RESULT_SCHEMA)])
-    arrow_schema = to_arrow_schema(schema)
-    usable = rows.where(problem.is_usable() & F.col(source).isNotNull())
+    recipe = _Recipe(source, experiment, seed, max_steps, schema)
+    usable = rows.where(problem.is_usable() & F.isnotnull(source))
     usable = usable.select(source, problem.key, *problem.features, problem.label)
-    sources = materialize(usable.groupBy(source).count().where(F.col("count") >= min_rows))
-    is_small = F.col("count") <= max_rows_in_task
-
-    def train_group(group: pa.Table) -> pa.Table:
-        result = _train_small(group, source, experiment, MAX_STEPS_IN_TASK if max_steps is None else max_steps, seed)
-        return pa.table([[value] for value in result], schema=arrow_schema)
 
-    results = [
-        attach(usable, sources.where(is_small).select(source), [source])
-        # A fixed count, since adaptive execution would merge partitions that are light in bytes but heavy in work.
-        .repartition(task_count(spark), source)
-        .withColumn("split_draw", hashed_order(problem.key, seed).draw)
-        .withColumn("train_draw", training_order(problem.key, seed).draw)
-        .groupBy(source)
-        .applyInArrow(train_group, schema)
-    ]
-    large = (row[source] for row in sources.where(~is_small).toLocalIterator())
-    for names in batched(large, _LARGE_SOURCES_PER_WAVE):
-        results.append(small_table(spark, _train_large(usable, source, names, experiment, max_steps, seed), schema))
+    sources = materialize(usable.groupBy(source).count().where(F.col("count") >= min_rows))
+    fair_share = (sources.agg(F.sum("count")).first()[0] or 0) // task_count(rows.sparkSession)
+    is_large = F.col("count") > min(max(fair_share, SMALL_SOURCE_ROWS), max_rows_in_task)
+    results = [_train_in_tasks(attach(usable, sources.where(~is_large).select(source), [source]), recipe)]
+
+    if waves := math.ceil(sources.where(is_large).count() / _LARGE_SOURCES_PER_WAVE):
+        large = sources.where(is_large).select(source, F.pmod(F.xxhash64(source), F.lit(waves)).alias("wave"))
+        # Stored by wave, so that no wave scans the rows of another.
+        stored = materialize_table(attach(usable, large, [source]), partition_by=["wave"])
+        for wave, names in large.groupBy("wave").agg(F.collect_list(source)).toLocalIterator():
+            results.append(_train_together(stored.where(F.col("wave") == wave), names, recipe))
     return union_all(results)

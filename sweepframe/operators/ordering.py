@@ -4,7 +4,9 @@ A row's place depends only on a hash of the seed and its unique key, so it is th
 the input is ordered or partitioned, and the same again when a lost task is retried.
 """
 
+import operator
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -62,6 +64,22 @@ def with_positions(rows: DataFrame, order: RandomOrder, strata: Sequence[str]) -
     return shifted.select(*rows.columns, position.alias("position"), "stratum_rows")
 
 
+def _rows_at(drawn: DataFrame, strata: Sequence[str], most_starts: int, width: float) -> DataFrame:
+    """The row at each of a stratum's ``starts``, if its ``expected`` position is within ``width`` * sqrt(total)."""
+    offsets = [F.col("expected") - F.get("starts", cut) for cut in range(most_starts)]
+    near = reduce(operator.or_, (F.abs(offset) <= width * F.sqrt("total") for offset in offsets), F.lit(False))
+    starts_passed = sum((F.when(offset > 0, 1).otherwise(0) for offset in offsets), F.lit(0))
+    told_apart = [F.when(near, F.col(name)).alias(name) for name in ("draw", "tie")]
+    in_order = Window.partitionBy(*strata, "starts").orderBy("expected", "draw", "tie")
+    return (
+        drawn.groupBy(*strata, "starts", starts_passed.alias("passed"), *told_apart)
+        .agg(F.count("*").alias("size"), F.min("expected").alias("expected"))
+        .withColumn("reached", F.sum("size").over(in_order))
+        .withColumn("start", F.explode("starts"))
+        .where("draw IS NOT NULL AND start > reached - size AND start <= reached")
+    )
+
+
 def find_cuts(
     rows: DataFrame,
     order: RandomOrder,
@@ -74,30 +92,18 @@ def find_cuts(
     Returns the draws and the keys of the rows that open the second and later pieces. Since draws
     are uniform, each such row lies in a narrow band that is known beforehand. Rows between the
     bands are only counted, so a stratum of n rows shuffles about 8 * sqrt(n) of them per cut.
+    Should a band miss its row, the search is repeated with wider ones.
     """
     wanted = {
         stratum: (max(sum(sizes), 1), [filled + 1 for filled in accumulate(sizes) if filled < sum(sizes)])
         for stratum, sizes in piece_sizes.items()
     }
-    passed, near = F.lit(0), F.lit(False)
-    for cut in range(max((len(starts) for _, starts in wanted.values()), default=0)):
-        offset = F.col("expected") - F.get("starts", cut)
-        passed += F.when(offset > 0, 1).otherwise(0)
-        near |= F.abs(offset) <= width * F.sqrt("total")
-
-    drawn = rows.select(*strata, evaluated_once(draw=order.draw, tie=order.key))
-    in_order = Window.partitionBy(*strata, "total").orderBy("expected", "draw", "tie")
-    openers = (
-        attach_known(drawn, strata, wanted, "total bigint, starts array<bigint>")
-        .select("*", evaluated_once(expected=order.fraction(F.col("draw")) * F.col("total")))
-        .groupBy(*strata, passed.alias("gap"), *(F.when(near, F.col(name)).alias(name) for name in ("draw", "tie")))
-        .agg(F.count("*").alias("size"), F.min("expected").alias("expected"), F.max("total").alias("total"))
-        .withColumn("reached", F.sum("size").over(in_order))
-        .drop("total")
+    drawn = (
+        rows.select(*strata, evaluated_once(draw=order.draw, tie=order.key))
         .transform(attach_known, strata, wanted, "total bigint, starts array<bigint>")
-        .withColumn("start", F.explode("starts"))
-        .where("draw IS NOT NULL AND start > reached - size AND start <= reached")
+        .select("*", evaluated_once(expected=order.fraction(F.col("draw")) * F.col("total")))
     )
+    openers = _rows_at(drawn, strata, max((len(starts) for _, starts in wanted.values()), default=0), width)
     found = {(*(row[name] for name in strata), row.start): row for row in openers.collect()}
 
     cuts = {stratum: [found.get((*stratum, start)) for start in starts] for stratum, (_, starts) in wanted.items()}

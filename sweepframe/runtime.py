@@ -43,12 +43,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_table(rows: DataFrame) -> DataFrame:
+def materialize_table(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like :func:`materialize`, but as Parquet: better for a large table that is read back a few columns at a time."""
     spark = rows.sparkSession
     shared_folder(spark)
     path = f"{spark.sparkContext.getCheckpointDir()}/table-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

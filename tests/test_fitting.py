@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from sweepframe.models import catalog, samples
 from sweepframe.models.batching import batch_multiple, epoch_positions
@@ -146,6 +147,17 @@ def test_losing_the_cached_blocks_changes_nothing(spark, awkward, monkeypatch):
     assert_same_rows(fitting.minibatch_fit(spark, awkward, epochs=1), expected)
 
 
+def test_tasks_that_fail_and_are_retried_count_their_rows_once(spark, awkward):
+    def failing_at_first(output, label):
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("made-up outage")
+        return np.square(output - label)
+
+    flaky = OBJECTIVES["regression"]._replace(loss=failing_at_first)
+    retried, undisturbed = (fitting.custom_loss_fit(spark, awkward, loss, epochs=2) for loss in (flaky, "MSE"))
+    assert_same_rows(retried, undisturbed)
+
+
 def test_without_samples_losses_are_null(spark, empty):
     assert {row[2:] for row in tuples(fitting.minibatch_fit(spark, empty))} == {(0, None, None)}
     assert {row[2:] for row in tuples(fitting.early_stopping_fit(spark, empty))} == {(30, True, None, None, None, None)}
