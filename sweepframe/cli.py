@@ -2,7 +2,8 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,18 +35,12 @@ def _sweep(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return run_sweep(tables, specs, options.output, options.seed, options.max_steps)
 
 
-def _result_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files under ``path``, or only the newest version if it is a sweep's ``results`` folder."""
-    *_, newest = path, *Output(spark, path).versions().values()
-    return read_whole_files(spark, newest).where("body != ''")
-
-
-def _analyse(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return write_analysis(_result_files(spark, options.results), options.output)
-
-
-def _compare(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return write_comparisons(_result_files(spark, options.results), options.output)
+def _report(write: Callable, spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Report on the files at a path, or only on the newest version if it is a sweep's ``results`` folder."""
+    *_, newest = options.results, *Output(spark, options.results).versions().values()
+    files = read_whole_files(spark, newest)
+    Output(spark, f"{options.output}/files").write(files.drop("body"))
+    return write(files, options.output)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -53,7 +48,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the ready-made jobs")
 
-    def command(name: str, action, summary: str) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable, summary: str) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=summary)
         sub.set_defaults(action=action)
         sub.add_argument("--output", required=True, help="folder to write to")
@@ -72,8 +67,10 @@ def _parser() -> argparse.ArgumentParser:
     sweep.add_argument("--seed", type=int, default=DEFAULT_SEED)
     sweep.add_argument("--max-steps", type=int, help="updates per epoch, 0 for no limit; default: by table size")
 
-    command("analyse", _analyse, "rank the optimizers and architectures of result files").add_argument("results")
-    command("compare", _compare, "make the matched comparisons in result files").add_argument("results")
+    analyse = command("analyse", partial(_report, write_analysis), "rank the optimizers and architectures of runs")
+    compare = command("compare", partial(_report, write_comparisons), "compare runs that differ in one factor")
+    for report in (analyse, compare):
+        report.add_argument("results", help="a JSON result file, or a folder of them")
     return parser
 
 

@@ -22,6 +22,11 @@ _SETUP_LOCK = threading.RLock()
 _APPLICATIONS_WITH_PACKAGE = set()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on this one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -31,7 +36,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     with _SETUP_LOCK:
         if context.getCheckpointDir() is None:
-            if not configured and not context.master.startswith("local"):
+            if not configured and not is_local(spark):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
             context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="sweepframe-"))
     return configured or context.getCheckpointDir()

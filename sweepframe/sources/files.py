@@ -58,12 +58,14 @@ def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_sample_csv(spark: SparkSession, path: str, columns: Sequence[str] = (), key: str = "row_id") -> DataFrame:
-    """Read headered CSV with inferred types, and give every row a ``key``.
+    """Read headered CSV in which every field is a number or missing, and give each row a ``key``.
 
-    ``columns`` renames the file's columns by position. The keys follow the file order and are
-    checkpointed, so that a retried task cannot hand out different ones.
+    ``columns`` renames the file's columns by position. NaN and infinity may be spelled in any
+    case. The keys are checkpointed, so that a retried task cannot hand out different ones.
     """
-    rows = read_inferred_csv(spark, path)
-    if columns and len(columns) != len(rows.columns):
-        raise ValueError(f"Expected {len(columns)} columns in {path}, found {len(rows.columns)}")
-    return materialize(rows.toDF(*columns or rows.columns).select(F.monotonically_increasing_id().alias(key), "*"))
+    texts = spark.read.csv(path, header=True, nullValue="NA")
+    names = columns or texts.columns
+    if len(names) != len(texts.columns):
+        raise ValueError(f"Expected {len(names)} columns in {path}, found {len(texts.columns)}")
+    numbers = (F.col(name).cast("double") for name in names)
+    return materialize(texts.toDF(*names).select(F.monotonically_increasing_id().alias(key), *numbers))

@@ -2,7 +2,8 @@
 
 An output is a folder of numbered versions, and a version counts only once Spark has marked it
 with ``_SUCCESS``. So a new version replaces the last one at a stroke, a write that was stopped
-halfway is ignored and done again, and nothing ever has to be deleted.
+halfway is ignored and done again, and nothing ever has to be deleted. An output expects one
+writer at a time.
 """
 
 import hashlib

@@ -1,6 +1,7 @@
 """What the streaming jobs share: running a query, dropping repeats and keeping a table of current rows."""
 
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,10 +12,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructField, StructType
 
 from sweepframe.operators.merges import latest_per_key
-from sweepframe.runtime import small_table
+from sweepframe.runtime import is_local, small_table
 from sweepframe.sources.outputs import Output
 
-# Used for a query unless the session sets them itself.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -25,16 +25,27 @@ _STATE_SETTINGS = {
 _BATCHES_PER_SNAPSHOT = 16
 
 
-def catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
-    """Run a query, checkpointed under ``folder``, until it has processed everything that has arrived."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open, for as long as a query takes to copy them."""
+    defaults = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # Every partition opens its own store, and adaptive execution cannot merge them.
+        defaults["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+        spark.conf.set(name, defaults[name])
     try:
-        query = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
+        yield
     finally:
         for name in unset:
             spark.conf.unset(name)
+
+
+def catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
+    """Run a query, checkpointed under ``folder``, until it has processed everything that has arrived."""
+    with _state_defaults(spark):
+        query = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:

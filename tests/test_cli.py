@@ -8,7 +8,8 @@ from sweepframe.cli import main
 from sweepframe.jobs import all_jobs
 from sweepframe.models.experiments import standard_spec
 from sweepframe.problems import CLASSIFICATION
-from tests.helpers import published
+from sweepframe.sources.files import read_sample_csv
+from tests.helpers import INF, NAN, assert_same_rows, published
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -41,6 +42,12 @@ def test_sweep_analyse_and_compare_on_a_csv_file(spark, tmp_path):
         main(["sweep", "--regression", f"{tmp_path}/samples.csv", *output])
 
 
+def test_sample_files_may_spell_missing_and_infinite_values_in_several_ways(spark, tmp_path):
+    (tmp_path / "samples.csv").write_text("a.1,b\n1e2,nan\nNA,-inf\n,Infinity\nNaN, 3\n")
+    samples = read_sample_csv(spark, f"{tmp_path}/samples.csv", ["x", "y"])
+    assert_same_rows(samples, [(0, 100.0, NAN), (1, None, -INF), (2, None, INF), (3, NAN, 3.0)])
+
+
 def test_a_sweep_needs_samples(tmp_path):
     with pytest.raises(SystemExit):
         main(["sweep", "--output", str(tmp_path)])
