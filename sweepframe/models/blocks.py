@@ -2,7 +2,7 @@
 
 import gc
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import cache
 from itertools import batched, groupby
 from typing import NamedTuple
@@ -101,9 +101,13 @@ def answer(requests: Sequence[Request], positions_of: Positions, batches: ArrowB
     yield pa.record_batch({"sums": [np.concatenate(totals).tobytes()]})
 
 
-def add_answers(batches: ArrowBatches) -> ArrowBatches:
-    """Add up rows of ``sums``."""
+def add_sums(batches: Iterable[pa.RecordBatch]) -> np.ndarray | int:
+    """The total of some rows of ``sums``, or 0 if there are none."""
     with np.errstate(all="ignore"):
-        total = sum(np.frombuffer(partial.as_buffer()) for batch in batches for partial in batch["sums"])
-    if isinstance(total, np.ndarray):
+        return sum(np.frombuffer(partial.as_buffer()) for batch in batches for partial in batch["sums"])
+
+
+def add_answers(batches: ArrowBatches) -> ArrowBatches:
+    """Fold a partition's rows of ``sums`` into at most one."""
+    if isinstance(total := add_sums(batches), np.ndarray):
         yield pa.record_batch({"sums": [total.tobytes()]})

@@ -34,6 +34,8 @@ OUTPUT_LAYER = {"classification": Layer(1, "sigmoid"), "regression": Layer(1, "l
 
 def standard_layers(architecture: str, task: str) -> tuple[Layer, ...]:
     """All the layers of ``A1`` or ``A2`` for a task."""
+    if architecture not in HIDDEN_LAYERS:
+        raise ValueError(f"Architecture {architecture!r} is not among {sorted(HIDDEN_LAYERS)}, so it needs its layers")
     return (*HIDDEN_LAYERS[architecture], OUTPUT_LAYER[task])
 
 
@@ -61,6 +63,7 @@ class Experiment:
             raise ValueError("A batch size must be an integer from 1")
         if self.learning_rate is None:
             raise ValueError("A learning rate must be a number")
+        # Building a run checks the layers and the optimizer, long before any table is read.
         self.new_run(train_rows=0)
 
     def new_run(self, train_rows: int, multiple: int = 1, dataset: int = 0, seed: int = DEFAULT_SEED) -> Run:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
 from sweepframe.models.batching import Batch, Positions, reshuffled
-from sweepframe.models.blocks import BLOCK_SCHEMA, Request, add_answers, answer, pack, sort_for_epoch
+from sweepframe.models.blocks import BLOCK_SCHEMA, Request, add_answers, add_sums, answer, pack, sort_for_epoch
 from sweepframe.models.dense import Means, means
 from sweepframe.operators.ordering import RandomOrder, hashed_order, with_positions
 from sweepframe.operators.splits import SPLITS
@@ -20,6 +20,8 @@ from sweepframe.runtime import materialize, ship_package, union_all
 # Launching a task and adding its sums costs about as much as this many rows of arithmetic.
 _TASK_COST_IN_ROWS = 500
 _MAX_ROWS_PER_TASK = 16_000_000
+# Planning a filter takes about as long as handing a task this many rows that it then skips.
+_FILTER_COST_IN_ROWS = 100_000
 # With more batches than this in an epoch, sorting the rows once is cheaper than scanning them all for each.
 _MAX_SCANS_PER_EPOCH = 8
 # The most partial sums that any one task, or the final collect, has to add up.
@@ -68,6 +70,7 @@ class Samples:
         cores = rows.sparkSession.sparkContext.defaultParallelism
         worthwhile = min(cores, math.ceil(math.sqrt(row_count / _TASK_COST_IN_ROWS)))
         self._tasks = max(1, worthwhile, math.ceil(row_count / _MAX_ROWS_PER_TASK))
+        self._worth_filtering = row_count > self._tasks * _FILTER_COST_IN_ROWS
         self._positions_of = positions_of
         part = F.col("dataset") * len(SPLITS) + F.array_position(F.lit(list(SPLITS)), F.col("split")) - 1
         blocks = (
@@ -103,14 +106,17 @@ class Samples:
             partials = partials.repartition(tasks).mapInArrow(add_answers, _SUMS_SCHEMA)
 
         ends = np.cumsum([request.length for request in requests])
+        total = add_sums(partials.toArrow().to_batches()) + np.zeros(ends[-1])
         with np.errstate(all="ignore"):
-            total = sum((np.frombuffer(row.sums) for row in partials.collect()), np.zeros(ends[-1]))
             return [means(sums) for sums in np.split(total, ends[:-1])]
 
     def _blocks_for(self, requests: Sequence[Request]) -> list[DataFrame]:
         """The blocks that may hold requested rows: whole parts, or for small batches a slice of a sorted copy."""
         batched = [(request.part, request.batch) for request in requests if request.batch]
         sliced = {part: batch for part, batch in batched if batch.train_rows > _MAX_SCANS_PER_EPOCH * batch.rows}
+        needs_most_rows = not sliced and any(request.split == "train" for request in requests)
+        if needs_most_rows and not self._worth_filtering:
+            return [self._blocks]
         whole = {request.part for request in requests if not request.batch}
         whole |= {part for part, batch in batched if part not in sliced or batch.epoch != sliced[part].epoch}
         sources = [self._blocks.where(_in_parts(whole))] if whole else []

@@ -135,6 +135,7 @@ def test_training_that_crashes_between_saves_loses_and_repeats_nothing(spark, aw
 def test_many_partitions_and_several_waves_give_the_same_model(spark, awkward, monkeypatch):
     expected = tuples(fitting.minibatch_fit(spark, awkward, epochs=1))
     monkeypatch.setattr(samples, "_MAX_ROWS_PER_TASK", 50)
+    monkeypatch.setattr(samples, "_FILTER_COST_IN_ROWS", 0)
     monkeypatch.setattr(samples, "_FAN_IN", 2)
     monkeypatch.setattr(catalog, "MAX_WEIGHTS_PER_WAVE", 1)
     assert_same_rows(fitting.minibatch_fit(spark, awkward, epochs=1), expected)
