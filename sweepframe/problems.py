@@ -14,15 +14,16 @@ class Problem:
     """A sample table and the task, ``classification`` or ``regression``, to learn from it.
 
     ``other_targets`` are neither features nor the label, but they do tell repeated rows apart.
+    ``key`` must be unique. ``table`` names the input table that the ready-made jobs read.
     """
 
     name: str
     task: str
-    table: str
     features: tuple[str, ...]
     label: str
     other_targets: tuple[str, ...] = ()
     key: str = "row_id"
+    table: str | None = None
 
     def __post_init__(self):
         if self.task not in TASKS:

@@ -14,6 +14,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # Four threads, and two attempts per task so that retries can be tested.
         "spark.master": "local[4, 2]",
         "spark.sql.shuffle.partitions": "2",
     }

@@ -146,7 +146,7 @@ def test_preparation_cleans_splits_and_scales_by_train_rows(spark, data_dir, tmp
 
 
 def test_held_out_rows_never_move_the_scaler(spark):
-    problem = Problem("line", "regression", "unused", ("x",), "y", key="id")
+    problem = Problem("line", "regression", ("x",), "y", key="id")
     rows = spark.range(200).selectExpr("id", "double(id) AS x", "1D AS y")
     before = prepare(rows, problem)
     shifted = before.rows.withColumn("x", F.expr("if(split = 'train', x, x + 1e6)"))
