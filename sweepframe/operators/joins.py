@@ -14,6 +14,9 @@ from sweepframe.runtime import materialize, small_table, task_count
 
 MAX_BROADCAST_BYTES = 128 << 20
 
+# What a row and each of its fields take up in a broadcast hash table, apart from text and array contents.
+_HASH_ENTRY_BYTES = 64
+_HASHED_FIELD_BYTES = 24
 _MAX_CONSTANT_KEYS = 16
 
 
@@ -29,7 +32,7 @@ def join_null_safe(
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure a materialized table of numbers, strings and number arrays against the broadcast limit."""
-    sizes = [str(16 * len(rows.columns))]
+    sizes = [f"{_HASH_ENTRY_BYTES + _HASHED_FIELD_BYTES * len(rows.columns)}L"]
     for name, data_type in rows.dtypes:
         if data_type == "string":
             sizes.append(f"coalesce(octet_length(`{name}`), 0)")

@@ -52,7 +52,7 @@ def _cells(values: DataFrame, scope: Sequence[str], cell: Column) -> DataFrame:
 
 
 def _holding_ranks(cells: DataFrame, probabilities: Sequence[float]) -> list[Row]:
-    places = [f"{probability!r}D * (n - 1)" for probability in probabilities]
+    places = [f"{float(probability)}D * (n - 1)" for probability in probabilities]
     holds = " OR ".join(f"(ceil({place}) >= before AND floor({place}) < before + size)" for place in places)
     return collect_bounded(cells.where(holds), _MAX_BRACKETS, "exact quantiles")
 

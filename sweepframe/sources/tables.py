@@ -49,4 +49,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     """Follow an input table as a stream of its files, taking a backlog ``files_per_batch`` at a time."""
     # A file stream rejects the path of a single file, but accepts a pattern that matches one.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    # By default it would also skip, without a word, any file dated over a week before the newest.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)

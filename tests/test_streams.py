@@ -1,5 +1,6 @@
 """Streams give the batch answer however their input is cut, and across restarts and crashes."""
 
+import os
 import random
 
 import pytest
@@ -74,6 +75,17 @@ def test_a_crash_between_writing_and_committing_a_batch(spark, awkward, tmp_path
     assert_batch_answer(job, result, awkward)
 
 
+def test_a_file_that_arrives_with_an_old_timestamp_still_counts(spark, awkward, tmp_path):
+    seen = set()
+    for number in deliveries(awkward, tmp_path / "in", "stream_scoring", 2):
+        for file in set(tmp_path.glob("in/banknote_scans.parquet/*")) - seen:
+            stamp = file.stat().st_mtime - number * 400 * 86_400
+            os.utime(file, (stamp, stamp))
+            seen.add(file)
+        result = samples.stream_scoring(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert_batch_answer("stream_scoring", result, awkward)
+
+
 def test_a_kept_scan_has_its_own_values(spark, data_dir):
     scans = {row["row_id"]: row for row in load_table(data_dir, "banknote_scans")}
     result = samples.stream_dedup_scans(spark, data_dir)
