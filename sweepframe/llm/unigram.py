@@ -1,0 +1,80 @@
+"""An exact, additively smoothed word unigram model: the yardstick that a better language model has to beat."""
+
+import math
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sweepframe.llm.blocks import map_blocks, places_in, run_sums, split_words, word_counts
+from sweepframe.llm.frames import one_row_per_id, scratch_tables
+from sweepframe.runtime import materialize
+
+_MAX_COMMON_WORD_BYTES = 32
+_BLOCK_BYTES = 2 << 20
+
+
+def unigram_scores(docs: DataFrame, training: DataFrame, smoothing: float = 0.1, common_words: int = 1 << 21) -> DataFrame:
+    """Score ``docs`` by the token counts of all ``training`` texts.
+
+    The tokens of a text are its whitespace-separated words, with A to Z lower-cased, and one end
+    token. The columns are ``doc_id``, ``n_tokens``, ``n_known`` (those seen in training),
+    ``train_tokens`` and ``base_score``, the log10 probability with ``smoothing`` added to every count.
+
+    Words with a share of ``1 / common_words`` or more are broadcast, and there cannot be more of
+    them than that. The rarer ones are joined, so the vocabulary may have any size.
+
+    A null or empty text is the end token alone, and long texts are taken whole. Documents without an
+    id are left out, those that share one count once, and none give no rows. Every training row
+    counts; without any, all scores are 0.
+    """
+    docs = one_row_per_id(docs).select(F.col("doc_id").cast("long"), "text")
+    with scratch_tables(docs.sparkSession) as store:
+        counts = store(word_counts(training))
+        ends = training.count()
+        words, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+        total, kinds = words + ends, distinct + (ends > 0)
+        is_common = (F.col("count") >= words / common_words) & (F.length("word") <= _MAX_COMMON_WORD_BYTES)
+        common = docs.sparkSession.sparkContext.broadcast(counts.where(is_common).toArrow())
+        schema = "doc_id long, n_words long, common_sum double, rare array<binary>"
+        partly = store(map_blocks(docs, partial(_score_common, common, smoothing), schema, _BLOCK_BYTES))
+
+        rare = partly.select("doc_id", F.explode("rare").alias("word")).join(counts.hint("shuffle_hash"), "word")
+        gains = rare.groupBy("doc_id").agg(
+            F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") / smoothing + 1)).alias("rare_gain")
+        )
+        n_tokens = F.col("n_words") + 1
+        numerators = F.col("common_sum") + F.col("n_rare") * math.log10(smoothing) + F.col("rare_gain")
+        score = numerators + math.log10(ends + smoothing) - n_tokens * math.log10(total + smoothing * (kinds + 1))
+        summed = partly.withColumn("n_rare", F.size("rare")).join(gains, "doc_id", "left").fillna(0)
+        return materialize(
+            summed.select(
+                "doc_id",
+                n_tokens.alias("n_tokens"),
+                (F.col("n_words") - F.col("n_rare") + F.col("rare_known") + int(ends > 0)).alias("n_known"),
+                F.lit(total).cast("long").alias("train_tokens"),
+                score.alias("base_score"),
+            )
+        )
+
+
+def _score_common(common: Broadcast, smoothing: float, blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    known = common.value["word"].combine_chunks()
+    logs = np.append(np.log10(common.value["count"].to_numpy() + smoothing), 0.0)
+    for block in blocks:
+        words = split_words(block["text"])
+        places = places_in(words.vocabulary, known)[words.ids]
+        rare = np.flatnonzero(places < 0)
+        spellings = words.vocabulary.take(words.ids[rare]).cast(pa.binary())
+        yield pa.record_batch(
+            {
+                "doc_id": block["doc_id"],
+                "n_words": words.counts,
+                "common_sum": run_sums(logs[places], words.offsets, np.float64),
+                "rare": pa.ListArray.from_arrays(rare.searchsorted(words.offsets), spellings),
+            }
+        )
