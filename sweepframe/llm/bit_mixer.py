@@ -6,6 +6,7 @@ a task does the arithmetic once per distinct event instead of once per byte.
 """
 
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ _PREFIXES = (np.arange(256)[:, None] + 256) >> np.arange(8, 0, -1)
 
 _PSEUDOCOUNT = np.float32(0.2)
 _CONFIDENCE_LEVELS = 8
-_GATES = 8 * _CONFIDENCE_LEVELS**2
+_GATES = 4 * _CONFIDENCE_LEVELS**2
 _KNOTS = 25
 _MIXER_RATE, _REFINER_RATE = 0.08, 0.05
 _END = b"\n"
@@ -50,23 +51,43 @@ def text_events(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return history, text_offsets
 
 
-def _slots(events: np.ndarray, table_slots: int) -> np.ndarray:
-    """The table slot of each predictor, event and bit."""
-    contexts = scramble((events & _CONTEXTS) + _SALTS).view(np.int64) & (table_slots - 1)
-    return contexts[:, :, None] ^ _PREFIXES[events.astype(np.uint8)]
+def _address(events: np.ndarray, table_slots: int) -> tuple[np.ndarray, np.ndarray]:
+    """The table slot of each predictor, event and bit, and 16 further bits of the context's hash to check it by."""
+    hashes = scramble((events & _CONTEXTS) + _SALTS)[:, :, None]
+    slots = (hashes.view(np.int64) & (table_slots - 1)) ^ _PREFIXES[events.astype(np.uint8)]
+    return slots, (hashes >> 48).astype(np.uint16)
 
 
-def count_bits(table: np.ndarray, events: np.ndarray, counts: np.ndarray) -> None:
-    """Add events, seen ``counts`` times, to a table of the zeros and ones that followed each hashed context."""
-    cells = 2 * _slots(events, len(table)) + _BITS[events.astype(np.uint8)]
-    np.add.at(table.ravel(), cells.ravel(), np.broadcast_to(counts[:, None], cells.shape).ravel())
+def claim_slots(claims: np.ndarray, events: np.ndarray, counts: np.ndarray) -> None:
+    """Raise each slot's claim to that of its most frequent event. The lowest 16 bits are that context's check."""
+    slots, checks = _address(events, len(claims))
+    np.maximum.at(claims, slots.ravel(), np.broadcast_to(counts[:, None] << 16 | checks, slots.shape).ravel())
+
+
+class BitTable(NamedTuple):
+    """Per slot, the check of the context that owns it and how many zeros and ones followed that context."""
+
+    checks: np.ndarray
+    counts: np.ndarray
+
+    def add(self, events: np.ndarray, counts: np.ndarray) -> None:
+        """Count the bits of events, seen ``counts`` times, in the slots that their contexts own."""
+        slots, checks = _address(events, len(self.checks))
+        cells = 2 * slots + _BITS[events.astype(np.uint8)]
+        np.add.at(self.counts.ravel(), cells.ravel(), (counts[:, None] * (self.checks.take(slots) == checks)).ravel())
+
+    def seen(self, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The zeros and the ones for each predictor, event and bit; none where another context owns the slot."""
+        slots, checks = _address(events, len(self.checks))
+        found, owned = self.counts.take(slots, axis=0), self.checks.take(slots) == checks
+        return found[..., 0] * owned, found[..., 1] * owned
 
 
 @dataclass
 class Mixer:
     """Weight sets that a gate chooses between, and a curve per bit context that refines the mixed log odds.
 
-    The gate is the bit's place in its byte and how often the two longest contexts were seen.
+    The gate is how often each of the two longest contexts was seen, and whether always with the same bit.
     """
 
     weights: np.ndarray = field(default_factory=lambda: np.full((len(_CONTEXTS), _GATES), 1 / len(_CONTEXTS), np.float32))
@@ -80,15 +101,15 @@ class Mixer:
     def to_vector(self) -> np.ndarray:
         return np.concatenate([self.weights.ravel(), self.curves]).astype(np.float64)
 
-    def bits(self, table: np.ndarray, events: np.ndarray) -> np.ndarray:
+    def bits(self, table: BitTable, events: np.ndarray) -> np.ndarray:
         """The code length of each event's byte."""
         symbols = events.astype(np.uint8)
-        *_, mixed = self._mix(*_seen(table, events))
+        *_, mixed = self._mix(*table.seen(events))
         *_, refined = self._refine(mixed, symbols)
         against = np.where(_BITS[symbols], -refined, refined)
         return (np.maximum(against, 0) + np.log1p(np.exp(-np.abs(against)))).sum(axis=1, dtype=np.float64) / np.log(2)
 
-    def learn(self, table: np.ndarray, events: np.ndarray, counts: np.ndarray, steps: int = 400) -> None:
+    def learn(self, table: BitTable, events: np.ndarray, counts: np.ndarray, steps: int = 400) -> None:
         """Go through the events once, predicting a few and then taking an AdaGrad step on their code length.
 
         Each event is first taken out of the table's counts, or rare contexts would seem infallible.
@@ -97,8 +118,8 @@ class Mixer:
         for some, times in zip(np.array_split(events, steps), np.array_split(counts.astype(np.float32)[:, None], steps)):
             symbols = some.astype(np.uint8)
             truth = _BITS[symbols].astype(np.float32)
-            zeros, ones = _seen(table, some)
-            inputs, gates, mixed = self._mix(zeros - (1 - truth), ones - truth)
+            zeros, ones = table.seen(some)
+            inputs, gates, mixed = self._mix(np.maximum(zeros + truth - 1, 0), np.maximum(ones - truth, 0))
             knots, beyond, refined = self._refine(mixed, symbols)
 
             pulls = inputs * (times * (truth - _squash(mixed)))
@@ -113,8 +134,9 @@ class Mixer:
 
     def _mix(self, zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         inputs = np.log((ones + _PSEUDOCOUNT) / (zeros + _PSEUDOCOUNT))
-        by_bytes, by_word = np.minimum(np.frexp(zeros[-2:] + ones[-2:])[1] // 2, _CONFIDENCE_LEVELS - 1)
-        gates = (by_bytes * _CONFIDENCE_LEVELS + by_word) * 8 + np.arange(8)
+        confidence = np.minimum(np.frexp(zeros[-2:] + ones[-2:])[1] // 2, _CONFIDENCE_LEVELS - 1)
+        by_bytes, by_word = 2 * confidence + (np.minimum(zeros[-2:], ones[-2:]) == 0)
+        gates = by_bytes * 2 * _CONFIDENCE_LEVELS + by_word
         return inputs, gates, (inputs * self.weights.take(gates, axis=1)).sum(axis=0)
 
     def _refine(self, mixed: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -123,10 +145,5 @@ class Mixer:
         return knots, beyond, mixed + self.curves.take(knots) * (1 - beyond) + self.curves[1:].take(knots) * beyond
 
 
-def _seen(table: np.ndarray, events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    found = table.take(_slots(events, len(table)), axis=0)
-    return found[..., 0], found[..., 1]
-
-
 def _squash(log_odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2

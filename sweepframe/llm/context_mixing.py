@@ -8,21 +8,21 @@ a text's score depends neither on the partitioning nor on other texts that are s
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from sweepframe.llm.bit_mixer import Mixer, count_bits, text_events
-from sweepframe.llm.blocks import Memo, map_blocks, run_sums, scramble, tally
+from sweepframe.llm.bit_mixer import BitTable, Mixer, claim_slots, text_events
+from sweepframe.llm.blocks import Memo, map_blocks, run_sums, scramble, tally, unpack_runs
 from sweepframe.llm.frames import one_row_per_id, scratch_tables
 
-_PAGE_SLOTS = 1 << 12
+_PAGE_SIZE = 1 << 12
 _EVENTS_AT_ONCE = 1 << 11
 _BLOCK_BYTES = 2 << 20
 
@@ -38,20 +38,20 @@ class ContextModel:
 def train_context_model(training: DataFrame, max_table_bits: int = 22, stream_events: int = 400_000) -> ContextModel:
     """Learn from every whole ``text``, null being empty and repeats counting again.
 
-    The table grows with the corpus's distinct events up to ``2 ** max_table_bits`` slots of eight
-    bytes, which bounds the broadcast; contexts that hash alike share a slot. No rows give a model in
-    which every byte costs eight bits.
+    The table grows with the corpus's distinct events up to ``2 ** max_table_bits`` slots of ten
+    bytes, which bounds the broadcast. Of contexts that hash alike the more frequent keeps the slot, and
+    shorter contexts stand in for the other. No rows give a model in which every byte costs eight bits.
     """
     spark = training.sparkSession
     with scratch_tables(spark) as store:
         partial_counts = map_blocks(training.select("text"), _count_events, "event long, count long", _BLOCK_BYTES)
         events = store(partial_counts.groupBy("event").agg(F.sum("count").alias("count")))
         distinct = events.count()
-        slots = max(_PAGE_SLOTS, 1 << min((16 * distinct).bit_length(), max_table_bits))
+        slots = max(_PAGE_SIZE, 1 << min((32 * distinct).bit_length(), max_table_bits))
         count = max(math.ceil(distinct / stream_events), 1)
         dealt = events.withColumn("stream", F.pmod(F.xxhash64("event"), F.lit(count)).cast("int"))
         streams = dealt.repartitionById(count, "stream").groupBy("stream")
-        table = spark.sparkContext.broadcast(_fill_table(streams, slots))
+        table = spark.sparkContext.broadcast(_fill_table(spark, streams, slots))
         return ContextModel(table, _learn_mixer(streams, table) if distinct else Mixer())
 
 
@@ -73,30 +73,46 @@ def _count_events(blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return tally(counted, "event", max_keys=2 << 20)
 
 
-def _fill_table(streams: GroupedData, slots: int) -> np.ndarray:
-    """Each stream counts into a table of its own, and the tables are added up page by page."""
+def _in_runs(stream: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for run in stream.to_batches(_EVENTS_AT_ONCE):
+        yield run["event"].to_numpy().view(np.uint64), run["count"].to_numpy()
 
-    def count(stream):
-        events, counts = stream["event"].to_numpy().view(np.uint64), stream["count"].to_numpy()
-        table = np.zeros((slots, 2), np.int64)
-        for start in range(0, len(events), _EVENTS_AT_ONCE):
-            count_bits(table, events[start : start + _EVENTS_AT_ONCE], counts[start : start + _EVENTS_AT_ONCE])
-        pages = [page.astype(np.float32).tobytes() for page in table.reshape(-1, 2 * _PAGE_SLOTS)]
-        return pa.table({"page": np.arange(len(pages)), "counts": pages})
-
-    def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(2 * _PAGE_SLOTS)
-        for batch in batches:
-            for page in batch["counts"]:
-                total += np.frombuffer(page.as_buffer(), np.float32)
-        yield pa.record_batch({"page": [key[0].as_py()], "counts": [total.astype(np.float32).tobytes()]})
-
-    schema = "page long, counts binary"
-    pages = streams.applyInArrow(count, schema).groupBy("page").applyInArrow(add, schema).toArrow()
-    table = np.zeros((slots // _PAGE_SLOTS, 2 * _PAGE_SLOTS), np.float32)
-    for number, page in zip(pages["page"].to_pylist(), pages["counts"]):
-        table[number] = np.frombuffer(page.as_buffer(), np.float32)
-    return table.reshape(slots, 2)
+
+def _fill_table(spark: SparkSession, streams: GroupedData, slots: int) -> BitTable:
+    """Give each slot to the context with the most frequent event, then count that context's bits exactly."""
+
+    def claim(stream: pa.Table) -> np.ndarray:
+        claims = np.zeros(slots, np.int64)
+        for events, counts in _in_runs(stream):
+            claim_slots(claims, events, counts)
+        return claims
+
+    def count(stream: pa.Table) -> np.ndarray:
+        table = BitTable(checks.value, np.zeros((slots, 2), np.int64))
+        for events, counts in _in_runs(stream):
+            table.add(events, counts)
+        return table.counts
+
+    checks = spark.sparkContext.broadcast(_combined(streams, claim, np.maximum, np.uint16))
+    table = BitTable(checks.value, _combined(streams, count, np.add, np.float32).reshape(slots, 2))
+    checks.destroy()
+    return table
+
+
+def _combined(streams: GroupedData, build: Callable[[pa.Table], np.ndarray], merge: np.ufunc, dtype: type) -> np.ndarray:
+    """Build an integer array from each stream and merge them page by page, collecting only the outcome."""
+
+    def cut(stream):
+        pages = build(stream).reshape(-1, _PAGE_SIZE)
+        return pa.table({"page": np.arange(len(pages)), "cells": pa.array((page.tobytes() for page in pages), pa.binary())})
+
+    def fold(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pages = (np.frombuffer(page.as_buffer(), np.int64) for batch in batches for page in batch["cells"])
+        yield pa.record_batch({"page": [key[0].as_py()], "cells": [reduce(merge, pages).astype(dtype).tobytes()]})
+
+    schema = "page long, cells binary"
+    pages = streams.applyInArrow(cut, schema).groupBy("page").applyInArrow(fold, schema).toArrow()
+    return unpack_runs(pages.sort_by("page")["cells"].combine_chunks(), dtype)[0]
 
 
 def _learn_mixer(streams: GroupedData, table: Broadcast) -> Mixer:
