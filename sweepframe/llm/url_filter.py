@@ -26,6 +26,9 @@ SEED_WORDS = (
     *("ads", "adserver", "clickbait", "backlinks", "payday", "spam", "phishing", "malware"),
 )
 
+# Words that host names are full of but prose is not.
+HOST_WORDS = ("www", "com", "net", "org", "edu", "gov", "info", "blog", "shop", "mail", "wiki", "online")
+
 _LETTERS = r"\p{L}+"
 
 
@@ -44,8 +47,8 @@ def filter_urls(
 ) -> DataFrame:
     """Judge the ``url`` of each row: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``host_words``, ``log_odds``.
 
-    ``lexicon`` has a ``word`` and its ``count``, as from :func:`lexicon_of`; seed words are added as
-    common words. ``blocked`` is a boolean label column, null where unknown. The model counts each
+    ``lexicon`` has a ``word`` and its ``count``, as from :func:`lexicon_of`; seed and host words are
+    added as common ones. ``blocked`` is a boolean label column, null where unknown. The model counts each
     distinct host and set of path words once, so that one large site cannot outvote the rest.
 
     The verdict is that of the longest fitting rule, or else ``block`` for positive log odds, so a tie
@@ -60,7 +63,7 @@ def filter_urls(
         parts = store(parts.withColumn("path_words", F.array_join(_letter_runs("path"), " ")))
         lexicon = store(lexicon.select("word", F.col("count").cast("long")))
         common = max((lexicon.agg(F.sum("count")).first()[0] or 0) // 1000, 100)
-        seeds = small_table(spark, ((word, common) for word in seed_words), "word string, count long")
+        seeds = small_table(spark, ((word, common) for word in (*seed_words, *HOST_WORDS)), "word string, count long")
         hosts = _host_words(store(parts.select("host").distinct()), lexicon.unionByName(seeds))
 
         kinds = parts.select("host", "path_words", "label").distinct().join(lookup(hosts), "host")
