@@ -24,6 +24,7 @@ _PREFIXES = (np.arange(256)[:, None] + 256) >> np.arange(8, 0, -1)
 _PSEUDOCOUNT = np.float32(0.2)
 _CONFIDENCE_LEVELS = 8
 _GATES = 4 * _CONFIDENCE_LEVELS**2
+_EVEN_WEIGHTS = np.full((len(_CONTEXTS), _GATES), 1 / len(_CONTEXTS), np.float32)
 _KNOTS = 25
 _MIXER_RATE, _REFINER_RATE = 0.08, 0.05
 _END = b"\n"
@@ -90,7 +91,7 @@ class Mixer:
     The gate is how often each of the two longest contexts was seen, and whether always with the same bit.
     """
 
-    weights: np.ndarray = field(default_factory=lambda: np.full((len(_CONTEXTS), _GATES), 1 / len(_CONTEXTS), np.float32))
+    weights: np.ndarray = field(default_factory=_EVEN_WEIGHTS.copy)
     curves: np.ndarray = field(default_factory=lambda: np.zeros(256 * _KNOTS, np.float32))
 
     @classmethod
@@ -115,7 +116,8 @@ class Mixer:
         Each event is first taken out of the table's counts, or rare contexts would seem infallible.
         """
         weight_history, curve_history = np.ones(self.weights.shape), np.ones(self.curves.shape)
-        for some, times in zip(np.array_split(events, steps), np.array_split(counts.astype(np.float32)[:, None], steps)):
+        counts = counts.astype(np.float32)[:, None]
+        for some, times in zip(np.array_split(events, steps), np.array_split(counts, steps)):
             symbols = some.astype(np.uint8)
             truth = _BITS[symbols].astype(np.float32)
             zeros, ones = table.seen(some)
@@ -128,7 +130,8 @@ class Mixer:
             self.weights += _MIXER_RATE * gradient / np.sqrt(weight_history)
 
             error = times * (truth - _squash(refined))
-            gradient = np.bincount(np.ravel([knots, knots + 1]), np.ravel([1 - beyond, beyond] * error), len(self.curves))
+            shares = np.ravel([1 - beyond, beyond] * error)
+            gradient = np.bincount(np.ravel([knots, knots + 1]), shares, len(self.curves))
             curve_history += gradient**2
             self.curves += _REFINER_RATE * gradient / np.sqrt(curve_history)
 

@@ -167,7 +167,8 @@ def word_counts(texts: DataFrame) -> DataFrame:
         words = split_words(block["text"])
         return words.vocabulary.cast(pa.binary()), pa.array(np.bincount(words.ids))
 
-    partial = map_blocks(texts.select("text"), lambda blocks: tally(map(count, blocks), "word"), "word binary, count long")
+    schema = "word binary, count long"
+    partial = map_blocks(texts.select("text"), lambda blocks: tally(map(count, blocks), "word"), schema)
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 

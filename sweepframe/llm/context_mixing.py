@@ -56,7 +56,7 @@ def train_context_model(training: DataFrame, max_table_bits: int = 22, stream_ev
 
 
 def score_texts(docs: DataFrame, model: ContextModel) -> DataFrame:
-    """Give each ``doc_id`` its ``n_bytes``, their total ``bits``, ``bits_per_byte``, and the log10 probability ``score``.
+    """Give each ``doc_id`` its ``n_bytes``, ``bits``, ``bits_per_byte`` and the log10 probability ``score``.
 
     What is coded is each whitespace-separated word with A to Z lower-cased and one space after it,
     and then an end byte. So a null or empty text is one byte. Long texts are taken whole, and equal
@@ -65,7 +65,8 @@ def score_texts(docs: DataFrame, model: ContextModel) -> DataFrame:
     """
     docs = one_row_per_id(docs).select(F.col("doc_id").cast("long"), "text")
     coded = map_blocks(docs, partial(_code, model), "doc_id long, n_bytes long, bits double", _BLOCK_BYTES)
-    return coded.withColumns({"bits_per_byte": F.col("bits") / F.col("n_bytes"), "score": F.col("bits") * -math.log10(2)})
+    score = F.col("bits") * -math.log10(2)
+    return coded.withColumns({"bits_per_byte": F.col("bits") / F.col("n_bytes"), "score": score})
 
 
 def _count_events(blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,12 +100,15 @@ def _fill_table(spark: SparkSession, streams: GroupedData, slots: int) -> BitTab
     return table
 
 
-def _combined(streams: GroupedData, build: Callable[[pa.Table], np.ndarray], merge: np.ufunc, dtype: type) -> np.ndarray:
+def _combined(
+    streams: GroupedData, build: Callable[[pa.Table], np.ndarray], merge: np.ufunc, dtype: type
+) -> np.ndarray:
     """Build an integer array from each stream and merge them page by page, collecting only the outcome."""
 
     def cut(stream):
         pages = build(stream).reshape(-1, _PAGE_SIZE)
-        return pa.table({"page": np.arange(len(pages)), "cells": pa.array((page.tobytes() for page in pages), pa.binary())})
+        cells = pa.array((page.tobytes() for page in pages), pa.binary())
+        return pa.table({"page": np.arange(len(pages)), "cells": cells})
 
     def fold(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pages = (np.frombuffer(page.as_buffer(), np.int64) for batch in batches for page in batch["cells"])
@@ -124,8 +128,9 @@ def _learn_mixer(streams: GroupedData, table: Broadcast) -> Mixer:
         values = mixer.to_vector()
         return pa.table({"place": np.arange(len(values)), "value": values})
 
-    learned = streams.applyInArrow(learn, "place long, value double").groupBy("place").agg(F.avg("value").alias("value"))
-    return Mixer.from_vector(learned.toArrow().sort_by("place")["value"].to_numpy())
+    learned = streams.applyInArrow(learn, "place long, value double")
+    averaged = learned.groupBy("place").agg(F.avg("value").alias("value"))
+    return Mixer.from_vector(averaged.toArrow().sort_by("place")["value"].to_numpy())
 
 
 def _code(model: ContextModel, blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

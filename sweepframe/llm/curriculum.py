@@ -93,7 +93,8 @@ def _plan(docs: DataFrame, mix: Mix) -> DataFrame:
         queued = attach(_with_words_ahead(sized, mix.seed), _targets(sized, mix), ["source"])
         # A document is used in each epoch in which its middle word comes before the target.
         middle = F.col("ahead") + F.col("size") / 2
-        demands = F.transform(F.sequence(F.lit(0), F.lit(mix.max_epochs - 1)), lambda n: n * F.col("source_size") + middle)
+        epochs = F.sequence(F.lit(0), F.lit(mix.max_epochs - 1))
+        demands = F.transform(epochs, lambda n: n * F.col("source_size") + middle)
         met = F.filter(demands, lambda demand: (demand < F.col("target")) & (F.col("size") > 0))
         placed = queued.withColumn("positions", F.transform(met, lambda demand: _moment(demand / F.col("target"))))
         taken = (F.size("positions") * F.col("size")).alias("taken")
@@ -121,7 +122,8 @@ def _targets(sized: DataFrame, mix: Mix) -> DataFrame:
     everything = Window.partitionBy()
     level = F.try_divide(F.sum("source_size").over(everything) * mix.budget - full, F.sum("weight").over(backwards))
     target = F.least(cap.cast("double"), F.max("level").over(everything) * F.col("weight"))
-    return weighted.withColumn("level", level).select("source", "source_size", target.alias("target"), "schedule", "areas")
+    levelled = weighted.withColumn("level", level)
+    return levelled.select("source", "source_size", target.alias("target"), "schedule", "areas")
 
 
 def _with_words_ahead(sized: DataFrame, seed: int) -> DataFrame:

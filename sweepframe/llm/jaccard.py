@@ -34,7 +34,7 @@ _BLOCK_SHINGLES = 1 << 20
 
 @dataclass(frozen=True)
 class Similarity:
-    """Two texts link when their sets of ``shingle_words``-word shingles have a Jaccard index of ``threshold`` or more."""
+    """Two texts link when the Jaccard index of their ``shingle_words``-word shingles reaches ``threshold``."""
 
     shingle_words: int = 5
     threshold: Fraction = Fraction(4, 5)
@@ -206,13 +206,14 @@ def _sketch(similarity: Similarity, blocks: Iterable[pa.RecordBatch]) -> Iterato
     for block in blocks:
         sets = list(_shingle_sets(block["text"], similarity.shingle_words))
         parts = [_part_hashes(shingles, similarity.threshold) for shingles in sets]
+        offsets = offsets_of(list(map(len, parts)))
         yield pa.record_batch(
             {
                 "doc_id": block["doc_id"],
                 "n_shingles": list(map(len, sets)),
                 "fingerprint": list(map(xxh3_128_hexdigest, sets)),
                 "signature": list(map(_signature, sets)),
-                "parts": pa.ListArray.from_arrays(offsets_of(list(map(len, parts))), np.concatenate(parts).view(np.int64)),
+                "parts": pa.ListArray.from_arrays(offsets, np.concatenate(parts).view(np.int64)),
             }
         )
 

@@ -27,7 +27,10 @@ _NAMES = [
     ("CC0-1.0", "CC0 1.0 Universal"),
     *((spdx, f"the GNU {kind} Public License, version {version}") for spdx, (kind, version) in _GNU.items()),
     *((f"CC-{code}-4.0", f"CC {code} 4.0") for code in _CREATIVE_COMMONS),
-    *((f"CC-{code}-4.0", f"a Creative Commons {terms} 4.0 International License") for code, terms in _CREATIVE_COMMONS.items()),
+    *(
+        (f"CC-{code}-4.0", f"a Creative Commons {terms} 4.0 International License")
+        for code, terms in _CREATIVE_COMMONS.items()
+    ),
 ]
 _OPENINGS = ("", "Licensed under", "Released under", "This work is licensed under", "Distributed under the terms of")
 
@@ -79,6 +82,5 @@ TEMPLATES = (
     ("ISC", _ISC),
     ("MPL-2.0", _MOZILLA),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
-    (ALL_RIGHTS_RESERVED, "All rights reserved."),
-    (ALL_RIGHTS_RESERVED, "Copyright (c). All rights reserved."),
+    *((ALL_RIGHTS_RESERVED, f"{opening} All rights reserved.") for opening in ("", "Copyright.", "Copyright (c).")),
 )

@@ -86,12 +86,13 @@ def _nearest_licenses(scanned: DataFrame) -> DataFrame:
         .withColumn("depth", F.explode(F.sequence(F.lit(0), F.array_size(steps))))
         .withColumn("ancestor", F.array_join(F.slice(steps, 1, F.col("depth")), "/"))
     )
-    nearest = ancestors.join(declared, "ancestor").groupBy("directory").agg(F.max_by("declaration", "depth").alias("best"))
+    deepest = F.max_by("declaration", "depth").alias("best")
+    nearest = ancestors.join(declared, "ancestor").groupBy("directory").agg(deepest)
     return nearest.select("directory", "best.*")
 
 
 class _Matcher:
-    """The templates as unit TF-IDF vectors. A word that no template has weighs as much as the rarest that one has."""
+    """The templates as unit TF-IDF vectors. A word that no template has weighs as much as their average word."""
 
     def __init__(self, templates: Sequence[tuple[str, str]]):
         self.names = np.array([name for name, _ in templates], object)
@@ -101,8 +102,9 @@ class _Matcher:
         np.add.at(counts, (words.rows, words.ids), 1)
         # All wordings of one licence count as one document, so that its name stays a rare word.
         in_license = np.array([counts[self.names == name].any(axis=0) for name in dict(templates)])
-        self.idf = 1 + np.log(len(in_license) / np.append(in_license.sum(axis=0), 1))
-        vectors = (counts > 0) * (1 + np.log(np.maximum(counts, 1))) * self.idf[:-1]
+        idf = 1 + np.log(len(in_license) / in_license.sum(axis=0))
+        self.idf = np.append(idf, idf[words.ids].mean())
+        vectors = (counts > 0) * (1 + np.log(np.maximum(counts, 1))) * idf
         self.vectors = vectors.T / np.maximum(np.linalg.norm(vectors, axis=1), 1e-12)
 
     def best(self, words: Words, terms: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
@@ -127,7 +129,7 @@ def _headers(texts: pa.Array, words: Words, is_known: np.ndarray) -> np.ndarray:
     known_before = offsets_of(is_known)
     found = []
     for bounds in (line_bounds, paragraph_bounds):
-        mostly_known = 3 * np.diff(known_before[bounds]) >= 2 * np.diff(bounds)
+        mostly_known = 2 * np.diff(known_before[bounds]) > np.diff(bounds)
         starts, stops = bounds[:-1][mostly_known], bounds[1:][mostly_known]
         inner = np.setdiff1d(np.intersect1d(starts, stops), words.offsets)
         found += [(starts, stops), (starts[~np.isin(starts, inner)], stops[~np.isin(stops, inner)])]
@@ -152,6 +154,7 @@ def _scan(
         ranked = ranked[cosine[ranked] >= min_cosine]
         rows, firsts = np.unique(words.offsets.searchsorted(starts[ranked], "right") - 1, return_index=True)
         names, cosines = np.where(is_license, UNRECOGNISED, None), np.full(len(block), np.nan)
-        names[rows], cosines[rows] = matcher.names[template[ranked[firsts]].astype(int)], cosine[ranked[firsts]].round(6)
+        chosen = ranked[firsts]
+        names[rows], cosines[rows] = matcher.names[template[chosen].astype(int)], cosine[chosen].round(6)
         declared = block.drop_columns("text").append_column("license", pa.array(names, pa.string()))
         yield declared.append_column("cosine", pa.array(cosines, from_pandas=True))

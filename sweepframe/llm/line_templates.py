@@ -92,7 +92,9 @@ def _mine(docs: DataFrame, rule: TemplateRule) -> tuple[DataFrame, DataFrame]:
         # Only one copy of each distinct line in a busy leaf is fetched and taken apart.
         per_document = candidates.groupBy(*_LINE, "doc_id").agg(F.min("line_no").alias("line_no"))
         firsts = per_document.groupBy(*_LINE).agg(
-            F.count("*").alias("documents"), F.min("doc_id").alias("doc_id"), F.min_by("line_no", "doc_id").alias("line_no")
+            F.count("*").alias("documents"),
+            F.min("doc_id").alias("doc_id"),
+            F.min_by("line_no", "doc_id").alias("line_no"),
         )
         variants = store(lines.join(lookup(firsts), ["doc_id", "line_no"]).select(*_LINE, "documents", "line"))
         templated = store(_generalise(variants, rule).withColumn("template_id", F.xxhash64("template")))
@@ -128,4 +130,5 @@ def _generalise(variants: DataFrame, rule: TemplateRule) -> DataFrame:
     tokens = F.transform("fields", lambda at: F.when(2 * at.support > F.col("quorum"), at.token).otherwise(WILDCARD))
     general = gathered.where("quorum > 0").select(*_LINE, F.array_join(tokens, " ").alias("template"))
     only_variables = masked.where(F.forall("tokens", lambda token: token == WILDCARD))
-    return general.unionByName(only_variables.select(*_LINE, F.array_join(_tokens(F.col("line")), " ").alias("template")))
+    verbatim = F.array_join(_tokens(F.col("line")), " ")
+    return general.unionByName(only_variables.select(*_LINE, verbatim.alias("template")))

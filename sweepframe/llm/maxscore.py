@@ -27,7 +27,8 @@ def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     A component that is null, not finite or beyond 64 bits gets a null weight.
     """
     weights = f"transform(embedding, x -> IF(abs(double(x) * {scale}) < 9e18, floor(double(x) * {scale}), NULL))"
-    return embeddings.selectExpr("vec_id", "transform(embedding, (x, place) -> place) AS terms", f"{weights} AS weights")
+    terms = "transform(embedding, (x, place) -> place) AS terms"
+    return embeddings.selectExpr("vec_id", terms, f"{weights} AS weights")
 
 
 def top_k(

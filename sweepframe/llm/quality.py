@@ -91,7 +91,8 @@ def _sigmoid(log_odds: Column) -> Column:
 def _fit(measured: DataFrame, labels: DataFrame, max_rows: int) -> tuple[list[float], float]:
     """The coefficients of a ridge logistic regression, intercept first, and the log odds of its sample."""
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("target"))
-    examples = materialize(measured.join(known, "doc_id").select(F.xxhash64("doc_id").alias("luck"), "features", "target"))
+    luck = F.xxhash64("doc_id").alias("luck")
+    examples = materialize(measured.join(known, "doc_id").select(luck, "features", "target"))
     # Thinning first keeps every partition from sending its own max_rows to the final sort.
     share = 2 * max_rows / max(examples.count(), 1)
     sample = examples.where(F.col("luck") / 2.0**64 + 0.5 <= share).orderBy("luck").limit(max_rows).toArrow()
@@ -104,7 +105,8 @@ def _fit(measured: DataFrame, labels: DataFrame, max_rows: int) -> tuple[list[fl
     weights = np.zeros(x.shape[1])
     for _ in range(_NEWTON_STEPS):
         p = (1 + np.tanh(x @ weights / 2)) / 2
-        step = np.linalg.solve((x.T * (p * (1 - p))) @ x + _RIDGE * np.eye(len(weights)), x.T @ (y - p) - _RIDGE * weights)
+        curvature = (x.T * (p * (1 - p))) @ x + _RIDGE * np.eye(len(weights))
+        step = np.linalg.solve(curvature, x.T @ (y - p) - _RIDGE * weights)
         while cost(weights + step) > cost(weights):
             step /= 2
         weights += step

@@ -27,7 +27,8 @@ def segment_names(names: DataFrame, lexicon: DataFrame, max_word_length: int = 2
     pieces = starts.withColumn("length", F.explode(F.sequence(F.lit(1), longest))).select(
         F.xxhash64("name").alias("key"), "start", F.expr("substring(name, start + 1, length)").alias("word")
     )
-    known = pieces.join(lexicon, "word").groupBy("key").agg(F.collect_list(F.struct("start", "word", "count")).alias("known"))
+    entries = F.collect_list(F.struct("start", "word", "count"))
+    known = pieces.join(lexicon, "word").groupBy("key").agg(entries.alias("known"))
     lattices = names.join(known, F.xxhash64("name") == F.col("key"), "left").select("name", "known")
     return lattices.mapInArrow(partial(_segment, total), "name string, words array<string>")
 

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from sweepframe.llm.blocks import map_blocks, run_sums, split_words, unpack_runs
+from sweepframe.llm.blocks import map_blocks, split_words, unpack_runs
 
 _CHARACTER_CLASSES = {
     "upper_case": string.ascii_uppercase,
@@ -59,5 +59,7 @@ def _measure(blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             np.bincount(pair_rows[first == second], minlength=len(block)) / (n_words + 2),
         ]
         features = np.stack([*np.sqrt(shares), np.log(n_bytes / n_words) / 2, np.log(n_words) / 10], axis=1)
-        packed = pa.ListArray.from_arrays(np.arange(len(block) + 1) * len(FEATURES), features.astype(np.float32).ravel())
-        yield block.drop_columns("text").append_column("n_words", pa.array(words.counts)).append_column("features", packed)
+        starts = np.arange(len(block) + 1) * len(FEATURES)
+        packed = pa.ListArray.from_arrays(starts, features.astype(np.float32).ravel())
+        counted = block.drop_columns("text").append_column("n_words", pa.array(words.counts))
+        yield counted.append_column("features", packed)

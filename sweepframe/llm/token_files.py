@@ -63,7 +63,8 @@ def write_tokens(
     if files.get_file_info(f"{root}/manifest").type != FileType.NotFound:
         raise FileExistsError(f"{folder} holds an export already")
     keys = [f"key_{place}" for place in range(len(order))]
-    keyed = docs.select(*order, F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)), "text").toDF(*keys, "doc_id", "text")
+    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(-1))
+    keyed = docs.select(*order, doc_id, "text").toDF(*keys, "doc_id", "text")
     with scratch_tables(spark) as store:
         encoded, encoder = tokenize(keyed, vocabulary_file)
         encoded = store(encoded)
@@ -75,7 +76,8 @@ def write_tokens(
 
         # The last key only spreads a mass of identical rows over several tasks.
         position = [*keys, "doc_id", F.xxhash64("ids"), "spread"]
-        ordered = encoded.withColumn("spread", F.col("_metadata.row_index")).repartitionByRange(task_count(spark), *position)
+        numbered = encoded.withColumn("spread", F.col("_metadata.row_index"))
+        ordered = numbered.repartitionByRange(task_count(spark), *position)
         writer = partial(_write_files, folder, ranks, encoder.dtype, end_id, file_bytes)
         rows = ordered.sortWithinPartitions(*position).select("doc_id", "ids")
         written = materialize(rows.mapInArrow(writer, f"part long, {_MANIFEST}"))
@@ -183,5 +185,6 @@ def _read_files(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
             for doc_ids, counts, ids in read_frames(stream, by_rank):
                 offsets = offsets_of(counts)
                 packed = pack_runs(ids, offsets).cast(pa.binary())
-                yield pa.record_batch({"doc_id": doc_ids, "start": start + offsets[:-1], "n_tokens": counts, "ids": packed})
+                starts = start + offsets[:-1]
+                yield pa.record_batch({"doc_id": doc_ids, "start": starts, "n_tokens": counts, "ids": packed})
                 start += len(ids)

@@ -71,7 +71,7 @@ class Encoder:
         splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
         self._added = {token["content"]: token["id"] for token in added}
         self._by_piece = (
-            (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
+            splitter.items() >= {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items()
             and not settings["normalizer"]
             and bool(added)
             and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
@@ -103,7 +103,8 @@ class Encoder:
     def _holds_added_token(self, texts: pa.Array) -> np.ndarray:
         content = unpack_runs(texts)[0].tobytes()
         present = (pc.match_substring(texts, token) for token in self._added if token.encode() in content)
-        return np.any([np.zeros(len(texts), bool), *(found.to_numpy(zero_copy_only=False) for found in present)], axis=0)
+        nowhere = np.zeros(len(texts), bool)
+        return np.any([nowhere, *(found.to_numpy(zero_copy_only=False) for found in present)], axis=0)
 
     def _pieces(self, pieces: pa.Array) -> pa.Array:
         """Encode many pieces per call, kept apart by a special token."""
@@ -127,7 +128,8 @@ def tokenize(docs: DataFrame, vocabulary_file: str) -> tuple[DataFrame, Encoder]
     definition = Path(vocabulary_file).read_text(encoding="utf-8")
     shared = docs.sparkSession.sparkContext.broadcast(definition)
     kept = [f"`{name}` {kind}" for name, kind in docs.dtypes if name != "text"]
-    return map_blocks(docs, partial(_encode, shared), ", ".join([*kept, "ids binary"]), _BLOCK_BYTES), _encoder(definition)
+    schema = ", ".join([*kept, "ids binary"])
+    return map_blocks(docs, partial(_encode, shared), schema, _BLOCK_BYTES), _encoder(definition)
 
 
 def _encode(definition: Broadcast, blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,9 @@ _MAX_COMMON_WORD_BYTES = 32
 _BLOCK_BYTES = 2 << 20
 
 
-def unigram_scores(docs: DataFrame, training: DataFrame, smoothing: float = 0.1, common_words: int = 1 << 21) -> DataFrame:
+def unigram_scores(
+    docs: DataFrame, training: DataFrame, smoothing: float = 0.1, common_words: int = 1 << 21
+) -> DataFrame:
     """Score ``docs`` by the token counts of all ``training`` texts.
 
     The tokens of a text are its whitespace-separated words, with A to Z lower-cased, and one end

@@ -45,8 +45,9 @@ def filter_urls(
     blocked: str | Column | None = None,
     seed_words: Sequence[str] = SEED_WORDS,
 ) -> DataFrame:
-    """Judge the ``url`` of each row: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``host_words``, ``log_odds``.
+    """Judge the ``url`` of each row.
 
+    The columns are ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``host_words`` and ``log_odds``.
     ``lexicon`` has a ``word`` and its ``count``, as from :func:`lexicon_of`; seed and host words are
     added as common ones. ``blocked`` is a boolean label column, null where unknown. The model counts each
     distinct host and set of path words once, so that one large site cannot outvote the rest.
@@ -100,7 +101,7 @@ def _host_words(hosts: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 
 def _naive_bayes(kinds: DataFrame, keys: list[str]) -> DataFrame:
-    """Learn from the rows with a ``label``, with add-one smoothing, and give the ``log_odds`` of every row's ``words``."""
+    """Learn from the rows with a ``label``, with add-one smoothing, and give the ``log_odds`` of all."""
     labelled = kinds.where("label IS NOT NULL")
     by_class = [F.count_if("label").alias("blocked"), F.count_if(~F.col("label")).alias("allowed")]
     classes = labelled.agg(*by_class).first()
@@ -109,8 +110,9 @@ def _naive_bayes(kinds: DataFrame, keys: list[str]) -> DataFrame:
     distinct = kinds.drop("label").distinct()
     if not (classes.blocked and classes.allowed and vocabulary):
         return distinct.select(*keys, F.lit(0.0).alias("log_odds"))
-    evidence = F.log((F.col("blocked") + 1) / (blocked + vocabulary)) - F.log((F.col("allowed") + 1) / (allowed + vocabulary))
+    evidence = F.log1p("blocked") - F.log1p("allowed") + math.log((allowed + vocabulary) / (blocked + vocabulary))
     weights = lookup(counts.select("word", evidence.alias("evidence")))
     weighed = distinct.select(*keys, F.explode_outer("words").alias("word")).join(weights, "word", "left")
     log_odds = math.log(classes.blocked / classes.allowed) + F.coalesce(F.sum("evidence"), F.lit(0.0))
-    return weighed.groupBy(*keys).agg(F.when(F.count("word") > 0, F.round(log_odds, 9)).otherwise(0.0).alias("log_odds"))
+    rounded = F.when(F.count("word") > 0, F.round(log_odds, 9)).otherwise(0.0)
+    return weighed.groupBy(*keys).agg(rounded.alias("log_odds"))
