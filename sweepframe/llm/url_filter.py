@@ -97,7 +97,8 @@ def _host_words(hosts: DataFrame, lexicon: DataFrame) -> DataFrame:
     names = hosts.select("host", F.posexplode_outer(_letter_runs("host")).alias("place", "name"))
     segmented = segment_names(names, lexicon).withColumn("words", F.array_join("words", " "))
     in_order = F.sort_array(F.collect_list(F.struct("place", "words")))["words"]
-    return names.join(lookup(segmented), "name", "left").groupBy("host").agg(F.array_join(in_order, " ").alias("host_words"))
+    split = names.join(lookup(segmented), "name", "left")
+    return split.groupBy("host").agg(F.array_join(in_order, " ").alias("host_words"))
 
 
 def _naive_bayes(kinds: DataFrame, keys: list[str]) -> DataFrame:
