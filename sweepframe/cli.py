@@ -3,13 +3,14 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sweepframe.functions.histories import Tolerance
 from sweepframe.jobs import all_jobs
-from sweepframe.models.experiments import standard_spec
+from sweepframe.models.experiments import experiments_from_specs, standard_spec
+from sweepframe.operators.comparisons import STANDARD_COMPARISONS, comparisons_within
 from sweepframe.operators.ordering import DEFAULT_SEED
 from sweepframe.problems import PROBLEMS
 from sweepframe.session import build_session
@@ -32,15 +33,28 @@ def _sweep(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         if samples:
             tables[problem] = read_sample_csv(spark, samples, problem.values, problem.key)
             specs[problem] = spec.read_text(encoding="utf-8") if spec else standard_spec(problem)
-    return run_sweep(tables, specs, options.output, options.seed, options.max_steps)
+    return run_sweep(tables, specs, options.output, options.seed, options.max_steps, options.explore)
 
 
-def _report(write: Callable, spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Report on the files at a path, or only on the newest version if it is a sweep's ``results`` folder."""
+def _result_files(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """The files at a path, or only the newest version if it is a sweep's ``results`` folder."""
     *_, newest = options.results, *Output(spark, options.results).versions().values()
     files = read_whole_files(spark, newest)
     Output(spark, f"{options.output}/files").write(files.drop("body"))
-    return write(files, options.output)
+    return files
+
+
+def _analyse(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return write_analysis(_result_files(spark, options), options.output, Tolerance(options.tolerance, options.floor))
+
+
+def _compare(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    paths = {problem: getattr(options, f"{problem.name}_spec") for problem in PROBLEMS}
+    wanted = STANDARD_COMPARISONS
+    if specs := {problem: path.read_text(encoding="utf-8") for problem, path in paths.items() if path}:
+        wanted = comparisons_within(each.grid_point for each in experiments_from_specs(spark, specs))
+    tolerance = Tolerance(options.tolerance, options.floor)
+    return write_comparisons(_result_files(spark, options), options.output, wanted, tolerance)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -65,12 +79,17 @@ def _parser() -> argparse.ArgumentParser:
         sweep.add_argument(f"--{problem.name}", metavar="CSV", help=f"columns in order: {', '.join(problem.values)}")
         sweep.add_argument(f"--{problem.name}-spec", metavar="JSON", type=Path, help="default: the standard grid")
     sweep.add_argument("--seed", type=int, default=DEFAULT_SEED)
-    sweep.add_argument("--max-steps", type=int, help="updates per epoch, 0 for no limit; default: by table size")
+    sweep.add_argument("--max-steps", type=int, help="grow batches to keep an epoch within so many updates")
+    sweep.add_argument("--explore", action="store_true", help="also write exploratory tables of the train rows")
 
-    analyse = command("analyse", partial(_report, write_analysis), "rank the optimizers and architectures of runs")
-    compare = command("compare", partial(_report, write_comparisons), "compare runs that differ in one factor")
+    analyse = command("analyse", _analyse, "rank the optimizers and architectures of runs")
+    compare = command("compare", _compare, "compare runs that differ in one factor")
     for report in (analyse, compare):
         report.add_argument("results", help="a JSON result file, or a folder of them")
+        report.add_argument("--tolerance", type=float, default=Tolerance().relative, help="of convergence, as a share")
+        report.add_argument("--floor", type=float, default=Tolerance().floor, help="least absolute tolerance")
+    for problem in PROBLEMS:
+        compare.add_argument(f"--{problem.name}-spec", metavar="JSON", type=Path, help="compare this spec's levels")
     return parser
 
 

@@ -1,6 +1,7 @@
 """Facts about a loss history: an array with one value per epoch, counted from 1."""
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +13,13 @@ RELATIVE_TOLERANCE = 0.01
 TOLERANCE_FLOOR = 1e-4
 
 
+class Tolerance(NamedTuple):
+    """How near its final value a loss must stay: within the share ``relative`` of it, or within ``floor``."""
+
+    relative: float = RELATIVE_TOLERANCE
+    floor: float = TOLERANCE_FLOOR
+
+
 def final_loss(history: Column | str) -> Column:
     """The last value, NaN and infinity included."""
     return F.try_element_at(history, F.lit(-1))

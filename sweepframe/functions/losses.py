@@ -27,7 +27,7 @@ def _clipped(output: Column) -> Column:
 
 def is_binary(label: Column) -> Column:
     """True for the labels 0 and 1; never null."""
-    return F.coalesce(label.isin(0, 1), F.lit(False))
+    return label.isNotNull() & label.isin(0, 1)
 
 
 def cross_entropy(output: Column, label: Column) -> Column:

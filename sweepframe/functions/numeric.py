@@ -19,8 +19,13 @@ def is_finite(value: Column | str) -> Column:
 
 
 def all_finite(values: Iterable[Column | str]) -> Column:
-    """True where every one of ``values`` is finite."""
-    return reduce(operator.and_, map(is_finite, values))
+    """True where every one of ``values`` is finite; never null.
+
+    The plain comparisons are redundant, but unlike the rest they reach a Parquet scan. The negation
+    does not, and must not: Parquet statistics may leave out NaN.
+    """
+    columns = (F.col(value) if isinstance(value, str) else value for value in values)
+    return reduce(operator.and_, (is_finite(value) & (value > -math.inf) & (value < math.inf) for value in columns))
 
 
 def finite_or_null(value: Column | str) -> Column:

@@ -1,10 +1,10 @@
 """The task side of training: dense blocks of samples, and the sums that one partition contributes to a step."""
 
 import gc
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import cache
-from itertools import batched, groupby
+from itertools import batched, groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -50,21 +50,42 @@ def _block(part: int, values: np.ndarray, order: np.ndarray, span: Sequence[floa
     return pa.record_batch([[field] for field in fields], ["part", "size", "values", "order", "earliest", "latest"])
 
 
+def _matrices(size: int, values: bytes, order: bytes) -> tuple[np.ndarray, np.ndarray]:
+    return np.frombuffer(values).reshape(size, -1), np.frombuffer(order, np.int64).reshape(size, -1)
+
+
 def _unpacked(batches: ArrowBatches) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     for batch in batches:
         for part, size, values, order in zip(*batch.columns[:4], strict=True):
-            matrices = np.frombuffer(values.as_buffer()), np.frombuffer(order.as_buffer(), np.int64)
-            yield part.as_py(), *(matrix.reshape(size.as_py(), -1) for matrix in matrices)
+            yield part.as_py(), *_matrices(size.as_py(), values.as_buffer(), order.as_buffer())
 
 
-def pack(batches: ArrowBatches) -> ArrowBatches:
-    """Turn each stretch of sample rows of one ``part`` into a block."""
+def _stretches(batches: ArrowBatches) -> Iterator[tuple[int, pa.RecordBatch]]:
     for batch in filter(len, batches):
         parts = batch["part"].to_numpy()
-        starts = [0, *np.flatnonzero(np.diff(parts)) + 1]
-        for start, stop in zip(starts, [*starts[1:], len(batch)], strict=True):
-            flat = (batch[name][start:stop].flatten().to_numpy() for name in ("values", "order"))
-            yield _block(parts[start], *(matrix.reshape(stop - start, -1) for matrix in flat))
+        for start, stop in pairwise([0, *np.flatnonzero(np.diff(parts)) + 1, len(batch)]):
+            yield int(parts[start]), batch[start:stop]
+
+
+def _as_matrix(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
+def pack(batches: ArrowBatches) -> ArrowBatches:
+    """Turn each stretch of sample rows of one ``part`` into a block."""
+    for part, rows in _stretches(batches):
+        yield _block(part, _as_matrix(rows["values"]), _as_matrix(rows["order"]))
+
+
+def pack_numbered(first_indexes: Mapping[int, np.ndarray], batches: ArrowBatches) -> ArrowBatches:
+    """Like :func:`pack`, but the ``order`` of the listed parts counts up from the first index of this ``task``."""
+    packed = Counter()
+    for part, rows in _stretches(batches):
+        order = np.empty(0, np.int64)
+        if part in first_indexes:
+            order = first_indexes[part][rows["task"][0].as_py()] + packed[part] + np.arange(len(rows))
+        packed[part] += len(rows)
+        yield _block(part, _as_matrix(rows["values"]), order)
 
 
 def sort_for_epoch(epochs: Mapping[int, Batch], positions_of: Positions, batches: ArrowBatches) -> ArrowBatches:
@@ -83,31 +104,26 @@ def _settle_worker() -> None:
     gc.freeze()
 
 
-def answer(requests: Sequence[Request], positions_of: Positions, batches: ArrowBatches) -> ArrowBatches:
-    """Sum over one partition's blocks for every request, giving a single row of ``sums``."""
+def answer(requests: Sequence[Request], positions_of: Positions, blocks: Iterable[tuple]) -> Iterator[np.ndarray]:
+    """Sum over one partition's (part, size, values, order) blocks for every request, giving one vector in all."""
     _settle_worker()
     totals = [np.zeros(request.length) for request in requests]
     wanted = defaultdict(lambda: defaultdict(list))
     for request, total in zip(requests, totals, strict=True):
         wanted[request.part][request.batch].append((request, total))
 
-    for part, values, order in _unpacked(batches):
+    for part, *contents in blocks:
+        values, order = _matrices(*contents)
         for batch, askers in wanted[part].items():
             rows = values.compress(positions_of(order, batch) // batch.rows == batch.number, 0) if batch else values
             features, labels = rows[:, :-1].copy(), rows[:, -1].copy()
             with np.errstate(all="ignore"):
                 for request, total in askers:
                     total += sums(request.network, request.objective, features, labels, request.gradient)
-    yield pa.record_batch({"sums": [np.concatenate(totals).tobytes()]})
+    yield np.concatenate(totals)
 
 
-def add_sums(batches: Iterable[pa.RecordBatch]) -> np.ndarray | int:
-    """The total of some rows of ``sums``, or 0 if there are none."""
+def add_sums(*partials: np.ndarray | float) -> np.ndarray:
+    """The total of some answers, in which those of a diverged run may overflow."""
     with np.errstate(all="ignore"):
-        return sum(np.frombuffer(partial.as_buffer()) for batch in batches for partial in batch["sums"])
-
-
-def add_answers(batches: ArrowBatches) -> ArrowBatches:
-    """Fold a partition's rows of ``sums`` into at most one."""
-    if isinstance(total := add_sums(batches), np.ndarray):
-        yield pa.record_batch({"sums": [total.tobytes()]})
+        return sum(partials)

@@ -1,6 +1,7 @@
 """The matrix arithmetic that a task applies to its own block of rows."""
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -47,20 +48,44 @@ def _likelihood(output: np.ndarray, label: np.ndarray) -> np.ndarray:
     return np.where(label, clipped, 1 - clipped)
 
 
+def _cross_entropy(output: np.ndarray, label: np.ndarray) -> np.ndarray:
+    return -np.log(_likelihood(output, label))
+
+
+def _cross_entropy_slope(output: np.ndarray, label: np.ndarray) -> np.ndarray:
+    return (1 - 2 * label) / _likelihood(output, label)
+
+
+def _is_correct(output: np.ndarray, label: np.ndarray, threshold: float = CLASS_THRESHOLD) -> np.ndarray:
+    return (output >= threshold) == label
+
+
+def _squared_error(output: np.ndarray, label: np.ndarray) -> np.ndarray:
+    return np.square(output - label)
+
+
+def _squared_error_slope(output: np.ndarray, label: np.ndarray) -> np.ndarray:
+    return 2 * (output - label)
+
+
+def _absolute_error(output: np.ndarray, label: np.ndarray) -> np.ndarray:
+    return np.abs(output - label)
+
+
+# Named functions, because a lambda's code would be sent along with every training step.
 OBJECTIVES = {
-    "classification": Objective(
-        loss=lambda output, label: -np.log(_likelihood(output, label)),
-        slope=lambda output, label: (1 - 2 * label) / _likelihood(output, label),
-        metric=lambda output, label: (output >= CLASS_THRESHOLD) == label,
-    ),
-    "regression": Objective(
-        loss=lambda output, label: np.square(output - label),
-        slope=lambda output, label: 2 * (output - label),
-        metric=lambda output, label: np.abs(output - label),
-    ),
+    "classification": Objective(_cross_entropy, _cross_entropy_slope, _is_correct),
+    "regression": Objective(_squared_error, _squared_error_slope, _absolute_error),
 }
 
 
+def task_objective(task: str, threshold: float = CLASS_THRESHOLD) -> Objective:
+    """A task's objective, with accuracy counting outputs from ``threshold`` upwards as class 1."""
+    if task == "classification":
+        return OBJECTIVES[task]._replace(metric=partial(_is_correct, threshold=threshold))
+    return OBJECTIVES[task]
+
+
 def objective_named(loss: str) -> Objective:
     """The built-in objective with this loss, named in any case."""
     for task, names in LOSS_NAMES.items():

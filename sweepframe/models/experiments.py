@@ -19,8 +19,7 @@ from sweepframe.models.training import EarlyStopping, Run, fit, score
 from sweepframe.models.updates import update_rule
 from sweepframe.operators.grids import expand_grid
 from sweepframe.operators.ordering import DEFAULT_SEED
-from sweepframe.operators.preparation import prepare
-from sweepframe.operators.splits import SplitSizes
+from sweepframe.operators.preparation import Prepared, prepare
 from sweepframe.problems import Problem
 from sweepframe.runtime import collect_bounded, materialize, small_table, together, union_all
 from sweepframe.sources.specs import parse_specs
@@ -66,6 +65,11 @@ class Experiment:
         # Building a run checks the layers and the optimizer, long before any table is read.
         self.new_run(train_rows=0)
 
+    @property
+    def grid_point(self) -> tuple:
+        """The problem's name, the architecture, the optimizer, the learning rate and the batch size."""
+        return self.problem.name, self.architecture, self.optimizer, self.learning_rate, self.batch
+
     def new_run(self, train_rows: int, multiple: int = 1, dataset: int = 0, seed: int = DEFAULT_SEED) -> Run:
         """A fresh run whose batches are ``multiple`` times the nominal size. Fails on unknown names."""
         layers = self.layers or standard_layers(self.architecture, self.problem.task)
@@ -84,10 +88,10 @@ class Experiment:
 
 @dataclass(frozen=True)
 class Outcome:
-    """A finished experiment, with its scores on the test rows."""
+    """A finished experiment, with the data that it ran on and its scores on the test rows."""
 
     experiment: Experiment
-    sizes: SplitSizes
+    data: Prepared
     run: Run
     test: Means
 
@@ -116,8 +120,8 @@ class Outcome:
             "val_metric_history": run.val_metrics,
             "preprocessing_enabled": experiment.preprocessing_enabled,
             "scale_features": experiment.scale_features,
-            "train_rows": self.sizes.train,
-            "test_rows": self.sizes.test,
+            "train_rows": self.data.sizes.train,
+            "test_rows": self.data.sizes.test,
             "batch_rows": run.batch_rows,
         }
 
@@ -144,8 +148,8 @@ def run_experiments(
 
     A table is prepared once for all the runs that clean it alike. They share its split and row
     order, and runs of one architecture share their starting weights, so results are comparable.
-    All batch sizes of a problem grow by one whole factor, to hold an epoch to about ``max_steps``
-    updates. By default that suits the table's size; 0 keeps the batches as given, however many.
+    Batches have the sizes asked for. Only if ``max_steps`` is given do those of a problem all grow by
+    the least whole factor that keeps an epoch within so many updates.
     """
     spark = next(iter(tables.values())).sparkSession
     variants = list(dict.fromkeys((each.problem, each.preprocessing_enabled) for each in experiments))
@@ -168,21 +172,25 @@ def run_experiments(
         sample_rows(data.rows, data.problem.key, data.problem.features, data.problem.label, number, F.col("split"))
         for number, data in enumerate(datasets)
     )
-    with Samples.reshuffling(rows, sum(sum(data.sizes) for data in datasets), seed) as samples:
+    step_rows = sum(run.batch_rows for run in runs)
+    with Samples.reshuffling(rows, sum(sum(data.sizes) for data in datasets), seed, step_rows) as samples:
         fit(samples, runs)
         tests = score(samples, runs, "test")
     return [
-        Outcome(experiment, datasets[run.dataset].sizes, run, test)
+        Outcome(experiment, datasets[run.dataset], run, test)
         for experiment, run, test in zip(experiments, runs, tests, strict=True)
     ]
 
 
-def standard_spec(problem: Problem, **settings) -> str:
-    """The JSON spec of the standard 24-run grid. ``settings`` replace entries of its ``experiments`` block."""
+def standard_spec(problem: Problem, hidden_layers: Mapping[str, Sequence[Layer]] = HIDDEN_LAYERS, **settings) -> str:
+    """The JSON spec of the standard 24-run grid.
+
+    ``hidden_layers`` replaces its architectures, and ``settings`` entries of its ``experiments`` block.
+    """
     stopping = EarlyStopping()
     architectures = {
-        name: [{"type": "dense", **layer._asdict()} for layer in standard_layers(name, problem.task)]
-        for name in STANDARD_LEVELS["architecture"]
+        name: [{"type": "dense", **layer._asdict()} for layer in (*layers, OUTPUT_LAYER[problem.task])]
+        for name, layers in hidden_layers.items()
     }
     experiments = {
         "optimizers": STANDARD_LEVELS["optimizer"],

@@ -29,9 +29,8 @@ from sweepframe.operators.splits import SplitSizes, assign_splits, class_quotas
 from sweepframe.problems import Problem
 from sweepframe.runtime import materialize, materialize_table, ship_package, small_table, task_count, union_all
 
-# A source up to this size is always trained inside a task. Updates are cheap there, so it gets more of them.
+# A source up to this size is always trained inside a task.
 SMALL_SOURCE_ROWS = 20_000
-SMALL_SOURCE_STEPS = 64
 # No task holds a source above this size, whatever its fair share.
 MAX_ROWS_IN_TASK = 1_000_000
 
@@ -51,8 +50,7 @@ class _Recipe:
     schema: StructType
 
     def new_run(self, sizes: SplitSizes, dataset: int = 0) -> Run:
-        steps = SMALL_SOURCE_STEPS if self.max_steps is None and sum(sizes) <= SMALL_SOURCE_ROWS else self.max_steps
-        multiple = batch_multiple(sizes.train, [self.experiment.batch], steps)
+        multiple = batch_multiple(sizes.train, [self.experiment.batch], self.max_steps)
         return self.experiment.new_run(sizes.train, multiple, dataset, self.seed)
 
 
@@ -119,7 +117,8 @@ def _train_together(rows: DataFrame, names: Sequence, recipe: _Recipe) -> DataFr
 
     sizes = [totals[(number,)] for number in range(len(names))]
     runs = [recipe.new_run(size, number) for number, size in enumerate(sizes)]
-    with Samples.reshuffling(rows, sum(map(sum, sizes)), recipe.seed) as samples:
+    step_rows = sum(run.batch_rows for run in runs)
+    with Samples.reshuffling(rows, sum(map(sum, sizes)), recipe.seed, step_rows) as samples:
         fit(samples, runs)
         tests = score(samples, runs, "test")
     return small_table(rows.sparkSession, map(_result, names, sizes, runs, tests), recipe.schema)
@@ -136,8 +135,9 @@ def train_per_source(
 ) -> DataFrame:
     """Run the experiment on each non-null ``source`` that has at least ``min_rows`` usable rows.
 
-    A source keeps its repeats, and gets its own split, scaler and batch size. Returns its sizes,
-    the epochs run, and the restored checkpoint's ``test_loss`` and ``test_metric``.
+    A source keeps its repeats, and gets its own split and scaler. Its batches have the experiment's
+    size, or with ``max_steps`` the least multiple that keeps its epochs within so many updates.
+    Returns its sizes, the epochs run, and the restored checkpoint's ``test_loss`` and ``test_metric``.
     """
     if min_rows < 3:
         raise ValueError("A source needs at least three rows, one for each split")

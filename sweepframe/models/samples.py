@@ -6,27 +6,28 @@ from functools import partial
 from typing import Self
 
 import numpy as np
+from pyspark import RDD
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructType
 
 from sweepframe.models.batching import Batch, Positions, reshuffled
-from sweepframe.models.blocks import BLOCK_SCHEMA, Request, add_answers, add_sums, answer, pack, sort_for_epoch
+from sweepframe.models.blocks import BLOCK_SCHEMA, Request, add_sums, answer, pack, pack_numbered, sort_for_epoch
 from sweepframe.models.dense import Means, means
-from sweepframe.operators.ordering import RandomOrder, hashed_order, with_positions
+from sweepframe.operators.ordering import RandomOrder, hashed_order
 from sweepframe.operators.splits import SPLITS
-from sweepframe.runtime import materialize, ship_package, union_all
+from sweepframe.runtime import materialize, shared_folder, ship_package, union_all
 
 # Launching a task and adding its sums costs about as much as this many rows of arithmetic.
 _TASK_COST_IN_ROWS = 500
+# Passing over a row that is not in the batch costs this share of the arithmetic on one that is.
+_SKIPPED_ROW_COST = 0.02
 _MAX_ROWS_PER_TASK = 16_000_000
 # Planning a filter takes about as long as handing a task this many rows that it then skips.
-_FILTER_COST_IN_ROWS = 100_000
+_FILTER_COST_IN_ROWS = 50_000
 # With more batches than this in an epoch, sorting the rows once is cheaper than scanning them all for each.
 _MAX_SCANS_PER_EPOCH = 8
 # The most partial sums that any one task, or the final collect, has to add up.
 _FAN_IN = 32
-_SUMS_SCHEMA = StructType().add("sums", BinaryType())
 
 
 def sample_rows(
@@ -57,37 +58,70 @@ def _in_parts(parts: Collection[int]) -> str:
     return f"part IN ({', '.join(map(str, sorted(parts)))})"
 
 
+def _contents(blocks: DataFrame) -> RDD:
+    """Steps are RDD jobs, because there are thousands of them and planning a query takes longer than most."""
+    return blocks.select("part", "size", "values", "order").rdd.map(tuple)
+
+
+def _packed(rows: DataFrame, tasks: int) -> DataFrame:
+    dealt = rows.repartition(tasks, "key").sortWithinPartitions("part")
+    return dealt.select("part", "values", "order").mapInArrow(pack, BLOCK_SCHEMA)
+
+
+def _packed_in_order(rows: DataFrame, tasks: int, order: RandomOrder) -> DataFrame:
+    """Blocks whose train rows carry their index in ``order``. One shuffle both numbers the rows and packs them."""
+    ranged = rows.withColumn("task", F.least(F.floor(order.fraction(order.draw) * tasks), F.lit(tasks - 1)).cast("int"))
+    counted = ranged.where("split = 'train'").groupBy("part", "task").count().toArrow()
+    parts, places, counts = (column.to_numpy() for column in counted.columns)
+    sizes = {int(part): np.zeros(tasks, np.int64) for part in np.unique(parts)}
+    for part, own in sizes.items():
+        own[places[parts == part]] = counts[parts == part]
+    first_indexes = {part: np.cumsum(own) - own for part, own in sizes.items()}
+    dealt = ranged.repartitionById(tasks, "task").sortWithinPartitions("part", order.draw, order.key)
+    return dealt.select("part", "values", "task").mapInArrow(partial(pack_numbered, first_indexes), BLOCK_SCHEMA)
+
+
 class Samples:
     """Finite :func:`sample_rows`, kept ready for many passes. Use it as a context manager.
 
     The blocks are checkpointed and then cached, so losing an executor costs one re-read of its
-    blocks. ``row_count``, which may be rough, decides how many tasks a step is worth. Mini-batches
-    need ``positions_of``, which finds a row's position in an epoch from its ``order``.
+    blocks. ``row_count`` and the rows in a usual step, ``step_rows``, may be rough; they decide how
+    many tasks a step is worth. Mini-batches need ``positions_of``, which finds a row's position in
+    an epoch from its ``order``. With ``numbered_by``, that is a train row's index in that order.
     """
 
-    def __init__(self, rows: DataFrame, row_count: int, positions_of: Positions | None = None):
+    def __init__(
+        self,
+        rows: DataFrame,
+        row_count: int,
+        positions_of: Positions | None = None,
+        numbered_by: RandomOrder | None = None,
+        step_rows: int | None = None,
+    ):
         ship_package(rows.sparkSession)
+        shared_folder(rows.sparkSession)
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        worthwhile = min(cores, math.ceil(math.sqrt(row_count / _TASK_COST_IN_ROWS)))
-        self._tasks = max(1, worthwhile, math.ceil(row_count / _MAX_ROWS_PER_TASK))
-        self._worth_filtering = row_count > self._tasks * _FILTER_COST_IN_ROWS
+        work = (step_rows or row_count) + row_count * _SKIPPED_ROW_COST
+        worthwhile = min(cores, max(2, math.ceil(math.sqrt(work / _TASK_COST_IN_ROWS))))
+        self._tasks = max(worthwhile, math.ceil(row_count / _MAX_ROWS_PER_TASK))
         self._positions_of = positions_of
         part = F.col("dataset") * len(SPLITS) + F.array_position(F.lit(list(SPLITS)), F.col("split")) - 1
-        blocks = (
-            rows.select("key", part.alias("part"), "values", "order")
-            .repartition(self._tasks, "key")
-            .drop("key")
-            .sortWithinPartitions("part")
-            .mapInArrow(pack, BLOCK_SCHEMA)
-        )
-        self._blocks = materialize(blocks).persist()
+        rows = rows.withColumn("part", part)
+        blocks = _packed_in_order(rows, self._tasks, numbered_by) if numbered_by else _packed(rows, self._tasks)
+
+        self._worth_filtering = row_count > self._tasks * _FILTER_COST_IN_ROWS
+        if self._worth_filtering:
+            self._blocks = materialize(blocks).persist()
+        else:
+            self._blocks = _contents(blocks).persist()
+            self._blocks.checkpoint()
+            self._blocks.count()
         self._sorted, self._sorted_epochs = None, {}
 
     @classmethod
-    def reshuffling(cls, rows: DataFrame, row_count: int, seed: int) -> Self:
+    def reshuffling(cls, rows: DataFrame, row_count: int, seed: int, step_rows: int | None = None) -> Self:
         """Samples whose train rows take a fresh random order in every epoch."""
-        positioned = with_positions(rows, training_order("key", seed), ["dataset", "split"])
-        return cls(positioned.withColumn("order", F.array(F.col("position") - 1)), row_count, partial(reshuffled, seed))
+        return cls(rows, row_count, partial(reshuffled, seed), training_order("key", seed), step_rows)
 
     def __enter__(self) -> Self:
         return self
@@ -98,25 +132,20 @@ class Samples:
 
     def measure(self, requests: Sequence[Request]) -> list[Means]:
         """Answer all the requests in one pass. Partial sums are added in a tree of shuffles where there are many."""
-        sources = self._blocks_for(requests)
-        partials = union_all(sources).mapInArrow(partial(answer, requests, self._positions_of), _SUMS_SCHEMA)
-        tasks = self._tasks * len(sources)
-        while tasks > _FAN_IN:
-            tasks = math.ceil(tasks / _FAN_IN)
-            partials = partials.repartition(tasks).mapInArrow(add_answers, _SUMS_SCHEMA)
-
+        blocks = _contents(union_all(self._blocks_for(requests))) if self._worth_filtering else self._blocks
+        partials = blocks.mapPartitions(partial(answer, requests, self._positions_of))
+        if self._tasks > _FAN_IN:
+            found = [partials.treeAggregate(0.0, add_sums, add_sums, math.ceil(math.log(self._tasks, _FAN_IN)))]
+        else:
+            found = partials.collect()
         ends = np.cumsum([request.length for request in requests])
-        total = add_sums(partials.toArrow().to_batches()) + np.zeros(ends[-1])
         with np.errstate(all="ignore"):
-            return [means(sums) for sums in np.split(total, ends[:-1])]
+            return [means(sums) for sums in np.split(add_sums(np.zeros(ends[-1]), *found), ends[:-1])]
 
     def _blocks_for(self, requests: Sequence[Request]) -> list[DataFrame]:
         """The blocks that may hold requested rows: whole parts, or for small batches a slice of a sorted copy."""
         batched = [(request.part, request.batch) for request in requests if request.batch]
         sliced = {part: batch for part, batch in batched if batch.train_rows > _MAX_SCANS_PER_EPOCH * batch.rows}
-        needs_most_rows = not sliced and any(request.split == "train" for request in requests)
-        if needs_most_rows and not self._worth_filtering:
-            return [self._blocks]
         whole = {request.part for request in requests if not request.batch}
         whole |= {part for part, batch in batched if part not in sliced or batch.epoch != sliced[part].epoch}
         sources = [self._blocks.where(_in_parts(whole))] if whole else []

@@ -7,9 +7,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sweepframe.functions.losses import CLASS_THRESHOLD
 from sweepframe.functions.numeric import all_finite
 from sweepframe.models.catalog import SavedNetwork, weight_rows
-from sweepframe.models.dense import OBJECTIVES, Layer, Network, layer_values, matrices, outputs, sums
+from sweepframe.models.dense import OBJECTIVES, Layer, Network, layer_values, matrices, outputs, sums, task_objective
 from sweepframe.models.updates import UpdateRule
 from sweepframe.problems import Problem
 from sweepframe.runtime import ship_package
@@ -55,41 +56,54 @@ def first_layer_projection(network: Network, features: Sequence[str]) -> Column:
     return network_outputs([network._replace(layers=(Layer(network.layers[0].units, "linear"),))], features)
 
 
-def _block_summaries(
+def _partition_summaries(
     rows: DataFrame,
     problem: Problem,
     networks: Sequence[SavedNetwork],
     summarize: Callable[[Network, np.ndarray, np.ndarray], dict[str, np.ndarray]],
     schema: str,
+    **combine: np.ufunc,
 ) -> DataFrame:
-    """Summarize each Arrow block of usable rows under each network, beside the block's row count ``n``."""
+    """Summarize each partition's usable rows under each network, beside their count ``n``.
+
+    ``combine`` says how a column accumulates from block to block. The others are the same for every block.
+    """
     own = _own_networks(networks, problem)
     ship_package(rows.sparkSession)
 
     def run(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals, n = {}, 0
         for block in filter(len, blocks):
-            values = as_matrix(block.columns)
+            values, n = as_matrix(block.columns), n + len(block)
             for network_id, network in own.items():
                 with np.errstate(all="ignore"):
-                    summary = pa.record_batch(summarize(network, values[:, :-1], values[:, -1]))
-                for name, constant in (("network_id", network_id), ("n", len(block))):
-                    summary = summary.append_column(name, pa.array(np.full(len(summary), constant)))
-                yield summary
+                    summary = summarize(network, values[:, :-1], values[:, -1])
+                    if earlier := totals.get(network_id):
+                        summary |= {name: merge(earlier[name], summary[name]) for name, merge in combine.items()}
+                totals[network_id] = summary
+        for network_id, columns in totals.items():
+            summary = pa.record_batch(columns)
+            for name, constant in (("network_id", network_id), ("n", n)):
+                summary = summary.append_column(name, pa.array(np.full(len(summary), constant)))
+            yield summary
 
     usable = rows.where(problem.is_usable()).select(*problem.features, problem.label)
     return usable.mapInArrow(run, f"{schema}, network_id bigint, n bigint")
 
 
-def evaluate(rows: DataFrame, problem: Problem, networks: Sequence[SavedNetwork]) -> DataFrame:
+def evaluate(
+    rows: DataFrame, problem: Problem, networks: Sequence[SavedNetwork], threshold: float = CLASS_THRESHOLD
+) -> DataFrame:
     """Each network's mean ``loss`` and ``metric`` over the ``n`` usable rows. Without any there are no rows."""
-    objective = OBJECTIVES[problem.task]
+    objective = task_objective(problem.task, threshold)
 
     def summarize(network: Network, features: np.ndarray, labels: np.ndarray) -> dict:
         totals = sums(network, objective, features, labels, gradient=False)
         return {"loss": totals[1:2], "metric": totals[2:3]}
 
-    blocks = _block_summaries(rows, problem, networks, summarize, "loss double, metric double")
-    return blocks.groupBy("network_id").agg(
+    schema = "loss double, metric double"
+    partials = _partition_summaries(rows, problem, networks, summarize, schema, loss=np.add, metric=np.add)
+    return partials.groupBy("network_id").agg(
         F.expr("sum(n) AS n"), F.expr("sum(loss) / sum(n) AS loss"), F.expr("sum(metric) / sum(n) AS metric")
     )
 
@@ -104,8 +118,9 @@ def gradients(rows: DataFrame, problem: Problem, networks: Sequence[SavedNetwork
         layer, i, j = np.hstack(places).astype(np.int32) + 1
         return {"layer": layer, "i": i, "j": j, "total": sums(network, objective, features, labels, gradient=True)[3:]}
 
-    blocks = _block_summaries(rows, problem, networks, summarize, "layer int, i int, j int, total double")
-    return blocks.groupBy("network_id", "layer", "i", "j").agg(F.expr("sum(total) / sum(n) AS gradient"))
+    schema = "layer int, i int, j int, total double"
+    partials = _partition_summaries(rows, problem, networks, summarize, schema, total=np.add)
+    return partials.groupBy("network_id", "layer", "i", "j").agg(F.expr("sum(total) / sum(n) AS gradient"))
 
 
 def with_gradients(networks: DataFrame, found: DataFrame) -> DataFrame:
@@ -137,8 +152,9 @@ def hidden_activity(rows: DataFrame, problem: Problem, networks: Sequence[SavedN
         return {"layer": layer, "unit": unit, "total": total, "peak": peak, "zeros": zeros}
 
     schema = "layer int, unit int, total double, peak double, zeros bigint"
-    blocks = _block_summaries(rows, problem, networks, summarize, schema)
-    return blocks.groupBy("network_id", "layer", "unit").agg(
+    combine = {"total": np.add, "peak": np.maximum, "zeros": np.add}
+    partials = _partition_summaries(rows, problem, networks, summarize, schema, **combine)
+    return partials.groupBy("network_id", "layer", "unit").agg(
         F.expr("sum(total) / sum(n) AS mean_activation"),
         F.expr("max(peak) AS max_activation"),
         F.expr("sum(zeros) / sum(n) AS zero_share"),

@@ -5,8 +5,9 @@ has at each level, and it is ``matched`` if that is exactly one everywhere; ``ru
 those runs in level order. Line-ups come from aggregation, so runs are never joined to each other.
 """
 
-from collections.abc import Mapping, Sequence
-from itertools import combinations
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import combinations, product
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -21,14 +22,26 @@ from sweepframe.operators.run_facts import TRAIN, VAL
 # What runs are compared on. Lower is better for each.
 CRITERIA = ("convergence_epoch", "final_train_loss", "final_val_loss")
 
+_VERDICTS = ("faster", "lower_train_loss", "lower_val_loss")
 _MATCHED = "array_min(run_counts) = 1 AND array_max(run_counts) = 1"
 
 
 class Comparison(NamedTuple):
-    """Vary ``factor`` over its standard levels while the other factors stay ``fixed``."""
+    """Vary ``factor`` over ``levels``, by default its standard ones, while the other factors stay ``fixed``."""
 
     factor: str
     fixed: Mapping[str, object]
+    levels: Sequence | None = None
+
+
+def comparisons_within(points: Iterable[Sequence]) -> list[Comparison]:
+    """Every comparison that some grid points allow: each factor, in each setting where it has two or more levels."""
+    found = defaultdict(dict)
+    for factor, point in product(STANDARD_LEVELS, points):
+        setting = dict(zip(GRID_POINT, point, strict=True))
+        level = setting.pop(factor)
+        found[factor, tuple(setting.items())][level] = None
+    return [Comparison(factor, dict(fixed), (*levels,)) for (factor, fixed), levels in found.items() if len(levels) > 1]
 
 
 def _comparison(*point: object) -> Comparison:
@@ -65,7 +78,29 @@ def line_up(runs: DataFrame, factor: str, levels: Sequence, scope: Sequence[str]
     return _gather(placed, setting, len(levels), ["run_id", "epochs_ran", *CRITERIA])
 
 
-def line_up_files(files: DataFrame, comparisons: Sequence[Comparison] = STANDARD_COMPARISONS) -> DataFrame:
+def line_up_requests(runs: DataFrame, requests: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Line up the levels that a table asks for, each as a sweep's grid point with a ``factor`` and a ``position``.
+
+    There is one line-up for each of the requests' ``keys``, factor and ``setting`` of the other factors.
+    """
+    point, facts = ["sweep_id", *GRID_POINT], ["run_id", "epochs_ran", *CRITERIA]
+    recorded = runs.groupBy(*point).agg(F.count("*").alias("found"), *(F.max(name).alias(name) for name in facts))
+    setting = F.struct(*(F.when(F.col("factor") != name, F.col(name)).alias(name) for name in point))
+    entry = F.struct("position", F.coalesce("found", F.lit(0)).alias("found"), F.struct(*point, *facts).alias("run"))
+    return (
+        requests.join(recorded, point, "left")
+        .groupBy(*keys, "factor", setting.alias("setting"))
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .selectExpr(*keys, "factor", "setting", "entries.found AS run_counts", "entries.run AS runs")
+        .withColumn("matched", F.expr(_MATCHED))
+    )
+
+
+def line_up_files(
+    files: DataFrame,
+    comparisons: Sequence[Comparison] = STANDARD_COMPARISONS,
+    tolerance: histories.Tolerance = histories.Tolerance(),
+) -> DataFrame:
     """Replace the ``records`` of parsed result files by ``lineups``: one per ``comparison``, numbered from 1.
 
     This happens inside each file's row, without a shuffle. The lined-up runs keep their loss histories.
@@ -75,21 +110,25 @@ def line_up_files(files: DataFrame, comparisons: Sequence[Comparison] = STANDARD
         wanted = F.struct(*named(point))
         return F.filter("records", lambda record: F.struct(*(record[name].alias(name) for name in point)) == wanted)
 
-    def search(number: int, factor: str, fixed: Mapping[str, object]) -> Column:
-        levels = STANDARD_LEVELS[factor]
+    def search(number: int, factor: str, fixed: Mapping[str, object], levels: Sequence | None) -> Column:
+        levels = levels or STANDARD_LEVELS[factor]
         found = F.array(*(candidates({**fixed, factor: level}) for level in levels))
-        return F.struct(*named({"comparison": number, "factor": factor, "levels": [*map(str, levels)], "found": found}))
+        setting = ", ".join(f"{name}={level}" for name, level in fixed.items())
+        described = {"comparison": number, "factor": factor, "setting": setting, "levels": [*map(str, levels)]}
+        return F.struct(*named(described | {"found": found}))
 
     def measured(records: Column) -> Column:
         losses = {name: records[0][name] for name in (TRAIN, VAL)}
-        return F.struct(*named(histories.run_facts(*losses.values()) | losses))
+        return F.struct(*named(histories.run_facts(*losses.values(), *tolerance) | losses))
 
     def lineup(result: Column) -> Column:
         matched = F.forall(result.found, lambda records: F.size(records) == 1)
-        described = {name: result[name] for name in ("comparison", "factor", "levels")}
+        described = {name: result[name] for name in ("comparison", "factor", "setting", "levels")}
         counted = {"run_counts": F.transform(result.found, F.size), "matched": matched}
         return F.struct(*named(described | counted), F.when(matched, F.transform(result.found, measured)).alias("runs"))
 
+    if not comparisons:
+        raise ValueError("There is nothing to compare: no factor has two levels")
     searches = F.array(*(search(number, *comparison) for number, comparison in enumerate(comparisons, 1)))
     lineups = F.when(F.isnotnull("records"), F.transform(searches, lineup))
     return files.select(*files.drop("records").columns, evaluated_once(lineups=lineups))
@@ -105,17 +144,18 @@ def mismatches(lineups: DataFrame) -> DataFrame:
     return lineups.where("NOT matched").drop("matched", "runs")
 
 
+def _beats_all(run: Column, criterion: str) -> Column:
+    beaten = F.filter("runs", lambda other: strictly_below(run[criterion], other[criterion]))
+    return F.size(beaten) == F.size("runs") - 1
+
+
 def members(lineups: DataFrame) -> DataFrame:
     """One row per run of every matched line-up, with its ``position``.
 
     ``is_fastest``, ``lowest_train`` and ``lowest_val`` say that it strictly beats every other level.
     """
-
-    def beats_all(criterion: str) -> Column:
-        beaten = F.filter("runs", lambda other: strictly_below(F.col("run")[criterion], other[criterion]))
-        return F.size(beaten) == F.size("runs") - 1
-
-    flags = dict(zip(("is_fastest", "lowest_train", "lowest_val"), map(beats_all, CRITERIA), strict=True))
+    names = ("is_fastest", "lowest_train", "lowest_val")
+    flags = {name: _beats_all(F.col("run"), criterion) for name, criterion in zip(names, CRITERIA, strict=True)}
     setting = lineups.drop("run_counts", "matched", "runs").columns
     return (
         lineups.where("matched")
@@ -134,14 +174,31 @@ def verdicts(lineups: DataFrame, first: Column | str, second: Column | str) -> D
 
     Each gives the label of the strictly lower run, and otherwise ``tie``, as when either is NaN.
     """
-    names = ("faster", "lower_train_loss", "lower_val_loss")
-    judged = {name: _verdict(criterion, first, second) for name, criterion in zip(names, CRITERIA, strict=True)}
+    judged = {name: _verdict(criterion, first, second) for name, criterion in zip(_VERDICTS, CRITERIA, strict=True)}
     return lineups.where("matched AND size(run_counts) = 2").drop("run_counts", "matched").withColumns(judged)
 
 
 def file_verdicts(lineups: DataFrame) -> DataFrame:
     """The :func:`verdicts` on the pairs from :func:`file_lineups`, naming each winner by its level."""
-    return verdicts(lineups, F.get("levels", 0), F.get("levels", 1)).drop("levels", "runs")
+    return verdicts(lineups, F.get("levels", 0), F.get("levels", 1)).drop("setting", "levels", "runs")
+
+
+def full_verdicts(lineups: DataFrame) -> DataFrame:
+    """A verdict that can be read alone for each matched line-up that names its ``levels``.
+
+    Beside its setting stand the figures of its runs in level order, and for each the level that is
+    strictly the lowest, or else ``tie``.
+    """
+
+    def winner(criterion: str) -> Column:
+        def level_if_lowest(run: Column, level: Column) -> Column:
+            return F.when(_beats_all(run, criterion), level)
+
+        return F.coalesce(F.array_max(F.zip_with("runs", "levels", level_if_lowest)), F.lit("tie"))
+
+    figures = {name: F.col("runs")[name] for name in ("epochs_ran", *CRITERIA)}
+    winners = dict(zip(_VERDICTS, map(winner, CRITERIA), strict=True))
+    return lineups.where("matched").withColumns(figures | winners).drop("run_counts", "matched", "runs")
 
 
 def win_rates(runs: DataFrame, levels: Mapping[str, Sequence] = STANDARD_LEVELS) -> DataFrame:

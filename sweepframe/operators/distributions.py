@@ -16,6 +16,7 @@ from sweepframe.runtime import collect_bounded
 
 DENSITY_POINTS = 200
 PAIR_BINS = 20
+MAX_BINS = 2**31 - 1
 # Whiskers reach this many interquartile ranges past the box. The slack keeps a value on the fence inside.
 WHISKER_REACH = 1.5
 FENCE_SLACK = 1e-9
@@ -37,11 +38,16 @@ def _bin_count(n: int, spread: float, interquartile: float) -> int:
 
 
 def histogram(rows: DataFrame, column: str) -> DataFrame:
-    """Equal-width bins over a column's finite values, empty ones included; the data sets their number."""
+    """Equal-width bins over a column's finite values, empty ones included; the data sets their number.
+
+    Fails if a far outlier would call for more than ``MAX_BINS``.
+    """
     values = finite_values(rows, [column], "column_name")
     found = exact_quantiles(values, ["column_name"], (0.0, 0.25, 0.75, 1.0))
     n, (low, q1, q3, high) = found.get((column,), (0, [0.0] * 4))
     bins = _bin_count(n, high - low, q3 - q1)
+    if bins > MAX_BINS:
+        raise ValueError(f"{column} spans {low:g} to {high:g}, which calls for {bins} bins; filter its outliers first")
 
     hits = values.select(equal_width_bin(F.col("value"), low, high, bins).alias("bin"), F.lit(1).alias("hit"))
     every_bin = rows.sparkSession.range(bins if n else 0).selectExpr("int(id) AS bin", "0 AS hit")

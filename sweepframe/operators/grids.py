@@ -1,9 +1,12 @@
 """From valid specs to the runs that they ask for."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sweepframe.functions.levels import GRID_POINT, update_rule_name
+from sweepframe.functions.reshape import evaluated_once, one_row_each
 from sweepframe.problems import Problem
 from sweepframe.runtime import union_all
 
@@ -34,6 +37,27 @@ def expand_grid(specs: DataFrame) -> DataFrame:
     return grid.withColumns(described).drop("ordinal", "design")
 
 
+def requested_levels(specs: DataFrame, factors: Sequence[str]) -> DataFrame:
+    """Each distinct grid point of each spec, once for every ``factor`` of which the spec lists two or more levels.
+
+    ``position`` is the place of the point's level among them, from 1, as first written. Null levels are dropped.
+    """
+    listed = {
+        "architecture": F.col("architectures.name"),
+        "optimizer": F.col("optimizers"),
+        "learning_rate": F.transform("learning_rates", lambda rate: rate + 0.0),
+        "batch": F.transform("batch_sizes", lambda size: size.try_cast("int")),
+    }
+    levels = {f"{name}_levels": F.array_distinct(F.array_compact(entries)) for name, entries in listed.items()}
+    points = specs.select("spec_id", "sweep_id", "problem_name", evaluated_once(**levels))
+    for name in listed:
+        points = points.select("*", F.posexplode(f"{name}_levels").alias(f"{name}_place", name))
+    roles = one_row_each(
+        {"factor": name, "position": F.col(f"{name}_place") + 1, "levels": F.size(f"{name}_levels")} for name in factors
+    )
+    return points.select("spec_id", "sweep_id", *GRID_POINT, roles).where("levels > 1").drop("levels")
+
+
 def _capped(count: Column) -> Column:
     """The largest bigint in place of a count that overflowed, so that an absurd spec cannot fail the job."""
     return F.coalesce(count, F.lit(_LARGEST_COUNT))
@@ -50,7 +74,10 @@ def _weight_count(architecture: Column) -> Column:
 
 
 def layer_shapes(specs: DataFrame) -> DataFrame:
-    """One row per ``layer``, from 1, of every architecture of every spec, with its shape and activation."""
+    """One row per ``layer``, from 1, of every architecture of every spec, with its shape and activation.
+
+    A weight count beyond 64 bits is given as 2**63 - 1.
+    """
     designs = specs.select("spec_id", "input_dimension", F.inline("architectures"))
     layers = designs.select("*", F.posexplode("layers").alias("index", "part"))
     inputs = F.get(_layer_inputs(F.col("layers.units")), "index")
@@ -66,7 +93,10 @@ def layer_shapes(specs: DataFrame) -> DataFrame:
 
 
 def preflight(specs: DataFrame, problems: tuple[Problem, ...]) -> DataFrame:
-    """Add the amount of work in each valid spec, and a flag for each way in which training could still fail."""
+    """Add the amount of work in each valid spec, and a flag for each way in which training could still fail.
+
+    A count of epochs or weights beyond 64 bits is given as 2**63 - 1.
+    """
     width = F.coalesce(*(F.when(F.col("problem_name") == problem.name, len(problem.features)) for problem in problems))
     total_runs = F.expr(" * ".join(f"bigint(size({axis}))" for axis in _AXES))
     findings = {

@@ -6,13 +6,15 @@ set of runs that are ranked together, such as a sweep or a result file.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sweepframe.functions.histories import Tolerance, convergence_epoch
 from sweepframe.functions.levels import STANDARD_LEVELS, depth_label, level_position
 from sweepframe.functions.numeric import min_max_scaled
 from sweepframe.functions.reshape import named, one_row_each
 from sweepframe.operators.joins import with_group_stats
+from sweepframe.runtime import materialize
 
 RANKED_FACTORS = ("optimizer", "architecture")
 # Averages this close to the least one tie with it, since they may differ only by summation order.
@@ -90,6 +92,34 @@ def winning_levels(runs: DataFrame, scope: Sequence[str], factor: str, run_order
     return _with_least(summary, scope, small_scopes=False).groupBy(*scope).agg(*named(_winners()))
 
 
+def fastest_by_tolerance(runs: DataFrame, tolerances: Sequence[Tolerance]) -> DataFrame:
+    """Per sweep, factor and tolerance: the ``fastest`` level, and whether the default tolerance names the same.
+
+    ``runs`` carry their train losses, which are read once for all the tolerances.
+    """
+
+    def settled(tolerance: Tolerance) -> dict[str, object]:
+        return {
+            "relative_tolerance": float(tolerance.relative),
+            "absolute_floor": float(tolerance.floor),
+            "is_default": tolerance == Tolerance(),
+            "is_wanted": tolerance in tolerances,
+            "convergence_epoch": convergence_epoch("train_loss_history", *tolerance),
+        }
+
+    contest = ["sweep_id", "factor", "relative_tolerance", "absolute_floor", "is_default", "is_wanted"]
+    variants = one_row_each(map(settled, dict.fromkeys([*tolerances, Tolerance()])))
+    levels = by_factor(runs.select("run_id", "sweep_id", *RANKED_FACTORS, variants))
+    summary = materialize(summarize(levels, [*contest, "group_name"], "convergence_epoch", "run_id"))
+    winners = _with_least(summary, contest, small_scopes=False).groupBy(*contest).agg(*named(_winners()))
+    usual = F.max(F.when(F.col("is_default"), F.col("fastest.name"))).over(Window.partitionBy("sweep_id", "factor"))
+    return (
+        winners.withColumn("same_as_default", F.col("fastest.name") == usual)
+        .where("is_wanted")
+        .selectExpr(*contest[:4], "fastest.name AS fastest", "fastest.average AS fastest_avg_epoch", "same_as_default")
+    )
+
+
 def summarize_files(records: DataFrame) -> DataFrame:
     """Summaries of each result file by factor, per problem and ``combined``, with the winners flagged.
 

@@ -19,20 +19,6 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], recency: Sequence[Colum
     return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
 
 
-def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], recency: Sequence[Column | str]) -> DataFrame:
-    """``stored``, which has one row per key, after the most recent row of each key has won.
-
-    The outcome does not depend on the order of merges, and repeating one changes nothing. If the
-    incoming keys are few enough to broadcast, stored rows that they do not touch skip the shuffle.
-    """
-    touched = materialize(incoming.select(*keys).distinct())
-    if not fits_broadcast(touched):
-        return latest_per_key(stored.unionByName(incoming), keys, recency)
-    untouched = join_null_safe(stored, touched, keys, "left_anti", hint="broadcast")
-    contested = join_null_safe(stored, touched, keys, "left_semi", hint="broadcast")
-    return untouched.unionByName(latest_per_key(contested.unionByName(incoming), keys, recency))
-
-
 def not_yet_stored(stored: DataFrame, offered: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``offered`` rows whose keys are not in ``stored``. Each side has one row per key, and null equals null.
 

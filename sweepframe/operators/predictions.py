@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sweepframe.functions.losses import TASKS
+from sweepframe.functions.losses import CLASS_THRESHOLD, TASKS, is_correct
 from sweepframe.functions.numeric import is_finite
 from sweepframe.functions.reshape import named
 from sweepframe.operators.joins import attach
@@ -29,16 +29,17 @@ def without_resends(logs: DataFrame) -> DataFrame:
     return logs.select("prediction_id", "run_id", "split", "y_true", "y_pred").distinct()
 
 
-def score_groups(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
+def score_groups(predictions: DataFrame, keys: Sequence[str], threshold: float = CLASS_THRESHOLD) -> DataFrame:
     """Per group of a table or a stream: the number ``logged``, and for each task a struct of its scores."""
     pair = F.col("y_pred"), F.col("y_true")
     scores = []
     for name, task in TASKS.items():
         scored = _is_scored(name)
+        metric = is_correct(*pair, threshold) if name == "classification" else task.metric(*pair)
         fields = {
             "n": F.count_if(scored),
             "loss": F.avg(F.when(scored, task.loss(*pair))),
-            "metric": F.avg(F.when(scored, task.metric(*pair))),
+            "metric": F.avg(F.when(scored, metric)),
         }
         scores.append(F.struct(*named(fields)).alias(name))
     return predictions.groupBy(*keys).agg(F.count("*").alias("logged"), *scores)

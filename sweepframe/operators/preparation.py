@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from sweepframe.functions.reshape import one_row_each
-from sweepframe.operators.cleaning import drop_repeats
+from sweepframe.operators.cleaning import drop_repeats, without_nan
 from sweepframe.operators.ordering import DEFAULT_SEED
 from sweepframe.operators.scaling import fit_scalers, standardized
 from sweepframe.operators.splits import SPLITS, SplitSizes, assign_splits
@@ -17,11 +17,15 @@ from sweepframe.runtime import materialize_table, small_table
 
 @dataclass(frozen=True)
 class Prepared:
-    """A problem's usable ``rows``, unscaled, each with its ``split``."""
+    """A problem's usable ``rows``, unscaled, each with its ``split``.
+
+    ``cleaned`` holds them together with the unusable ones, each with the number of ``copies`` it stands for.
+    """
 
     problem: Problem
     rows: DataFrame
     sizes: SplitSizes
+    cleaned: DataFrame
 
     @property
     def train(self) -> DataFrame:
@@ -52,6 +56,17 @@ class Prepared:
         shapes = [(split, count, len(self.problem.features)) for split, count in zip(SPLITS, self.sizes, strict=True)]
         return small_table(self.rows.sparkSession, shapes, "split string, row_count bigint, feature_count int")
 
+    def row_counts(self) -> DataFrame:
+        """One row that says what became of the rows read, and how many values are missing once repeats are gone."""
+        columns = self.problem.values
+        counts = without_nan(self.cleaned, columns).agg(
+            F.expr("coalesce(sum(copies), 0) AS rows_read"),
+            F.expr("coalesce(sum(copies - 1), 0) AS repeats_removed"),
+            sum(F.count_if(F.isnull(name)) for name in columns).alias("missing_values"),
+            (F.count("*") - sum(self.sizes)).alias("unusable_rows"),
+        )
+        return counts.selectExpr("*", *(f"{size}L AS {split}_rows" for split, size in self.sizes._asdict().items()))
+
 
 def prepare(rows: DataFrame, problem: Problem, clean: bool = True, seed: int = DEFAULT_SEED) -> Prepared:
     """Keep the usable rows, remove repeats if ``clean``, and split what is left 60/20/20.
@@ -59,11 +74,13 @@ def prepare(rows: DataFrame, problem: Problem, clean: bool = True, seed: int = D
     Removing repeats is the only shuffle of the table. Its result is stored, because the
     split, the scaler and the caller all read it.
     """
-    usable = rows.where(problem.is_usable()).select(problem.key, *problem.values)
     if clean:
-        usable = materialize_table(drop_repeats(usable, problem.values, problem.key))
+        cleaned = materialize_table(drop_repeats(rows, problem.values, problem.key))
+    else:
+        cleaned = rows.select(problem.key, *problem.values, F.lit(1).alias("copies"))
+    usable = cleaned.where(problem.is_usable()).drop("copies")
     split, sizes = assign_splits(usable, problem.key, problem.class_column, seed=seed)
-    return Prepared(problem, split.select(*usable.columns, "split"), sizes.get((), SplitSizes(0, 0, 0)))
+    return Prepared(problem, split.select(*usable.columns, "split"), sizes.get((), SplitSizes(0, 0, 0)), cleaned)
 
 
 def measure_splits(samples: DataFrame, column: str) -> DataFrame:

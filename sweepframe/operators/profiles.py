@@ -1,15 +1,17 @@
 """Column profiles: missing values, descriptive statistics, correlations and cheap estimates."""
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sweepframe.functions.numeric import finite_or_null
-from sweepframe.functions.reshape import evaluated_once, named, one_row_each
+from sweepframe.functions.reshape import named, one_row_each
 from sweepframe.operators.cleaning import canonical, without_nan
+from sweepframe.operators.correlations import MOMENTS, coefficient, partition_moments
 from sweepframe.operators.quantiles import QUARTILES, finite_values, quartile_table
+from sweepframe.runtime import ship_package
 
 # The quantile sketch's rank error is 1/accuracy. The distinct-count sketch errs by about 0.8%.
 _QUANTILE_ACCURACY = 4000
@@ -65,34 +67,18 @@ def class_shares(rows: DataFrame, label: str, group: str, group_scope: str) -> D
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's ``r`` for every ordered pair of columns, over the ``n`` rows where both are finite.
 
-    ``r`` is null if either column is constant on those rows. Each unordered pair is computed
-    once, in a single scan, and then mirrored.
+    ``r`` is null if either column is constant on those rows. The table is scanned once, and each task
+    hands on one row per pair.
     """
-    width = len(columns)
-    codes = [a * width + b for a, b in combinations_with_replacement(range(width), 2)]
-    first, second = f"int(pair div {width})", f"pair % {width}"
-    pairs = (
-        rows.select(evaluated_once(values=F.array(*map(finite_or_null, columns)).cast("array<double>")))
-        .selectExpr("values", f"explode(array({', '.join(map(str, codes))})) AS pair")
-        .selectExpr("pair", f"values[{first}] AS a", f"values[{second}] AS b")
-        .where("a IS NOT NULL AND b IS NOT NULL")
-    )
-    ratio = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
-    stats = pairs.groupBy("pair").agg(
-        F.count("*").alias("n"), F.when(F.expr("min(a) < max(a) AND min(b) < max(b)"), ratio).alias("r")
-    )
-    every_pair = rows.sparkSession.range(width * width, numPartitions=1).selectExpr("int(id) AS pair")
-    places = every_pair.selectExpr(f"{first} AS a", f"{second} AS b")
+    ship_package(rows.sparkSession)
+    schema = ", ".join(["a bigint, b bigint", *(f"{name} double" for name in MOMENTS)])
     names = F.lit(list(columns))
     return (
-        places.withColumn("pair", F.least("a", "b") * width + F.greatest("a", "b"))
-        .join(F.broadcast(stats), "pair", "left")
-        .select(
-            F.get(names, "a").alias("column_a"),
-            F.get(names, "b").alias("column_b"),
-            F.expr("coalesce(n, 0) AS n"),
-            F.expr("if(a = b OR abs(r) > 1, signum(r), r) AS r"),
-        )
+        rows.select(*(F.col(name).cast("double") for name in columns))
+        .mapInArrow(partial(partition_moments, len(columns)), schema)
+        .groupBy("a", "b")
+        .applyInArrow(coefficient, "a bigint, b bigint, n bigint, r double")
+        .select(names[F.col("a")].alias("column_a"), names[F.col("b")].alias("column_b"), "n", "r")
     )
 
 

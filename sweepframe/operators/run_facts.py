@@ -26,11 +26,11 @@ def with_run_facts(
     return runs.withColumns(histories.run_facts(TRAIN, VAL, relative, floor))
 
 
-def condense_records(files: DataFrame) -> DataFrame:
+def condense_records(files: DataFrame, tolerance: histories.Tolerance = histories.Tolerance()) -> DataFrame:
     """Reduce the ``records`` of parsed result files to what a ranking needs, before they are stored or shuffled."""
 
     def condensed(record: Column) -> Column:
-        facts = histories.run_facts(record[TRAIN], record[VAL])
+        facts = histories.run_facts(record[TRAIN], record[VAL], *tolerance)
         names = (record[name].alias(name) for name in ("problem_name", "architecture", "optimizer"))
         return F.struct(*names, *(facts[name].alias(name) for name in ("convergence_epoch", "best_val_loss")))
 

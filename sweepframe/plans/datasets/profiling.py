@@ -1,18 +1,18 @@
 """Getting to know the sample tables: sanity checks, statistics and the numbers behind the usual plots."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sweepframe.operators import cleaning, distributions, profiles, quantiles
+from sweepframe.operators import cleaning, distributions, exploration, profiles
 from sweepframe.operators.ordering import DEFAULT_SEED
 from sweepframe.operators.preparation import prepare
 from sweepframe.problems import CLASSIFICATION, PROBLEMS, REGRESSION, Problem
 from sweepframe.runtime import materialize_table, together, union_all
 from sweepframe.sources.files import spread
-from sweepframe.sources.outputs import Output, standing_folder
+from sweepframe.sources.outputs import publish_tables, standing_folder
 from sweepframe.sources.tables import read_table
 
 
@@ -36,14 +36,6 @@ def _per_cleaned_dataset(
     return union_all(together(spark, [partial(run, problem) for problem in PROBLEMS]))
 
 
-def _class_densities(scans: DataFrame) -> DataFrame:
-    return distributions.density_curves(scans, CLASSIFICATION.features, CLASSIFICATION.label, margin=3.0, order=4)
-
-
-def _load_density(buildings: DataFrame) -> DataFrame:
-    return distributions.density_curves(buildings, [REGRESSION.label]).drop("feature")
-
-
 def dedup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each dataset's shape before and after its repeated rows are removed."""
 
@@ -80,7 +72,7 @@ def pair_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_feature_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each feature's density curve by class, weighted by class share, to show how well the classes separate."""
-    return _class_densities(_scans(spark, data_dir).where(CLASSIFICATION.is_usable()))
+    return exploration.class_densities(_scans(spark, data_dir).where(CLASSIFICATION.is_usable()), CLASSIFICATION)
 
 
 def scaling_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +93,7 @@ def target_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the smooth density of the heating load at 200 points from its least value to its greatest."""
-    return _load_density(_buildings(spark, data_dir))
+    return exploration.label_density(_buildings(spark, data_dir), REGRESSION)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,15 +112,6 @@ def approx_distinct_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.approximate_distinct_rows(_scans(spark, data_dir), CLASSIFICATION.values, "scanner_id", "scanner")
 
 
-def _publish_all(spark: SparkSession, folder: str, tables: Mapping[str, Callable[[], DataFrame]]) -> dict:
-    """Build and publish tables side by side. Each takes a few short passes that would leave cores idle."""
-
-    def publish(name: str) -> DataFrame:
-        return Output(spark, f"{folder}/{name}").publish(tables[name]())
-
-    return dict(zip(tables, together(spark, [partial(publish, name) for name in tables]), strict=True))
-
-
 def explore_classification(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -137,18 +120,10 @@ def explore_classification(
     Returns each feature's quartiles by class. Also writes ``class_counts``, ``pair_counts``,
     ``densities`` and ``box_statistics``.
     """
-    features, label = CLASSIFICATION.features, CLASSIFICATION.label
+    label = CLASSIFICATION.label
     prepared = prepare(_scans(spark, data_dir), CLASSIFICATION, seed=seed)
-    train = materialize_table(prepared.train.select(*CLASSIFICATION.values))
-    values = quantiles.finite_values(train, features, "feature", [label])
-    tables = {
-        "class_quartiles": lambda: quantiles.quartile_table(values, [label, "feature"]),
-        "class_counts": lambda: train.groupBy(label).agg(F.count("*").alias("n")),
-        "pair_counts": lambda: distributions.pair_counts(train, features, label),
-        "densities": lambda: _class_densities(train),
-        "box_statistics": lambda: distributions.box_statistics(train, features),
-    }
-    written = _publish_all(spark, output_dir or standing_folder(spark, "explore_classification", data_dir), tables)
+    folder = output_dir or standing_folder(spark, "explore_classification", data_dir)
+    written = publish_tables(spark, folder, exploration.exploratory_tables(prepared))
     return written["class_quartiles"].selectExpr(
         label, "feature", "n AS train_rows", f"n / {prepared.sizes.train} AS class_share", "q1", "median", "q3"
     )
@@ -163,12 +138,6 @@ def explore_regression(
     and ``density``, and the features' ``box_statistics``.
     """
     prepared = prepare(_buildings(spark, data_dir), REGRESSION, seed=seed)
-    train = materialize_table(prepared.train.select(*REGRESSION.values))
-    tables = {
-        "correlations": lambda: profiles.correlations(train, REGRESSION.values),
-        "histogram": lambda: distributions.histogram(train, REGRESSION.label),
-        "density": lambda: _load_density(train),
-        "box_statistics": lambda: distributions.box_statistics(train, REGRESSION.features),
-    }
-    written = _publish_all(spark, output_dir or standing_folder(spark, "explore_regression", data_dir), tables)
+    folder = output_dir or standing_folder(spark, "explore_regression", data_dir)
+    written = publish_tables(spark, folder, exploration.exploratory_tables(prepared))
     return written["correlations"].selectExpr("column_a", "column_b", f"{prepared.sizes.train}L AS train_rows", "r")

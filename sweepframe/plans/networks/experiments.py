@@ -1,17 +1,37 @@
-"""Whole experiments and sweeps, from the raw sample tables to saved results."""
+"""Whole experiments and sweeps, from the raw sample tables to saved results.
+
+Every update is a Spark job, so each of these jobs names a budget of updates per epoch, ``max_steps``.
+Batches keep their size while that fits the budget, and otherwise grow by the least whole factor that
+does; results give the real size as ``batch_rows``. Pass None to keep the size on any table.
+"""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sweepframe.functions.numeric import all_finite, finite_or_null
+from sweepframe.functions.reshape import named
+from sweepframe.models.catalog import most_trained
+from sweepframe.models.dense import Layer
 from sweepframe.models.experiments import Experiment, run_experiments, standard_spec
 from sweepframe.models.per_source import train_per_source
+from sweepframe.models.scoring import network_outputs
+from sweepframe.operators.cleaning import name_delivery
 from sweepframe.operators.ordering import DEFAULT_SEED
 from sweepframe.problems import CLASSIFICATION, PROBLEMS, REGRESSION, Problem
+from sweepframe.sources.files import spread
 from sweepframe.sources.outputs import Output, standing_folder
 from sweepframe.sources.tables import read_table
-from sweepframe.workflows import SCORES, SIZES, record_table, run_sweep, write_analysis, write_comparisons
+from sweepframe.workflows import (
+    SCORES,
+    SIZES,
+    record_table,
+    run_sweep,
+    sweep_csv_files,
+    write_analysis,
+    write_comparisons,
+)
 
 # The nominal batch size of each problem's single experiment.
 _BATCH = {CLASSIFICATION: 64, REGRESSION: 16}
@@ -32,21 +52,21 @@ def _single_experiment(spark: SparkSession, data_dir: str, problem: Problem, inp
 
 
 def run_classification_experiment(
-    spark: SparkSession, data_dir: str, inputs: int = 4, seed: int = DEFAULT_SEED, max_steps: int | None = None
+    spark: SparkSession, data_dir: str, inputs: int = 4, seed: int = DEFAULT_SEED, max_steps: int | None = 14
 ) -> DataFrame:
     """Prepare the scans, train a shallow classifier with early stopping, and test its best weights."""
     return _single_experiment(spark, data_dir, CLASSIFICATION, inputs, seed=seed, max_steps=max_steps)
 
 
 def run_regression_experiment(
-    spark: SparkSession, data_dir: str, inputs: int = 8, seed: int = DEFAULT_SEED, max_steps: int | None = None
+    spark: SparkSession, data_dir: str, inputs: int = 8, seed: int = DEFAULT_SEED, max_steps: int | None = 14
 ) -> DataFrame:
     """Prepare the buildings, train a shallow regressor with early stopping, and test its best weights."""
     return _single_experiment(spark, data_dir, REGRESSION, inputs, seed=seed, max_steps=max_steps)
 
 
 def scaling_ablation(
-    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, max_steps: int | None = None
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, max_steps: int | None = 14
 ) -> DataFrame:
     """Measure what cleaning and scaling are worth, by running each problem's experiment raw, cleaned and scaled."""
     trials = {
@@ -60,10 +80,13 @@ def scaling_ablation(
     return record_table(spark, records, columns)
 
 
-def train_per_scanner(spark: SparkSession, data_dir: str, min_rows: int = 50, seed: int = DEFAULT_SEED) -> DataFrame:
+def train_per_scanner(
+    spark: SparkSession, data_dir: str, min_rows: int = 50, seed: int = DEFAULT_SEED, max_steps: int | None = 56
+) -> DataFrame:
     """Train and test a separate classifier for every scanner that has enough usable scans."""
     scans = read_table(spark, data_dir, CLASSIFICATION.table)
-    results = train_per_source(scans, "scanner_id", Experiment(CLASSIFICATION, batch=16), min_rows, seed)
+    experiment = Experiment(CLASSIFICATION, batch=16)
+    results = train_per_source(scans, "scanner_id", experiment, min_rows, seed, max_steps=max_steps)
     return results.withColumnRenamed("test_metric", "test_accuracy")
 
 
@@ -73,12 +96,13 @@ def experiment_sweep(
     output_dir: str | None = None,
     specs: Mapping[Problem, str] | None = None,
     seed: int = DEFAULT_SEED,
-    max_steps: int | None = None,
+    max_steps: int | None = 56,
 ) -> DataFrame:
     """Train and test the whole grid of one JSON spec per problem, 48 runs by default, and save the results.
 
     All specs are checked before any sample is read. Writes ``summary`` (CSV), ``results`` (a JSON
-    array of full run records) and the trained ``networks``, each replacing an earlier sweep's.
+    array of full run records), the trained ``networks`` and a report on each problem's ``data``, each
+    replacing an earlier sweep's.
     """
     specs = specs or {problem: standard_spec(problem) for problem in PROBLEMS}
     folder = output_dir or standing_folder(spark, "experiment_sweep", data_dir)
@@ -91,7 +115,7 @@ def sweep_and_rank(
     output_dir: str | None = None,
     specs: Mapping[Problem, str] | None = None,
     seed: int = DEFAULT_SEED,
-    max_steps: int | None = None,
+    max_steps: int | None = 56,
 ) -> DataFrame:
     """Run the sweep, analyse its saved results and compare matched runs, to find the best optimizer and depth.
 
@@ -105,3 +129,68 @@ def sweep_and_rank(
     ranking = write_analysis(saved, f"{folder}/analysis")
     write_comparisons(saved, f"{folder}/comparisons")
     return ranking.drop("file_id")
+
+
+def sweep_from_csv(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    spec: str | None = None,
+    seed: int = DEFAULT_SEED,
+    max_steps: int | None = 32,
+) -> DataFrame:
+    """Take the raw scan files and a spec to tested runs, each beside the counts of what became of the data.
+
+    The default spec sets one tanh layer against two, under momentum and AdaBelief. Besides a sweep's
+    outputs, this writes ``bad_lines`` and the exploratory tables of the train rows.
+    """
+    spec = spec or standard_spec(
+        CLASSIFICATION,
+        {"shallow": [Layer(16, "tanh")], "deep": [Layer(16, "tanh")] * 2},
+        optimizers=["momentum", "adabelief"],
+        learning_rates=[0.03],
+        batch_sizes=[32],
+        epochs=30,
+        early_stopping=False,
+    )
+    folder = output_dir or standing_folder(spark, "sweep_from_csv", data_dir)
+    files = spread(read_table(spark, data_dir, "scan_files"))
+    runs = sweep_csv_files(files, CLASSIFICATION, spec, folder, seed, max_steps)
+    counts = {"bad_lines": Output(spark, f"{folder}/bad_lines").latest().count()}
+    counts |= Output(spark, f"{folder}/data/classification/row_counts").latest().drop("rows_read").first().asDict()
+    scores = ("batch_rows", "epochs_ran", "best_val_loss", "test_loss", "test_metric AS test_accuracy")
+    return runs.selectExpr("architecture", "optimizer", *(f"{n}L AS {name}" for name, n in counts.items()), *scores)
+
+
+def train_and_predict_delivery(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    spec: str | None = None,
+    seed: int = DEFAULT_SEED,
+    max_steps: int | None = 63,
+) -> DataFrame:
+    """Train candidates on the buildings, and predict the delivered buildings' heating load with the best of them.
+
+    The default candidates are both standard architectures at both rates, under AdaBelief. The least
+    validation loss wins, then the earlier run. Writes the sweep under ``candidates``, the winner with
+    its scaler as ``chosen_network``, and its ``predictions`` beside the loads that are known.
+    """
+    spec = spec or standard_spec(REGRESSION, optimizers=["adabelief"], batch_sizes=[16])
+    folder = output_dir or standing_folder(spark, "train_and_predict_delivery", data_dir)
+    runs = experiment_sweep(spark, data_dir, f"{folder}/candidates", {REGRESSION: spec}, seed, max_steps)
+    best = runs.orderBy(F.asc_nulls_last("best_val_loss"), "run_no").first()
+    winner = Output(spark, f"{folder}/candidates/networks").latest().where(F.col("network_id") == best.run_no)
+    saved = most_trained(Output(spark, f"{folder}/chosen_network").publish(winner), REGRESSION)
+
+    halves = (read_table(spark, data_dir, half) for half in ("building_features", "building_targets"))
+    features, targets = name_delivery(*halves, REGRESSION)
+    predicted = features.select(
+        "row_id",
+        *named({"architecture": best.architecture, "learning_rate": best.learning_rate}),
+        F.lit(best.batch_rows).cast("bigint").alias("batch_rows"),
+        all_finite(REGRESSION.features).alias("scored"),
+        F.get(network_outputs([saved.network], REGRESSION.features), 0).alias("prediction"),
+    )
+    loads = targets.groupBy("row_id").agg(F.max(finite_or_null(REGRESSION.label)).alias(REGRESSION.label))
+    return Output(spark, f"{folder}/predictions").publish(predicted.join(loads, "row_id", "left"))

@@ -1,12 +1,13 @@
 """One pass of the saved networks over the sample tables: outputs, scores, gradients and single updates."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sweepframe.functions.activations import ACTIVATIONS
-from sweepframe.functions.losses import predicted_class
+from sweepframe.functions.losses import CLASS_THRESHOLD, predicted_class
 from sweepframe.functions.numeric import all_finite, finite_or_null
 from sweepframe.functions.reshape import one_row_each
 from sweepframe.models import scoring
@@ -38,9 +39,9 @@ def _predict(rows: DataFrame, problem: Problem, networks: DataFrame) -> DataFram
     return across_networks(networks, lambda wave: scoring.predict(rows, problem, wave))
 
 
-def _classified(predictions: DataFrame, *keys: str) -> DataFrame:
-    output = F.col("output")
-    return predictions.select(*keys, output.alias("probability"), predicted_class(output).alias("predicted_class"))
+def _classified(predictions: DataFrame, threshold: float, *keys: str) -> DataFrame:
+    predicted = predicted_class(F.col("output"), threshold)
+    return predictions.select(*keys, F.col("output").alias("probability"), predicted.alias("predicted_class"))
 
 
 def dense_project(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,11 +64,11 @@ def activation_gradients(spark: SparkSession, data_dir: str, column: str = "f1",
     return inputs.select("row_id", one_row_each(variants))
 
 
-def predict_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_classes(spark: SparkSession, data_dir: str, threshold: float = CLASS_THRESHOLD) -> DataFrame:
     """Score every scan with every trained classifier. A scan with a non-finite feature gets nulls."""
     scans = spread(read_table(spark, data_dir, CLASSIFICATION.table))
     trained = _networks(spark, data_dir, CLASSIFICATION).where("steps_done > 0")
-    return _classified(_predict(scans, CLASSIFICATION, trained), "network_id", "row_id")
+    return _classified(_predict(scans, CLASSIFICATION, trained), threshold, "network_id", "row_id")
 
 
 def predict_heating_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,9 +81,9 @@ def predict_heating_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def evaluate_networks(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_networks(spark: SparkSession, data_dir: str, threshold: float = CLASS_THRESHOLD) -> DataFrame:
     """Give every saved network's loss, and its accuracy or mean absolute error, over its problem's usable rows."""
-    scores = _over_both_tables(spark, data_dir, scoring.evaluate)
+    scores = _over_both_tables(spark, data_dir, partial(scoring.evaluate, threshold=threshold))
     names = _networks(spark, data_dir).select("network_id", "problem_name")
     return names.join(scores, "network_id", "left").fillna({"n": 0})
 
@@ -92,7 +93,7 @@ def unit_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return _over_both_tables(spark, data_dir, scoring.hidden_activity)
 
 
-def label_with_best_network(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_with_best_network(spark: SparkSession, data_dir: str, threshold: float = CLASS_THRESHOLD) -> DataFrame:
     """Choose the classifier with the least loss on the labelled scans, and classify the unlabelled ones with it."""
     scans = read_table(spark, data_dir, CLASSIFICATION.table)
     classifiers = _networks(spark, data_dir, CLASSIFICATION)
@@ -100,7 +101,7 @@ def label_with_best_network(spark: SparkSession, data_dir: str) -> DataFrame:
     best = [row.network_id for row in scores.orderBy("loss", "network_id").take(1)]
     unlabelled = scans.where(F.isnull(CLASSIFICATION.label) & all_finite(CLASSIFICATION.features))
     chosen = classifiers.where(F.col("network_id").isin(best))
-    return _classified(_predict(unlabelled, CLASSIFICATION, chosen), "row_id", "network_id")
+    return _classified(_predict(unlabelled, CLASSIFICATION, chosen), threshold, "row_id", "network_id")
 
 
 def _weights_and_gradients(spark: SparkSession, data_dir: str) -> DataFrame:

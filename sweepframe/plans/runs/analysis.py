@@ -1,15 +1,19 @@
 """Learning from finished runs: convergence, early stopping, leaderboards and matched comparisons."""
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sweepframe.functions.histories import Tolerance
 from sweepframe.functions.levels import GRID_POINT, STANDARD_LEVELS, depth_label
-from sweepframe.operators import comparisons, leaderboards, run_facts
-from sweepframe.runtime import materialize
+from sweepframe.operators import comparisons, grids, leaderboards, run_facts
+from sweepframe.operators.joins import attach
+from sweepframe.runtime import materialize, materialize_table
 from sweepframe.sources.files import spread
-from sweepframe.sources.outputs import Output, standing_folder
+from sweepframe.sources.outputs import Output, standing_folder, write_tables
+from sweepframe.sources.specs import valid_specs
 from sweepframe.sources.tables import read_table
 
 
@@ -17,19 +21,20 @@ def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "run_records")
 
 
-def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_facts.with_run_facts(_runs(spark, data_dir))
+def _facts(spark: SparkSession, data_dir: str, tolerance: Tolerance = Tolerance()) -> DataFrame:
+    return run_facts.with_run_facts(_runs(spark, data_dir), *tolerance)
 
 
-def _ranking_facts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+def _ranking_facts(spark: SparkSession, data_dir: str, *columns: str, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """The few columns that a ranking reads several times, checkpointed so that histories are read once."""
-    return materialize(_facts(spark, data_dir).select("run_id", "sweep_id", "problem_name", "best_val_loss", *columns))
+    facts = _facts(spark, data_dir, tolerance)
+    return materialize(facts.select("run_id", "sweep_id", "problem_name", "best_val_loss", *columns))
 
 
-def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_metrics(spark: SparkSession, data_dir: str, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """Derive each run's final losses, best validation epoch and convergence epoch from its histories."""
     facts = ("epochs_ran", "final_train_loss", "final_val_loss", "best_val_loss", "best_epoch", "band")
-    return _facts(spark, data_dir).select("run_id", *facts, "convergence_epoch")
+    return _facts(spark, data_dir, tolerance).select("run_id", *facts, "convergence_epoch")
 
 
 def loss_curves(spark: SparkSession, data_dir: str, problem_name: str | None = "classification") -> DataFrame:
@@ -69,29 +74,29 @@ def run_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_facts.failure_rates(_runs(spark, data_dir), ["problem_name", "optimizer", "learning_rate"])
 
 
-def task_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def task_summary(spark: SparkSession, data_dir: str, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """Summarise every sweep and problem by its standard optimizers and architectures, in display order."""
-    listed = leaderboards.by_factor(_facts(spark, data_dir)).where("position IS NOT NULL")
+    listed = leaderboards.by_factor(_facts(spark, data_dir, tolerance)).where("position IS NOT NULL")
     keys = ["sweep_id", "problem_name", "factor", "group_name", "position"]
     return leaderboards.summarize(listed, keys, "best_val_loss").withColumnRenamed("avg_loss", "avg_best_val_loss")
 
 
-def combined_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def combined_summary(spark: SparkSession, data_dir: str, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """Build one leaderboard of optimizers and architectures over all sweeps and both problems."""
-    facts = _ranking_facts(spark, data_dir, "convergence_epoch", *leaderboards.RANKED_FACTORS)
+    facts = _ranking_facts(spark, data_dir, "convergence_epoch", *leaderboards.RANKED_FACTORS, tolerance=tolerance)
     levels = leaderboards.by_factor(leaderboards.with_normalized_loss(facts, ["sweep_id"]))
     summary = leaderboards.summarize(levels, ["factor", "group_name"], "normalized_loss")
     return summary.withColumnRenamed("avg_loss", "avg_normalized_best_val_loss")
 
 
-def _sweep_winners(spark: SparkSession, data_dir: str, factor: str) -> DataFrame:
-    facts = _ranking_facts(spark, data_dir, "convergence_epoch", factor)
+def _sweep_winners(spark: SparkSession, data_dir: str, factor: str, tolerance: Tolerance) -> DataFrame:
+    facts = _ranking_facts(spark, data_dir, "convergence_epoch", factor, tolerance=tolerance)
     return leaderboards.winning_levels(facts, ["sweep_id"], factor, "run_id")
 
 
-def best_optimizer(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_optimizer(spark: SparkSession, data_dir: str, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """Name, for every sweep, the optimizer that converges fastest and the one with the best normalised loss."""
-    return _sweep_winners(spark, data_dir, "optimizer").selectExpr(
+    return _sweep_winners(spark, data_dir, "optimizer", tolerance).selectExpr(
         "sweep_id",
         "fastest.name AS fastest_optimizer",
         "fastest.average AS fastest_avg_epoch",
@@ -100,10 +105,10 @@ def best_optimizer(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def depth_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+def depth_effect(spark: SparkSession, data_dir: str, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """Say, for every sweep, which architecture converges faster, which reaches the better loss, and if they agree."""
     faster, better = depth_label(F.col("fastest.name")), depth_label(F.col("best.name"))
-    return _sweep_winners(spark, data_dir, "architecture").select(
+    return _sweep_winners(spark, data_dir, "architecture", tolerance).select(
         "sweep_id",
         faster.alias("faster_architecture"),
         better.alias("better_architecture"),
@@ -125,9 +130,11 @@ def top_runs(spark: SparkSession, data_dir: str, places: int = 3) -> DataFrame:
     )
 
 
-def _lineups(spark: SparkSession, data_dir: str, factor: str, output_dir: str | None) -> DataFrame:
+def _lineups(
+    spark: SparkSession, data_dir: str, factor: str, output_dir: str | None, tolerance: Tolerance
+) -> DataFrame:
     """Line up a factor's standard levels, and write the settings with a wrong number of runs to ``mismatches``."""
-    lineups = materialize(comparisons.line_up(_facts(spark, data_dir), factor, STANDARD_LEVELS[factor]))
+    lineups = materialize(comparisons.line_up(_facts(spark, data_dir, tolerance), factor, STANDARD_LEVELS[factor]))
     folder = output_dir or standing_folder(spark, f"matched_{factor}", data_dir)
     Output(spark, f"{folder}/mismatches").write(comparisons.mismatches(lineups))
     return lineups
@@ -138,24 +145,71 @@ def _duels(lineups: DataFrame, first: str, second: str) -> DataFrame:
     return comparisons.verdicts(lineups.withColumns(run_ids), first, second).drop("runs")
 
 
-def matched_optimizers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def matched_optimizers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tolerance: Tolerance = Tolerance()
+) -> DataFrame:
     """Line up the three optimizers wherever nothing else differs. Incomplete settings go to ``mismatches``."""
     measures = ("epochs_ran", "final_train_loss", "final_val_loss", "convergence_epoch")
     optimizer = F.element_at(F.lit(list(STANDARD_LEVELS["optimizer"])), F.col("position"))
-    runs = comparisons.members(_lineups(spark, data_dir, "optimizer", output_dir)).withColumn("optimizer", optimizer)
+    lineups = _lineups(spark, data_dir, "optimizer", output_dir, tolerance)
+    runs = comparisons.members(lineups).withColumn("optimizer", optimizer)
     return runs.select("run_id", "sweep_id", *GRID_POINT, "position", *measures)
 
 
-def matched_depths(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def matched_depths(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tolerance: Tolerance = Tolerance()
+) -> DataFrame:
     """Compare A1 with A2 wherever nothing else differs. Incomplete settings go to ``mismatches``."""
-    return _duels(_lineups(spark, data_dir, "architecture", output_dir), "A1", "A2")
+    return _duels(_lineups(spark, data_dir, "architecture", output_dir, tolerance), "A1", "A2")
 
 
-def matched_learning_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def matched_learning_rates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tolerance: Tolerance = Tolerance()
+) -> DataFrame:
     """Compare rate 0.1 with 0.001 wherever nothing else differs. Incomplete settings go to ``mismatches``."""
-    return _duels(_lineups(spark, data_dir, "learning_rate", output_dir), "high", "low")
+    return _duels(_lineups(spark, data_dir, "learning_rate", output_dir, tolerance), "high", "low")
 
 
-def factor_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def factor_win_rates(spark: SparkSession, data_dir: str, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """Count how often one optimizer, depth, rate or batch size beats another when nothing else differs."""
-    return comparisons.win_rates(_facts(spark, data_dir))
+    return comparisons.win_rates(_facts(spark, data_dir, tolerance))
+
+
+def spec_comparisons(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    factors: Sequence[str] = ("optimizer", "architecture", "learning_rate"),
+    tolerance: Tolerance = Tolerance(),
+) -> DataFrame:
+    """Compare the levels that each valid spec lists, in each of its own settings, among the runs of its sweep.
+
+    Also writes the ``verdicts`` with their settings and figures, the compared runs' ``loss_curves``,
+    and the ``mismatches`` that lack a run or have one twice.
+    """
+    folder = output_dir or standing_folder(spark, "spec_comparisons", data_dir)
+    requests = grids.requested_levels(valid_specs(spread(read_table(spark, data_dir, "spec_files"))), factors)
+    lineups = materialize_table(comparisons.line_up_requests(_facts(spark, data_dir, tolerance), requests, ["spec_id"]))
+    compared = comparisons.members(lineups)
+    by_factor = (F.when(F.col("factor") == name, F.col("runs")[name].cast("array<string>")) for name in factors)
+    levels = F.coalesce(*by_factor)
+    histories = attach(_runs(spark, data_dir), compared.select("run_id").distinct(), ["run_id"])
+    tables = {
+        "verdicts": comparisons.full_verdicts(lineups.withColumn("levels", levels)),
+        "loss_curves": run_facts.curves(histories, ["run_id"]),
+        "mismatches": comparisons.mismatches(lineups),
+    }
+    write_tables(spark, folder, tables)
+    figures = ("epochs_ran", *comparisons.CRITERIA, "is_fastest", "lowest_train", "lowest_val")
+    return compared.select("spec_id", "factor", "run_id", "position", "sweep_id", *GRID_POINT, *figures)
+
+
+def convergence_sensitivity(
+    spark: SparkSession,
+    data_dir: str,
+    relative_tolerances: Sequence[float] = (0.001, 0.01, 0.05),
+    absolute_floors: Sequence[float] = (0.0001, 0.01),
+) -> DataFrame:
+    """Show whether each sweep's fastest optimizer and architecture stay the same under other convergence tolerances."""
+    tolerances = [Tolerance(*pair) for pair in product(relative_tolerances, absolute_floors)]
+    return leaderboards.fastest_by_tolerance(spread(_runs(spark, data_dir)), tolerances)

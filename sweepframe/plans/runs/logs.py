@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sweepframe.operators import epoch_logs, predictions
+from sweepframe.functions.losses import CLASS_THRESHOLD
+from sweepframe.operators import epoch_logs, predictions, thresholds
 from sweepframe.operators.run_facts import of_problem
 from sweepframe.sources.tables import read_table
 
@@ -17,15 +18,23 @@ def log_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
     return epoch_logs.progress(read_table(spark, data_dir, "epoch_logs"), read_table(spark, data_dir, "run_starts"))
 
 
-def _metrics(spark: SparkSession, data_dir: str, problem_name: str) -> DataFrame:
+def _metrics(spark: SparkSession, data_dir: str, problem_name: str, threshold: float = CLASS_THRESHOLD) -> DataFrame:
     logged = predictions.without_resends(read_table(spark, data_dir, "prediction_logs"))
     runs = of_problem(read_table(spark, data_dir, "run_records"), problem_name)
-    return predictions.own_scores(predictions.score_groups(logged, ["run_id", "split"]), runs)
+    return predictions.own_scores(predictions.score_groups(logged, ["run_id", "split"], threshold), runs)
 
 
-def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def classification_metrics(spark: SparkSession, data_dir: str, threshold: float = CLASS_THRESHOLD) -> DataFrame:
     """Compute cross-entropy and accuracy per split from the logged outputs of every classification run."""
-    return _metrics(spark, data_dir, "classification").withColumnsRenamed({"loss": "bce", "metric": "accuracy"})
+    metrics = _metrics(spark, data_dir, "classification", threshold)
+    return metrics.withColumnsRenamed({"loss": "bce", "metric": "accuracy"})
+
+
+def tune_class_threshold(spark: SparkSession, data_dir: str, default: float = CLASS_THRESHOLD) -> DataFrame:
+    """Choose each classification run's threshold on its validation outputs, and show on test what that gains."""
+    logged = predictions.without_resends(read_table(spark, data_dir, "prediction_logs"))
+    runs = of_problem(read_table(spark, data_dir, "run_records"), "classification")
+    return thresholds.tune_thresholds(logged, default).join(runs, "run_id", "left_semi")
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,19 @@
 """Reading, exporting and merging run records, and the reports on saved result files."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sweepframe.functions import histories
+from sweepframe.functions.histories import Tolerance
 from sweepframe.functions.levels import GRID_POINT
-from sweepframe.functions.reshape import named
-from sweepframe.operators import comparisons, leaderboards, merges
+from sweepframe.operators import comparisons, leaderboards
+from sweepframe.operators.joins import fits_broadcast
 from sweepframe.operators.run_facts import TRAIN, VAL, condense_records, with_run_facts, with_stopping_facts
 from sweepframe.runtime import materialize
 from sweepframe.sources import results
+from sweepframe.sources.buckets import DEFAULT_BUCKETS
 from sweepframe.sources.files import spread
 from sweepframe.sources.outputs import Output, fresh_folder, standing_folder
 from sweepframe.sources.tables import read_table
@@ -20,18 +24,13 @@ def _result_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "result_files"))
 
 
-def _intact_records(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    """Parse the result files once, quarantine the damaged ones, and give the full records of the rest."""
-    parsed = materialize(results.parse_result_files(_result_files(spark, data_dir), results.STORED_FIELDS))
-    Output(spark, f"{folder}/damaged_files").write(results.damaged_files(parsed))
-    return results.file_records(parsed)
-
-
 def read_result_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the raw result files into one typed row per run. Files that are not intact go to ``damaged_files``."""
-    records = _intact_records(spark, data_dir, output_dir or standing_folder(spark, "read_result_files", data_dir))
+    folder = output_dir or standing_folder(spark, "read_result_files", data_dir)
+    parsed = materialize(results.parse_result_files(_result_files(spark, data_dir), results.STORED_FIELDS))
+    Output(spark, f"{folder}/damaged_files").write(results.damaged_files(parsed))
     non_finite = histories.non_finite_epochs(VAL).alias("non_finite_epochs")
-    return with_run_facts(records).select(
+    return with_run_facts(results.file_records(parsed)).select(
         "file_id", "record_no", "sweep_id", *GRID_POINT, "epochs_ran", "final_val_loss", non_finite, "test_metric"
     )
 
@@ -54,48 +53,62 @@ def export_run_records(spark: SparkSession, data_dir: str, output_dir: str | Non
     return Output(spark, f"{folder}/records", "json").publish(runs.select("run_id", "sweep_id", *results.RECORD_FIELDS))
 
 
-def upsert_run_results(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_run_results(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """Merge the result files into ``latest_results``, which holds the newest record of each sweep's grid points.
 
-    The first run builds that table from the run records. A merge publishes a whole new version,
-    so one that is stopped leaves the table as it was and can simply be run again.
+    The first run builds that table from the run records, in so many ``buckets``. Files that are listed
+    in ``merged_files`` are not parsed again, and only the records of the others are written. A merge
+    that is stopped leaves the table as it was and can simply be run again.
     """
     folder = output_dir or fresh_folder(spark, "upsert_run_results")
-    point = ["sweep_id", *GRID_POINT]
-    # On equal times a file beats a run record, then the higher id wins, then the later record in the file.
-    recency = ["recorded_at", F.col("source") == "result_files", "source_id", "record_no"]
+    table = results.latest_results(spark, f"{folder}/latest_results", buckets)
 
     def candidates(rows: DataFrame, source: str, source_id: str, time: str) -> DataFrame:
-        origin = {"source": source, "source_id": F.col(source_id), "recorded_at": F.col(time)}
-        return rows.select("sweep_id", *results.STORED_FIELDS, *named(origin), "record_no")
+        origin = {"source": F.lit(source), "source_id": F.col(source_id), "recorded_at": F.col(time)}
+        return rows.withColumns(origin).select(*table.schema.names)
 
-    table = Output(spark, f"{folder}/latest_results")
     runs = read_table(spark, data_dir, "run_records").withColumn("record_no", F.lit(0))
-    recorded = candidates(runs, "run_records", "run_id", "finished_at")
-    table.write(merges.latest_per_key(recorded, point, recency), version=0)
-
-    filed = candidates(_intact_records(spark, data_dir, folder), "result_files", "file_id", "written_at")
-    merged = table.publish(merges.upsert(table.latest(recorded.schema), filed, point, recency))
-    return merged.select(*point, "source", "source_id", F.size(TRAIN).alias("epochs_ran"), "test_metric")
-
-
-def analysis_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    table.merge(candidates(runs, "run_records", "run_id", "finished_at"), version=0)
+
+    files, identity = read_table(spark, data_dir, "result_files"), ["file_id", "sweep_id", "written_at"]
+    ledger = Output(spark, f"{folder}/merged_files")
+    if ledger.versions():
+        seen = ledger.accumulated().select(*identity)
+        files = files.join(seen.hint("broadcast" if fits_broadcast(seen) else "merge"), identity, "left_anti")
+    parsed = materialize(results.parse_result_files(spread(files), results.STORED_FIELDS))
+    table.merge(candidates(results.file_records(parsed), "result_files", "file_id", "written_at"))
+    ledger.write(outcomes := parsed.drop("records"))
+    Output(spark, f"{folder}/damaged_files").write(results.damaged_files(ledger.accumulated(outcomes.schema)))
+    return table.current().select(*table.keys, "source", "source_id", F.size(TRAIN).alias("epochs_ran"), "test_metric")
+
+
+def analysis_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tolerance: Tolerance = Tolerance()
+) -> DataFrame:
     """Summarise each result file by optimizer and by architecture, flagging the fastest and the best.
 
     Each problem is ranked by its own loss, and both together by normalised loss. The report
     replaces any earlier one, and also lists each file's answers and the damaged files.
     """
     folder = output_dir or standing_folder(spark, "analysis_report", data_dir)
-    return write_analysis(_result_files(spark, data_dir), folder)
+    return write_analysis(_result_files(spark, data_dir), folder, tolerance)
 
 
-def comparison_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Make five matched comparisons in each result file: three of optimizers, one of depth, one of learning rate.
+def comparison_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    wanted: Sequence[comparisons.Comparison] = comparisons.STANDARD_COMPARISONS,
+    tolerance: Tolerance = Tolerance(),
+) -> DataFrame:
+    """Make matched comparisons in each result file: by default three of optimizers, one of depth and one of rate.
 
     The report also holds the compared runs' loss curves, the verdicts and whatever could not be compared.
     """
     folder = output_dir or standing_folder(spark, "comparison_report", data_dir)
-    return write_comparisons(_result_files(spark, data_dir), folder)
+    return write_comparisons(_result_files(spark, data_dir), folder, wanted, tolerance)
 
 
 def _file_summaries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Plain files on any file system that the Spark session can reach."""
 
 from collections.abc import Sequence
+from contextlib import closing
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,13 @@ def find_files(spark: SparkSession, pattern: str) -> list[FileInfo]:
     return sorted(FileInfo(m.getPath().toString(), m.getLen(), m.getModificationTime()) for m in matches)
 
 
+def write_small_file(spark: SparkSession, location: str, text: str) -> None:
+    """Put a short text in a file, in place of what it held."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    with closing(path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path)) as stream:
+        stream.write(text.encode())
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Share a small scan among the cores, ahead of work that is heavy per row.
 

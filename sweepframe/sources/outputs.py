@@ -3,13 +3,13 @@
 An output is a folder of numbered versions, and a version counts only once Spark has marked it
 with ``_SUCCESS``. So a new version replaces the last one at a stroke, a write that was stopped
 halfway is ignored and done again, and nothing ever has to be deleted. An output expects one
-writer at a time.
+writer at a time. For other tools, its file ``_LATEST`` holds the folder name of the current version.
 """
 
 import hashlib
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from sweepframe.runtime import shared_folder, together
-from sweepframe.sources.files import find_files
+from sweepframe.sources.files import find_files, write_small_file
 
 _FORMAT_OPTIONS = {
     "parquet": {},
@@ -53,12 +53,15 @@ class Output:
         complete = self.versions()
         if version is None:
             version = max(complete, default=-1) + 1
-        if version in complete:
+        pointer = f"{self.path}/_LATEST"
+        if version in complete and find_files(self.spark, pointer):
             return complete[version]
-        folder = f"{self.path}/v{version:010d}-{uuid.uuid4().hex[:8]}"
-        writer = rows.write.format(self.format).options(**_FORMAT_OPTIONS[self.format])
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(folder)
-        return folder
+        if version not in complete:
+            complete[version] = f"{self.path}/v{version:010d}-{uuid.uuid4().hex[:8]}"
+            writer = rows.write.format(self.format).options(**_FORMAT_OPTIONS[self.format])
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(complete[version])
+        write_small_file(self.spark, pointer, complete[max(complete)].rpartition("/")[2])
+        return complete[version]
 
     def publish(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Write as :meth:`write` does, and read that version back with the schema of ``rows``."""
@@ -84,6 +87,15 @@ def write_tables(spark: SparkSession, folder: str, tables: Mapping[str, DataFram
     together(spark, [partial(Output(spark, f"{folder}/{name}").write, rows) for name, rows in tables.items()])
 
 
+def publish_tables(spark: SparkSession, folder: str, tables: Mapping[str, Callable[[], DataFrame]]) -> dict:
+    """Build and publish tables side by side, where each takes a few short passes that would leave cores idle."""
+
+    def publish(name: str) -> DataFrame:
+        return Output(spark, f"{folder}/{name}").publish(tables[name]())
+
+    return dict(zip(tables, together(spark, [partial(publish, name) for name in tables]), strict=True))
+
+
 def standing_folder(spark: SparkSession, job: str, identity: object) -> str:
     """A job's default output folder, which is the same whenever ``identity`` is."""
     digest = hashlib.sha256(repr(identity).encode()).hexdigest()[:16]

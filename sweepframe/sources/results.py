@@ -1,10 +1,12 @@
 """Run records, and the result files that hold a JSON array of them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sweepframe.functions.levels import GRID_POINT
 from sweepframe.functions.reshape import evaluated_once
+from sweepframe.sources.buckets import DEFAULT_BUCKETS, BucketedTable
 from sweepframe.sources.json_text import with_typed
 
 # The fields of a complete run record.
@@ -80,3 +82,15 @@ def file_records(parsed: DataFrame) -> DataFrame:
 def damaged_files(parsed: DataFrame) -> DataFrame:
     """The files that are not intact, each with its ``fault`` and without the empty columns for its content."""
     return parsed.where("fault IS NOT NULL").drop(*(name for name, kind in parsed.dtypes if kind.startswith("array")))
+
+
+def latest_results(spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> BucketedTable:
+    """The stored table of the newest record at each grid point of each sweep, and where that came from.
+
+    On equal times a file beats a run record, then the higher id wins, then the later record in the file.
+    """
+    origin = "source string, source_id bigint, recorded_at timestamp_ntz, record_no int"
+    schema = StructType.fromDDL(f"sweep_id bigint, {record_schema(STORED_FIELDS)}, {origin}")
+    point = ["sweep_id", *GRID_POINT]
+    recency = ["recorded_at", F.col("source") == "result_files", "source_id", "record_no"]
+    return BucketedTable(spark, path, schema, point, recency, point, buckets)

@@ -15,7 +15,7 @@ _EVERY_LAYER = "forall(flatten(architectures.layers), layer -> {})"
 
 # What a valid spec satisfies, and the reason reported for the first check that it does not pass.
 _CHECKS = (
-    ("is_object", "the body is not a strict JSON object"),
+    ("is_object", "the body is not a strict JSON object, or has a repeated key or an overlong text"),
     (f"task_type IN {tuple(LOSS_NAMES)}", "task_type: expected classification or regression"),
     ("input_dimension >= 1", "input_dimension: expected an integer from 1"),
     (f"concat(task_type, ':', loss) IN {_TASK_LOSSES}", "loss: not a loss of this task_type"),
@@ -84,7 +84,8 @@ def parse_specs(files: DataFrame) -> DataFrame:
     """Replace each ``body`` by its typed settings and a ``reason``, which is null for a valid spec.
 
     JSON types count: ``"4"``, ``4.0`` and ``true`` are not integers. A setting or list entry of
-    the wrong type becomes null, so no spec can fail the job.
+    the wrong type becomes null, so no spec can fail the job. An integer must fit 64 bits. Nowhere in a
+    body, not even under an extra key, may an object repeat a key or a text exceed 20 million characters.
     """
     settings = {
         "is_object": F.col("spec").try_cast("map<string, variant>").isNotNull(),

@@ -6,8 +6,10 @@ from pyspark.sql.types import StructType
 
 from sweepframe.operators import epoch_logs, leaderboards, predictions
 from sweepframe.operators.joins import attach
+from sweepframe.operators.merges import latest_per_key
 from sweepframe.operators.run_facts import condense_records
 from sweepframe.runtime import materialize, small_table
+from sweepframe.sources.buckets import DEFAULT_BUCKETS, BucketedTable
 from sweepframe.sources.outputs import Output, fresh_folder
 from sweepframe.sources.results import damaged_files, file_records, parse_result_files
 from sweepframe.sources.tables import read_table, stream_table
@@ -20,7 +22,8 @@ _TOTALS_SCHEMA = "optimizer string, num_runs bigint, epoch_sum bigint, loss_sum
 def stream_daily_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep every run's loss and metric per day current in ``daily_metrics``.
 
-    A re-sent prediction counts once, and a late one revises the day on which it was scored.
+    A re-sent prediction counts once, and a late one revises the day on which it was scored. The days
+    of a run that has no record yet wait in ``days_of_unknown_runs``, scored under both tasks.
     """
     folder = output_dir or fresh_folder(spark, "stream_daily_metrics")
     keys = ["run_id", "scored_day"]
@@ -28,33 +31,50 @@ def stream_daily_metrics(spark: SparkSession, data_dir: str, output_dir: str | N
         "prediction_id", "run_id", F.col("scored_at").cast("date").alias("scored_day"), "y_true", "y_pred"
     )
     days = predictions.score_groups(first_arrivals(logs, ["prediction_id"]), keys)
-    table = CurrentRows(Output(spark, f"{folder}/daily_metrics"), keys, days.schema)
-    catch_up(spark, days.writeStream.outputMode("update").foreachBatch(table.update), folder)
-    # Days are stored under both tasks, so a run whose record arrives after its predictions loses none of them.
-    scores = predictions.own_scores(table.current(), read_table(spark, data_dir, "run_records"))
-    return scores.where("n > 0").drop("skipped")
+    runs = read_table(spark, data_dir, "run_records")
 
+    def metrics_of(scores: DataFrame) -> DataFrame:
+        return predictions.own_scores(scores, runs).where("n > 0").drop("skipped")
 
-def stream_early_stop(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    metrics = CurrentRows(Output(spark, f"{folder}/daily_metrics"), keys, metrics_of(days).schema)
+    waiting = Output(spark, f"{folder}/days_of_unknown_runs")
+
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        changed = changed.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        if (earlier := waiting.latest(changed.schema, before=batch_id)) is not None:
+            changed = latest_per_key(changed.unionByName(earlier), keys, ["batch_id"])
+        changed = materialize(changed)
+        metrics.update(metrics_of(changed.drop("batch_id")), batch_id)
+        waiting.write(changed.join(runs, "run_id", "left_anti"), batch_id)
+
+    catch_up(spark, days.writeStream.outputMode("update").foreachBatch(publish), folder)
+    # A run's record may have come since the last batch.
+    late = waiting.latest(days.schema)
+    return metrics.current() if late is None else metrics.current().unionByName(metrics_of(late))
+
+
+def stream_early_stop(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """Keep in ``verdicts`` which live runs should stop, and which checkpoint each should keep.
 
-    The stream maintains the current line of each run and epoch in ``lines``. Runs with a changed
-    line are judged again, so a late or re-logged epoch revises an earlier verdict.
+    The stream keeps the current line of each run and epoch in ``lines``, in so many ``buckets`` of runs.
+    Runs with a new line are judged again from their own buckets alone, so a late or re-logged epoch
+    revises an earlier verdict.
     """
     folder = output_dir or fresh_folder(spark, "stream_early_stop")
     starts = read_table(spark, data_dir, "run_starts")
-    changes = epoch_logs.current_lines(stream_table(spark, data_dir, "epoch_logs"), ["val_loss"]).drop("relogged")
-    lines = CurrentRows(Output(spark, f"{folder}/lines"), ["run_id", "epoch"], changes.schema)
+    logs = stream_table(spark, data_dir, "epoch_logs").select("run_id", "epoch", "log_id", "val_loss")
+    lines = BucketedTable(spark, f"{folder}/lines", logs.schema, ["run_id", "epoch"], ["log_id"], ["run_id"], buckets)
     verdicts = CurrentRows(Output(spark, f"{folder}/verdicts"), ["run_id"], StructType.fromDDL(_VERDICT_SCHEMA))
 
-    def revise_verdicts(changed: DataFrame, batch_id: int) -> None:
-        lines.update(changed, batch_id)
-        history = lines.history()
-        touched = history.where(F.col("batch_id") == batch_id).select("run_id").distinct()
-        current = epoch_logs.current_lines(attach(history, touched, ["run_id"]), ["val_loss"])
-        verdicts.update(epoch_logs.stopping_verdicts(current, starts), batch_id)
+    def revise_verdicts(arrived: DataFrame, batch_id: int) -> None:
+        changed = materialize(epoch_logs.current_lines(arrived, ["val_loss"]).drop("relogged"))
+        nearby = lines.stored(lines.merge(changed, batch_id))
+        own = attach(nearby, changed.select("run_id").distinct(), ["run_id"])
+        verdicts.update(epoch_logs.stopping_verdicts(epoch_logs.current_lines(own, ["val_loss"]), starts), batch_id)
 
-    catch_up(spark, changes.writeStream.outputMode("update").foreachBatch(revise_verdicts), folder)
+    catch_up(spark, logs.writeStream.foreachBatch(revise_verdicts), folder)
     return verdicts.current()
 
 

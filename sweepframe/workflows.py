@@ -8,16 +8,21 @@ import json
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sweepframe.functions.histories import Tolerance
 from sweepframe.functions.levels import GRID_POINT
 from sweepframe.models.catalog import network_table
-from sweepframe.models.experiments import experiments_from_specs, run_experiments
+from sweepframe.models.experiments import Experiment, experiments_from_specs, run_experiments
 from sweepframe.models.training import finite_or_none
-from sweepframe.operators import comparisons, leaderboards, run_facts
+from sweepframe.operators import comparisons, leaderboards, profiles, run_facts
+from sweepframe.operators.exploration import exploratory_tables
 from sweepframe.operators.ordering import DEFAULT_SEED
+from sweepframe.operators.preparation import Prepared
 from sweepframe.problems import Problem
 from sweepframe.runtime import materialize, small_table
-from sweepframe.sources.outputs import Output, write_tables
+from sweepframe.sources.csv_text import parse_sample_lines
+from sweepframe.sources.outputs import Output, publish_tables, write_tables
 from sweepframe.sources.results import RECORD_FIELDS, SUMMARY_FIELDS, damaged_files, file_records, parse_result_files
 
 SIZES = ("train_rows", "test_rows", "batch_rows")
@@ -36,37 +41,81 @@ def record_table(spark: SparkSession, records: Iterable[dict], columns: Sequence
     return small_table(spark, rows, ", ".join(f"{name} {_COLUMN_TYPES[name]}" for name in columns))
 
 
+def write_data_report(data: Prepared, folder: str, explore: bool = False) -> None:
+    """Write what became of a dataset's rows as ``row_counts``, with its ``missing_values`` and ``statistics``.
+
+    ``explore`` adds the exploratory tables of its train rows.
+    """
+    tables = {
+        "row_counts": data.row_counts,
+        "missing_values": lambda: profiles.missing_values(data.cleaned, data.problem.values),
+        "statistics": lambda: profiles.describe(data.cleaned, data.problem.values),
+    }
+    publish_tables(data.rows.sparkSession, folder, tables | (exploratory_tables(data) if explore else {}))
+
+
 def run_sweep(
     tables: Mapping[Problem, DataFrame],
     specs: Mapping[Problem, str],
     folder: str,
     seed: int = DEFAULT_SEED,
     max_steps: int | None = None,
+    explore: bool = False,
 ) -> DataFrame:
     """Check the specs, train and test their whole grid, and return one row per run.
 
-    Writes ``summary`` (CSV), ``results`` (a result file) and the trained ``networks``, whose ids
-    are the run numbers.
+    Writes ``summary`` (CSV), ``results`` (a result file), the trained ``networks``, whose ids are
+    the run numbers, and a :func:`write_data_report` under ``data/<problem>``. Batches have the
+    specs' sizes unless ``max_steps`` limits the updates in an epoch.
     """
     spark = next(iter(tables.values())).sparkSession
-    outcomes = run_experiments(tables, experiments_from_specs(spark, specs), seed, max_steps)
+    return _sweep(tables, experiments_from_specs(spark, specs), folder, seed, max_steps, explore)
+
+
+def sweep_csv_files(
+    files: DataFrame, problem: Problem, spec: str, folder: str, seed: int = DEFAULT_SEED, max_steps: int | None = None
+) -> DataFrame:
+    """Like :func:`run_sweep` with exploration, from raw CSV files with a ``file_id`` and a ``body``.
+
+    Lines that are not samples go to ``bad_lines`` and do not stop the job.
+    """
+    experiments = experiments_from_specs(files.sparkSession, {problem: spec})
+    lines = materialize(parse_sample_lines(files, problem))
+    bad_lines = lines.where("status = 'bad'").drop("status", *problem.values)
+    write_tables(files.sparkSession, folder, {"bad_lines": bad_lines})
+    samples = lines.where("status = 'good'").withColumn(problem.key, F.xxhash64("file_id", "line_no"))
+    return _sweep({problem: samples}, experiments, folder, seed, max_steps, explore=True)
+
+
+def _sweep(
+    tables: Mapping[Problem, DataFrame],
+    experiments: Sequence[Experiment],
+    folder: str,
+    seed: int,
+    max_steps: int | None,
+    explore: bool,
+) -> DataFrame:
+    spark = next(iter(tables.values())).sparkSession
+    outcomes = run_experiments(tables, experiments, seed, max_steps)
     records = [{"run_no": number, **outcome.record()} for number, outcome in enumerate(outcomes, 1)]
     networks = [outcome.saved_network(number) for number, outcome in enumerate(outcomes, 1)]
 
     Output(spark, f"{folder}/summary", "csv").write(record_table(spark, records, SUMMARY_FIELDS).coalesce(1))
     Output(spark, f"{folder}/results", "text").write(small_table(spark, [(json.dumps(records),)], "body string"))
     Output(spark, f"{folder}/networks").write(network_table(spark, networks))
+    for name, data in {outcome.data.problem.name: outcome.data for outcome in outcomes}.items():
+        write_data_report(data, f"{folder}/data/{name}", explore)
     return record_table(spark, records, ("run_no", *GRID_POINT, "train_rows", "batch_rows", "epochs_ran", *SCORES))
 
 
-def write_analysis(files: DataFrame, folder: str) -> DataFrame:
+def write_analysis(files: DataFrame, folder: str, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """Rank the optimizers and architectures of each file, and return those summaries.
 
     Writes ``summaries`` (per problem and combined), each file's ``answers``, the two together as
     readable ``pages``, and ``damaged_files``.
     """
     spark = files.sparkSession
-    parsed = materialize(run_facts.condense_records(parse_result_files(files)))
+    parsed = materialize(run_facts.condense_records(parse_result_files(files), tolerance))
     summaries = Output(spark, f"{folder}/summaries").publish(leaderboards.summarize_files(file_records(parsed)))
     tables = {
         "answers": leaderboards.file_answers(summaries),
@@ -77,14 +126,19 @@ def write_analysis(files: DataFrame, folder: str) -> DataFrame:
     return summaries
 
 
-def write_comparisons(files: DataFrame, folder: str) -> DataFrame:
-    """Make the standard matched comparisons in each file, and return the compared runs.
+def write_comparisons(
+    files: DataFrame,
+    folder: str,
+    wanted: Sequence[comparisons.Comparison] = comparisons.STANDARD_COMPARISONS,
+    tolerance: Tolerance = Tolerance(),
+) -> DataFrame:
+    """Make the ``wanted`` matched comparisons in each file, and return the compared runs.
 
-    Writes ``compared_runs``, their ``loss_curves``, the ``verdicts`` on depth and learning rate,
+    Writes ``compared_runs``, their ``loss_curves``, the ``verdicts`` with their settings and figures,
     the ``mismatches`` that lack a run or have one twice, and ``damaged_files``.
     """
     spark = files.sparkSession
-    parsed = materialize(comparisons.line_up_files(parse_result_files(files)))
+    parsed = materialize(comparisons.line_up_files(parse_result_files(files), wanted, tolerance))
     lineups = comparisons.file_lineups(parsed)
     runs = comparisons.members(lineups)
     keys = ["file_id", "comparison", "position"]
@@ -92,7 +146,7 @@ def write_comparisons(files: DataFrame, folder: str) -> DataFrame:
     tables = {
         "compared_runs": compared,
         "loss_curves": run_facts.curves(runs, keys),
-        "verdicts": comparisons.file_verdicts(lineups),
+        "verdicts": comparisons.full_verdicts(lineups),
         "mismatches": comparisons.mismatches(lineups),
         "damaged_files": damaged_files(parsed),
     }
