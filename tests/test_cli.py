@@ -1,5 +1,9 @@
 """The command line, from CSV files to reports."""
 
+import json
+from functools import partial
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -30,18 +34,43 @@ def test_sweep_analyse_and_compare_on_a_csv_file(spark, tmp_path):
     output = ["--output", f"{tmp_path}/out"]
 
     inputs = ["--classification", f"{tmp_path}/samples.csv", "--classification-spec", f"{tmp_path}/spec.json"]
-    main(["sweep", *inputs, *output])
+    main(["sweep", *inputs, *output, "--max-steps", "5"])
     main(["analyse", f"{tmp_path}/out/results", *output])
     main(["compare", f"{tmp_path}/out/results", *output])
 
     assert published(spark, tmp_path, "out/summary", "csv").count() == 24
     assert published(spark, tmp_path, "out/answers").first().best_optimizer == "adabelief"
-    assert published(spark, tmp_path, "out/verdicts").count() == 2
+    assert published(spark, tmp_path, "out/verdicts").count() == 4
     assert published(spark, tmp_path, "out/damaged_files").count() == 0
     with pytest.raises(ValueError, match="Expected 10 columns"):
         main(["sweep", "--regression", f"{tmp_path}/samples.csv", *output])
 
 
+def test_a_sweep_reports_on_a_dirty_file_and_is_compared_at_its_own_levels(spark, tmp_path):
+    # Samples with repeats, gaps and an infinity, made up for the test.
+    samples = pd.DataFrame(np.random.default_rng(0).normal(size=(103, 10)))
+    samples.iloc[0, :2], samples.iloc[1, 8], samples.iloc[2, 3], samples.iloc[3, 9] = NAN, NAN, INF, NAN
+    pd.concat([samples, samples[:5]]).to_csv(tmp_path / "samples.csv", index=False)
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    (tmp_path / "spec.json").write_text(readme.split("```json")[1].split("```")[0])
+    options = ["--regression-spec", f"{tmp_path}/spec.json", "--output", f"{tmp_path}/out"]
+
+    main(["sweep", "--regression", f"{tmp_path}/samples.csv", "--explore", *options])
+    report = partial(published, spark, f"{tmp_path}/out/data/regression")
+    assert_same_rows(report("row_counts"), [(108, 5, 4, 3, 60, 20, 20)])
+    assert report("missing_values").orderBy("position").toPandas().missing.tolist() == [1, 1, 0, 0, 0, 0, 0, 0, 1, 1]
+    assert report("statistics").count() == 10 and report("histogram").toPandas().frequency.sum() == 60
+
+    main(["compare", f"{tmp_path}/out/results", "--floor", "1000", *options])
+    runs = json.loads(published(spark, tmp_path, "out/results", "text").first()[0])
+    (verdict,) = published(spark, tmp_path, "out/verdicts").collect()
+    assert verdict.setting == "problem_name=regression, architecture=narrow, learning_rate=0.03, batch=32"
+    assert verdict.levels == ["momentum", "adabelief"] and [run["batch_rows"] for run in runs] == [32, 32]
+    assert verdict.final_val_loss == [run["val_loss_history"][-1] for run in runs]
+    assert verdict.lower_val_loss == verdict.levels[np.argmin(verdict.final_val_loss)]
+    assert (verdict.convergence_epoch, verdict.faster) == ([1, 1], "tie")
+
+
 def test_sample_files_may_spell_missing_and_infinite_values_in_several_ways(spark, tmp_path):
     (tmp_path / "samples.csv").write_text("a.1,b\n1e2,nan\nNA,-inf\n,Infinity\nNaN, 3\n")
     samples = read_sample_csv(spark, f"{tmp_path}/samples.csv", ["x", "y"])

@@ -3,9 +3,11 @@
 import json
 import math
 from collections import Counter
+from functools import partial
 from itertools import product
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from sweepframe.models import per_source, samples
@@ -21,14 +23,14 @@ from sweepframe.problems import CLASSIFICATION, PROBLEMS, REGRESSION
 from sweepframe.sources.outputs import Output
 from sweepframe.sources.results import RECORD_FIELDS, SUMMARY_FIELDS
 from sweepframe.sources.tables import read_table
-from tests.helpers import assert_same_rows, load_table, published, tuples
+from tests.helpers import assert_same_rows, load_table, published, tuples, write_table
 from tests.plain_networks import PlainNetwork, usable
 
 BRIEF = {"epochs": 8, "stopping": EarlyStopping(patience=2, min_delta=0.01, guard=1)}
 
 
 @pytest.mark.parametrize(
-    ("problem", "max_steps", "steps"), [(CLASSIFICATION, None, 3), (REGRESSION, None, 3), (CLASSIFICATION, 10, 10)]
+    ("problem", "max_steps", "steps"), [(CLASSIFICATION, None, 56), (REGRESSION, None, 14), (CLASSIFICATION, 10, 10)]
 )
 def test_an_experiment_equals_a_direct_loop_over_its_prepared_rows(spark, tiny, problem, max_steps, steps):
     table = read_table(spark, tiny, problem.table)
@@ -50,7 +52,7 @@ def test_an_experiment_equals_a_direct_loop_over_its_prepared_rows(spark, tiny,
         return [(train[0][batch], train[1][batch]) for batch in np.split(order, range(size, n, size))]
 
     train_losses, val_losses, best = net.fit(batches_of, val, "adabelief", 0.1, BRIEF["epochs"], *BRIEF["stopping"])
-    assert size % 16 == 0 and len(batches_of(1)) == steps
+    assert size == (96 if max_steps else 16) and len(batches_of(1)) == steps
     assert outcome.run.train_losses == pytest.approx(train_losses)
     assert outcome.run.val_losses == pytest.approx(val_losses)
     assert outcome.run.best_epoch == best
@@ -80,23 +82,30 @@ def test_small_batches_read_only_their_share_of_the_rows_and_give_the_same_model
     assert scans_per_epoch[0] < 2.5 and scans_per_epoch[1] == 12
 
 
-def test_batch_sizes_can_be_kept_exactly_as_given(spark, tiny):
+def test_a_low_rate_gets_far_because_batches_keep_their_size(spark, tiny):
     tables = {REGRESSION: read_table(spark, tiny, REGRESSION.table)}
-    (outcome,) = run_experiments(tables, [Experiment(REGRESSION, 16, epochs=1)], max_steps=0)
-    assert (outcome.run.batch_rows, outcome.run.steps_done) == (16, math.ceil(outcome.sizes.train / 16))
+    (outcome,) = run_experiments(tables, [Experiment(REGRESSION, 64, learning_rate=0.001)])
+    assert (outcome.run.batch_rows, outcome.run.steps_done) == (64, 100 * math.ceil(outcome.data.sizes.train / 64))
+    assert outcome.test.metric == pytest.approx(3.77, abs=0.01)
+
+
+def test_the_default_budget_of_a_sweep_leaves_small_tables_their_batch_sizes(spark, tiny):
+    specs = {problem: standard_spec(problem, epochs=1, min_epochs_before_early_stop=0) for problem in PROBLEMS}
+    runs = jobs.experiment_sweep(spark, tiny, specs=specs).toPandas()
+    assert len(runs) == 48 and (runs.batch_rows == runs.batch).all()
 
 
 @pytest.mark.parametrize(
-    ("job", "is_good"),
+    ("job", "batch", "is_good"),
     [
-        (jobs.run_classification_experiment, lambda accuracy: accuracy >= 0.8),
-        (jobs.run_regression_experiment, lambda mae: mae <= 4),
+        (jobs.run_classification_experiment, 64, lambda accuracy: accuracy >= 0.8),
+        (jobs.run_regression_experiment, 16, lambda mae: mae <= 4),
     ],
     ids=["classification", "regression"],
 )
-def test_single_experiments_learn(spark, tiny, job, is_good):
+def test_single_experiments_learn(spark, tiny, job, batch, is_good):
     (run,) = job(spark, tiny).collect()
-    assert is_good(run.test_metric)
+    assert run.batch_rows == batch and is_good(run.test_metric)
     assert len(run.train_loss_history) == len(run.val_loss_history) == len(run.val_metric_history) == run.epochs_ran
     assert run.best_val_loss == run.val_loss_history[run.best_epoch - 1]
     assert run.epochs_ran == min(100, max(run.best_epoch, 20) + 10)
@@ -104,7 +113,8 @@ def test_single_experiments_learn(spark, tiny, job, is_good):
 
 
 def test_the_ablation_shares_a_split_and_shows_what_scaling_is_worth(spark, tiny):
-    runs = {(row.problem_name, row.setting): row for row in jobs.scaling_ablation(spark, tiny).collect()}
+    ablation = jobs.scaling_ablation(spark, tiny, max_steps=3)
+    runs = {(row.problem_name, row.setting): row for row in ablation.collect()}
     for problem in PROBLEMS:
         n = len(usable(load_table(tiny, problem.table), problem)[0])
         raw, cleaned, scaled = (runs[problem.name, setting] for setting in ("raw", "cleaned", "scaled"))
@@ -114,7 +124,7 @@ def test_the_ablation_shares_a_split_and_shows_what_scaling_is_worth(spark, tiny
 
 
 def test_the_standard_study_from_sweep_to_ranking(spark, tiny, tmp_path):
-    ranking = jobs.sweep_and_rank(spark, tiny, str(tmp_path)).toPandas()
+    ranking = jobs.sweep_and_rank(spark, tiny, str(tmp_path), max_steps=5).toPandas()
     assert len(ranking) == 3 * (3 + 2)
     assert (ranking.groupby(["scope", "factor"])[["is_fastest", "is_best"]].sum() == 1).all(axis=None)
     assert published(spark, tmp_path, "comparisons/compared_runs").count() == 13
@@ -201,3 +211,51 @@ def test_a_source_gets_the_same_model_by_either_route_and_in_any_company(spark,
     assert_same_rows(models(scans.repartition(5), 0), in_task, rel=1e-7)
     assert_same_rows(models(scans, min(row[1] for row in in_task)), in_task, rel=1e-7)
     assert_same_rows(models(scans.where("scanner_id = 2"), 10_000), [row for row in in_task if row[0] == 2])
+
+
+def test_one_more_scan_changes_a_scanners_route_but_not_its_updates(spark, tmp_path, monkeypatch):
+    # Only the number of epochs is cut short; the batches are the job's own.
+    monkeypatch.setattr(jobs, "Experiment", partial(Experiment, epochs=1))
+    columns = ["id AS row_id", "id % 2 AS scanner_id", *(f"sin({k} * id) AS f{k}" for k in range(1, 5))]
+    scans = spark.range(40_001).selectExpr(*columns, "int(f1 > f2) AS class_label")
+    scans.write.parquet(f"{tmp_path}/banknote_scans.parquet")
+    by_both_routes = tuples(jobs.train_per_scanner(spark, str(tmp_path)))
+    assert sorted((n, batch_rows) for _, n, _, batch_rows, *_ in by_both_routes) == [(20_000, 224), (20_001, 224)]
+    monkeypatch.setattr(per_source, "SMALL_SOURCE_ROWS", 30_000)
+    assert_same_rows(jobs.train_per_scanner(spark, str(tmp_path)), by_both_routes, rel=1e-7)
+
+
+def test_a_sweep_from_raw_files_accounts_for_every_line(spark, tmp_path):
+    # Raw files with repeats, gaps and broken lines, made up for the test.
+    draws = np.random.default_rng(0).normal(size=(100, 4)).round(3)
+    lines = [",".join([*map(str, row), str(int(row[0] > row[1]))]) for row in draws]
+    dirt = ["1,NA,,4,0", "1,,NaN,4,0", "1,2,3,4,", "1,2,3,4,2", "1;2", "", "f1,f2,f3,f4,class"]
+    bodies = ["\n".join(["f1,f2,f3,f4,class", *part]) for part in (lines, lines[:7] + dirt)]
+    write_table(tmp_path, "scan_files", [{"file_id": n, "body": body} for n, body in enumerate([*bodies, None])])
+
+    runs = jobs.sweep_from_csv(spark, str(tmp_path), f"{tmp_path}/out").toPandas()
+    names = product(("shallow", "deep"), ("momentum", "adabelief"))
+    assert_same_rows(runs.iloc[:, :11].to_numpy(), [(*name, 3, 8, 3, 2, 60, 20, 20, 32, 30) for name in names])
+    assert runs.test_accuracy.max() >= 0.9
+    assert_same_rows(published(spark, tmp_path, "out/bad_lines").drop("line"), [(1, 12), (1, 13), (1, 15)])
+    assert published(spark, tmp_path, "out/data/classification/class_counts").toPandas().n.sum() == 60
+
+
+def test_the_delivery_is_predicted_by_the_saved_candidate_with_the_least_validation_loss(spark, tiny, tmp_path):
+    spec = standard_spec(REGRESSION, optimizers=["adabelief"], batch_sizes=[16], epochs=20)
+    predicted = jobs.train_and_predict_delivery(spark, tiny, str(tmp_path), spec).toPandas().set_index("row_id")
+    records = json.loads(published(spark, tmp_path, "candidates/results", "text").first()[0])
+    best = min(records, key=lambda record: record["best_val_loss"])
+    choice = predicted[["architecture", "learning_rate", "batch_rows"]].drop_duplicates().to_numpy().tolist()
+    assert len(records) == 4 and choice == [[best["architecture"], best["learning_rate"], 16]]
+
+    (saved,) = published(spark, tmp_path, "chosen_network").toArrow().to_pylist()
+    delivered = pd.DataFrame(load_table(tiny, "building_features")).set_index("row_id").iloc[:, :8].loc[predicted.index]
+    assert (np.isfinite(delivered).all(axis=1) == predicted.scored).all()
+    assert (predicted.prediction.notna() == predicted.scored).all() and saved["network_id"] == best["run_no"]
+    values = (delivered[predicted.scored].to_numpy() - saved["feature_mean"]) / saved["feature_std"]
+    for layer in saved["layers"]:
+        values = values @ np.array(layer["w"])
+        values = {"relu": values.clip(0), "sigmoid": (1 + np.tanh(values / 2)) / 2}.get(layer["activation"], values)
+    assert predicted.prediction.dropna().to_numpy() == pytest.approx(values[:, 0])
+    assert (predicted.heating_load - predicted.prediction).abs().mean() <= 3

@@ -141,10 +141,17 @@ def test_many_partitions_and_several_waves_give_the_same_model(spark, awkward, m
     assert_same_rows(fitting.minibatch_fit(spark, awkward, epochs=1), expected)
 
 
-def test_losing_the_cached_blocks_changes_nothing(spark, awkward, monkeypatch):
+@pytest.mark.parametrize("filter_cost", [1, 50_000])
+def test_losing_the_cached_blocks_changes_nothing(spark, awkward, monkeypatch, filter_cost):
     expected = tuples(fitting.minibatch_fit(spark, awkward, epochs=1))
     measure = samples.Samples.measure
-    monkeypatch.setattr(samples.Samples, "measure", lambda *call: spark.catalog.clearCache() or measure(*call))
+
+    def uncached(self, requests):
+        self._blocks.unpersist(blocking=True)
+        return measure(self, requests)
+
+    monkeypatch.setattr(samples, "_FILTER_COST_IN_ROWS", filter_cost)
+    monkeypatch.setattr(samples.Samples, "measure", uncached)
     assert_same_rows(fitting.minibatch_fit(spark, awkward, epochs=1), expected)
 
 
@@ -211,8 +218,10 @@ def test_epochs_are_shuffled_independently():
         (1921, [64], 3, 11),
         (8000, [16, 64], 3, 100),
         (10**9, [16], 0, 1),
-        (1920, [64], None, 10),
-        (8 * 10**9, [16, 64], None, 10**7),
+        (1920, [64], None, 1),
+        (8 * 10**9, [16, 64], None, 1),
+        (896, [16, 64], 56, 1),
+        (8 * 10**9, [16, 64], 50, 10**7),
     ],
 )
 def test_batches_grow_by_a_whole_factor(rows, batches, max_steps, expected):

@@ -1,5 +1,6 @@
 """What jobs leave behind: staging, exports, merges and reports, when they are repeated or cut short."""
 
+import json
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,7 @@ from sweepframe.jobs import duckdb_statements
 from sweepframe.plans.datasets import ingest
 from sweepframe.plans.runs import analysis, records
 from sweepframe.sources.outputs import Output
+from sweepframe.sources.results import latest_results
 from tests.helpers import assert_same_rows, load_table, published, run_sql, tuples, write_table
 
 
@@ -58,6 +60,8 @@ def test_an_export_replaces_the_last_and_loses_no_precision(spark, tiny, awkward
         expected = run_sql(data_dir, duckdb_statements()[job])
         assert_same_rows(getattr(records, job)(spark, data_dir, str(tmp_path)), expected, rel=0, abs=0)
         assert published(spark, tmp_path, name, format).count() == len(expected)
+    current = tmp_path / name / (tmp_path / name / "_LATEST").read_text()
+    assert spark.read.load(str(current), format, header=True).count() == len(expected)
 
 
 def test_merging_a_delivery_again_inserts_nothing(spark, awkward, tmp_path):
@@ -78,10 +82,32 @@ def test_result_files_can_be_merged_in_any_order_and_more_than_once(spark, awkwa
         write_table(tmp_path / str(number), "result_files", delivery)
         merged = records.upsert_run_results(spark, f"{tmp_path}/{number}", f"{tmp_path}/out")
     assert_same_rows(merged, run_sql(awkward, duckdb_statements()["upsert_run_results"]))
-    stored = published(spark, tmp_path, "out/latest_results")
+    stored = latest_results(spark, f"{tmp_path}/out/latest_results").current()
     assert stored.where("size(val_loss_history) > 0").count() == merged.count()
 
 
+def test_a_merge_writes_only_new_records_and_a_stopped_one_can_be_repeated(spark, awkward, tmp_path, monkeypatch):
+    folders = f"{tmp_path}/in", f"{tmp_path}/out"
+    for name in ("run_records", "result_files"):
+        write_table(folders[0], name, load_table(awkward, name))
+    before = records.upsert_run_results(spark, *folders).count()
+    table = latest_results(spark, f"{tmp_path}/out/latest_results")
+    stored, files = table.stored().count(), listing(tmp_path / "out" / "latest_results")
+
+    first = next(file for file in load_table(awkward, "result_files") if file["file_id"] == 0)
+    news = {"file_id": 999, "sweep_id": 999, "body": json.dumps(json.loads(first["body"])[:1])}
+    write_table(folders[0], "result_files", [first | news])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Output, "write", lambda *_: 1 / 0)
+        records.upsert_run_results(spark, *folders)
+    assert table.current().count() == before
+
+    assert records.upsert_run_results(spark, *folders).count() == before + 1
+    assert table.stored().count() == stored + 1 and published(spark, tmp_path, "out/merged_files").count() == 1
+    assert all(path.stat().st_mtime_ns == stamp for path, stamp in files.items() if path.suffix == ".parquet")
+    assert published(spark, tmp_path, "out/damaged_files").count() == 8
+
+
 def test_the_analysis_report_accounts_for_every_file(spark, awkward, tmp_path):
     summaries = records.analysis_report(spark, awkward, str(tmp_path))
     assert sorted(row[0] for row in tuples(published(spark, tmp_path, "damaged_files"))) == list(range(11, 19))
@@ -104,7 +130,9 @@ def test_the_comparison_report_accounts_for_every_comparison(spark, awkward, tmp
     assert published(spark, tmp_path, "loss_curves").count() == compared.epochs_ran.sum()
     assert published(spark, tmp_path, "damaged_files").count() == 8
     verdicts = run_sql(awkward, duckdb_statements()["comparison_verdicts"])
-    assert_same_rows(published(spark, tmp_path, "verdicts"), verdicts)
+    written = published(spark, tmp_path, "verdicts")
+    assert written.count() == matched
+    assert_same_rows(written.where("factor != 'optimizer'").select(*verdicts.column_names), verdicts)
 
 
 def test_settings_with_a_wrong_number_of_runs_are_listed(spark, awkward, tmp_path):

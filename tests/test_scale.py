@@ -6,9 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from sweepframe.jobs import all_jobs, duckdb_statements
+from sweepframe.models import scoring
 from sweepframe.operators import epoch_logs, joins
+from sweepframe.problems import CLASSIFICATION
 from sweepframe.runtime import collect_bounded, shared_folder
-from tests.helpers import assert_same_rows, run_sql
+from sweepframe.sources.tables import read_table
+from tests.helpers import NAN, assert_same_rows, run_sql, write_table
 
 
 @pytest.fixture
@@ -28,6 +31,7 @@ def plan_of(spark, awkward, capsys):
         "best_optimizer",
         "loss_gradients",
         "log_convergence",
+        "tune_class_threshold",
         "upsert_run_results",
         "stream_early_stop",
     ],
@@ -101,6 +105,39 @@ def test_filters_and_column_choices_reach_the_scan(plan_of):
     assert "history" not in plan_of("classification_metrics")
 
 
+def test_the_usable_row_filter_reaches_the_scan_but_its_negation_misses_no_nan(spark, plan_of, tmp_path):
+    pushed = "".join(re.findall(r"PushedFilters: .*", plan_of("pair_density")))
+    assert "LessThan(f1,Infinity)" in pushed and "In(class_label" in pushed
+    scans = [{"row_id": 0, "f1": f1, "f2": 1.0, "f3": 1.0, "f4": 1.0, "class_label": 0} for f1 in (1.0, NAN)]
+    write_table(tmp_path, CLASSIFICATION.table, scans)
+    stored, usable = read_table(spark, str(tmp_path), CLASSIFICATION.table), CLASSIFICATION.is_usable()
+    assert stored.where(usable).count() == stored.where(~usable).count() == 1
+
+
+def test_correlations_multiply_no_rows_and_add_up_over_many_blocks(spark, awkward, plan_of, session_setting):
+    assert "Generate" not in plan_of("correlation_matrix")
+    session_setting("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    expected = run_sql(awkward, duckdb_statements()["correlation_matrix"])
+    assert_same_rows(all_jobs()["correlation_matrix"](spark, awkward), expected)
+
+
+@pytest.mark.parametrize("job", ["batch_gradient", "unit_activity", "evaluate_networks"])
+def test_a_task_hands_on_one_summary_however_many_blocks_it_reads(spark, awkward, monkeypatch, session_setting, job):
+    summaries, handed_on, results = scoring._partition_summaries, [], []
+
+    def counting(*arguments, **options):
+        handed_on[-1] += summaries(*arguments, **options).count()
+        return summaries(*arguments, **options)
+
+    monkeypatch.setattr(scoring, "_partition_summaries", counting)
+    for block_rows in (10_000, 7):
+        session_setting("spark.sql.execution.arrow.maxRecordsPerBatch", block_rows)
+        handed_on.append(0)
+        results.append(all_jobs()[job](spark, awkward).toArrow())
+    assert handed_on[0] == handed_on[1] > 0
+    assert_same_rows(*results)
+
+
 def test_top_runs_are_chosen_inside_each_task_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 3, Partial", plan_of("top_runs"))
 

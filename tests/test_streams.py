@@ -2,15 +2,19 @@
 
 import os
 import random
+from datetime import datetime
+from functools import partial
+from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from sweepframe.jobs import all_jobs, duckdb_statements
 from sweepframe.problems import CLASSIFICATION
+from sweepframe.sources.buckets import BucketedTable
 from sweepframe.sources.outputs import Output
-from sweepframe.streaming import samples, support
-from tests.helpers import assert_same_rows, load_table, run_sql, tuples, write_table
+from sweepframe.streaming import runs, samples, support
+from tests.helpers import assert_same_rows, load_table, published, run_sql, tuples, write_table
 
 STREAMED_TABLES = {
     "stream_dedup_scans": ["banknote_scans"],
@@ -23,16 +27,16 @@ STREAMED_TABLES = {
 }
 
 
-def deliveries(source, target, job, count):
+def deliveries(source, target, job, parts):
     """Copy the static tables, then add a random share of the job's streamed tables before each yield."""
     for name in ("networks", "run_records", "run_starts"):
         write_table(target, name, load_table(source, name))
     tables = {name: load_table(source, name) for name in STREAMED_TABLES[job]}
     for name, rows in tables.items():
         random.Random(name).shuffle(rows)
-    for number in range(count):
+    for number in range(parts):
         for name, rows in tables.items():
-            write_table(target, name, rows[number::count])
+            write_table(target, name, rows[number::parts])
         yield number
 
 
@@ -75,6 +79,54 @@ def test_a_crash_between_writing_and_committing_a_batch(spark, awkward, tmp_path
     assert_batch_answer(job, result, awkward)
 
 
+def test_a_line_of_one_run_is_judged_without_reading_the_whole_log(spark, tmp_path, monkeypatch):
+    rule = {"patience": 3, "min_delta": 0.0, "min_epochs_before_early_stop": 0}
+    write_table(tmp_path, "run_starts", [{"run_id": run, **rule} for run in range(200)])
+    log_ids, rows_read, stored = count(), [], BucketedTable.stored
+
+    def deliver(*lines):
+        columns = ("run_id", "epoch", "val_loss")
+        write_table(tmp_path, "epoch_logs", [{"log_id": next(log_ids), **dict(zip(columns, line))} for line in lines])
+
+    def verdict_of_run_7():
+        return tuples(runs.stream_early_stop(spark, str(tmp_path), f"{tmp_path}/out").where("run_id = 7"))
+
+    def counting(self, buckets):
+        rows_read.append(stored(self, buckets).count())
+        return stored(self, buckets)
+
+    monkeypatch.setattr(BucketedTable, "stored", counting)
+    monkeypatch.setattr(runs, "stream_table", partial(runs.stream_table, files_per_batch=1))
+    deliver(*((run, epoch, 1 / epoch) for run in range(200) for epoch in range(1, 11)))
+    assert verdict_of_run_7() == [(7, 10, False, 10, 0.1)]
+    for epoch in range(28, 10, -1):
+        deliver((7, epoch, 1 / epoch))
+    assert verdict_of_run_7() == [(7, 28, False, 28, 1 / 28)]
+    deliver((7, 4, 0.001))
+    assert verdict_of_run_7() == [(7, 7, True, 4, 0.001)]
+    assert len(rows_read) == 20 and rows_read[0] == 2000 and max(rows_read[1:]) < 2000 / 8
+
+
+def test_stored_days_are_metrics_and_those_of_a_late_run_are_not_lost(spark, tmp_path):
+    def predict(number, run_id):
+        day = datetime(2025, 3, 1)
+        logged = {"prediction_id": number, "run_id": run_id, "y_true": 1.0, "y_pred": 3.0, "scored_at": day}
+        write_table(tmp_path, "prediction_logs", [logged])
+
+    def metrics():
+        return sorted(tuples(runs.stream_daily_metrics(spark, str(tmp_path), f"{tmp_path}/out").drop("scored_day")))
+
+    write_table(tmp_path, "run_records", [{"run_id": 1, "problem_name": "regression"}])
+    predict(0, 1)
+    predict(1, 2)
+    assert metrics() == [(1, 1, 4.0, 2.0)]
+    write_table(tmp_path, "run_records", [{"run_id": 2, "problem_name": "regression"}])
+    assert metrics() == [(1, 1, 4.0, 2.0), (2, 1, 4.0, 2.0)]
+    predict(2, 1)
+    assert metrics() == [(1, 2, 4.0, 2.0), (2, 1, 4.0, 2.0)]
+    assert_same_rows(published(spark, tmp_path, "out/daily_metrics").drop("scored_day", "batch_id"), metrics())
+
+
 def test_a_file_that_arrives_with_an_old_timestamp_still_counts(spark, awkward, tmp_path):
     seen = set()
     for number in deliveries(awkward, tmp_path / "in", "stream_scoring", 2):
