@@ -3,6 +3,11 @@
 Each stage is a function of a session, the documents that the stage before it kept, and the folder of
 input tables. Stages hand over through Parquet in the shared folder, so a lost executor costs no more
 than part of the stage that is running.
+
+Texts are taken whole, and ties go to the smaller id. Each of the first four stages leaves out rows
+without an id, keeps one of the rows that share an id, and passes on all columns, whatever their
+names. The quality stage and the mix drop null and wordless texts, and treat a null source as a
+source of its own. The last stage writes every row that it is given. No documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession

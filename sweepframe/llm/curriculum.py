@@ -68,6 +68,7 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     A null source is a source of its own. A null or wordless text has size 0 and is never used. Rows
     without an id are left out, rows that share one count once, and no rows give no rows. More than
     ``MAX_SOURCES`` sources are refused.
+    Other columns are ignored, whatever their names.
     """
     return _plan(one_row_per_id(docs), mix)
 

@@ -62,6 +62,7 @@ def find_contamination(
     never span two texts. Items that share an id count as one, and a null item id reads as the empty
     string. Documents without an id are left out, and those that share one count once. An empty
     benchmark hits nothing, and no documents give no rows.
+    Other columns are ignored, whatever their names.
     """
     return _report(one_row_per_id(docs), benchmark, window, benchmark_bytes)
 

@@ -59,6 +59,7 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity(), block_r
     A text with fewer words than a shingle has one shingle. A null or wordless text has none and
     links with nothing. Long texts are taken whole. A pair exactly at the threshold links. Rows
     without an id are left out, rows that share one count once, and no rows give no rows.
+    Other columns are ignored, whatever their names.
     """
     return _join(one_row_per_id(docs), similarity, block_rows, count_links=True)
 

@@ -49,6 +49,7 @@ def scan_licenses(
 
     A null or empty text declares nothing, and a null path inherits nothing. Long texts are scanned
     whole. Rows without an id are left out, rows that share one count once, and no rows give no rows.
+    Other columns are ignored, whatever their names.
     """
     files = one_row_per_id(files).select(F.col("doc_id").cast("long"), "path", "text")
     files = files.withColumn("is_license", F.coalesce(F.col("path").rlike(LICENSE_FILE), F.lit(False)))

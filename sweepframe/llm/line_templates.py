@@ -51,6 +51,7 @@ def drop_template_lines(docs: DataFrame, rule: TemplateRule = TemplateRule(), dr
     Null stays null, blank lines stay, and a text that loses all its lines becomes empty. Repeats
     within one document do not make a template recur. Long texts and lines are taken whole. Rows
     without an id are left out, rows that share one count once, and no rows give no rows.
+    No other column's name can clash, except that one named ``dropped`` is replaced.
     """
     docs = one_row_per_id(docs)
     found, _ = _mine(docs, rule)

@@ -49,6 +49,7 @@ def top_k(
     empty vector scores 0. A vector takes no part if it or its id is null, it holds a null or a
     term twice, its arrays differ in length, or its squared norm does not fit a 64-bit score. Rows
     that share an id count once. An empty input gives no rows.
+    Other columns are ignored, whatever their names.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -43,6 +43,7 @@ def score_quality(
     is a group of its own. Null labels are ignored and repeated ones averaged; without any, every
     text has probability 0.5. Long texts are taken whole. Rows without an id are left out, rows that
     share one count once, and no rows give no rows.
+    Other columns are ignored, whatever their names.
     """
     return _score(one_row_per_id(docs), labels, host, path, threshold, max_training_rows)
 

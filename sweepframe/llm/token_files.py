@@ -56,6 +56,7 @@ def write_tokens(
 
     Every row is written, repeated ones too. A null or empty text is the end id alone, long texts are
     taken whole, and a null ``doc_id`` is stored as -1. No rows give an export without token files.
+    Other columns are ignored, whatever their names.
     """
     spark = docs.sparkSession
     folder = _qualified(spark, folder)

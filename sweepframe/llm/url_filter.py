@@ -56,6 +56,7 @@ def filter_urls(
     allows. A null address, or one without ``://``, has an empty host and path, log odds 0 and is
     allowed. So is everything, rules apart, if the model has seen only one class. Long addresses are
     taken whole. Every row gets a row, also if its id is null or repeated, and no rows give no rows.
+    Other columns are ignored, whatever their names.
     """
     spark = pages.sparkSession
     parts = pages.select("page_id", host_of("url"), path_of("url"), F.lit(None) if blocked is None else blocked)

@@ -36,9 +36,9 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     unwanted = [*("$$$ ".join(prose(n, 9) * 9).upper() for n in range(12)), clean[3], clean[4] + " more", None]
     unwanted.append(" ".join(prose("leak", 90)) + " " + item)
     texts = clean | dict(enumerate(unwanted, 100))
-    rows = [(doc_id, text, "en", f"source{doc_id % 3}", len(text or "")) for doc_id, text in texts.items()]
+    rows = [(n, text, "en", ("web", "books", None)[n % 3], len(text or "")) for n, text in texts.items()]
     labels = [(n, int(n < 100), 0) for n in (*range(30), *range(100, 108))]
-    for name, table in {"documents": rows, "labels": labels, "benchmark": [(1, item)]}.items():
+    for name, table in {"documents": [*rows, rows[0], (None,) * 5], "labels": labels, "benchmark": [(1, item)]}.items():
         frame(spark, table, SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
 
     digests = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
@@ -50,3 +50,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert set(Counter(row.doc_id for row in written).values()) == {1, 2}
     tokenizer = Tokenizer.from_file(tokenizer_path())
     assert all(tokenizer.decode(np.frombuffer(row.ids, "<u4")[:-1].tolist()) == clean[row.doc_id] for row in written)
+
+
+@pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES))
+def test_a_stage_without_documents_gives_no_rows(spark, tiny, stage):
+    assert dict(corpus_pipeline.STAGES)[stage](spark, frame(spark, [], SCHEMAS["documents"]), tiny).count() == 0
