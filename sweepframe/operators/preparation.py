@@ -78,7 +78,7 @@ def prepare(rows: DataFrame, problem: Problem, clean: bool = True, seed: int = D
         cleaned = materialize_table(drop_repeats(rows, problem.values, problem.key))
     else:
         cleaned = rows.select(problem.key, *problem.values, F.lit(1).alias("copies"))
-    usable = cleaned.where(problem.is_usable()).drop("copies")
+    usable = cleaned.where(problem.is_usable())
     split, sizes = assign_splits(usable, problem.key, problem.class_column, seed=seed)
     return Prepared(problem, split.select(*usable.columns, "split"), sizes.get((), SplitSizes(0, 0, 0)), cleaned)
 
