@@ -1,17 +1,14 @@
-"""The arithmetic of logistic context mixing, on arrays of events.
-
-An event is one byte of text with its contexts, packed in 64 bits. From the lowest: the byte, the
-four bytes before it, and a 24-bit hash of its word so far. A text is the multiset of its events, so
-a task does the arithmetic once per distinct event instead of once per byte.
-"""
+"""The arithmetic of logistic context mixing, on arrays of the events that ``events`` describes."""
 
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
-from sweepframe.llm.blocks import followed_by, pack_runs, scramble, split_words, unpack_runs
+from sweepframe.llm.blocks import scramble
+
+# Few enough that their bits stay in the processor's cache.
+EVENTS_AT_ONCE = 2048
 
 # What each predictor sees of an event: the last one to four bytes, and the word so far.
 _CONTEXTS = np.array([0xFF00, 0xFFFF00, 0xFFFFFF00, 0xFFFFFFFF00, 0xFFFFFF000000FF00], np.uint64)[:, None]
@@ -27,29 +24,6 @@ _GATES = 4 * _CONFIDENCE_LEVELS**2
 _EVEN_WEIGHTS = np.full((len(_CONTEXTS), _GATES), 1 / len(_CONTEXTS), np.float32)
 _KNOTS = 25
 _MIXER_RATE, _REFINER_RATE = 0.08, 0.05
-_END = b"\n"
-
-
-def text_events(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The events of all texts and each text's offset, spelling every lower-cased word, a space, and at last an end."""
-    words = split_words(texts)
-    spellings = pa.concat_arrays([followed_by(words.vocabulary, b" "), pa.array([_END], pa.large_binary())])
-    letters, offsets = unpack_runs(spellings)
-    starts = np.repeat(offsets[:-1], np.diff(offsets))
-    marks = scramble((256 * (np.arange(len(letters)) - starts + 1) + letters).view(np.uint64))
-    before = np.cumsum(marks) - marks
-    within_words = pack_runs((before - before[starts]) >> 40 << 40 | letters, offsets)
-
-    tokens = np.insert(words.ids, words.offsets[1:], len(words.vocabulary))
-    events, token_offsets = unpack_runs(within_words.take(tokens), np.uint64)
-    text_offsets = token_offsets[words.offsets + np.arange(len(words.offsets))]
-    padded = np.concatenate([np.zeros(4, np.uint8), events.astype(np.uint8)])
-    history = np.ndarray(len(events), ">u4", padded, strides=1).astype(np.uint64)
-    for place in range(4):
-        history[text_offsets[:-1][np.diff(text_offsets) > place] + place] &= (1 << 8 * place) - 1
-    history <<= 8
-    history |= events
-    return history, text_offsets
 
 
 def _address(events: np.ndarray, table_slots: int) -> tuple[np.ndarray, np.ndarray]:

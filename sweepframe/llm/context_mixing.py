@@ -1,42 +1,49 @@
-"""Score texts with a context-mixing language model, as a compressor of the PAQ family would code them.
+"""Train a context-mixing language model, which codes text as a compressor of the PAQ family would.
 
 Five predictors, each a hashed context, give the odds of the next bit. Gated weights mix their log
-odds, and an adaptive curve refines the result. Spark counts every event of the training corpus and
-deals the distinct ones into streams of bounded size. The streams fill the predictors' table, then
-each learns weights and curves online, and those are averaged. Scoring leaves the model as it is, so
-a text's score depends neither on the partitioning nor on other texts that are scored with it.
+odds, and an adaptive curve refines the result. Spark counts every event of the training corpus, and
+those counts fill the predictors' table. The distinct events are then dealt into streams of bounded
+size. Each stream learns weights and curves online, and those are averaged.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sweepframe.llm.bit_mixer import BitTable, Mixer, claim_slots, text_events
-from sweepframe.llm.blocks import Memo, map_blocks, run_sums, scramble, tally, unpack_runs
-from sweepframe.llm.frames import one_row_per_id, scratch_tables
+from sweepframe.llm.bit_mixer import EVENTS_AT_ONCE, BitTable, Mixer, claim_slots
+from sweepframe.llm.blocks import map_blocks, pack_runs, scramble, split_words, tally, unpack_runs
+from sweepframe.llm.events import opening_events, tail_events, token_openings
+from sweepframe.llm.frames import scratch_tables
+from sweepframe.runtime import materialize_table
 
 _PAGE_SIZE = 1 << 12
-_EVENTS_AT_ONCE = 1 << 11
-_BLOCK_BYTES = 2 << 20
+# A task fills a table of its own, which is worth sending only after this many events.
+_EVENTS_PER_TABLE = 2_000_000
+# Words and openings are counted in one pass. No word starts with this byte, so it marks the openings.
+_OPENING_MARK = b" "
+
+Runs = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
 class ContextModel:
-    """The broadcast table of bit counts, and the mixer that was learned on it."""
+    """The broadcast ``table`` of bit counts and its ``mixer``, with the training corpus's ``word_counts``."""
 
     table: Broadcast
     mixer: Mixer
+    word_counts: DataFrame
+    n_texts: int
 
 
 def train_context_model(training: DataFrame, max_table_bits: int = 22, stream_events: int = 400_000) -> ContextModel:
-    """Learn from every whole ``text``, null being empty and repeats counting again.
+    """Learn from every whole ``text``, null being empty and repeated rows counting again.
 
     The table grows with the corpus's distinct events up to ``2 ** max_table_bits`` slots of ten
     bytes, which bounds the broadcast. Of contexts that hash alike the more frequent keeps the slot, and
@@ -44,102 +51,93 @@ def train_context_model(training: DataFrame, max_table_bits: int = 22, stream_ev
     """
     spark = training.sparkSession
     with scratch_tables(spark) as store:
-        partial_counts = map_blocks(training.select("text"), _count_events, "event long, count long", _BLOCK_BYTES)
-        events = store(partial_counts.groupBy("event").agg(F.sum("count").alias("count")))
+        pieces = store(_summed(map_blocks(training.select("text"), _count_pieces, "word binary, count long")))
+        is_opening = F.col("word").startswith(F.lit(_OPENING_MARK))
+        words = materialize_table(pieces.where(~is_opening))
+        events = store(_summed(pieces.mapInArrow(_count_events, "event long, count long")))
         distinct = events.count()
         slots = max(_PAGE_SIZE, 1 << min((32 * distinct).bit_length(), max_table_bits))
-        count = max(math.ceil(distinct / stream_events), 1)
-        dealt = events.withColumn("stream", F.pmod(F.xxhash64("event"), F.lit(count)).cast("int"))
-        streams = dealt.repartitionById(count, "stream").groupBy("stream")
-        table = spark.sparkContext.broadcast(_fill_table(spark, streams, slots))
-        return ContextModel(table, _learn_mixer(streams, table) if distinct else Mixer())
+        table = spark.sparkContext.broadcast(_fill_table(events.coalesce(distinct // _EVENTS_PER_TABLE + 2), slots))
+        mixer = _learn_mixer(events, math.ceil(distinct / stream_events), table) if distinct else Mixer()
+    return ContextModel(table, mixer, words, training.count())
 
 
-def score_texts(docs: DataFrame, model: ContextModel) -> DataFrame:
-    """Give each ``doc_id`` its ``n_bytes``, ``bits``, ``bits_per_byte`` and the log10 probability ``score``.
+def _summed(counted: DataFrame) -> DataFrame:
+    return counted.groupBy(counted.columns[0]).agg(F.sum("count").alias("count"))
 
-    What is coded is each whitespace-separated word with A to Z lower-cased and one space after it,
-    and then an end byte. So a null or empty text is one byte. Long texts are taken whole, and equal
-    texts tie exactly. Rows without an id are left out, rows that share one count once, and no rows
-    give no rows.
-    """
-    docs = one_row_per_id(docs).select(F.col("doc_id").cast("long"), "text")
-    coded = map_blocks(docs, partial(_code, model), "doc_id long, n_bytes long, bits double", _BLOCK_BYTES)
-    score = F.col("bits") * -math.log10(2)
-    return coded.withColumns({"bits_per_byte": F.col("bits") / F.col("n_bytes"), "score": score})
 
+def _count_pieces(blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted() -> Iterator[tuple[pa.Array, pa.Array]]:
+        for block in blocks:
+            words = split_words(block["text"])
+            yield words.vocabulary.cast(pa.binary()), pa.array(np.bincount(words.ids))
+            openings, counts = np.unique(token_openings(words), return_counts=True)
+            marked = (openings << 8 | ord(_OPENING_MARK)).astype("<u8")
+            yield pack_runs(marked, np.arange(len(marked) + 1)).cast(pa.binary()), pa.array(counts)
 
-def _count_events(blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counted = (pa.array(text_events(block["text"])[0].view(np.int64)).value_counts().flatten() for block in blocks)
-    return tally(counted, "event", max_keys=2 << 20)
+    return tally(counted(), "word")
 
 
-def _in_runs(stream: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for run in stream.to_batches(_EVENTS_AT_ONCE):
-        yield run["event"].to_numpy().view(np.uint64), run["count"].to_numpy()
+def _count_events(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        spelled, starts = unpack_runs(batch["word"])
+        is_opening = spelled[starts[:-1]] == ord(_OPENING_MARK)
+        openings, words = batch.filter(is_opening), batch.filter(~is_opening)
+        spelled_out = opening_events(unpack_runs(openings["word"], "<u8")[0] >> 8), tail_events(words["word"])
+        for pieces, (events, offsets) in zip((openings, words), spelled_out):
+            counts = np.repeat(pieces["count"].to_numpy(), np.diff(offsets))
+            yield pa.record_batch({"event": events.view(np.int64), "count": counts})
 
 
-def _fill_table(spark: SparkSession, streams: GroupedData, slots: int) -> BitTable:
+def _fill_table(events: DataFrame, slots: int) -> BitTable:
     """Give each slot to the context with the most frequent event, then count that context's bits exactly."""
 
-    def claim(stream: pa.Table) -> np.ndarray:
+    def claim(runs: Runs) -> np.ndarray:
         claims = np.zeros(slots, np.int64)
-        for events, counts in _in_runs(stream):
-            claim_slots(claims, events, counts)
+        for run in runs:
+            claim_slots(claims, *run)
         return claims
 
-    def count(stream: pa.Table) -> np.ndarray:
+    def count(runs: Runs) -> np.ndarray:
         table = BitTable(checks.value, np.zeros((slots, 2), np.int64))
-        for events, counts in _in_runs(stream):
-            table.add(events, counts)
+        for run in runs:
+            table.add(*run)
         return table.counts
 
-    checks = spark.sparkContext.broadcast(_combined(streams, claim, np.maximum, np.uint16))
-    table = BitTable(checks.value, _combined(streams, count, np.add, np.float32).reshape(slots, 2))
+    checks = events.sparkSession.sparkContext.broadcast(_combined(events, claim, np.maximum, np.uint16))
+    table = BitTable(checks.value, _combined(events, count, np.add, np.float32).reshape(slots, 2))
     checks.destroy()
     return table
 
 
-def _combined(
-    streams: GroupedData, build: Callable[[pa.Table], np.ndarray], merge: np.ufunc, dtype: type
-) -> np.ndarray:
-    """Build an integer array from each stream and merge them page by page, collecting only the outcome."""
+def _combined(events: DataFrame, build: Callable[[Runs], np.ndarray], merge: np.ufunc, dtype: type) -> np.ndarray:
+    """Build an integer array from each partition and merge them page by page, collecting only the outcome."""
 
-    def cut(stream):
-        pages = build(stream).reshape(-1, _PAGE_SIZE)
-        cells = pa.array((page.tobytes() for page in pages), pa.binary())
-        return pa.table({"page": np.arange(len(pages)), "cells": cells})
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = (run for batch in batches for run in pa.table(batch).to_batches(EVENTS_AT_ONCE))
+        built = build((run["event"].to_numpy().view(np.uint64), run["count"].to_numpy()) for run in runs)
+        for number, page in enumerate(built.reshape(-1, _PAGE_SIZE)):
+            yield pa.record_batch({"page": [number], "cells": [page.tobytes()]})
 
     def fold(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pages = (np.frombuffer(page.as_buffer(), np.int64) for batch in batches for page in batch["cells"])
         yield pa.record_batch({"page": [key[0].as_py()], "cells": [reduce(merge, pages).astype(dtype).tobytes()]})
 
     schema = "page long, cells binary"
-    pages = streams.applyInArrow(cut, schema).groupBy("page").applyInArrow(fold, schema).toArrow()
+    pages = events.mapInArrow(cut, schema).groupBy("page").applyInArrow(fold, schema).toArrow()
     return unpack_runs(pages.sort_by("page")["cells"].combine_chunks(), dtype)[0]
 
 
-def _learn_mixer(streams: GroupedData, table: Broadcast) -> Mixer:
+def _learn_mixer(events: DataFrame, streams: int, table: Broadcast) -> Mixer:
     def learn(stream):
-        events, counts = stream["event"].to_numpy().view(np.uint64), stream["count"].to_numpy()
-        order = np.argsort(scramble(events))
+        own, counts = stream["event"].to_numpy().view(np.uint64), stream["count"].to_numpy()
+        order = np.argsort(scramble(own))
         mixer = Mixer()
-        mixer.learn(table.value, events[order], counts[order])
+        mixer.learn(table.value, own[order], counts[order])
         values = mixer.to_vector()
         return pa.table({"place": np.arange(len(values)), "value": values})
 
-    learned = streams.applyInArrow(learn, "place long, value double")
+    dealt = events.withColumn("stream", F.pmod(F.xxhash64("event"), F.lit(streams)).cast("int"))
+    learned = dealt.repartitionById(streams, "stream").groupBy("stream").applyInArrow(learn, "place long, value double")
     averaged = learned.groupBy("place").agg(F.avg("value").alias("value"))
     return Mixer.from_vector(averaged.toArrow().sort_by("place")["value"].to_numpy())
-
-
-def _code(model: ContextModel, blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def lengths(distinct: pa.Array) -> pa.Array:
-        runs = np.array_split(distinct.to_numpy(), len(distinct) // _EVENTS_AT_ONCE + 1)
-        return pa.array(np.concatenate([model.mixer.bits(model.table.value, events) for events in runs]))
-
-    memo = Memo(lengths)
-    for block in blocks:
-        events, offsets = text_events(block["text"])
-        bits = run_sums(memo(pa.array(events)).to_numpy(), offsets, np.float64)
-        yield pa.record_batch({"doc_id": block["doc_id"], "n_bytes": np.diff(offsets), "bits": bits})

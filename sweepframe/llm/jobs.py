@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sweepframe.llm.context_mixing import score_texts, train_context_model
+from sweepframe.llm.context_mixing import train_context_model
 from sweepframe.llm.curriculum import Mix, cycled_schedules, plan_mix
 from sweepframe.llm.decontamination import find_contamination
 from sweepframe.llm.frames import new_folder
@@ -14,9 +14,9 @@ from sweepframe.llm.line_templates import drop_template_lines
 from sweepframe.llm.maxscore import quantize, top_k
 from sweepframe.llm.quality import score_quality
 from sweepframe.llm.tables import read_corpus_table
+from sweepframe.llm.text_scores import score_texts
 from sweepframe.llm.token_files import token_digests, write_tokens
 from sweepframe.llm.tokenizing import tokenizer_path
-from sweepframe.llm.unigram import unigram_scores
 from sweepframe.llm.url_filter import filter_urls, lexicon_of
 from sweepframe.llm.urls import Rule
 
@@ -81,8 +81,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by context mixing and by word counts, holding a tenth of them out of training."""
     docs = read_corpus_table(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
-    training = docs.where(~held_out)
-    scores = unigram_scores(docs, training).join(score_texts(docs, train_context_model(training)), "doc_id")
+    scores = score_texts(docs, train_context_model(docs.where(~held_out)))
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 

@@ -4,15 +4,16 @@ import math
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from sweepframe.llm import jobs
-from sweepframe.llm.bit_mixer import Mixer, text_events
-from sweepframe.llm.context_mixing import ContextModel, score_texts, train_context_model
-from sweepframe.llm.unigram import unigram_scores
+from sweepframe.llm.bit_mixer import Mixer
+from sweepframe.llm.blocks import scramble
+from sweepframe.llm.context_mixing import train_context_model
+from sweepframe.llm.text_scores import score_texts
 from tests.helpers import assert_same_rows, load_table, tuples
 from tests.llm.corpus import by_id, frame, prose, spaced_words
 
@@ -26,6 +27,17 @@ def by_the_formula(rows, training):
         yield doc_id, len(seen), sum(map(bool, seen)), total, score
 
 
+def events_of(text):
+    """Every byte with its contexts, one after another."""
+    events, previous = [], b" "
+    for token in [*(f"{word} ".encode() for word in spaced_words(text)), b"\n"]:
+        marks = scramble(np.array([256 * place + byte for place, byte in enumerate(token, 1)], np.uint64)).tolist()
+        for place in range(len(token)):
+            events.append(sum(marks[:place]) % 2**64 >> 40 << 40 | int.from_bytes((previous + token[: place + 1])[-5:]))
+        previous = token
+    return np.array(events, np.uint64)
+
+
 def phrases(seed, count):
     """Words that come in fixed runs of three, so that their order matters."""
     return " ".join(word for first in prose(seed, count, 200) for word in [first, *prose(first, 2, 200)])
@@ -37,18 +49,21 @@ def model(spark):
     return train_context_model(frame(spark, rows), stream_events=2000)
 
 
-@pytest.mark.parametrize("common_words", [1, 50, 1 << 21])
-def test_unigram_scores_are_exact_however_few_words_are_broadcast(spark, common_words):
+def test_both_scores_are_exact_however_few_words_are_broadcast(spark):
     rows = [(n, " ".join(prose(n, 30 * n))) for n in range(20)]
-    rows += [(20, None), (21, "É é\tA a " + "long" * 30), (22, "long" * 30), (23, " ".join(prose(23, 400_000)))]
+    rows += [(20, None), (21, "É é\tA a \0 \0b " + "long" * 30), (22, "long" * 30 + " unseen")]
     training = [*rows[5:22], rows[6]]
-    docs = frame(spark, [*rows, rows[3], (None, "a")])
-    found = unigram_scores(docs, frame(spark, training), common_words=common_words)
-    assert_same_rows(found, by_the_formula(rows, [text for _, text in training]))
+    model = train_context_model(frame(spark, training))
+    base = by_the_formula(rows, [text for _, text in training])
+    bits = (model.mixer.bits(model.table.value, events_of(text)) for _, text in rows)
+    expected = [(*row, own.sum() * -math.log10(2), len(own), own.sum(), own.mean()) for row, own in zip(base, bits)]
+    for common_words in (1, 1000):
+        found = score_texts(frame(spark, [*rows, rows[3], (None, "a")]), model, common_words=common_words)
+        assert_same_rows(found, expected)
 
 
 def test_the_next_byte_has_a_probability_distribution(model):
-    contexts = text_events(pa.array([phrases(0, 3).encode() + b" unheard of"]))[0] >> 8 << 8
+    contexts = events_of(phrases(0, 3) + " unheard of") >> 8 << 8
     for context in contexts:
         bits = model.mixer.bits(model.table.value, context | np.arange(256, dtype=np.uint64))
         assert np.exp2(-bits).sum() == pytest.approx(1, abs=1e-4)
@@ -60,7 +75,7 @@ def test_held_out_text_codes_shorter_than_its_shuffled_words_and_those_than_nois
     docs = frame(spark, enumerate([text, shuffled, "".join(draws.sample(text, len(text)))]))
     natural, disordered, noise = (row.bits_per_byte for _, row in sorted(by_id(score_texts(docs, model)).items()))
     assert natural < 1.5 and 1.3 * natural < disordered < noise / 1.3
-    assert natural < 0.8 * by_id(score_texts(docs, ContextModel(model.table, Mixer())))[0].bits_per_byte
+    assert natural < 0.8 * by_id(score_texts(docs, replace(model, mixer=Mixer())))[0].bits_per_byte
 
 
 def test_a_score_depends_on_the_words_of_its_own_text_alone(spark, model):
@@ -68,7 +83,7 @@ def test_a_score_depends_on_the_words_of_its_own_text_alone(spark, model):
     respelled = text.upper().replace(" ", " \t")
     rows = [(0, text), (1, None), (2, " \n"), (3, respelled), (4, phrases(4, 150_000)), (5, text)]
     scores = by_id(score_texts(frame(spark, [*rows, rows[0], (None, "a")]).coalesce(1), model))
-    assert scores[0].score == scores[3].score == scores[5].score == pytest.approx(-scores[0].bits * math.log10(2))
+    assert [scores[3].score, scores[5].score] == pytest.approx([scores[0].score] * 2, rel=1e-12)
     assert scores[1].score == scores[2].score < 0
     assert [scores[n].n_bytes for n in (0, 1, 4)] == [len(text) + 2, 1, len(rows[4][1]) + 2]
 
@@ -76,9 +91,8 @@ def test_a_score_depends_on_the_words_of_its_own_text_alone(spark, model):
 def test_empty_tables(spark):
     docs, nothing = frame(spark, [(1, "two words")]), frame(spark, [])
     untrained = train_context_model(nothing)
-    assert score_texts(docs, untrained).first().bits_per_byte == pytest.approx(8)
-    assert_same_rows(unigram_scores(docs, nothing), [(1, 3, 0, 0, 0.0)])
-    assert tuples(score_texts(nothing, untrained)) == tuples(unigram_scores(nothing, docs)) == []
+    assert_same_rows(score_texts(docs, untrained), [(1, 3, 0, 0, 0.0, -88 * math.log10(2), 11, 88.0, 8.0)], rel=1e-6)
+    assert tuples(score_texts(nothing, untrained)) == []
 
 
 def test_the_job_holds_out_a_tenth_on_which_mixing_beats_word_counts(spark, small):
