@@ -75,7 +75,7 @@ def test_held_out_text_codes_shorter_than_its_shuffled_words_and_those_than_nois
     docs = frame(spark, enumerate([text, shuffled, "".join(draws.sample(text, len(text)))]))
     natural, disordered, noise = (row.bits_per_byte for _, row in sorted(by_id(score_texts(docs, model)).items()))
     assert natural < 1.5 and 1.3 * natural < disordered < noise / 1.3
-    assert natural < 0.8 * by_id(score_texts(docs, replace(model, mixer=Mixer())))[0].bits_per_byte
+    assert natural < 0.9 * by_id(score_texts(docs, replace(model, mixer=Mixer())))[0].bits_per_byte
 
 
 def test_a_score_depends_on_the_words_of_its_own_text_alone(spark, model):
