@@ -44,8 +44,9 @@ def stream_daily_metrics(spark: SparkSession, data_dir: str, output_dir: str | N
         if (earlier := waiting.latest(changed.schema, before=batch_id)) is not None:
             changed = latest_per_key(changed.unionByName(earlier), keys, ["batch_id"])
         changed = materialize(changed)
-        metrics.update(metrics_of(changed.drop("batch_id")), batch_id)
-        waiting.write(changed.join(runs, "run_id", "left_anti"), batch_id)
+        # What waits is settled first, so that a replay divides the days alike even if more runs are known by then.
+        unknown = waiting.publish(changed.join(runs, "run_id", "left_anti"), batch_id)
+        metrics.update(metrics_of(changed.join(unknown, keys, "left_anti").drop("batch_id")), batch_id)
 
     catch_up(spark, days.writeStream.outputMode("update").foreachBatch(publish), folder)
     # A run's record may have come since the last batch.
