@@ -1,6 +1,7 @@
 """The array helpers that tasks use, against plain Python."""
 
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -58,14 +59,10 @@ def test_rows_that_share_an_id_count_once_and_rows_without_one_go(spark):
     assert_columns_kept(unique, docs)
 
 
-def test_scratch_tables_lie_in_the_shared_folder_and_take_nothing_else_with_them(spark, tmp_path, session_setting):
-    (tmp_path / "bystander").write_text("stays")
-    session_setting("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
-    before = spark.conf.get("spark.checkpoint.dir")
-    spark.conf.set("spark.checkpoint.dir", str(tmp_path))
-    try:
-        with scratch_tables(spark) as store:
-            assert all(str(tmp_path) in path for path in store(spark.range(3)).inputFiles())
-    finally:
-        spark.conf.set("spark.checkpoint.dir", before)
-    assert [path.name for path in tmp_path.iterdir()] == ["bystander"]
+def test_scratch_tables_lie_in_the_shared_folder_and_take_nothing_else_with_them(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    (shared / "bystander").write_text("stays")
+    before = set(shared.iterdir())
+    with scratch_tables(spark) as store:
+        assert all(str(shared) in path for path in store(spark.range(3)).inputFiles())
+    assert set(shared.iterdir()) == before
