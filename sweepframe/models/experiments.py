@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sweepframe.functions.levels import STANDARD_LEVELS
 from sweepframe.functions.losses import LOSS_NAMES
-from sweepframe.models.batching import batch_multiple
+from sweepframe.models.batching import StepBudget, batch_multiple
 from sweepframe.models.catalog import SavedNetwork
 from sweepframe.models.dense import OBJECTIVES, Layer, Means, Network, new_network
 from sweepframe.models.samples import Samples, sample_rows
@@ -142,7 +142,7 @@ def run_experiments(
     tables: Mapping[Problem, DataFrame],
     experiments: Sequence[Experiment],
     seed: int = DEFAULT_SEED,
-    max_steps: int | None = None,
+    max_steps: StepBudget = None,
 ) -> list[Outcome]:
     """Train and test all the experiments side by side, each on its problem's table.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sweepframe.functions.numeric import all_finite, finite_or_null
 from sweepframe.functions.reshape import named
+from sweepframe.models.batching import StepBudget, StepsIfLarge
 from sweepframe.models.catalog import most_trained
 from sweepframe.models.dense import Layer
 from sweepframe.models.experiments import Experiment, run_experiments, standard_spec
@@ -33,6 +34,9 @@ from sweepframe.workflows import (
     write_comparisons,
 )
 
+# Sweeps with batches of 16 train a small table exactly as asked, which alone can take 6,300 jobs.
+SWEEP_BUDGET = StepsIfLarge(steps=20, train_rows=1000)
+
 # The nominal batch size of each problem's single experiment.
 _BATCH = {CLASSIFICATION: 64, REGRESSION: 16}
 # The two preprocessing switches under each setting of the ablation.
@@ -96,7 +100,7 @@ def experiment_sweep(
     output_dir: str | None = None,
     specs: Mapping[Problem, str] | None = None,
     seed: int = DEFAULT_SEED,
-    max_steps: int | None = 56,
+    max_steps: StepBudget = SWEEP_BUDGET,
 ) -> DataFrame:
     """Train and test the whole grid of one JSON spec per problem, 48 runs by default, and save the results.
 
@@ -115,7 +119,7 @@ def sweep_and_rank(
     output_dir: str | None = None,
     specs: Mapping[Problem, str] | None = None,
     seed: int = DEFAULT_SEED,
-    max_steps: int | None = 56,
+    max_steps: StepBudget = SWEEP_BUDGET,
 ) -> DataFrame:
     """Run the sweep, analyse its saved results and compare matched runs, to find the best optimizer and depth.
 
@@ -168,7 +172,7 @@ def train_and_predict_delivery(
     output_dir: str | None = None,
     spec: str | None = None,
     seed: int = DEFAULT_SEED,
-    max_steps: int | None = 63,
+    max_steps: StepBudget = SWEEP_BUDGET,
 ) -> DataFrame:
     """Train candidates on the buildings, and predict the delivered buildings' heating load with the best of them.
 

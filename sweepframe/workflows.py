@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sweepframe.functions.histories import Tolerance
 from sweepframe.functions.levels import GRID_POINT
+from sweepframe.models.batching import StepBudget
 from sweepframe.models.catalog import network_table
 from sweepframe.models.experiments import Experiment, experiments_from_specs, run_experiments
 from sweepframe.models.training import finite_or_none
@@ -59,7 +60,7 @@ def run_sweep(
     specs: Mapping[Problem, str],
     folder: str,
     seed: int = DEFAULT_SEED,
-    max_steps: int | None = None,
+    max_steps: StepBudget = None,
     explore: bool = False,
 ) -> DataFrame:
     """Check the specs, train and test their whole grid, and return one row per run.
@@ -73,7 +74,7 @@ def run_sweep(
 
 
 def sweep_csv_files(
-    files: DataFrame, problem: Problem, spec: str, folder: str, seed: int = DEFAULT_SEED, max_steps: int | None = None
+    files: DataFrame, problem: Problem, spec: str, folder: str, seed: int = DEFAULT_SEED, max_steps: StepBudget = None
 ) -> DataFrame:
     """Like :func:`run_sweep` with exploration, from raw CSV files with a ``file_id`` and a ``body``.
 
@@ -92,7 +93,7 @@ def _sweep(
     experiments: Sequence[Experiment],
     folder: str,
     seed: int,
-    max_steps: int | None,
+    max_steps: StepBudget,
     explore: bool,
 ) -> DataFrame:
     spark = next(iter(tables.values())).sparkSession

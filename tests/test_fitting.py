@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark import TaskContext
 
 from sweepframe.models import catalog, samples
-from sweepframe.models.batching import batch_multiple, epoch_positions
+from sweepframe.models.batching import StepsIfLarge, batch_multiple, epoch_positions
 from sweepframe.models.dense import OBJECTIVES, Layer, Means, new_network
 from sweepframe.models.training import EarlyStopping, Run
 from sweepframe.models.updates import update_rule
@@ -221,6 +221,8 @@ def test_epochs_are_shuffled_independently():
         (1920, [64], None, 1),
         (8 * 10**9, [16, 64], None, 1),
         (896, [16, 64], 56, 1),
+        (1000, [16, 64], StepsIfLarge(20, 1000), 1),
+        (1001, [16, 64], StepsIfLarge(20, 1000), 4),
         (8 * 10**9, [16, 64], 50, 10**7),
     ],
 )
