@@ -31,10 +31,10 @@ def join_null_safe(
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure a materialized table of numbers, strings and number arrays against the broadcast limit."""
+    """Measure a materialized table of numbers, strings, bytes and number arrays against the broadcast limit."""
     sizes = [f"{_HASH_ENTRY_BYTES + _HASHED_FIELD_BYTES * len(rows.columns)}L"]
     for name, data_type in rows.dtypes:
-        if data_type == "string":
+        if data_type in ("string", "binary"):
             sizes.append(f"coalesce(octet_length(`{name}`), 0)")
         elif data_type.startswith("array"):
             sizes.append(f"8 * coalesce(array_size(`{name}`), 0)")

@@ -159,3 +159,9 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", lambda name, default: default)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(spark)
+
+
+def test_binary_values_count_toward_the_size_of_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
+    fits = [joins.fits_broadcast(spark.range(1).select(F.lit(bytes(size)).alias("data"))) for size in (10, 2000)]
+    assert fits == [True, False]
