@@ -9,6 +9,9 @@ Tiling whole bands would be quadratic in the corpus, so tiles are laid over grou
 hold every link. The shingle space is cut into more parts than two linked sets can differ in,
 which makes them equal in some part; sets that are equal in a part meet, carrying only their
 signatures. Those that the bound leaves connected then meet once more, with their shingles.
+
+Tiles over a crowd of near copies would be quadratic too. Its core, as ``cores`` finds it, is linked
+by aggregation instead, and is tiled only against the members outside it.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -24,6 +27,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_hexdigest
 
 from sweepframe.llm.blocks import map_blocks, offsets_of, run_sums, scramble, split_words, unpack_runs
 from sweepframe.llm.components import connected_components
+from sweepframe.llm.cores import find_cores
 from sweepframe.llm.frames import lookup, one_row_per_id, scratch_tables, without_ids
 from sweepframe.runtime import materialize
 
@@ -79,8 +83,11 @@ def _join(docs: DataFrame, similarity: Similarity, block_rows: int, count_links:
         sets = classed.where("doc_id = original AND n_shingles > 0")
 
         def compare(members: DataFrame, count_links: bool) -> DataFrame:
-            tiles = _tiles(store(members), similarity, block_rows).groupBy(*_TILE)
-            return tiles.applyInArrow(_tile_linker(similarity, count_links), "doc_id long, root long, links long")
+            members = store(members)
+            cores = find_cores(members, similarity.threshold, crowd=block_rows, mutual=count_links)
+            tiles = _tiles(members, cores, similarity, block_rows).groupBy(*_TILE)
+            tiled = tiles.applyInArrow(_tile_linker(similarity, count_links), "doc_id long, root long, links long")
+            return tiled.unionByName(_core_links(cores))
 
         meetings = lookup(_meetings(sets))
         plausible = compare(sets.select("doc_id", "n_shingles", "signature", "copies").join(meetings, "doc_id"), False)
@@ -124,20 +131,41 @@ def _band(size: Column) -> Column:
     return F.length(F.bin(size))
 
 
-def _tiles(members: DataFrame, similarity: Similarity, block_rows: int) -> DataFrame:
-    """Deal each group's size bands into blocks, and send every member to the tiles of its block."""
+def _core_links(cores: DataFrame) -> DataFrame:
+    """Link each member of a core with all the others, in the rows that a tile would give."""
+    totals = cores.groupBy("group").agg(F.min("doc_id").alias("root"), F.sum("copies").alias("documents"))
+    linked = cores.join(lookup(totals), "group").where("documents > copies")
+    return linked.selectExpr("doc_id", "root", "documents - copies AS links")
+
+
+def _tiles(members: DataFrame, cores: DataFrame, similarity: Similarity, block_rows: int) -> DataFrame:
+    """Deal each group's size bands into blocks, and send every member to the tiles of its block.
+
+    The blocks of a group's core are numbered after those of its rim, and no tile pairs two of them.
+    """
     above, below = similarity.threshold.as_integer_ratio()
     smallest_partner = F.expr(f"(n_shingles * {above} + {below - 1}) div {below}")
-    banded = members.withColumn("band", F.explode(F.sequence(_band(smallest_partner), _band(F.col("n_shingles")))))
-    load = F.greatest(F.count("*") / block_rows, F.sum("n_shingles") / _BLOCK_SHINGLES)
-    has_pairs = (F.count("*") > 1) & (_band(F.min("n_shingles")) == F.col("band"))
-    bands = banded.groupBy("group", "band").agg(F.ceil(load).alias("blocks"), has_pairs.alias("has_pairs"))
+    marked = members.join(cores.select("group", "doc_id", F.lit(True).alias("core")), ["group", "doc_id"], "left")
+    banded = marked.withColumn("band", F.explode(F.sequence(_band(smallest_partner), _band(F.col("n_shingles")))))
+    in_core, rim_blocks, core_blocks = F.col("core").isNotNull(), F.col("rim_blocks"), F.col("core_blocks")
+
+    def blocks(chosen: Column) -> Column:
+        shingles = F.sum(F.when(chosen, F.col("n_shingles")))
+        return F.ceil(F.greatest(F.count_if(chosen) / block_rows, shingles / _BLOCK_SHINGLES))
+
+    has_pairs = (F.count("*") > 1) & (_band(F.min("n_shingles")) == F.col("band")) & ~F.every(in_core)
+    bands = banded.groupBy("group", "band").agg(
+        blocks(~in_core).alias("rim_blocks"), blocks(in_core).alias("core_blocks"), has_pairs.alias("has_pairs")
+    )
+    luck = F.xxhash64("doc_id")
+    block = F.when(in_core, rim_blocks + F.pmod(luck, core_blocks)).otherwise(F.pmod(luck, rim_blocks))
+    partners = F.when(in_core, rim_blocks).otherwise(rim_blocks + core_blocks)
     return (
         banded.join(lookup(bands.where("has_pairs").drop("has_pairs")), ["group", "band"])
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("block", block)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"first_block": F.least("block", "other"), "second_block": F.greatest("block", "other")})
-        .drop("blocks", "other")
+        .drop("core", "rim_blocks", "core_blocks", "other")
     )
 
 

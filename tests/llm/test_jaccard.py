@@ -73,6 +73,24 @@ def test_one_document_of_each_group_stays_even_if_a_group_is_a_third_of_the_rows
     assert_columns_kept(kept, docs)
 
 
+def test_a_crowd_of_near_copies_gets_exact_link_counts_from_few_tiles(spark, monkeypatch):
+    common, tiled_rows, lay_tiles = prose("common", 300), [], jaccard._tiles
+
+    def counted_tiles(members, *arguments):
+        tiles = lay_tiles(members, *arguments)
+        tiled_rows.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(jaccard, "_tiles", counted_tiles)
+    rows = [(n, " ".join([*common[:n], f"edit{n}", *common[n + 1 :]])) for n in range(240)]
+    rows += [(-extra, " ".join([*common, *prose(extra, extra)])) for extra in range(58, 78, 2)]
+    expected = brute_force(rows, Similarity())
+    assert len({row[3] for row in expected}) > 4
+    assert_same_rows(jaccard_join(frame(spark, rows), block_rows=16), expected)
+    # Without a core, each of these sets would go to sixteen tiles.
+    assert tiled_rows[-1] < 3 * len(rows)
+
+
 def test_no_documents_give_no_rows(spark):
     assert tuples(jaccard_join(frame(spark, []))) == []
 
