@@ -5,13 +5,14 @@ from typing import NamedTuple
 
 import numpy as np
 
-from sweepframe.llm.blocks import scramble
+from sweepframe.llm.blocks import offsets_of, scramble
 
 # Few enough that their bits stay in the processor's cache.
 EVENTS_AT_ONCE = 2048
 
-# What each predictor sees of an event: the last one to four bytes, and the word so far.
-_CONTEXTS = np.array([0xFF00, 0xFFFF00, 0xFFFFFF00, 0xFFFFFFFF00, 0xFFFFFF000000FF00], np.uint64)[:, None]
+# What the first predictors see of an event: the last one to four bytes. One more sees the word so far.
+_CONTEXTS = np.array([0xFF00, 0xFFFF00, 0xFFFFFF00, 0xFFFFFFFF00], np.uint64)[:, None]
+_PREDICTORS = len(_CONTEXTS) + 1
 _SALTS = scramble(np.arange(1, len(_CONTEXTS) + 1, dtype=np.uint64))[:, None]
 
 # For each byte: its bits from the highest, and before each bit those already known, after a leading 1.
@@ -21,7 +22,7 @@ _PREFIXES = (np.arange(256)[:, None] + 256) >> np.arange(8, 0, -1)
 _PSEUDOCOUNT = np.float32(0.2)
 _CONFIDENCE_LEVELS = 8
 _GATES = 4 * _CONFIDENCE_LEVELS**2
-_EVEN_WEIGHTS = np.full((len(_CONTEXTS), _GATES), 1 / len(_CONTEXTS), np.float32)
+_EVEN_WEIGHTS = np.full((_PREDICTORS, _GATES), 1 / _PREDICTORS, np.float32)
 _KNOTS = 25
 _MIXER_RATE, _REFINER_RATE = 0.08, 0.05
 
@@ -58,6 +59,43 @@ class BitTable(NamedTuple):
         return found[..., 0] * owned, found[..., 1] * owned
 
 
+class WordContexts:
+    """The counts of distinct events in ascending order, so that those of one word context lie together."""
+
+    def __init__(self, events: np.ndarray = (), counts: np.ndarray = ()):
+        self._events, self._before = np.asarray(events, np.uint64), offsets_of(counts)
+
+    def seen(self, events: np.ndarray) -> np.ndarray:
+        """The zeros and the ones for each event and bit. Every bit halves the run of bytes that are still possible."""
+        found = np.empty((2, len(events), 8), np.float32)
+        low = self._before[self._events.searchsorted(events >> 8 << 8)]
+        high = self._before[self._events.searchsorted(events | 255, "right")]
+        for place, shift in enumerate(range(7, -1, -1)):
+            middle = self._before[self._events.searchsorted((events >> shift | 1) << shift)]
+            found[0, :, place], found[1, :, place] = middle - low, high - middle
+            is_one = (events >> shift & 1) == 1
+            low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
+        return found
+
+
+class Predictors(NamedTuple):
+    """The byte contexts of the whole corpus and the word contexts of some range, which openings do without."""
+
+    table: BitTable
+    words: WordContexts = WordContexts()
+
+    def seen(self, events: np.ndarray) -> np.ndarray:
+        """The zeros and the ones for each predictor, event and bit."""
+        found = np.empty((2, _PREDICTORS, len(events), 8), np.float32)
+        found[0, :-1], found[1, :-1] = self.table.seen(events)
+        found[:, -1] = self.words.seen(events)
+        # In an opening, the word so far is the byte context that reaches back to the last space.
+        is_space = (events[:, None] >> np.array([8, 16, 24], np.uint64)).astype(np.uint8) == ord(" ")
+        opening = np.flatnonzero(is_space.any(axis=1))
+        found[:, -1, opening] = found[:, is_space[opening].argmax(axis=1), opening]
+        return found
+
+
 @dataclass
 class Mixer:
     """Weight sets that a gate chooses between, and a curve per bit context that refines the mixed log odds.
@@ -70,31 +108,32 @@ class Mixer:
 
     @classmethod
     def from_vector(cls, vector: np.ndarray) -> "Mixer":
-        weights, curves = np.split(vector.astype(np.float32), [len(_CONTEXTS) * _GATES])
+        weights, curves = np.split(vector.astype(np.float32), [_PREDICTORS * _GATES])
         return cls(weights.reshape(-1, _GATES), curves)
 
     def to_vector(self) -> np.ndarray:
         return np.concatenate([self.weights.ravel(), self.curves]).astype(np.float64)
 
-    def bits(self, table: BitTable, events: np.ndarray) -> np.ndarray:
+    def bits(self, predictors: Predictors, events: np.ndarray) -> np.ndarray:
         """The code length of each event's byte."""
         symbols = events.astype(np.uint8)
-        *_, mixed = self._mix(*table.seen(events))
+        *_, mixed = self._mix(*predictors.seen(events))
         *_, refined = self._refine(mixed, symbols)
         against = np.where(_BITS[symbols], -refined, refined)
         return (np.maximum(against, 0) + np.log1p(np.exp(-np.abs(against)))).sum(axis=1, dtype=np.float64) / np.log(2)
 
-    def learn(self, table: BitTable, events: np.ndarray, counts: np.ndarray, steps: int = 400) -> None:
+    def learn(self, predictors: Predictors, events: np.ndarray, counts: np.ndarray, steps: int = 400) -> np.ndarray:
         """Go through the events once, predicting a few and then taking an AdaGrad step on their code length.
 
-        Each event is first taken out of the table's counts, or rare contexts would seem infallible.
+        Each event is first taken out of the predictors' counts, or rare contexts would seem infallible.
+        Returns the evidence for each entry of :meth:`to_vector`: 1 plus its summed squared gradients.
         """
         weight_history, curve_history = np.ones(self.weights.shape), np.ones(self.curves.shape)
         counts = counts.astype(np.float32)[:, None]
         for some, times in zip(np.array_split(events, steps), np.array_split(counts, steps)):
             symbols = some.astype(np.uint8)
             truth = _BITS[symbols].astype(np.float32)
-            zeros, ones = table.seen(some)
+            zeros, ones = predictors.seen(some)
             inputs, gates, mixed = self._mix(np.maximum(zeros + truth - 1, 0), np.maximum(ones - truth, 0))
             knots, beyond, refined = self._refine(mixed, symbols)
 
@@ -108,6 +147,7 @@ class Mixer:
             gradient = np.bincount(np.ravel([knots, knots + 1]), shares, len(self.curves))
             curve_history += gradient**2
             self.curves += _REFINER_RATE * gradient / np.sqrt(curve_history)
+        return np.concatenate([weight_history.ravel(), curve_history])
 
     def _mix(self, zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         inputs = np.log((ones + _PSEUDOCOUNT) / (zeros + _PSEUDOCOUNT))

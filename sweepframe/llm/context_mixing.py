@@ -1,9 +1,10 @@
 """Train a context-mixing language model, which codes text as a compressor of the PAQ family would.
 
 Five predictors, each a hashed context, give the odds of the next bit. Gated weights mix their log
-odds, and an adaptive curve refines the result. Spark counts every event of the training corpus, and
-those counts fill the predictors' table. The distinct events are then dealt into streams of bounded
-size. Each stream learns weights and curves online, and those are averaged.
+odds, and an adaptive curve refines the result. Spark counts every event of the training corpus. The
+contexts of one to four bytes share a table that is broadcast. Those of the word so far, which keep
+growing with the corpus, stay distributed in the ranges of the vocabulary. Each range, with a share of
+the openings, is also a stream that learns weights and curves online, and those are averaged.
 """
 
 import math
@@ -17,11 +18,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sweepframe.llm.bit_mixer import EVENTS_AT_ONCE, BitTable, Mixer, claim_slots
+from sweepframe.llm.bit_mixer import EVENTS_AT_ONCE, BitTable, Mixer, Predictors, claim_slots
 from sweepframe.llm.blocks import map_blocks, pack_runs, scramble, split_words, tally, unpack_runs
-from sweepframe.llm.events import opening_events, tail_events, token_openings
+from sweepframe.llm.events import opening_events, token_openings, without_word
 from sweepframe.llm.frames import scratch_tables
-from sweepframe.runtime import materialize_table
+from sweepframe.llm.word_ranges import Vocabulary, added_up, counted_tails, cut_vocabulary, word_contexts
 
 _PAGE_SIZE = 1 << 12
 # A task fills a table of its own, which is worth sending only after this many events.
@@ -34,32 +35,34 @@ Runs = Iterator[tuple[np.ndarray, np.ndarray]]
 
 @dataclass(frozen=True)
 class ContextModel:
-    """The broadcast ``table`` of bit counts and its ``mixer``, with the training corpus's ``word_counts``."""
+    """The broadcast ``table`` of byte contexts, the distributed ``vocabulary``, and the ``mixer`` of their odds."""
 
     table: Broadcast
+    vocabulary: Vocabulary
     mixer: Mixer
-    word_counts: DataFrame
     n_texts: int
 
 
-def train_context_model(training: DataFrame, max_table_bits: int = 22, stream_events: int = 400_000) -> ContextModel:
+def train_context_model(training: DataFrame, max_table_bits: int = 22, stream_events: int = 1 << 20) -> ContextModel:
     """Learn from every whole ``text``, null being empty and repeated rows counting again.
 
-    The table grows with the corpus's distinct events up to ``2 ** max_table_bits`` slots of ten
-    bytes, which bounds the broadcast. Of contexts that hash alike the more frequent keeps the slot, and
-    shorter contexts stand in for the other. No rows give a model in which every byte costs eight bits.
+    Every word and every beginning of one keeps its counts, in ranges of about ``stream_events`` bytes.
+    The hash table of byte contexts grows up to ``2 ** max_table_bits`` slots of ten bytes, which bounds
+    the broadcast. Of contexts that hash alike the more frequent keeps the slot, and the other
+    predictors stand in for the rarer. No rows give a model in which every byte costs eight bits.
     """
     spark = training.sparkSession
     with scratch_tables(spark) as store:
         pieces = store(_summed(map_blocks(training.select("text"), _count_pieces, "word binary, count long")))
         is_opening = F.col("word").startswith(F.lit(_OPENING_MARK))
-        words = materialize_table(pieces.where(~is_opening))
-        events = store(_summed(pieces.mapInArrow(_count_events, "event long, count long")))
+        size = pieces.agg(F.sum(F.length("word"))).first()[0] or 0
+        vocabulary = cut_vocabulary(pieces.where(~is_opening), math.ceil(size / stream_events))
+        events = store(_summed(pieces.mapInArrow(_count_byte_events, "event long, count long")))
         distinct = events.count()
         slots = max(_PAGE_SIZE, 1 << min((32 * distinct).bit_length(), max_table_bits))
         table = spark.sparkContext.broadcast(_fill_table(events.coalesce(distinct // _EVENTS_PER_TABLE + 2), slots))
-        mixer = _learn_mixer(events, math.ceil(distinct / stream_events), table) if distinct else Mixer()
-    return ContextModel(table, mixer, words, training.count())
+        mixer = _learn_mixer(table, vocabulary, pieces.where(is_opening)) if distinct else Mixer()
+    return ContextModel(table, vocabulary, mixer, training.count())
 
 
 def _summed(counted: DataFrame) -> DataFrame:
@@ -78,15 +81,21 @@ def _count_pieces(blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return tally(counted(), "word")
 
 
-def _count_events(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        spelled, starts = unpack_runs(batch["word"])
-        is_opening = spelled[starts[:-1]] == ord(_OPENING_MARK)
-        openings, words = batch.filter(is_opening), batch.filter(~is_opening)
-        spelled_out = opening_events(unpack_runs(openings["word"], "<u8")[0] >> 8), tail_events(words["word"])
-        for pieces, (events, offsets) in zip((openings, words), spelled_out):
-            counts = np.repeat(pieces["count"].to_numpy(), np.diff(offsets))
-            yield pa.record_batch({"event": events.view(np.int64), "count": counts})
+def _counted_openings(marked: pa.Array, counts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    events, offsets = opening_events(unpack_runs(marked, "<u8")[0] >> 8)
+    return events, np.repeat(counts.to_numpy(), np.diff(offsets))
+
+
+def _count_byte_events(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted() -> Iterator[tuple[pa.Array, pa.Array]]:
+        for batch in batches:
+            spelled, starts = unpack_runs(batch["word"])
+            is_opening = spelled[starts[:-1]] == ord(_OPENING_MARK)
+            openings, words = batch.filter(is_opening), pa.table(batch.filter(~is_opening))
+            for events, counts in _counted_openings(openings["word"], openings["count"]), counted_tails(words):
+                yield pa.array(without_word(events).view(np.int64)), pa.array(counts)
+
+    return tally(counted(), "event")
 
 
 def _fill_table(events: DataFrame, slots: int) -> BitTable:
@@ -128,16 +137,21 @@ def _combined(events: DataFrame, build: Callable[[Runs], np.ndarray], merge: np.
     return unpack_runs(pages.sort_by("page")["cells"].combine_chunks(), dtype)[0]
 
 
-def _learn_mixer(events: DataFrame, streams: int, table: Broadcast) -> Mixer:
+def _learn_mixer(table: Broadcast, vocabulary: Vocabulary, openings: DataFrame) -> Mixer:
     def learn(stream):
-        own, counts = stream["event"].to_numpy().view(np.uint64), stream["count"].to_numpy()
+        share = stream.filter(stream["opening"].is_valid())
+        both = counted_tails(stream), _counted_openings(share["opening"].combine_chunks(), share["count"])
+        own, counts = added_up(*map(np.concatenate, zip(*both)))
         order = np.argsort(scramble(own))
         mixer = Mixer()
-        mixer.learn(table.value, own[order], counts[order])
-        values = mixer.to_vector()
-        return pa.table({"place": np.arange(len(values)), "value": values})
-
-    dealt = events.withColumn("stream", F.pmod(F.xxhash64("event"), F.lit(streams)).cast("int"))
-    learned = dealt.repartitionById(streams, "stream").groupBy("stream").applyInArrow(learn, "place long, value double")
-    averaged = learned.groupBy("place").agg(F.avg("value").alias("value"))
+        evidence = mixer.learn(Predictors(table.value, word_contexts(stream)), own[order], counts[order])
+        return pa.table({"place": np.arange(len(evidence)), "value": mixer.to_vector(), "evidence": evidence})
+
+    streams = len(vocabulary.cuts.value) + 1
+    dealt = openings.withColumn("range", F.pmod(F.xxhash64("word"), F.lit(streams)).cast("int"))
+    pieces = vocabulary.ranges.unionByName(dealt.withColumnRenamed("word", "opening"), allowMissingColumns=True)
+    by_stream = pieces.repartitionById(streams, "range").groupBy("range")
+    learned = by_stream.applyInArrow(learn, "place long, value double, evidence double")
+    # Ranges meet different gates, and one that never met a gate should have little say in its weights.
+    averaged = learned.groupBy("place").agg(F.expr("sum(value * evidence) / sum(evidence) AS value"))
     return Mixer.from_vector(averaged.toArrow().sort_by("place")["value"].to_numpy())

@@ -56,6 +56,11 @@ def tail_events(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return events[places >= _OPENING_BYTES], offsets_of(np.maximum(np.diff(offsets) - _OPENING_BYTES, 0))
 
 
+def without_word(events: np.ndarray) -> np.ndarray:
+    """Events without the hash of their word, which is all that byte contexts need."""
+    return events & (1 << 40) - 1
+
+
 def _marks(letters: np.ndarray, places: np.ndarray) -> np.ndarray:
     return scramble((256 * (places + 1) + letters).view(np.uint64))
 

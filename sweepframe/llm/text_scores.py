@@ -8,17 +8,19 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sweepframe.llm.bit_mixer import EVENTS_AT_ONCE, Mixer
-from sweepframe.llm.blocks import Memo, map_blocks, places_in, run_sums, split_words
+from sweepframe.llm.bit_mixer import EVENTS_AT_ONCE, Mixer, Predictors, WordContexts
+from sweepframe.llm.blocks import Memo, map_blocks, places_in, run_sums, split_words, word_counts
 from sweepframe.llm.context_mixing import ContextModel
 from sweepframe.llm.events import opening_events, tail_events, token_openings
-from sweepframe.llm.frames import one_row_per_id, scratch_tables
-from sweepframe.runtime import materialize
+from sweepframe.llm.frames import lookup, one_row_per_id, scratch_tables
+from sweepframe.llm.word_ranges import Vocabulary, with_ranges, word_contexts
+from sweepframe.runtime import materialize, task_count
 
-_MAX_COMMON_WORD_BYTES = 32
+# A word that is several times as long must be as many times as frequent to be broadcast.
+_COMMON_WORD_BYTES = 32
 _BLOCK_BYTES = 2 << 20
 _SUMS = ("n_tokens", "n_bytes", "n_known", "gain", "bits")
 _PARTLY_SCORED = "doc_id long, n_tokens long, n_bytes long, n_known long, gain double, bits double, rare array<binary>"
@@ -31,22 +33,37 @@ class _Coder:
     table: Broadcast
     mixer: Mixer
 
-    def bits(self, events: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    def bits(self, events: np.ndarray, offsets: np.ndarray, words: WordContexts = WordContexts()) -> pa.Array:
         """The code length of each run of events."""
         distinct, places = np.unique(events, return_inverse=True)
         runs = np.array_split(distinct, len(distinct) // EVENTS_AT_ONCE + 1)
-        lengths = np.concatenate([self.mixer.bits(self.table.value, run) for run in runs])
+        lengths = np.concatenate([self.mixer.bits(Predictors(self.table.value, words), run) for run in runs])
         return pa.array(run_sums(lengths[places], offsets, np.float64))
 
-    def with_tail_bits(self, rows: DataFrame) -> DataFrame:
-        """Add the ``bits`` of the tail of each ``word``."""
+    def code_words(self, asked: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+        """Give each distinct ``word``, with its ``uses``, its training ``count`` or null, and its tail's ``bits``.
 
-        def code(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                encoded = batch["word"].dictionary_encode()
-                yield batch.append_column("bits", self.bits(*tail_events(encoded.dictionary)).take(encoded.indices))
+        Words meet the vocabulary of their ``range``, which is sent to several tasks if many fall into it.
+        """
 
-        return rows.mapInArrow(code, rows.withColumn("bits", F.lit(None).cast("double")).schema)
+        def code(words, known):
+            spellings = words["word"].combine_chunks()
+            places = places_in(spellings, known["word"].combine_chunks())
+            counted = words.select(["word", "uses"]).append_column("count", known["count"].take(_or_null(places)))
+            return counted.append_column("bits", self.bits(*tail_events(spellings), word_contexts(known)))
+
+        def grouped(rows: DataFrame, split: Column):
+            dealt = rows.join(loads, "range").withColumn("split", split).drop("splits")
+            return dealt.repartition(task_count(rows.sparkSession), "range", "split").groupBy("range", "split")
+
+        loads = lookup(asked.groupBy("range").agg(F.ceil(F.sum(F.length("word")) / _BLOCK_BYTES).alias("splits")))
+        own, every = F.pmod(F.xxhash64("word"), "splits"), F.explode(F.sequence(F.lit(0), F.col("splits") - 1))
+        met = grouped(asked, own).cogroup(grouped(vocabulary.ranges, every))
+        return met.applyInArrow(code, "word binary, uses long, count long, bits double")
+
+
+def _or_null(places: np.ndarray) -> pa.Array:
+    return pa.array(places, mask=places < 0)
 
 
 def score_texts(docs: DataFrame, model: ContextModel, smoothing: float = 0.1, common_words: int = 1 << 21) -> DataFrame:
@@ -57,25 +74,28 @@ def score_texts(docs: DataFrame, model: ContextModel, smoothing: float = 0.1, co
     ``smoothing``. Mixing codes them as ``n_bytes`` in so many ``bits``, or ``bits_per_byte``. Scoring
     leaves the model as it is, so a score depends neither on the partitioning nor on other texts.
 
-    Words with a share of ``1 / common_words`` or more are broadcast, and there cannot be more of
-    them than that. The rarer ones are joined, so the vocabulary may have any size.
+    Each distinct word is coded once. Those with a share of ``1 / common_words`` or more of the scored words
+    are broadcast, and there cannot be more of them than that. The rest, none of them hot, are joined.
 
     A null or empty text is the end alone, long texts are taken whole, and equal texts tie up to
     rounding. Rows without an id are left out, rows that share one count once, and no rows give no rows.
     """
     docs = one_row_per_id(docs).select(F.col("doc_id").cast("long"), "text")
     coder = _Coder(model.table, model.mixer)
-    words, distinct = model.word_counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    # A word's gain is the log10 of how much likelier it is than an unknown one.
-    vocabulary = model.word_counts.withColumn("gain", F.log10(F.col("count") / smoothing + 1))
-    is_common = (F.col("count") >= words / common_words) & (F.length("word") <= _MAX_COMMON_WORD_BYTES)
-    common = docs.sparkSession.sparkContext.broadcast(coder.with_tail_bits(vocabulary.where(is_common)).toArrow())
-
+    words, distinct = model.vocabulary.words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     with scratch_tables(docs.sparkSession) as store:
+        asked = store(with_ranges(word_counts(docs).toDF("word", "uses"), model.vocabulary.cuts))
+        # A word's gain is the log10 of how much likelier it is than an unknown one.
+        gain = F.log10(F.col("count") / smoothing + 1).alias("gain")
+        coded = store(coder.code_words(asked, model.vocabulary)).select("word", "uses", gain, "bits")
+        least_uses = (asked.agg(F.sum("uses")).first()[0] or 0) / common_words
+        is_common = F.col("uses") >= least_uses * F.ceil(F.length("word") / _COMMON_WORD_BYTES)
+        common = docs.sparkSession.sparkContext.broadcast(coded.where(is_common).drop("uses").toArrow())
+
         partly = store(map_blocks(docs, partial(_score_common, coder, common), _PARTLY_SCORED, _BLOCK_BYTES))
-        # A merge join brings equal words and equal beginnings together, so that each is coded about once.
-        rare = partly.select("doc_id", F.explode("rare").alias("word")).join(vocabulary.hint("merge"), "word", "left")
-        rare = coder.with_tail_bits(rare.drop("count")).withColumn("n_known", F.col("gain").isNotNull().cast("long"))
+        others = coded.where(~is_common).drop("uses").hint("merge")
+        rare = partly.select("doc_id", F.explode("rare").alias("word")).join(others, "word")
+        rare = rare.withColumn("n_known", F.col("gain").isNotNull().cast("long"))
         shares = partly.unionByName(rare, allowMissingColumns=True)
         sums = materialize(shares.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in _SUMS)))
 
@@ -97,7 +117,8 @@ def score_texts(docs: DataFrame, model: ContextModel, smoothing: float = 0.1, co
 def _score_common(coder: _Coder, common: Broadcast, blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sum each text's openings and common words, and list its ``rare`` words."""
     known = common.value["word"].combine_chunks()
-    gains, tails = (np.append(common.value[name].to_numpy(), 0.0) for name in ("gain", "bits"))
+    gains, tails = (np.append(common.value[name].fill_null(0.0).to_numpy(), 0.0) for name in ("gain", "bits"))
+    is_trained = np.append(common.value["gain"].is_valid().to_numpy(), False)
     opening_bits = Memo(lambda openings: coder.bits(*opening_events(openings.to_numpy())))
     for block in blocks:
         words = split_words(block["text"])
@@ -111,7 +132,7 @@ def _score_common(coder: _Coder, common: Broadcast, blocks: Iterable[pa.RecordBa
                 "doc_id": block["doc_id"],
                 "n_tokens": words.counts + 1,
                 "n_bytes": run_sums(words.spans[:, 1] - words.spans[:, 0], words.offsets) + words.counts + 1,
-                "n_known": words.counts - np.diff(rare_offsets),
+                "n_known": run_sums(is_trained[places], words.offsets),
                 "gain": run_sums(gains[places], words.offsets, np.float64),
                 "bits": bits + run_sums(tails[places], words.offsets, np.float64),
                 "rare": pa.ListArray.from_arrays(rare_offsets, spellings.cast(pa.binary())),

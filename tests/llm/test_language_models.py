@@ -9,8 +9,8 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from sweepframe.llm import jobs
-from sweepframe.llm.bit_mixer import Mixer
+from sweepframe.llm import jobs, text_scores
+from sweepframe.llm.bit_mixer import Mixer, Predictors, WordContexts
 from sweepframe.llm.blocks import scramble
 from sweepframe.llm.context_mixing import train_context_model
 from sweepframe.llm.text_scores import score_texts
@@ -38,6 +38,12 @@ def events_of(text):
     return np.array(events, np.uint64)
 
 
+def counted_directly(model, training):
+    """The model's byte contexts, with word contexts that are counted in one place from all of the training texts."""
+    events = np.concatenate([events_of(text) for text in training])
+    return Predictors(model.table.value, WordContexts(*np.unique(events, return_counts=True)))
+
+
 def phrases(seed, count):
     """Words that come in fixed runs of three, so that their order matters."""
     return " ".join(word for first in prose(seed, count, 200) for word in [first, *prose(first, 2, 200)])
@@ -55,17 +61,31 @@ def test_both_scores_are_exact_however_few_words_are_broadcast(spark):
     training = [*rows[5:22], rows[6]]
     model = train_context_model(frame(spark, training))
     base = by_the_formula(rows, [text for _, text in training])
-    bits = (model.mixer.bits(model.table.value, events_of(text)) for _, text in rows)
+    predictors = counted_directly(model, [text for _, text in training])
+    bits = (model.mixer.bits(predictors, events_of(text)) for _, text in rows)
     expected = [(*row, own.sum() * -math.log10(2), len(own), own.sum(), own.mean()) for row, own in zip(base, bits)]
     for common_words in (1, 1000):
         found = score_texts(frame(spark, [*rows, rows[3], (None, "a")]), model, common_words=common_words)
         assert_same_rows(found, expected)
 
 
+def test_no_word_context_is_lost_between_ranges_or_to_a_full_table(spark, monkeypatch):
+    monkeypatch.setattr(text_scores, "_BLOCK_BYTES", 2000)
+    stems = ("", "shared/beginning/", "shared/\0", "long" * 40)
+    rows = [(n, " ".join(stems[n % 4] + word for word in prose(n, 5 if n % 4 == 3 else 80))) for n in range(24)]
+    training, rows = rows[:12], [*rows, (24, "shared shared/beginning/ \x01first ~last")]
+    model = train_context_model(frame(spark, training), max_table_bits=12, stream_events=1500)
+    assert len(model.vocabulary.cuts.value) > 5
+    predictors = counted_directly(model, [text for _, text in training])
+    expected = [(doc_id, model.mixer.bits(predictors, events_of(text)).sum()) for doc_id, text in rows]
+    assert_same_rows(score_texts(frame(spark, rows), model, common_words=500).select("doc_id", "bits"), expected)
+
+
 def test_the_next_byte_has_a_probability_distribution(model):
     contexts = events_of(phrases(0, 3) + " unheard of") >> 8 << 8
+    predictors = counted_directly(model, [phrases(n, 100) for n in range(10)])
     for context in contexts:
-        bits = model.mixer.bits(model.table.value, context | np.arange(256, dtype=np.uint64))
+        bits = model.mixer.bits(predictors, context | np.arange(256, dtype=np.uint64))
         assert np.exp2(-bits).sum() == pytest.approx(1, abs=1e-4)
 
 
