@@ -6,6 +6,7 @@ Well-supported tokens are a line's constant part, and the others become the wild
 in a parser that takes one line after another, the result does not depend on the order of the rows.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -37,8 +38,10 @@ class TemplateRule:
 
 def recurring_lines(docs: DataFrame, rule: TemplateRule = TemplateRule()) -> DataFrame:
     """Every line with a recurring template: ``doc_id``, ``line_no`` from 0, ``template`` and its ``n_documents``."""
-    found, templates = _mine(one_row_per_id(docs), rule)
-    return found.join(templates, "template_id").select("doc_id", "line_no", "template", "n_documents")
+    with scratch_tables(docs.sparkSession) as store:
+        found, templates = _mine(one_row_per_id(docs), rule, store)
+        named = found.join(lookup(templates), "template_id")
+        return materialize(named.select("doc_id", "line_no", "template", "n_documents"))
 
 
 def drop_template_lines(docs: DataFrame, rule: TemplateRule = TemplateRule(), dropped: str | None = None) -> DataFrame:
@@ -54,7 +57,8 @@ def drop_template_lines(docs: DataFrame, rule: TemplateRule = TemplateRule(), dr
     No other column's name can clash, except that one named ``dropped`` is replaced.
     """
     docs = one_row_per_id(docs)
-    found, _ = _mine(docs, rule)
+    with scratch_tables(docs.sparkSession) as store:
+        found, _ = _mine(docs, rule, store)
     key, numbers = spare_name("key"), spare_name("numbers")
     cuts = found.groupBy(F.col("doc_id").alias(key)).agg(F.sort_array(F.collect_list("line_no")).alias(numbers))
 
@@ -78,33 +82,33 @@ def _masked(tokens: Column) -> Column:
     return F.transform(tokens, lambda token: F.when(token.rlike(_VARIABLE), WILDCARD).otherwise(token))
 
 
-def _mine(docs: DataFrame, rule: TemplateRule) -> tuple[DataFrame, DataFrame]:
-    """The places of the lines with a recurring template, and those templates."""
+def _mine(docs: DataFrame, rule: TemplateRule, store: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """The places of the lines with a recurring template, and those templates, which still read from ``store``."""
     if rule.depth < 1 or not 0 < rule.similarity <= 1 or rule.min_documents < 2:
         raise ValueError("depth must be at least 1, similarity above 0 and at most 1, and min_documents at least 2")
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     parsed = lines.withColumn("tokens", F.explode(F.array(_tokens(F.col("line"))))).where(F.size("tokens") > 0)
     leaf = F.xxhash64(F.size("tokens"), _masked(F.slice("tokens", 1, rule.depth)))
-    with scratch_tables(docs.sparkSession) as store:
-        tree = store(parsed.select("doc_id", "line_no", leaf.alias("leaf"), F.xxhash64("line").alias("spelling")))
-        busy = tree.groupBy("leaf").count().where(F.col("count") >= rule.min_documents).select("leaf")
-        candidates = store(tree.join(lookup(busy), "leaf"))
-
-        # Only one copy of each distinct line in a busy leaf is fetched and taken apart.
-        per_document = candidates.groupBy(*_LINE, "doc_id").agg(F.min("line_no").alias("line_no"))
-        firsts = per_document.groupBy(*_LINE).agg(
-            F.count("*").alias("documents"),
-            F.min("doc_id").alias("doc_id"),
-            F.min_by("line_no", "doc_id").alias("line_no"),
-        )
-        variants = store(lines.join(lookup(firsts), ["doc_id", "line_no"]).select(*_LINE, "documents", "line"))
-        templated = store(_generalise(variants, rule).withColumn("template_id", F.xxhash64("template")))
-
-        places = store(candidates.join(lookup(templated.drop("template")), _LINE).drop(*_LINE))
-        spread = places.groupBy("template_id").agg(F.countDistinct("doc_id").alias("n_documents"))
-        recurring = lookup(spread.where(F.col("n_documents") >= rule.min_documents))
-        templates = templated.join(recurring, "template_id").drop(*_LINE).distinct()
-        return materialize(places.join(recurring, "template_id", "left_semi")), materialize(templates)
+    tree = store(parsed.select("doc_id", "line_no", leaf.alias("leaf"), F.xxhash64("line").alias("spelling")))
+    busy = tree.groupBy("leaf").count().where(F.col("count") >= rule.min_documents).select("leaf")
+    candidates = store(tree.join(lookup(busy), "leaf"))
+
+    # Only one copy of each distinct line in a busy leaf is fetched and taken apart.
+    per_document = candidates.groupBy(*_LINE, "doc_id").agg(F.min("line_no").alias("line_no"))
+    firsts = per_document.groupBy(*_LINE).agg(
+        F.count("*").alias("documents"),
+        F.min("doc_id").alias("doc_id"),
+        F.min_by("line_no", "doc_id").alias("line_no"),
+    )
+    variants = store(lines.join(lookup(firsts), ["doc_id", "line_no"]).select(*_LINE, "documents", "line"))
+    templated = store(_generalise(variants, rule).withColumn("template_id", F.xxhash64("template")))
+
+    places = store(candidates.join(lookup(templated.drop("template")), _LINE).drop(*_LINE))
+    spread = places.groupBy("template_id").agg(F.countDistinct("doc_id").alias("n_documents"))
+    recurring = lookup(spread.where(F.col("n_documents") >= rule.min_documents))
+    # One template may have any number of spellings, so they are folded before the join.
+    templates = templated.drop(*_LINE).distinct().join(recurring, "template_id")
+    return materialize(places.join(recurring, "template_id", "left_semi")), templates
 
 
 def _generalise(variants: DataFrame, rule: TemplateRule) -> DataFrame:
