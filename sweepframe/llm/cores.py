@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sweepframe.llm.frames import lookup
+from sweepframe.operators.joins import attach
 
 # About how many members of a group its centre is chosen from.
 _PANEL = 32
@@ -40,7 +41,7 @@ def find_cores(members: DataFrame, threshold: Fraction, crowd: int, mutual: bool
     """
     content, overlap = ("shingles", _exact_overlap) if "shingles" in members.columns else ("signature", _overlap_bound)
     none = members.select("group", "doc_id", "copies").limit(0)
-    crowded = lookup(members.groupBy("group").agg(F.count("*").alias("sets")).where(F.col("sets") > crowd))
+    crowded = members.groupBy("group").agg(F.count("*").alias("sets")).where(F.col("sets") > crowd)
     if crowded.count() == 0:
         return none
     sets = members.select(*none.columns, "n_shingles", F.col(content).alias("content"))
@@ -50,7 +51,7 @@ def find_cores(members: DataFrame, threshold: Fraction, crowd: int, mutual: bool
         centre = _majority(own) if mutual else _medoid(own, overlap)
         return pa.table({"group": panel["group"][:1], "centre_size": [centre.size], "centre": [bytes(centre.content)]})
 
-    panels = sets.join(crowded, "group").where(F.pmod(F.xxhash64("doc_id"), "sets") < _PANEL).groupBy("group")
+    panels = attach(sets, crowded, ["group"]).where(F.pmod(F.xxhash64("doc_id"), "sets") < _PANEL).groupBy("group")
     centres = lookup(panels.applyInArrow(choose, "group long, centre_size long, centre binary"))
     least = (1 + threshold) / 2 if mutual else threshold
     return lookup(sets.join(centres, "group").mapInArrow(partial(_near_centre, overlap, least), none.schema))

@@ -123,7 +123,8 @@ def _meetings(sets: DataFrame) -> DataFrame:
     """Put the sets that are equal in a part into the ``group`` of the first of them; most parts lead to the same."""
     parts = sets.select("doc_id", F.explode("parts").alias("part"))
     shared = parts.groupBy("part").agg(F.min("doc_id").alias("group"), F.count("*").alias("sets")).where("sets > 1")
-    return parts.join(shared.drop("sets"), "part").select("group", "doc_id").distinct()
+    # Adaptive execution splits a hot part only if the join does not share its shuffle with the aggregation.
+    return parts.join(materialize(shared.drop("sets")).hint("merge"), "part").select("group", "doc_id").distinct()
 
 
 def _band(size: Column) -> Column:
@@ -142,6 +143,7 @@ def _tiles(members: DataFrame, cores: DataFrame, similarity: Similarity, block_r
     """Deal each group's size bands into blocks, and send every member to the tiles of its block.
 
     The blocks of a group's core are numbered after those of its rim, and no tile pairs two of them.
+    Rows are dealt out by tile, since after a shuffle join Spark would leave a whole band in one task.
     """
     above, below = similarity.threshold.as_integer_ratio()
     smallest_partner = F.expr(f"(n_shingles * {above} + {below - 1}) div {below}")
@@ -166,6 +168,7 @@ def _tiles(members: DataFrame, cores: DataFrame, similarity: Similarity, block_r
         .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"first_block": F.least("block", "other"), "second_block": F.greatest("block", "other")})
         .drop("core", "rim_blocks", "core_blocks", "other")
+        .repartition(*_TILE)
     )
 
 

@@ -75,10 +75,12 @@ def scan_licenses(
 def _nearest_licenses(scanned: DataFrame) -> DataFrame:
     """For each ``directory`` at or below a licence file, the deepest such file. Only directories are joined."""
     declaration = F.struct(*(F.col(name).alias(f"nearest_{name}") for name in ("license", "cosine", "doc_id")))
-    declared = (
+    # The root is an ancestor of every directory, so this join always has a hot key.
+    declared = lookup(
         scanned.where("is_license")
         .groupBy(F.col("directory").alias("ancestor"))
         .agg(F.min_by(declaration, F.struct(-F.coalesce("cosine", F.lit(0.0)), "doc_id")).alias("declaration"))
+        .select("ancestor", "declaration.*")
     )
     steps = F.array_remove(F.split("directory", "/"), "")
     ancestors = (
@@ -87,7 +89,7 @@ def _nearest_licenses(scanned: DataFrame) -> DataFrame:
         .withColumn("depth", F.explode(F.sequence(F.lit(0), F.array_size(steps))))
         .withColumn("ancestor", F.array_join(F.slice(steps, 1, F.col("depth")), "/"))
     )
-    deepest = F.max_by("declaration", "depth").alias("best")
+    deepest = F.max_by(F.struct(*declared.columns[1:]), "depth").alias("best")
     nearest = ancestors.join(declared, "ancestor").groupBy("directory").agg(deepest)
     return nearest.select("directory", "best.*")
 
