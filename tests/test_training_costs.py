@@ -1,9 +1,14 @@
 """What training spends besides its arithmetic, and that saving it leaves the models as they are."""
 
+import os
+import socket
+
 import numpy as np
 import pytest
 
 from sweepframe.models import batching, samples
+from sweepframe.models.blocks import Request, answer
+from sweepframe.models.dense import OBJECTIVES, Layer, new_network
 from sweepframe.models.experiments import Experiment, run_experiments
 from sweepframe.problems import CLASSIFICATION
 
@@ -42,3 +47,12 @@ def test_batches_share_slices_when_an_epoch_has_very_many(spark, monkeypatch):
     monkeypatch.setattr(samples, "_FILTER_COST_IN_ROWS", 0)
     assert batching.Batch(0, 0, 4, 265).slice_rows == 8
     assert trained_weights(scans(spark, 443), grid) == pytest.approx(scanned, abs=1e-9)
+
+
+def test_a_step_turns_off_delayed_acknowledgements_and_leaves_connections_as_they_were():
+    request = Request(0, "train", new_network(1, [Layer(1, "linear")], 0), OBJECTIVES["regression"])
+    with socket.socket() as unconnected:
+        unconnected.setsockopt(socket.IPPROTO_TCP, socket.TCP_QUICKACK, 0)
+        (totals,) = answer([request], None, [(0, np.ones((3, 2)), np.empty((3, 0)))])
+        assert unconnected.getsockopt(socket.IPPROTO_TCP, socket.TCP_QUICKACK) == 1
+        assert os.get_blocking(unconnected.fileno()) and totals[0] == 3
