@@ -2,14 +2,15 @@
 
 import os
 import socket
+import tracemalloc
 
 import numpy as np
 import pytest
 
 from sweepframe.models import batching, samples
 from sweepframe.models.blocks import Request, answer
-from sweepframe.models.dense import OBJECTIVES, Layer, new_network
-from sweepframe.models.experiments import Experiment, run_experiments
+from sweepframe.models.dense import OBJECTIVES, TILE_ROWS, Layer, new_network, sums
+from sweepframe.models.experiments import OUTPUT_LAYER, Experiment, run_experiments
 from sweepframe.problems import CLASSIFICATION
 
 
@@ -56,3 +57,31 @@ def test_a_step_turns_off_delayed_acknowledgements_and_leaves_connections_as_the
         (totals,) = answer([request], None, [(0, np.ones((3, 2)), np.empty((3, 0)))])
         assert unconnected.getsockopt(socket.IPPROTO_TCP, socket.TCP_QUICKACK) == 1
         assert os.get_blocking(unconnected.fileno()) and totals[0] == 3
+
+
+@pytest.mark.parametrize("task", OBJECTIVES)
+@pytest.mark.parametrize(
+    "hidden",
+    [[], ["sigmoid"], ["relu"], ["linear"], ["relu"] * 3, ["tanh", "linear", "sigmoid"], ["sigmoid", "tanh"]],
+    ids=str,
+)
+def test_a_large_block_gives_the_sums_of_its_small_pieces(task, hidden):
+    layers = [Layer(5 + depth % 2 * 4, activation) for depth, activation in enumerate(hidden)]
+    network = new_network(3, [*layers, OUTPUT_LAYER[task]], 0)
+    network = network._replace(weights=5 * network.weights, feature_mean=np.ones(3), feature_std=np.arange(1.0, 4))
+    features = np.random.default_rng(0).normal(size=(2003, 3))
+    labels = (features[:, 0] > features[:, 1]).astype(float)
+    pieces = np.array_split(np.arange(len(labels)), 20)
+    for gradient in (True, False):
+        expected = sum(sums(network, OBJECTIVES[task], features[rows], labels[rows], gradient) for rows in pieces)
+        assert sums(network, OBJECTIVES[task], features, labels, gradient) == pytest.approx(expected, rel=1e-10)
+
+
+def test_passing_a_large_block_back_takes_one_spare_matrix():
+    network = new_network(1, [Layer(200, "sigmoid"), Layer(1, "linear")], 0)
+    features = np.ones((TILE_ROWS + 8, 1))
+    tracemalloc.start()
+    sums(network, OBJECTIVES["regression"], features, features[:, 0], gradient=True)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 2.5 * 200 * features.nbytes
