@@ -1,23 +1,27 @@
 """A separate model for every data source, when sources differ in size by orders of magnitude.
 
-Most sources are spread over the tasks, and each is split, scaled and trained inside its task. A
-source with more than a task's fair share of the rows never meets in one: it goes to the
-data-parallel trainer, with many others at a time. Both routes produce the same model.
+Most sources are spread over the tasks, and each is split, scaled and trained inside its task,
+in step with others of about its size. A source with more than a task's fair share of the rows
+never meets in one: it goes to the data-parallel trainer, with many others at a time. Both routes
+produce the same model.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from sweepframe.models.batching import batch_multiple, epoch_positions
-from sweepframe.models.dense import Means, means, sums
+from sweepframe.models.dense import Means, means, stacked_sums, sums
 from sweepframe.models.experiments import Experiment
 from sweepframe.models.samples import Samples, sample_rows, training_order
 from sweepframe.models.scoring import as_matrix
@@ -35,6 +39,8 @@ SMALL_SOURCE_ROWS = 20_000
 MAX_ROWS_IN_TASK = 1_000_000
 
 _LARGE_SOURCES_PER_WAVE = 1000
+# The rows in the batches of all the sources that a task updates at once.
+_STACKED_ROWS = 1536
 _RESULT_SCHEMA = """n bigint, test_rows bigint, batch_rows bigint, epochs_ran int, best_epoch int,
     test_loss double, test_metric double"""
 
@@ -54,14 +60,27 @@ class _Recipe:
         return self.experiment.new_run(sizes.train, multiple, dataset, self.seed)
 
 
+class _Source(NamedTuple):
+    """A source inside its task: its run, and the scaled features and the labels of each split."""
+
+    name: object
+    sizes: SplitSizes
+    run: Run
+    train: tuple[np.ndarray, np.ndarray]
+    val: tuple[np.ndarray, np.ndarray]
+    test: tuple[np.ndarray, np.ndarray]
+
+    def scores(self, rows: tuple[np.ndarray, np.ndarray]) -> Means:
+        return means(sums(self.run.network, self.run.objective, *rows, gradient=False))
+
+
 def _result(name: object, sizes: SplitSizes, run: Run, test: Means) -> tuple:
     scores = finite_or_none(test.loss), finite_or_none(test.metric)
     return name, sum(sizes), sizes.test, run.batch_rows, run.epochs_ran, run.best_epoch, *scores
 
 
 def _split_and_scale(group: pa.Table, problem: Problem) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The features and labels of one source's train, validation and test rows, in training order."""
-    group = group.sort_by([("train_draw", "ascending"), (problem.key, "ascending")])
+    """The features and labels of one source's train, validation and test rows, in the order given."""
     features, labels = as_matrix(group.select(problem.features).columns), as_matrix([group[problem.label]])[:, 0]
 
     strata = labels if problem.class_column else np.zeros_like(labels)
@@ -75,35 +94,99 @@ def _split_and_scale(group: pa.Table, problem: Problem) -> list[tuple[np.ndarray
     return [((features[split == part] - mean) / std, labels[split == part]) for part in range(3)]
 
 
-def _train_one(group: pa.Table, recipe: _Recipe) -> pa.Table:
-    splits = (features, labels), val, test = _split_and_scale(group, recipe.experiment.problem)
-    sizes = SplitSizes(*(len(part) for part, _ in splits))
-    run = recipe.new_run(sizes)
-
-    def measure(*rows: np.ndarray, gradient: bool = False) -> Means:
-        return means(sums(run.network, run.objective, *rows, gradient))
-
-    with np.errstate(all="ignore"):
-        while run.wants_step:
-            order = np.argsort(epoch_positions(np.arange(sizes.train), sizes.train, run.epochs_ran, recipe.seed))
-            for start in range(0, sizes.train, run.batch_rows):
-                batch = order[start : start + run.batch_rows]
-                run.take_step(measure(features.take(batch, axis=0), labels.take(batch), gradient=True))
-            run.record_validation(measure(*val))
-        result = _result(group[recipe.source][0].as_py(), sizes, run, measure(*test))
-    return pa.table([[value] for value in result], schema=to_arrow_schema(recipe.schema))
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Each source's rows, from a partition in which every source begins with ``train_place`` 1."""
+    pieces = []
+    for batch in batches:
+        starts = np.flatnonzero(batch["train_place"].to_numpy() == 1)
+        for number, (start, stop) in enumerate(pairwise([0, *starts, len(batch)])):
+            if number and pieces:
+                yield pa.Table.from_batches(pieces)
+                pieces = []
+            if start < stop:
+                pieces.append(batch[start:stop])
+    if pieces:
+        yield pa.Table.from_batches(pieces)
+
+
+def _stacks(groups: Iterable[pa.Table], recipe: _Recipe) -> Iterator[list[_Source]]:
+    """Consecutive sources with one batch size, as many as fit a stack and a task's memory."""
+    stack, rows = [], 0
+    for group in groups:
+        splits = _split_and_scale(group, recipe.experiment.problem)
+        sizes = SplitSizes(*(len(labels) for _, labels in splits))
+        run = recipe.new_run(sizes)
+        full = len(stack) * run.batch_rows >= _STACKED_ROWS or rows + len(group) > MAX_ROWS_IN_TASK
+        if stack and (full or run.batch_rows != stack[0].run.batch_rows):
+            yield stack
+            stack, rows = [], 0
+        stack.append(_Source(group[recipe.source][0].as_py(), sizes, run, *splits))
+        rows += len(group)
+    if stack:
+        yield stack
+
+
+def _epoch_batches(sources: Sequence[_Source], firsts: np.ndarray, seed: int) -> list[np.ndarray]:
+    """The features, labels and presence of all batches in the next epoch. Each source's begin at its ``firsts``."""
+    run = sources[0].run
+    rows = firsts[-1] * run.batch_rows
+    features, labels, present = np.zeros((rows, run.network.inputs)), np.zeros(rows), np.zeros(rows, bool)
+    sizes = {source.sizes.train for source in sources}
+    positions = {n: epoch_positions(np.arange(n), n, run.epochs_ran, seed) for n in sorted(sizes)}
+    for source, first in zip(sources, firsts[:-1], strict=True):
+        places = first * run.batch_rows + positions[source.sizes.train]
+        features[places], labels[places], present[places] = *source.train, True
+    return [each.reshape(-1, run.batch_rows, *each.shape[1:]) for each in (features, labels, present)]
+
+
+def _train_epoch(sources: Sequence[_Source], seed: int) -> None:
+    """Make every source's first update at once, then the second of those that have one, and so on.
+
+    On a batch of a few rows a NumPy call costs far more than its arithmetic, so the sources share
+    the calls. They share nothing else.
+    """
+    sources = sorted(sources, key=lambda source: -source.sizes.train)
+    runs = [source.run for source in sources]
+    steps = np.array([run.steps_per_epoch for run in runs])
+    firsts = np.concatenate([[0], steps.cumsum()])
+    batches = _epoch_batches(sources, firsts, seed)
+    w, m, s = np.array([(run.network.weights, run.m, run.s) for run in runs]).swapaxes(0, 1).copy()
+    done, scores = np.array([[run.steps_done] for run in runs]), np.zeros((len(runs), 2))
+    for step in range(steps[0]):
+        due = slice(np.count_nonzero(steps > step))
+        rows = (each.take(firsts[due] + step, axis=0) for each in batches)
+        totals = stacked_sums(runs[0].network._replace(weights=w[due]), runs[0].objective, *rows)
+        averages = totals / totals[:, :1]
+        w[due], m[due], s[due] = runs[0].update(w[due], averages[:, 3:], m[due], s[due], done[due] + step + 1)
+        scores[due] += averages[:, 1:3]
+    for run, *state, (loss, metric) in zip(runs, w, m, s, (scores / steps[:, None]).tolist(), strict=True):
+        run.take_epoch(*state, loss, metric)
+
+
+def _train_partition(recipe: _Recipe, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for stack in _stacks(_groups(batches), recipe):
+        with np.errstate(all="ignore"):
+            while going := [source for source in stack if source.run.wants_step]:
+                _train_epoch(going, recipe.seed)
+                for source in going:
+                    source.run.record_validation(source.scores(source.val))
+            results = [_result(source.name, source.sizes, source.run, source.scores(source.test)) for source in stack]
+        yield pa.record_batch(list(map(list, zip(*results, strict=True))), schema=to_arrow_schema(recipe.schema))
 
 
 def _train_in_tasks(rows: DataFrame, recipe: _Recipe) -> DataFrame:
+    """Train sources whose rows carry their count as ``source_rows``. Sorting by it puts like sources side by side."""
     key = recipe.experiment.problem.key
     ship_package(rows.sparkSession)
+    by_size, in_training = ["source_rows", recipe.source], ["train_draw", key]
     return (
         # A fixed count, since adaptive execution would merge partitions that are light in bytes but heavy in work.
         rows.repartition(task_count(rows.sparkSession), recipe.source)
         .withColumn("split_draw", hashed_order(key, recipe.seed).draw)
         .withColumn("train_draw", training_order(key, recipe.seed).draw)
-        .groupBy(recipe.source)
-        .applyInArrow(lambda group: _train_one(group, recipe), recipe.schema)
+        .withColumn("train_place", F.row_number().over(Window.partitionBy(*by_size).orderBy(*in_training)))
+        .sortWithinPartitions(*by_size, *in_training)
+        .mapInArrow(partial(_train_partition, recipe), recipe.schema)
     )
 
 
@@ -150,7 +233,8 @@ def train_per_source(
     sources = materialize(usable.groupBy(source).count().where(F.col("count") >= min_rows))
     fair_share = (sources.agg(F.sum("count")).first()[0] or 0) // task_count(rows.sparkSession)
     is_large = F.col("count") > min(max(fair_share, SMALL_SOURCE_ROWS), max_rows_in_task)
-    results = [_train_in_tasks(attach(usable, sources.where(~is_large).select(source), [source]), recipe)]
+    small = sources.where(~is_large).withColumnRenamed("count", "source_rows")
+    results = [_train_in_tasks(attach(usable, small, [source]), recipe)]
 
     if waves := math.ceil(sources.where(is_large).count() / _LARGE_SOURCES_PER_WAVE):
         large = sources.where(is_large).select(source, F.pmod(F.xxhash64(source), F.lit(waves)).alias("wave"))

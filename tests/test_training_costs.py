@@ -7,11 +7,12 @@ import tracemalloc
 import numpy as np
 import pytest
 
-from sweepframe.models import batching, samples
+from sweepframe.models import batching, per_source, samples
 from sweepframe.models.blocks import Request, answer
 from sweepframe.models.dense import OBJECTIVES, TILE_ROWS, Layer, new_network, sums
 from sweepframe.models.experiments import OUTPUT_LAYER, Experiment, run_experiments
 from sweepframe.problems import CLASSIFICATION
+from tests.helpers import assert_same_rows, tuples
 
 
 def scans(spark, count, *more):
@@ -85,3 +86,24 @@ def test_passing_a_large_block_back_takes_one_spare_matrix():
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert peak < 2.5 * 200 * features.nbytes
+
+
+def test_the_sources_of_a_task_share_their_update_calls_and_nothing_else(spark, session_setting):
+    calls = spark.sparkContext.accumulator(0)
+
+    class Counted(Experiment):
+        def new_run(self, *sizes, **named_sizes):
+            run = super().new_run(*sizes, **named_sizes)
+            update = run.update
+            run.update = lambda *state: calls.add(1) or update(*state)
+            return run
+
+    rows = scans(spark, 3600, "string(int(sqrt(id))) AS site")
+    together = per_source.train_per_source(rows, "site", Experiment(CLASSIFICATION, 16, epochs=2), max_rows_in_task=0)
+    expected = tuples(together)
+    session_setting("spark.sql.execution.arrow.maxRecordsPerBatch", 51)
+    in_tasks = tuples(per_source.train_per_source(rows, "site", Counted(CLASSIFICATION, 16, epochs=2)))
+    assert len(in_tasks) == 35
+    assert_same_rows(in_tasks, expected, rel=1e-7)
+    tasks, epochs, most_batches = 4, 2, 5
+    assert 0 < calls.value <= tasks * epochs * most_batches
