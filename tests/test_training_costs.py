@@ -10,8 +10,9 @@ import pytest
 from sweepframe.models import batching, per_source, samples
 from sweepframe.models.blocks import Request, answer
 from sweepframe.models.dense import OBJECTIVES, TILE_ROWS, Layer, new_network, sums
-from sweepframe.models.experiments import OUTPUT_LAYER, Experiment, run_experiments
-from sweepframe.problems import CLASSIFICATION
+from sweepframe.models.experiments import OUTPUT_LAYER, Experiment, run_experiments, standard_spec
+from sweepframe.plans.networks import experiments as jobs
+from sweepframe.problems import CLASSIFICATION, REGRESSION
 from tests.helpers import assert_same_rows, tuples
 
 
@@ -107,3 +108,18 @@ def test_the_sources_of_a_task_share_their_update_calls_and_nothing_else(spark,
     assert_same_rows(in_tasks, expected, rel=1e-7)
     tasks, epochs, most_batches = 4, 2, 5
     assert 0 < calls.value <= tasks * epochs * most_batches
+
+
+@pytest.fixture
+def conversions(monkeypatch):
+    """Treat every table as large, and list the blocks that are converted for Python."""
+    contents, converted = samples._contents, []
+    monkeypatch.setattr(samples, "_FILTER_COST_IN_ROWS", 0)
+    monkeypatch.setattr(samples, "_contents", lambda blocks: converted.append(blocks) or contents(blocks))
+    return converted
+
+
+def test_the_candidates_for_a_delivery_convert_each_split_once(spark, awkward, tmp_path, conversions):
+    spec = standard_spec(REGRESSION, batch_sizes=[8], epochs=2, min_epochs_before_early_stop=0)
+    assert jobs.train_and_predict_delivery(spark, awkward, str(tmp_path), spec).count() > 0
+    assert len(conversions) == 3
