@@ -3,6 +3,7 @@
 import os
 import socket
 import tracemalloc
+from functools import partial
 
 import numpy as np
 import pytest
@@ -123,3 +124,9 @@ def test_the_candidates_for_a_delivery_convert_each_split_once(spark, awkward, t
     spec = standard_spec(REGRESSION, batch_sizes=[8], epochs=2, min_epochs_before_early_stop=0)
     assert jobs.train_and_predict_delivery(spark, awkward, str(tmp_path), spec).count() > 0
     assert len(conversions) == 3
+
+
+def test_a_classification_experiment_converts_each_split_once(spark, awkward, monkeypatch, conversions):
+    monkeypatch.setattr(jobs, "Experiment", partial(Experiment, epochs=2))
+    assert jobs.run_classification_experiment(spark, awkward).first().epochs_ran == 2
+    assert len(conversions) == 3
