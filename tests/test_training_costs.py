@@ -130,3 +130,9 @@ def test_a_classification_experiment_converts_each_split_once(spark, awkward, mo
     monkeypatch.setattr(jobs, "Experiment", partial(Experiment, epochs=2))
     assert jobs.run_classification_experiment(spark, awkward).first().epochs_ran == 2
     assert len(conversions) == 3
+
+
+def test_a_regression_experiment_converts_each_split_once(spark, awkward, monkeypatch, conversions):
+    monkeypatch.setattr(jobs, "Experiment", partial(Experiment, epochs=2))
+    assert jobs.run_regression_experiment(spark, awkward).first().epochs_ran == 2
+    assert len(conversions) == 3
