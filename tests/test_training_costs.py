@@ -13,6 +13,7 @@ from sweepframe.models.blocks import Request, answer
 from sweepframe.models.dense import OBJECTIVES, TILE_ROWS, Layer, new_network, sums
 from sweepframe.models.experiments import OUTPUT_LAYER, Experiment, run_experiments, standard_spec
 from sweepframe.plans.networks import experiments as jobs
+from sweepframe.plans.networks import fitting
 from sweepframe.problems import CLASSIFICATION, REGRESSION
 from tests.helpers import assert_same_rows, tuples
 
@@ -136,3 +137,8 @@ def test_a_regression_experiment_converts_each_split_once(spark, awkward, monkey
     monkeypatch.setattr(jobs, "Experiment", partial(Experiment, epochs=2))
     assert jobs.run_regression_experiment(spark, awkward).first().epochs_ran == 2
     assert len(conversions) == 3
+
+
+def test_a_full_batch_grid_converts_each_table_once(spark, awkward, conversions):
+    assert fitting.full_batch_grid(spark, awkward, epochs=4).where("epoch = 4").count() > 0
+    assert len(conversions) == 2
