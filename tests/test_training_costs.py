@@ -1,9 +1,12 @@
 """What training spends besides its arithmetic, and that saving it leaves the models as they are."""
 
 import os
+import pickle
 import socket
 import tracemalloc
+from contextlib import nullcontext
 from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -15,6 +18,7 @@ from sweepframe.models.experiments import OUTPUT_LAYER, Experiment, run_experime
 from sweepframe.plans.networks import experiments as jobs
 from sweepframe.plans.networks import fitting
 from sweepframe.problems import CLASSIFICATION, REGRESSION
+from sweepframe.runtime import mounted_scratch
 from tests.helpers import assert_same_rows, tuples
 
 
@@ -142,3 +146,28 @@ def test_a_regression_experiment_converts_each_split_once(spark, awkward, monkey
 def test_a_full_batch_grid_converts_each_table_once(spark, awkward, conversions):
     assert fitting.full_batch_grid(spark, awkward, epochs=4).where("epoch = 4").count() > 0
     assert len(conversions) == 2
+
+
+def test_an_epoch_shuffles_row_numbers_and_leaves_no_files_behind(spark, monkeypatch):
+    monkeypatch.setattr(samples, "_FILTER_COST_IN_ROWS", 0)
+    count, shared = 40_000, Path(spark.conf.get("spark.checkpoint.dir"))
+    rows = samples.sample_rows(scans(spark, count), "row_id", CLASSIFICATION.features, CLASSIFICATION.label)
+    request = Experiment(CLASSIFICATION, count // 10).new_run(count).step_request()
+    with samples.Samples.reshuffling(rows, count, seed=1) as ready:
+        dealt = ready._slices_for([request])[0].values().collect()
+        assert sum(len(positions) for _, _, positions in dealt) == count
+        assert len(pickle.dumps(dealt)) < 8 * count
+        assert list(shared.glob("*/scratch-*/*"))
+    assert not list(shared.glob("*/scratch-*"))
+
+
+def test_a_shared_folder_that_is_not_mounted_gives_the_same_models(spark, monkeypatch):
+    with monkeypatch.context() as remote:
+        remote.setattr(spark.sparkContext, "getCheckpointDir", lambda: "hdfs://made-up-host/shared")
+        with mounted_scratch(spark) as folder:
+            assert folder is None
+    monkeypatch.setattr(samples, "_FILTER_COST_IN_ROWS", 0)
+    grid = [Experiment(CLASSIFICATION, batch, epochs=2, preprocessing_enabled=False) for batch in (30, 70)]
+    filed = trained_weights(scans(spark, 500), grid)
+    monkeypatch.setattr(samples, "mounted_scratch", lambda spark: nullcontext())
+    assert trained_weights(scans(spark, 500), grid) == pytest.approx(filed, abs=1e-9)
