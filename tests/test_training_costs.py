@@ -171,3 +171,20 @@ def test_a_shared_folder_that_is_not_mounted_gives_the_same_models(spark, monkey
     filed = trained_weights(scans(spark, 500), grid)
     monkeypatch.setattr(samples, "mounted_scratch", lambda spark: nullcontext())
     assert trained_weights(scans(spark, 500), grid) == pytest.approx(filed, abs=1e-9)
+
+
+def test_rows_are_numbered_in_their_exact_order_by_a_first_sort_key_without_ties(spark, monkeypatch):
+    table = scans(spark, 300, "if(id % 3 = 0, 'val', 'train') AS split")
+    rows = samples.sample_rows(table, "row_id", ["row_id"], "class_label", split=table.split)
+    sort, first_keys = type(rows).sortWithinPartitions, []
+
+    def recording(frame, first, *others):
+        first_keys.extend(tuples(frame.select(first)))
+        return sort(frame, first, *others)
+
+    monkeypatch.setattr(type(rows), "sortWithinPartitions", recording)
+    with samples.Samples.reshuffling(rows, 300, seed=1) as ready:
+        blocks = [np.column_stack([order, values[:, 0]]) for part, values, order in ready._blocks.collect() if not part]
+    in_order = rows.where("split = 'train'").orderBy(samples.training_order("key", 1).draw).collect()
+    assert np.concatenate(blocks).tolist() == [[index, row.key] for index, row in enumerate(in_order)]
+    assert len(set(first_keys)) == 300
