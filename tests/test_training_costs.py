@@ -11,7 +11,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from sweepframe.models import batching, per_source, samples
+from sweepframe.models import batching, dense, per_source, samples
 from sweepframe.models.blocks import Request, answer
 from sweepframe.models.dense import OBJECTIVES, TILE_ROWS, Layer, new_network, sums
 from sweepframe.models.experiments import OUTPUT_LAYER, Experiment, run_experiments, standard_spec
@@ -188,3 +188,17 @@ def test_rows_are_numbered_in_their_exact_order_by_a_first_sort_key_without_ties
     in_order = rows.where("split = 'train'").orderBy(samples.training_order("key", 1).draw).collect()
     assert np.concatenate(blocks).tolist() == [[index, row.key] for index, row in enumerate(in_order)]
     assert len(set(first_keys)) == 300
+
+
+@pytest.mark.parametrize(("outlier", "is_clipped"), [(3.0, False), (1e6, True), (-1e6, True)])
+def test_a_sigmoid_layer_is_clipped_only_if_a_row_could_reach_its_limit(monkeypatch, outlier, is_clipped):
+    network, objective = new_network(3, [Layer(8, "sigmoid"), Layer(1, "linear")], 0), OBJECTIVES["regression"]
+    features = np.random.default_rng(0).normal(size=(2 * TILE_ROWS, 3))
+    features[7, 1], labels = outlier, features[:, 0]
+    halves = np.array_split(np.arange(len(labels)), 2)
+    expected = sum(sums(network, objective, features[rows], labels[rows], True) for rows in halves)
+    clipping, clipped = dense._ACTIVATE["sigmoid"], []
+    monkeypatch.setitem(dense._ACTIVATE, "sigmoid", lambda z: clipped.append(z) or clipping(z))
+    with np.errstate(over="raise"):
+        assert sums(network, objective, features, labels, True) == pytest.approx(expected, rel=1e-10)
+    assert bool(clipped) == is_clipped
