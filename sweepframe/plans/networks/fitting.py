@@ -73,7 +73,10 @@ def full_batch_grid(
 
     def curves(wave: list[SavedNetwork]) -> DataFrame:
         grid = list(product(wave, OPTIMIZERS, rates))
-        runs = [_run_from(saved, update_rule(optimizer, rate), epochs) for saved, optimizer, rate in grid]
+        runs = [
+            _run_from(saved, update_rule(optimizer, rate), epochs, max_loss=DIVERGED_LOSS)
+            for saved, optimizer, rate in grid
+        ]
         fit(samples, runs)
         rows = []
         for (saved, optimizer, rate), run in zip(grid, runs, strict=True):

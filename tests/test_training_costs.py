@@ -202,3 +202,12 @@ def test_a_sigmoid_layer_is_clipped_only_if_a_row_could_reach_its_limit(monkeypa
     with np.errstate(over="raise"):
         assert sums(network, objective, features, labels, True) == pytest.approx(expected, rel=1e-10)
     assert bool(clipped) == is_clipped
+
+
+def test_a_full_batch_grid_sums_a_shared_start_once_and_a_diverged_run_no_further(spark, awkward, monkeypatch):
+    measure, asked = samples.Samples.measure, []
+    monkeypatch.setattr(samples.Samples, "measure", lambda self, each: asked.append(len(each)) or measure(self, each))
+    curves = fitting.full_batch_grid(spark, awkward, rates=(1e9, 0.001), epochs=4).toPandas()
+    runs, sound = len(curves) // 4, curves.groupby("epoch").train_loss.count()
+    assert sound[3] < sound[1] == runs
+    assert asked == [runs // 6, sound[1], sound[2], sound[3]]
